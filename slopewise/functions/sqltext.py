@@ -1,0 +1,57 @@
+"""Builders of Spark SQL text.
+
+Formulas with many terms are handed to Spark as SQL expressions. The plan is the same as with Column operators, but
+it is built in one call to the JVM instead of a dozen for every term.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+
+def quoted(name: str) -> str:
+    """A column name, safe to use in SQL whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float | None) -> str:
+    """A double literal that keeps every digit; None gives a null."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def finite(*values: str) -> str:
+    """True if none of the values is null, NaN or infinite. Spark sorts NaN above infinity, so one test does."""
+    return "(" + " AND ".join(f"abs({value}) < double('inf')" for value in values) + ")"
+
+
+def if_finite(value: str) -> str:
+    """The value, with NaN and the infinities turned into null."""
+    return f"IF({finite(value)}, {value}, NULL)"
+
+
+def total(terms: Iterable[str]) -> str:
+    """The sum of any number of terms."""
+    return "(" + (" + ".join(terms) or "0D") + ")"
+
+
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """A select list from column names and their expressions."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
+def elements(array: str, names: Sequence[str]) -> list[str]:
+    """A select list that gives each element of an array a column of its own."""
+    return named({name: f"{array}[{index}]" for index, name in enumerate(names)})
+
+
+def inline(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns every input row into the given rows, each a mapping of column names to expressions."""
+    return "inline(array(" + ", ".join(f"struct({', '.join(named(row))})" for row in rows) + "))"
+
+
+def evaluated_once(expressions: Mapping[str, str]) -> str:
+    """A generator that adds costly columns and keeps the optimizer from copying them into filters and lambdas."""
+    return inline([expressions])

@@ -1,0 +1,140 @@
+"""Rows of moments as numpy arrays, for the steps that need small matrices or a loop."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from slopewise.operators.moments import Moments
+
+# Predictors whose correlation matrix has a smaller determinant are too collinear for their slopes to mean anything.
+MIN_DETERMINANT = 1e-8
+# Directions in which the standardized predictors have less variance than this hold only floating-point noise.
+MIN_VARIANCE = 1e-12
+
+
+@dataclass(frozen=True)
+class ErrorSurface:
+    """The mean squared error of a linear model as a function of its coefficients, for many data sets at once.
+
+    The first axis of every array runs over the data sets. The last variable is the response, and coefficients are
+    the weights followed by the intercept.
+    """
+
+    n: np.ndarray
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, stats: pa.RecordBatch | pa.Table, columns: Sequence[str], width: int) -> "ErrorSurface":
+        """Read the moment columns of `width` variables. Data sets without rows become all zeros."""
+        values = np.column_stack([np.asarray(stats[name].fill_null(0), dtype=float) for name in columns])
+        n, scatters = values[:, 0], values[:, width + 1 :]
+        covariance = np.empty((len(n), width, width))
+        a, b = np.triu_indices(width)
+        covariance[:, a, b] = covariance[:, b, a] = scatters / np.maximum(n, 1)[:, None]
+        return cls(n, values[:, 1 : width + 1], covariance)
+
+    def pooled(self, membership: np.ndarray) -> "ErrorSurface":
+        """Unions of these data sets: row i of the boolean matrix says which of them make up the i-th union."""
+        counts = membership * self.n
+        n = counts.sum(axis=1)
+        shares = counts / np.maximum(n, 1)[:, None]
+        # Measuring from the largest member keeps the variance of a constant at exactly zero.
+        anchor = self.mean[counts.argmax(axis=1)]
+        mean = anchor + np.einsum("ug,ugi->ui", shares, self.mean - anchor[:, None])
+        gaps = self.mean - mean[:, None]
+        between = np.einsum("ug,ugi,ugj->uij", shares, gaps, gaps)
+        return ErrorSurface(n, mean, np.einsum("ug,gij->uij", shares, self.covariance) + between)
+
+    def variances(self) -> np.ndarray:
+        """The population variance of each predictor."""
+        return np.diagonal(self.covariance, axis1=1, axis2=2)[:, :-1]
+
+    def spreads(self) -> np.ndarray:
+        """The population standard deviation of each predictor, and 1 for a constant one, so it can be divided by."""
+        return np.sqrt(np.where(self.variances() > 0, self.variances(), 1))
+
+    def scaled(self, offsets: np.ndarray, scales: np.ndarray) -> "ErrorSurface":
+        """The surface of the same data after each predictor x became (x - offset) / scale."""
+        offsets, scales = np.insert(offsets, offsets.shape[1], 0, axis=1), np.insert(scales, scales.shape[1], 1, axis=1)
+        return ErrorSurface(self.n, (self.mean - offsets) / scales, self.covariance / scales[:, None] / scales[..., None])
+
+    def correlations(self) -> np.ndarray:
+        """The correlation matrix of the predictors, with zeros for constant ones."""
+        spreads = self.spreads()
+        return np.nan_to_num(self.covariance[:, :-1, :-1] / spreads[:, None] / spreads[..., None])
+
+    def is_determined(self) -> np.ndarray:
+        """Whether there are enough rows, and no constant or collinear predictors, for exactly one best model."""
+        return (self.n >= self.mean.shape[1]) & (np.linalg.det(self.correlations()) >= MIN_DETERMINANT)
+
+    def through_means(self, weights: np.ndarray) -> np.ndarray:
+        """The weights followed by the intercept that is best for them."""
+        return np.column_stack([weights, self.mean[:, -1] - (weights * self.mean[:, :-1]).sum(axis=1)])
+
+    def minimum(self) -> np.ndarray:
+        """Coefficients with the lowest error. If there are many, those with the smallest standardized weights."""
+        inverse = np.linalg.pinv(self.correlations(), MIN_VARIANCE, hermitian=True)
+        standardized = np.einsum("gij,gj->gi", inverse, self.covariance[:, :-1, -1] / self.spreads())
+        return self.through_means(standardized / self.spreads())
+
+    def mse(self, coefficients: np.ndarray) -> np.ndarray:
+        """The error of one model per data set: the variance of its residuals plus its squared bias."""
+        factors = np.insert(coefficients[:, :-1], coefficients.shape[1] - 1, -1, axis=1)
+        bias = (factors * self.mean).sum(axis=1) + coefficients[:, -1]
+        return np.maximum(np.einsum("...i,...ij,...j->...", factors, self.covariance, factors), 0) + bias**2
+
+    def gradient_terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """H and t such that ``H @ coefficients - t`` is the mean over the rows of (prediction - response) * (x, 1)."""
+        inputs = self.mean.copy()
+        inputs[:, -1] = 1
+        hessian, target = inputs[:, None] * inputs[..., None], inputs * self.mean[:, -1:]
+        hessian[:, :-1, :-1] += self.covariance[:, :-1, :-1]
+        target[:, :-1] += self.covariance[:, :-1, -1]
+        return hessian, target
+
+
+def to_arrow(values: np.ndarray) -> pa.Array:
+    """A vector as a column, or a matrix as a column of arrays. Numbers that are not finite become null."""
+    if values.ndim == 2:
+        starts = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+        return pa.ListArray.from_arrays(starts, to_arrow(values.ravel()))
+    return pa.array(values, mask=~np.isfinite(values) if values.dtype.kind == "f" else None)
+
+
+def to_frame(spark: SparkSession, columns: Sequence[np.ndarray], ddl: str) -> DataFrame:
+    """A small table from one array per column."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.table([to_arrow(values) for values in columns], schema.names), schema)
+
+
+def map_surfaces(
+    stats: DataFrame, moments: Moments, solve: Callable[[ErrorSurface], Iterable[Sequence[np.ndarray]]], added: str
+) -> DataFrame:
+    """Run `solve` on the executors over batches of groups, and append its arrays as the columns in the DDL `added`.
+
+    Each result that `solve` yields gives one output row per group.
+    """
+    schema = StructType([*stats.schema, *StructType.fromDDL(added)])
+    names, columns, width = schema.names, moments.columns, len(moments.variables)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with np.errstate(all="ignore"):
+                results = list(solve(ErrorSurface.from_arrow(batch, columns, width)))
+            for result in results:
+                yield pa.record_batch([*batch.columns, *map(to_arrow, result)], names)
+
+    return stats.mapInArrow(task, schema)
+
+
+def collect_surfaces(stats: DataFrame, moments: Moments, part: str, parts: int) -> ErrorSurface:
+    """Fetch the moments of a fixed number of parts, such as folds, numbered from 0 by the expression `part`."""
+    found = stats.selectExpr(f"{part} AS _part", "*").toArrow()
+    row_of = {number: row for row, number in enumerate(found["_part"].to_pylist())}
+    in_order = found.take(pa.array([row_of.get(number) for number in range(parts)], pa.int64()))
+    return ErrorSurface.from_arrow(in_order, moments.columns, len(moments.variables))
