@@ -1,61 +1,72 @@
-"""SQL expressions that cut lines into fields and read numbers strictly.
+"""Expressions that cut lines into fields and read numbers strictly.
 
 Spark's own casts are lenient: they take ``1d``, ``0x1p3``, ``NaN`` and padded text for numbers. These expressions
-accept plain decimal text only and give null for the rest, so a bad line is recognised and never fails a job.
-Arguments and results are SQL text.
+accept plain decimal text only and give null for the rest, so a bad line is recognized and never fails a job.
 """
 
 from string import ascii_lowercase, ascii_uppercase
 
-# Quantifiers are possessive, so that very long lines neither backtrack nor exhaust the stack.
-DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-INTEGER = r"[+-]?+[0-9]++"
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_CSV_QUOTING = r'\A"|"\z|"(")'
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from slopewise.functions.columns import ColumnOrName, as_column
 
+# Text made of these characters alone casts to a double exactly if it is a decimal number. Checking the characters
+# and leaving the grammar to the cast is about three times as fast as a pattern for the whole grammar.
+DECIMAL_CHARACTERS = "-+.0123456789eE"
 
-def matches(text: str, pattern: str) -> str:
-    """True if the whole text matches the regular expression."""
-    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+# Possessive quantifiers keep very long fields from backtracking or exhausting the stack.
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_CSV_QUOTING = r'\A"|"\z|"(")'
 
 
-def to_double(text: str) -> str:
+def to_double(text: ColumnOrName) -> Column:
     """The value of decimal text, else null. An exponent beyond the range of a double gives an infinity."""
-    return f"IF({matches(text, DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
+    is_plain = F.regexp_like(text, F.lit(rf"\A[{DECIMAL_CHARACTERS}]+\z"))
+    return F.when(is_plain, as_column(text).try_cast("double"))
 
 
-def to_integer(text: str, sql_type: str = "BIGINT") -> str:
+def to_integer(text: ColumnOrName, integer_type: str = "bigint") -> Column:
     """The value of an optional sign followed by ASCII digits if it fits the type, else null."""
-    return f"IF({matches(text, INTEGER)}, try_cast({text} AS {sql_type}), NULL)"
+    return F.when(F.regexp_like(text, F.lit(r"\A[-+]?[0-9]+\z")), as_column(text).try_cast(integer_type))
 
 
-def csv_fields(line: str) -> str:
-    """The fields of a CSV line, still quoted. Only lines that contain a quote pay for the regular expression."""
-    with_quotes = f"regexp_extract_all(concat({line}, ','), r'{_CSV_FIELD}', 1)"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+def is_blank(text: ColumnOrName) -> Column:
+    """True for text that is empty or holds only spaces."""
+    return F.trim(text) == ""
 
 
-def csv_field(fields: str, index: int | str) -> str:
-    """One of the fields from `csv_fields`, unquoted; null if there is no field at that index."""
-    field = f"get({fields}, {index})"
-    return f"""IF(startswith({field}, '"'), regexp_replace({field}, r'{_CSV_QUOTING}', '$1'), {field})"""
+def null_if_empty(text: ColumnOrName) -> Column:
+    """The text, with the empty string turned into null."""
+    return F.nullif(text, F.lit(""))
 
 
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and all other characters unchanged."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def csv_fields(line: ColumnOrName) -> Column:
+    """The fields of a CSV line, still quoted. Only lines that contain a quote pay for the regular expression."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(F.contains(line, F.lit('"')), around_quotes).otherwise(F.split(line, ","))
+
+
+def unquote(field: Column) -> Column:
+    """One of the fields from `csv_fields` without its enclosing quotes, and with doubled quotes made single."""
+    return F.when(F.startswith(field, F.lit('"')), F.regexp_replace(field, _CSV_QUOTING, "$1")).otherwise(field)
 
 
-def json_envelope(line: str) -> str:
-    """A parsed JSON line, to be opened with `json_members`.
+def json_envelope(line: ColumnOrName) -> Column:
+    """A parsed JSON line, to be opened with `json_content`.
 
     Spark's parser stops after the first value and ignores what follows. So the line is parsed inside an array, ahead
     of its own hash: the hash is the second element only if the line held exactly one value.
     """
-    return f"try_parse_json(concat('[', {line}, ',', string(xxhash64({line})), ']'))"
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
 
 
-def json_members(envelope: str, line: str) -> str:
-    """The keys of the line's object with their values as variants; null unless the line is one JSON object."""
-    is_whole = f"try_variant_get({envelope}, '$[1]', 'bigint') = xxhash64({line})"
-    return f"IF({is_whole}, try_variant_get({envelope}, '$[0]', 'map<string, variant>'), NULL)"
+def json_content(envelope: ColumnOrName, line: ColumnOrName, target_type: str) -> Column:
+    """The line's value as the given type; null unless the line is exactly one JSON value that fits that type."""
+    is_whole = F.try_variant_get(envelope, "$[1]", "bigint") == F.xxhash64(line)
+    return F.when(is_whole, F.try_variant_get(envelope, "$[0]", target_type))

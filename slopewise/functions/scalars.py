@@ -3,7 +3,7 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from slopewise.functions.columns import ColumnOrName, as_column
 
 _SQL_FUNCTIONS = (
     """datetime_text(date_text STRING, time_text STRING, tz STRING) RETURNS STRING
@@ -13,11 +13,6 @@ _SQL_FUNCTIONS = (
 )
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def datetime_text(date: ColumnOrName, time: ColumnOrName, zone: ColumnOrName) -> Column:
     """Date, time and zone joined by single spaces, exactly as typed. A missing piece is written as ``null``."""
     missing = F.lit("null")
@@ -34,9 +29,14 @@ def utf16_length(text: ColumnOrName) -> Column:
     return F.length(text) + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
 
 
+def clamp_cosine(cosine: ColumnOrName) -> Column:
+    """The cosine, brought back to -1 or 1 if floating-point error pushed it beyond. Null stays null."""
+    return F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(as_column(cosine))
+
+
 def angle_degrees(cosine: ColumnOrName) -> Column:
-    """The angle from 0 to 180 with this cosine. A cosine that floating-point error pushed past 1 counts as 1."""
-    return F.degrees(F.acos(F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(as_column(cosine))))
+    """The angle from 0 to 180 with this cosine. For a correlation, it is the angle between the centered vectors."""
+    return F.degrees(F.acos(clamp_cosine(cosine)))
 
 
 def register_sql_functions(spark: SparkSession) -> None:

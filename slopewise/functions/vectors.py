@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.scalars import ColumnOrName
+from slopewise.functions.columns import ColumnOrName
 
 
 def _paired(v: ColumnOrName, w: ColumnOrName, combine: Callable[[Column, Column], Column]) -> Column:

@@ -11,9 +11,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from slopewise.operators.moments import Moments
+from slopewise.operators.matrices import MIN_VARIANCE, Arrays, MomentArrays, solve_each, to_matrix_moments
+from slopewise.operators.moments import Moments, summarize
 from slopewise.operators.scaling import Scaling
-from slopewise.operators.surface import MIN_VARIANCE, ErrorSurface, map_surfaces
 
 SETTLED, DIVERGED, LIMIT = "settled", "diverged", "limit"
 
@@ -32,20 +32,25 @@ class Run(NamedTuple):
     steps_run: np.ndarray
     outcome: np.ndarray
 
-    def raw_coefficients(self) -> np.ndarray:
-        """The coefficients that make the same predictions from unscaled predictors."""
-        weights = self.coefficients[:, :-1] / self.scales
-        return np.column_stack([weights, self.coefficients[:, -1] - (weights * self.offsets).sum(axis=1)])
-
-    def mse(self, surface: ErrorSurface) -> np.ndarray:
-        """The error of each model on the matching, unscaled data set of the surface."""
-        return surface.scaled(self.offsets, self.scales).mse(self.coefficients)
-
-    def columns(self, surface: ErrorSurface) -> list[np.ndarray]:
-        """The values of `FIT_COLUMNS`, with the error measured on the surface."""
-        scaled, raw = self.coefficients, self.raw_coefficients()
-        model = [scaled[:, -1], scaled[:, :-1], self.offsets, self.scales, raw[:, -1], raw[:, :-1]]
-        return [*model, self.steps_run.astype(np.int32), self.outcome, self.mse(surface)]
+    def mse(self, moments: MomentArrays) -> np.ndarray:
+        """The error of each model on the matching, unscaled data set."""
+        return moments.scaled(self.offsets, self.scales).mse(self.coefficients)
+
+    def columns(self, moments: MomentArrays) -> Arrays:
+        """The values of `FIT_COLUMNS`, with the error measured on the given data sets."""
+        weights, intercept = self.coefficients[:, :-1], self.coefficients[:, -1]
+        raw_weights = weights / self.scales
+        return {
+            "intercept": intercept,
+            "weights": weights,
+            "offsets": self.offsets,
+            "scales": self.scales,
+            "raw_intercept": intercept - (raw_weights * self.offsets).sum(axis=1),
+            "raw_weights": raw_weights,
+            "steps_run": self.steps_run,
+            "outcome": self.outcome,
+            "mse": self.mse(moments),
+        }
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,7 @@ class Descent:
     """
 
     step_size: float
-    max_steps: int
+    max_steps: int = 100
     scaling: Scaling = Scaling.RAW
     tolerance: float = 0.001
     divergence_bound: float = np.inf
@@ -68,16 +73,21 @@ class Descent:
         """The coefficients before the first step."""
         return np.append(np.zeros(width - 1), float(self.with_intercept))
 
-    def rate(self, step: int) -> float:
+    def rate(self, step: int | np.ndarray) -> float | np.ndarray:
         """The factor of the gradient in a step, counted from 1."""
         return self.step_size / np.sqrt(step)
 
-    def run(self, surface: ErrorSurface) -> Run:
-        """Descend on all data sets together; each leaves the loop when its own run ends."""
-        offsets, scales = _scaling_of(surface, self.scaling)
-        hessian, target = surface.scaled(offsets, scales).gradient_terms()
+    def gradient_terms(self, moments: MomentArrays) -> tuple[np.ndarray, np.ndarray]:
+        """As `MomentArrays.gradient_terms`, but leaving the intercept alone if the model has none."""
+        hessian, target = moments.gradient_terms()
         if not self.with_intercept:
             hessian[:, -1], target[:, -1] = 0, 0
+        return hessian, target
+
+    def run(self, moments: MomentArrays) -> Run:
+        """Descend on all data sets together; each leaves the loop when its own run ends."""
+        offsets, scales = _offsets_and_scales(moments, self.scaling)
+        hessian, target = self.gradient_terms(moments.scaled(offsets, scales))
         count, width = target.shape
         # With the data sets on the last axis, numpy works along long contiguous rows.
         hessian, target = np.moveaxis(hessian, 0, -1).copy(), target.T.copy()
@@ -101,6 +111,7 @@ class Descent:
             if not running.size:
                 break
         final[:, running] = current
+        outcome[~np.isfinite(final).all(axis=0)] = DIVERGED
         return Run(final.T, offsets, scales, steps_run, outcome)
 
 
@@ -115,12 +126,13 @@ class AdaptiveDescent:
     max_steps: int = 20_000
     tolerance: float = 1e-11
 
-    def run(self, surface: ErrorSurface) -> Run:
+    def run(self, moments: MomentArrays) -> Run:
         """Descend on all data sets together, starting from the mean response."""
-        offsets, scales = _scaling_of(surface, Scaling.STANDARDIZED)
-        scaled = surface.scaled(offsets, scales)
-        curvature, target = scaled.covariance[:, :-1, :-1], scaled.covariance[:, :-1, -1]
-        flat_enough = self.tolerance**2 * scaled.covariance[:, -1, -1]
+        offsets, scales = _offsets_and_scales(moments, Scaling.STANDARDIZED)
+        scaled = moments.scaled(offsets, scales)
+        covariance = scaled.covariance()
+        curvature, target = covariance[:, :-1, :-1], covariance[:, :-1, -1]
+        flat_enough = self.tolerance**2 * covariance[:, -1, -1]
         weights, rate = np.zeros_like(target), np.full(len(target), 1 / target.shape[1])
         steps_run, running = np.zeros(len(target), dtype=int), np.arange(len(target))
 
@@ -139,27 +151,49 @@ class AdaptiveDescent:
         return Run(scaled.through_means(weights), offsets, scales, steps_run, outcome)
 
 
-def descend(stats: DataFrame, moments: Moments, *settings: Descent | AdaptiveDescent) -> DataFrame:
-    """For each group with rows and each setting, a row with the `FIT_COLUMNS` and the ``setting``'s index added.
+Method = Descent | AdaptiveDescent
+
+
+def fit(
+    rows: DataFrame, response: str, predictors: Sequence[str], method: Method, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Regress a column on others by gradient descent, per group or overall: the keys, n and the `FIT_COLUMNS`."""
+    moments = Moments(*predictors, response)
+    return descend(to_matrix_moments(summarize(rows, keys, moments), moments), method).drop("method")
+
+
+def descend(stats: DataFrame, *methods: Method) -> DataFrame:
+    """For each group with rows and each method, the `FIT_COLUMNS` from its matrix moments, and the ``method``'s index.
 
     ``intercept`` and ``weights`` apply to the scaled predictors, and ``raw_*`` to the original ones. ``outcome`` is
     settled, diverged or limit. Numbers that overflow are null.
     """
 
-    def solve(surface: ErrorSurface) -> Iterator[Sequence[np.ndarray]]:
-        for index, setting in enumerate(settings):
-            yield [np.full(len(surface.n), index, dtype=np.int32), *setting.run(surface).columns(surface)]
+    def run_all(moments: MomentArrays) -> Iterator[Arrays]:
+        for index, method in enumerate(methods):
+            yield {"method": np.full(len(moments.n), index), **method.run(moments).columns(moments)}
+
+    return solve_each(stats.where("n > 0"), run_all, f"method int, {FIT_COLUMNS}")
+
+
+def descend_and_compare(stats: DataFrame, method: Method) -> DataFrame:
+    """The `FIT_COLUMNS` of one method, and the ``lowest_mse`` that any model with an intercept reaches on each group."""
+
+    def run_and_solve(moments: MomentArrays) -> Iterator[Arrays]:
+        yield {**method.run(moments).columns(moments), "lowest_mse": moments.mse(moments.best_coefficients())}
 
-    return map_surfaces(stats.where(f"{moments.n} > 0"), moments, solve, f"setting int, {FIT_COLUMNS}")
+    return solve_each(stats.where("n > 0"), run_and_solve, f"{FIT_COLUMNS}, lowest_mse double")
 
 
-def _scaling_of(surface: ErrorSurface, scaling: Scaling) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and scales of the predictors. One with nothing to divide by gets the scale 1, and is then all zeros."""
-    n, mean, variances = surface.n[:, None], surface.mean[:, :-1], surface.variances()
-    squares = {Scaling.STANDARDIZED: variances * n / np.maximum(n - 1, 1), Scaling.UNIT: n * (variances + mean**2)}
-    scales = np.sqrt(squares.get(scaling, np.ones_like(mean)))
-    offsets = mean if scaling in (Scaling.CENTERED, Scaling.STANDARDIZED) else np.zeros_like(mean)
-    return offsets, np.where(scales > 0, scales, 1)
+def _offsets_and_scales(moments: MomentArrays, scaling: Scaling) -> tuple[np.ndarray, np.ndarray]:
+    """A predictor with nothing to divide by gets the scale 1, and is then all zeros."""
+    n, mean = moments.n[:, None], moments.mean[:, :-1]
+    scales = np.ones_like(mean)
+    if scaling == Scaling.STANDARDIZED:
+        scales = np.sqrt(moments.squares() / np.maximum(n - 1, 1))
+    elif scaling == Scaling.UNIT:
+        scales = np.sqrt(moments.squares() + n * mean**2)
+    return mean if scaling.subtracts_mean else np.zeros_like(mean), np.where(scales > 0, scales, 1)
 
 
 def _length(columns: np.ndarray) -> np.ndarray:

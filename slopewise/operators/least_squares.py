@@ -1,94 +1,107 @@
-"""Exact least-squares models with an intercept, solved for every group at once from its moments."""
+"""Exact least-squares models with an intercept, solved for every group at once from its moments.
+
+A model's numbers are all null unless it is determined: it needs more rows than predictors, and predictors that are
+neither constant nor collinear.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import named, quoted, string, total
-from slopewise.operators.moments import Moments, summarize, summarize_population
-from slopewise.operators.surface import MIN_DETERMINANT, ErrorSurface, map_surfaces
+from slopewise.functions.columns import if_finite, named
+from slopewise.operators.lookup import attach
+from slopewise.operators.matrices import MIN_DETERMINANT, Arrays, MomentArrays, solve_each, to_matrix_moments
+from slopewise.operators.models import LinearModel
+from slopewise.operators.moments import Moments, summarize
 
-_MAX_PREDICTORS_IN_SQL = 3
+_MAX_PREDICTORS_AS_COLUMNS = 3
 
 
 def fit(rows: DataFrame, response: str, predictors: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Regress a column on any number of others, per group or overall: the keys, n, intercept, weights and mse."""
     moments = Moments(*predictors, response)
-    stats = summarize(rows, keys, moments) if keys else summarize_population(rows, keys, moments)
-    return least_squares(stats, moments).selectExpr(*map(quoted, keys), "n", "intercept", "weights", "mse")
-
-
-def least_squares(stats: DataFrame, moments: Moments, prefix: str = "") -> DataFrame:
-    """Add each row's best model: ``intercept``, the array ``weights`` and its training ``mse``, after the prefix.
-
-    All these numbers are null unless the model is determined: it needs more rows than predictors, and predictors that
-    are neither constant nor collinear.
-    """
-    if len(moments.predictors) <= _MAX_PREDICTORS_IN_SQL:
-        return _solve_in_sql(stats, moments, prefix)
+    return _models(summarize(rows, keys, moments), moments).select(*keys, "n", "intercept", "weights", "mse")
 
-    def solve(surface: ErrorSurface) -> Iterator[list[np.ndarray]]:
-        best = np.where(surface.is_determined()[:, None], surface.minimum(), np.nan)
-        yield [best[:, -1], best[:, :-1], surface.mse(best)]
 
-    added = f"{prefix}intercept double, {prefix}weights array<double>, {prefix}mse double"
-    return map_surfaces(stats, moments, solve, added)
+def with_residuals(rows: DataFrame, response: str, predictors: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``prediction`` and ``residual`` under the model of its group. A prediction needs no response."""
+    moments = Moments(*predictors, response)
+    stats = summarize(rows, keys, moments, extra=[F.count("*").alias("_rows")])
+    models = _models(stats, moments).select(*keys, "_rows", *named({"_intercept": "intercept", "_weights": "weights"}))
+    prediction = LinearModel.in_columns(len(predictors), prefix="_").predict(*predictors)
+    return (
+        attach(rows, models, keys, row_count="_rows")
+        .select(*rows.columns, prediction.alias("prediction"))
+        .withColumn("residual", if_finite(F.col(response).cast("double")) - F.col("prediction"))
+    )
 
 
-def _solve_in_sql(stats: DataFrame, moments: Moments, prefix: str) -> DataFrame:
-    """Gaussian elimination on the scatter matrix, as one projection per predictor.
+def solve(stats: DataFrame, moments: Moments, prefix: str = "") -> DataFrame:
+    """Add each row's best model: ``intercept``, the array ``weights`` and its training ``mse``, after the prefix.
 
-    What remains of the response's own scatter is the sum of squared errors, and the pivots, each relative to the
-    scatter it started from, multiply to the determinant of the correlation matrix.
+    This is Gaussian elimination on the scatter matrix, as one projection per predictor, and is meant for a few of
+    them. What remains of the response's own scatter is the sum of squared errors. The pivots, each relative to the
+    scatter it started from, multiply to the determinant of the predictors' correlation matrix.
     """
     names, count = moments.variables, len(moments.predictors)
     cell = {(i, j): moments.scatter(names[i], names[j]) for j in range(count + 1) for i in range(j + 1)}
-    solved = stats
+    solved, determinant = stats, F.lit(1.0)
     for k in range(count):
+        determinant *= F.try_divide(cell[k, k], moments.scatter(names[k], names[k]))
         below = {(i, j): f"_step{k}_{i}_{j}" for i, j in cell if i > k}
-        reduced = {
-            name: f"{cell[i, j]} - {cell[k, i]} * try_divide({cell[k, j]}, {cell[k, k]})"
-            for (i, j), name in below.items()
-        }
-        solved = solved.selectExpr("*", *named(reduced))
-        cell |= below
-
-    weights: dict[int, str] = {}
+        solved = solved.withColumns(
+            {name: cell[i, j] - cell[k, i] * F.try_divide(cell[k, j], cell[k, k]) for (i, j), name in below.items()}
+        )
+        cell |= {place: F.col(name) for place, name in below.items()}
+    solved = solved.withColumn("_determined", (moments.n > count) & (if_finite(determinant) >= MIN_DETERMINANT))
+    is_determined = F.col("_determined")
+
+    slopes: dict[int, Column] = {}
     for k in reversed(range(count)):
-        explained = total(f"{cell[k, j]} * {weight}" for j, weight in weights.items())
-        weights[k] = f"try_divide({cell[k, count]} - {explained}, {cell[k, k]})"
-    pivots = [f"try_divide({cell[k, k]}, {moments.scatter(x, x)})" for k, x in enumerate(moments.predictors)]
-    solved = solved.selectExpr(
-        "*",
-        f"{moments.n} > {count} AND {' * '.join(['1D', *pivots])} >= {MIN_DETERMINANT} AS _determined",
-        *(f"IF(_determined, {weight}, NULL) AS _weight{k}" for k, weight in weights.items()),
-    )
-
-    at_means = total(f"_weight{k} * {moments.mean(x)}" for k, x in enumerate(moments.predictors))
+        explained = sum(cell[k, j] * slope for j, slope in slopes.items())
+        slopes[k] = F.try_divide(cell[k, count] - explained, cell[k, k])
+    at_means = sum(slopes[k] * moments.mean(x) for k, x in enumerate(moments.predictors))
     model = {
-        f"{prefix}intercept": f"{moments.mean(moments.response)} - {at_means}",
-        f"{prefix}weights": f"CAST(array({', '.join(f'_weight{k}' for k in range(count))}) AS ARRAY<DOUBLE>)",
-        f"{prefix}mse": f"IF(_determined, try_divide(greatest({cell[count, count]}, 0D), {moments.n}), NULL)",
+        f"{prefix}intercept": F.when(is_determined, moments.mean(moments.response) - at_means),
+        f"{prefix}weights": F.array(*(F.when(is_determined, slopes[k]) for k in range(count))).cast("array<double>"),
+        f"{prefix}mse": F.when(is_determined, F.try_divide(F.greatest(cell[count, count], F.lit(0.0)), moments.n)),
     }
-    return solved.selectExpr(*map(quoted, stats.columns), *named(model))
+    return solved.select(*stats.columns, *named(model))
+
+
+def solve_matrices(stats: DataFrame) -> DataFrame:
+    """Each row's best model from matrix moments: ``intercept``, the array ``weights`` and its training ``mse``."""
+
+    def best_models(moments: MomentArrays) -> Iterator[Arrays]:
+        best = determined_coefficients(moments)
+        yield {"intercept": best[:, -1], "weights": best[:, :-1], "mse": moments.mse(best)}
+
+    return solve_each(stats, best_models, "intercept double, weights array<double>, mse double")
+
 
+def determined_coefficients(moments: MomentArrays) -> np.ndarray:
+    """The best coefficients of each data set, and NaN where they are not determined."""
+    return np.where(moments.is_determined()[:, None], moments.best_coefficients(), np.nan)
 
-def collinearity(stats: DataFrame, moments: Moments) -> DataFrame:
-    """One row per predictor with its name as ``feature``, and its ``r_squared`` on the others and ``inflation``.
 
-    The variance inflation factors are the diagonal of the inverse correlation matrix, so no model is fitted. Both
-    numbers are null for all predictors if a model on them would not be determined.
+def inflation_factors(stats: DataFrame) -> DataFrame:
+    """The array ``inflations`` from matrix moments: 1 / (1 - R squared) of each predictor regressed on the others.
+
+    These are the diagonal of the inverse correlation matrix, so none of those regressions is run. They are all null
+    if a model on the predictors would not be determined.
     """
 
-    def solve(surface: ErrorSurface) -> Iterator[list[np.ndarray]]:
-        inverse = np.linalg.pinv(surface.correlations(), hermitian=True)
-        inflation = np.maximum(np.diagonal(inverse, axis1=1, axis2=2), 1)
-        yield [np.where(surface.is_determined()[:, None], inflation, np.nan)]
+    def diagonals(moments: MomentArrays) -> Iterator[Arrays]:
+        inverse = np.linalg.pinv(moments.correlations(), hermitian=True)
+        inflations = np.maximum(np.diagonal(inverse, axis1=1, axis2=2), 1)
+        yield {"inflations": np.where(moments.is_determined()[:, None], inflations, np.nan)}
 
-    names = f"array({', '.join(map(string, moments.predictors))})"
-    return (
-        map_surfaces(stats, moments, solve, "_inflations array<double>")
-        .selectExpr("*", f"explode(map_from_arrays({names}, _inflations)) AS (feature, inflation)")
-        .selectExpr(*map(quoted, stats.columns), "feature", "1 - 1 / inflation AS r_squared", "inflation")
-    )
+    return solve_each(stats, diagonals, "inflations array<double>")
+
+
+def _models(stats: DataFrame, moments: Moments) -> DataFrame:
+    if len(moments.predictors) <= _MAX_PREDICTORS_AS_COLUMNS:
+        return solve(stats, moments)
+    return solve_matrices(to_matrix_moments(stats, moments))

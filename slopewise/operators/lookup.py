@@ -1,14 +1,15 @@
 """Joining one row per group, such as its statistics or its model, onto the group's rows."""
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from slopewise.functions.sqltext import quoted
-from slopewise.operators.skew import GROUP_ROWS, SLICES, HotGroups, group_sizes
+from slopewise.operators.skew import SLICES, HotGroups
 from slopewise.storage.folders import checkpoint
 
 _SALT = "_salt"
@@ -19,55 +20,63 @@ class GroupLookup:
 
     The number of groups grows with the data, so the table is measured. It is broadcast only if it is within
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, and hot groups are salted so that no
-    task receives one whole. If the table has ``group_rows``, the hot groups are read off it instead of counted.
+    task receives one whole. If `row_count` names a column with each group's number of rows, the hot groups are read
+    off that column, which saves counting the rows.
     """
 
-    def __init__(self, groups: DataFrame, keys: Sequence[str]):
+    def __init__(self, groups: DataFrame, keys: Sequence[str], row_count: str | None = None):
         self._groups = checkpoint(groups)
         self._keys = list(keys)
+        self._row_count = row_count
         self._is_small = _measure_bytes(self._groups) <= _broadcast_threshold(groups.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """The rows with the columns of their group. Null is a key like any other."""
-        groups = self._groups.drop(GROUP_ROWS)
+        """The rows with the columns of their group, by a left or an inner join. Null is a key like any other."""
+        groups, keys = self._groups, self._keys
+        if any(rows.schema[key].dataType != groups.schema[key].dataType for key in keys):
+            raise TypeError(f"the keys {keys} must have the same types on both sides")
         if self._is_small:
-            return _join(rows, F.broadcast(groups), self._keys, how)
-        sizes = self._groups if GROUP_ROWS in self._groups.columns else group_sizes(rows, self._keys)
-        hot = HotGroups.find(sizes, self._keys)
+            return _join(rows, F.broadcast(groups), keys, how)
+        hot = HotGroups.from_sizes(groups, keys, self._row_count) if self._row_count else HotGroups.among(rows, keys)
         if not hot:
-            return _join(rows, groups, self._keys, how)
-        if any(rows.schema[key].dataType != groups.schema[key].dataType for key in self._keys):
-            raise TypeError(f"the keys {self._keys} must have the same types on both sides")
+            return _join(rows, groups, keys, how)
+
+        slices = F.coalesce(SLICES, F.lit(1))
         # A row's input partition is the same on every retry, unlike a random number, and it also parts exact copies.
-        salted = hot.mark(rows).withColumn(_SALT, F.expr(f"spark_partition_id() % coalesce({SLICES}, 1)"))
-        copies = hot.mark(groups).withColumn(_SALT, F.expr(f"explode(sequence(0L, coalesce({SLICES}, 1) - 1))"))
-        return _join(salted.drop(SLICES), copies.drop(SLICES), [*self._keys, _SALT], how).drop(_SALT)
+        salted = hot.mark(rows).withColumn(_SALT, F.spark_partition_id() % slices)
+        copies = hot.mark(groups).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return _join(salted.drop(SLICES), copies.drop(SLICES), [*keys, _SALT], how).drop(_SALT)
 
 
-def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """The rows with the columns of their group. Without keys, `groups` is one row, which is attached as constants."""
+def attach(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left", row_count: str | None = None
+) -> DataFrame:
+    """The rows with the columns of their group. Without keys, `groups` is one row, attached as a scalar subquery."""
     if keys:
-        return GroupLookup(groups, keys).attach_to(rows, how)
-    whole_table = groups.drop(GROUP_ROWS)
-    values = zip(whole_table.schema, whole_table.first())
-    return rows.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in values})
+        return GroupLookup(groups, keys, row_count).attach_to(rows, how)
+    whole_table = groups.select(F.struct("*")).scalar()
+    return rows.withColumn("_whole_table", whole_table).select(*rows.columns, "_whole_table.*")
 
 
 def _join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
+    same_keys = reduce(operator.and_, (F.equal_null(key, other) for key, other in renamed.items()))
     return rows.join(groups.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def _measure_bytes(table: DataFrame) -> int:
     """About what the table takes in memory: eight bytes for every value, plus the contents of texts and containers."""
-    row_bytes = [str(8 * (len(table.columns) + 1))]
+    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes.append(f"coalesce(octet_length({quoted(field.name)}), 0L)")
-        elif not isinstance(field.dataType, AtomicType):
-            row_bytes.append(f"4 * coalesce(octet_length(string({quoted(field.name)})), 0L)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()[0][0]
+        match field.dataType:
+            case StringType() | BinaryType():
+                row_bytes += F.zeroifnull(F.octet_length(field.name))
+            case ArrayType(elementType=NumericType()):
+                row_bytes += 16 + 8 * F.zeroifnull(F.array_size(field.name))
+            case ArrayType() | MapType() | StructType():
+                # An element takes at least three characters in print, and eight bytes and a null bit in memory.
+                row_bytes += 4 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

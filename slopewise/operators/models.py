@@ -3,69 +3,95 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import double, finite, if_finite, quoted, total
-from slopewise.operators.moments import Moments, aggregate
+from slopewise.functions.columns import ColumnOrName, as_column, if_finite, is_finite
+from slopewise.operators.moments import Moments
 from slopewise.storage.folders import Folder
 
 _SAVED_MODEL = "intercept double, weights array<double>, offsets array<double>, scales array<double>"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LinearModel:
     """The model ``intercept + sum of weight * (x - offset) / scale``.
 
-    Its parts and its formulas are SQL text, so the same class serves one fixed model and a table with a model in
-    every row. Without offsets and scales the model is in raw units.
+    Its parts are column expressions, so the same class serves one fixed model and a table with a model in every row.
+    Without offsets and scales the model is in raw units.
     """
 
-    intercept: str
-    weights: Sequence[str]
-    offsets: Sequence[str] = ()
-    scales: Sequence[str] = ()
+    intercept: Column
+    weights: Sequence[Column]
+    offsets: Sequence[Column] = ()
+    scales: Sequence[Column] = ()
 
-    def is_usable(self) -> str:
+    @classmethod
+    def in_columns(cls, predictor_count: int, prefix: str = "") -> "LinearModel":
+        """The model that a fit left in each row's ``intercept`` and ``weights``, after the prefix."""
+        return cls(F.col(f"{prefix}intercept"), [F.get(f"{prefix}weights", i) for i in range(predictor_count)])
+
+    @classmethod
+    def from_row(cls, fit: Row) -> "LinearModel":
+        """The fixed model in a fetched row with an intercept and arrays of weights, offsets and scales."""
+
+        def constants(values: Sequence[float | None]) -> list[Column]:
+            return [F.lit(value).cast("double") for value in values]
+
+        return cls(*constants([fit.intercept]), constants(fit.weights), constants(fit.offsets), constants(fit.scales))
+
+    def is_usable(self) -> Column:
         """True if all parts are finite and no scale is zero."""
-        parts = finite(self.intercept, *self.weights, *self.offsets, *self.scales)
-        return "(" + " AND ".join([parts, *(f"{scale} != 0" for scale in self.scales)]) + ")"
+        usable = is_finite(self.intercept, *self.weights, *self.offsets, *self.scales)
+        for scale in self.scales:
+            usable &= scale != 0
+        return usable
 
-    def predict(self, features: Sequence[str]) -> str:
+    def predict(self, *features: ColumnOrName) -> Column:
         """The model's value at the features; null unless they are all finite."""
-        return f"IF({finite(*features)}, {self._value_at(features)}, NULL)"
+        values = [as_column(feature).cast("double") for feature in features]
+        return F.when(is_finite(*values), self._value_at(values))
+
+    def predict_vector(self, features: ColumnOrName) -> Column:
+        """The model's value at an array of features."""
+        return self._value_at([F.get(features, index) for index in range(len(self.weights))])
 
     def in_raw_units(self) -> "LinearModel":
         """The model that makes the same predictions without offsets and scales."""
         if not self.scales:
             return self
-        weights = [f"try_divide({weight}, {scale})" for weight, scale in zip(self.weights, self.scales, strict=True)]
-        return LinearModel(self._value_at(["0D"] * len(weights)), weights)
+        weights = [F.try_divide(weight, scale) for weight, scale in zip(self.weights, self.scales, strict=True)]
+        return LinearModel(self._value_at([F.lit(0.0)] * len(weights)), weights)
 
-    def bias(self, moments: Moments) -> str:
+    def bias(self, moments: Moments) -> Column:
         """The mean of prediction minus response over the rows behind the moments."""
-        return f"({self._value_at([moments.mean(x) for x in moments.predictors])} - {moments.mean(moments.response)})"
+        return self._value_at([moments.mean(x) for x in moments.predictors]) - moments.mean(moments.response)
+
+    def mse(self, moments: Moments) -> Column:
+        """The mean squared error over the rows behind the moments: the variance of the errors plus the squared bias.
 
-    def mse(self, moments: Moments) -> str:
-        """The mean squared error over the rows behind the moments: the variance of the errors plus the squared bias."""
-        factor = dict(zip(moments.variables, [*self.in_raw_units().weights, "(-1D)"], strict=True))
-        terms = (f"{1 if a == b else 2} * {factor[a]} * {factor[b]} * {moments.scatter(a, b)}" for a, b in moments.pairs)
-        return f"(try_divide(greatest({total(terms)}, 0D), {moments.n}) + pow({self.bias(moments)}, 2))"
+        So any number of models can be scored on a group without ever being joined to its rows.
+        """
+        factor = dict(zip(moments.variables, [*self.in_raw_units().weights, F.lit(-1.0)], strict=True))
+        terms = {(a, b): factor[a] * factor[b] * moments.scatter(a, b) for a, b in moments.pairs}
+        error_scatter = sum(term if a == b else 2 * term for (a, b), term in terms.items())
+        return F.try_divide(F.greatest(error_scatter, F.lit(0.0)), moments.n) + F.pow(self.bias(moments), 2)
 
-    def _value_at(self, features: Sequence[str]) -> str:
+    def _value_at(self, features: Sequence[Column]) -> Column:
         if self.scales:
             scaling = zip(features, self.offsets, self.scales, strict=True)
-            features = [f"try_divide({x} - {offset}, {scale})" for x, offset, scale in scaling]
-        return total([self.intercept, *(f"{weight} * {x}" for weight, x in zip(self.weights, features, strict=True))])
+            features = [F.try_divide(x - offset, scale) for x, offset, scale in scaling]
+        return sum((weight * x for weight, x in zip(self.weights, features, strict=True)), self.intercept)
 
 
-def mean_squared_error(rows: DataFrame, label: str, prediction: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The ``mse`` of a prediction column, per group or overall; null if it overflows."""
-    return aggregate(rows, keys, [if_finite(f"avg(pow({quoted(label)} - {quoted(prediction)}, 2))") + " AS mse"])
+def mean_squared_error(label: ColumnOrName, prediction: ColumnOrName) -> Column:
+    """The aggregate mean of (label - prediction) squared; null if it overflows."""
+    return if_finite(F.avg(F.pow(as_column(label) - as_column(prediction), 2)))
 
 
 def save_model(fit: DataFrame, folder: Folder) -> None:
-    """Write a fitted model, as `descend` returns it, with its scaling into a new folder."""
-    folder.publish(fit.select("intercept", "weights", "offsets", "scales"))
+    """Write a fit, as `descend` returns it, into a new folder: the model, its scaling and how the training went."""
+    folder.publish(fit)
 
 
 def load_model(folder: Folder) -> LinearModel | None:
@@ -73,7 +99,4 @@ def load_model(folder: Folder) -> LinearModel | None:
     saved = folder.read(_SAVED_MODEL).take(2)
     if len(saved) > 1:
         raise ValueError(f"{folder.path} holds more than one model")
-    if not saved:
-        return None
-    intercept, *arrays = saved[0]
-    return LinearModel(double(intercept), *([double(value) for value in array] for array in arrays))
+    return LinearModel.from_row(saved[0]) if saved else None

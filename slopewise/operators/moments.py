@@ -1,212 +1,189 @@
 """Counts, means and centered dot products: all that statistics, fits and error measures need from the rows.
 
 One aggregation reduces each group to a single row of moments. Tasks combine their rows before the shuffle, so a hot
-group costs no more than a small one, and everything after that works on one row per group.
+group costs no more than a small one, and everything after that works on one row per group. This module suits a few
+variables in any number of groups; `slopewise.operators.matrices` suits many variables in large groups.
 """
 
-import statistics
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import double, evaluated_once, finite, inline, named, quoted
-from slopewise.operators.skew import GROUP_ROWS
-
-ANCHOR_ROWS = 101
-# A centered sum of squares below this share of the raw one is floating-point noise: the column is constant.
-_NOISE = 1e-10
+from slopewise.functions import vectors
+from slopewise.functions.columns import ColumnOrName, evaluated_once, is_finite, named
+from slopewise.functions.scalars import clamp_cosine
 
 
 class Moments:
-    """The moment columns of some variables, and formulas over those columns as SQL text.
+    """The moment columns of some variables, and formulas over those columns.
 
-    The columns are ``n``, ``mean_<a>`` and ``scatter_<a>_<b>``, the sum of (a - mean of a) * (b - mean of b). They
-    cover the rows that satisfy `where` and in which all variables are finite. A constant variable has scatters of
-    exactly zero. For regression, the last variable is the response and the others are predictors.
+    The columns are ``n``, ``mean_<a>`` and ``scatter_<a>_<b>``, the sum of (a - mean of a) * (b - mean of b), each
+    after the `prefix`. They cover the rows in which all variables are finite and, if `where` names a boolean column,
+    that column is true. Without such rows n is 0 and everything else null. A constant variable has scatters of
+    exactly zero. For regression, the last variable is the response and the others are the predictors.
     """
 
-    def __init__(self, *variables: str, prefix: str = "", where: str = "true"):
+    def __init__(self, *variables: str, prefix: str = "", where: str | None = None):
         self.variables = variables
         self.predictors, self.response = variables[:-1], variables[-1]
         self.pairs = list(combinations_with_replacement(variables, 2))
-        self.prefix = prefix
-        self.condition = f"({where}) AND {finite(*(f'double({quoted(name)})' for name in variables))}"
-        self.n = quoted(f"{prefix}n")
-        self.columns = [
-            f"{prefix}n",
-            *(f"{prefix}mean_{name}" for name in variables),
-            *(f"{prefix}scatter_{a}_{b}" for a, b in self.pairs),
-        ]
+        self.prefix, self.where = prefix, where
+        self.count_name = f"{prefix}n"
+        self.mean_names = {a: f"{prefix}mean_{a}" for a in variables}
+        self.scatter_names = {(a, b): f"{prefix}scatter_{a}_{b}" for a, b in self.pairs}
+
+    @cached_property
+    def names(self) -> list[str]:
+        """The names of all moment columns."""
+        return [self.count_name, *self.mean_names.values(), *self.scatter_names.values()]
 
     def only(self, *variables: str) -> "Moments":
         """The part of these moments that concerns some of the variables, named in the same order."""
         return Moments(*variables, prefix=self.prefix)
 
-    def defined_as(self, n: str, means: Sequence[str], scatters: Sequence[str]) -> list[str]:
-        """A select list that makes the moment columns from one expression each, in the order of `columns`."""
-        return named(dict(zip(self.columns, [n, *means, *scatters], strict=True)))
+    @property
+    def n(self) -> Column:
+        """The number of rows."""
+        return F.col(self.count_name)
 
-    def mean(self, a: str) -> str:
-        """The mean; null without rows, like all formulas below."""
-        return quoted(f"{self.prefix}mean_{a}")
+    def mean(self, a: str) -> Column:
+        """The mean."""
+        return F.col(self.mean_names[a])
 
-    def scatter(self, a: str, b: str) -> str:
+    def scatter(self, a: str, b: str) -> Column:
         """The dot product of two variables after centering."""
-        a, b = sorted((a, b), key=self.variables.index)
-        return quoted(f"{self.prefix}scatter_{a}_{b}")
+        return F.col(self.scatter_names.get((a, b)) or self.scatter_names[b, a])
 
-    def varies(self, a: str) -> str:
+    def varies(self, a: str) -> Column:
         """True if the variable has two or more distinct values."""
-        return f"({self.scatter(a, a)} > 0)"
+        return self.scatter(a, a) > 0
+
+    def total(self, a: str) -> Column:
+        """The sum."""
+        return self.n * self.mean(a)
 
-    def dot(self, a: str, b: str) -> str:
+    def dot(self, a: str, b: str) -> Column:
         """The dot product of two variables as they are."""
-        return f"({self.scatter(a, b)} + {self.n} * {self.mean(a)} * {self.mean(b)})"
+        return self.scatter(a, b) + self.total(a) * self.mean(b)
 
-    def norm(self, a: str) -> str:
+    def norm(self, a: str) -> Column:
         """The square root of the sum of squares."""
-        return f"sqrt({self.dot(a, a)})"
+        return F.sqrt(self.dot(a, a))
 
-    def centered_norm(self, a: str) -> str:
+    def centered_norm(self, a: str) -> Column:
         """The norm after centering."""
-        return f"sqrt({self.scatter(a, a)})"
+        return F.sqrt(self.scatter_names[a, a])
 
-    def sd(self, a: str) -> str:
+    def sd(self, a: str) -> Column:
         """The sample standard deviation; null for one row."""
-        return f"sqrt(try_divide({self.scatter(a, a)}, {self.n} - 1))"
+        return F.sqrt(F.try_divide(self.scatter_names[a, a], self.n - 1))
 
-    def correlation(self, a: str, b: str) -> str:
+    def correlation(self, a: str, b: str) -> Column:
         """Pearson's correlation, never outside -1 to 1; null if either variable is constant."""
-        lengths = f"nullif({self.centered_norm(a)} * {self.centered_norm(b)}, 0)"
-        return f"IF({lengths} IS NULL, NULL, greatest(-1D, least(1D, {self.scatter(a, b)} / {lengths})))"
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], expressions: Sequence[str]) -> DataFrame:
-    """Aggregates given as SQL text, per group, or as exactly one row if there are no keys."""
-    if not keys:
-        return rows.selectExpr(*expressions)
-    return rows.groupBy(*map(quoted, keys)).agg(*map(F.expr, expressions))
-
-
-def summarize(rows: DataFrame, keys: Sequence[str], *wanted: Moments, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per group with its keys, its ``group_rows``, the wanted moments and any `extra` aggregates.
-
-    Groups without a usable row stay, with n = 0. Spark updates these sums around each group's running mean, so a
-    small spread survives beside a large offset. Works on streams.
+        return clamp_cosine(F.try_divide(self.scatter(a, b), self.centered_norm(a) * self.centered_norm(b)))
+
+    def aggregates(self, values: Mapping[str, ColumnOrName] | None = None) -> list[Column]:
+        """The aggregates that make these columns, from doubles that in each row are all finite or all null.
+
+        Spark updates the sums around each group's running mean, so a small spread survives beside a large offset.
+        Merging partial results can still leave a trace of noise on a constant, so constants are told by min and max.
+        """
+        values = values or {a: a for a in self.variables}
+        n, zero = F.count(values[self.response]), F.lit(0.0)
+        lowest = {a: F.min(value) for a, value in values.items()}
+        is_constant = {a: lowest[a] == F.max(value) for a, value in values.items()}
+        columns = {self.count_name: n}
+        for a, name in self.mean_names.items():
+            columns[name] = F.when(is_constant[a], lowest[a]).otherwise(F.try_divide(F.sum(values[a]), n))
+        for (a, b), name in self.scatter_names.items():
+            if a == b:
+                columns[name] = F.when(is_constant[a], zero).otherwise(F.regr_sxx(values[a], values[a]))
+            else:
+                either_is_constant = is_constant[a] | is_constant[b]
+                columns[name] = F.when(either_is_constant, zero).otherwise(F.regr_sxy(values[a], values[b]))
+        return named(columns)
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *wanted: Moments, extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per group with its keys, any `extra` aggregates and the wanted moments of numeric columns.
+
+    Groups without a usable row stay, with n = 0. Without keys there is exactly one row. Works on streams.
     """
-    values, aggregates = {}, [f"count(*) AS {GROUP_ROWS}", *extra]
+    used, aggregates = {}, list(extra)
     for moments in wanted:
-        names = {variable: f"_{moments.prefix}used_{variable}" for variable in moments.variables}
-        values |= {name: f"IF({moments.condition}, double({quoted(a)}), NULL)" for a, name in names.items()}
-        aggregates += _running_aggregates(moments, {variable: quoted(name) for variable, name in names.items()})
-    return aggregate(rows.selectExpr("*", *named(values)), keys, aggregates)
-
-
-def _running_aggregates(moments: Moments, value: Mapping[str, str]) -> list[str]:
-    n = f"count({value[moments.response]})"
-    is_constant = {a: f"min({value[a]}) = max({value[a]})" for a in moments.variables}
-    means = [f"IF({is_constant[a]}, min({value[a]}), sum({value[a]}) / {n})" for a in moments.variables]
-    scatters = [
-        f"IF({is_constant[a]}, 0D, regr_sxx({value[a]}, {value[a]}))"
-        if a == b
-        else f"IF({is_constant[a]} OR {is_constant[b]}, 0D, regr_sxy({value[a]}, {value[b]}))"
-        for a, b in moments.pairs
-    ]
-    return moments.defined_as(n, means, scatters)
-
-
-def summarize_population(rows: DataFrame, keys: Sequence[str], moments: Moments) -> DataFrame:
-    """The moments of one data set, or of parts of it that share its scale, such as folds. Empty parts give no row.
-
-    All rows are shifted by the same typical values, after which plain sums of products are accurate. With many
-    variables this is about twice as fast as `summarize`.
-    """
-    shifted, anchor = shift_to_anchor(rows, keys, moments)
-    sums = [f"sum({quoted(a)})" for a in moments.variables]
-    products = [f"sum({quoted(a)} * {quoted(b)})" for a, b in moments.pairs]
-    return center_sums(aggregate(shifted, keys, moments.defined_as("count(*)", sums, products)), keys, moments, anchor)
-
-
-def shift_to_anchor(rows: DataFrame, keys: Sequence[str], moments: Moments) -> tuple[DataFrame, list[str]]:
-    """The keys and variables of the usable rows with a typical value subtracted from each variable, and those values.
-
-    Any anchor near the data leads to the same moments, so the medians of the first few rows are good enough.
-    """
-    used = rows.where(moments.condition)
-    leading = used.selectExpr(*map(quoted, moments.variables)).take(ANCHOR_ROWS) or [[0.0] * len(moments.variables)]
-    anchor = [double(statistics.median_low(values)) for values in zip(*leading)]
-    shifted = {a: f"{quoted(a)} - {typical}" for a, typical in zip(moments.variables, anchor)}
-    return used.selectExpr(*map(quoted, keys), *named(shifted)), anchor
-
-
-def center_sums(sums: DataFrame, keys: Sequence[str], moments: Moments, anchor: Sequence[str]) -> DataFrame:
-    """Finish moments whose mean and scatter columns still hold plain sums and sums of products around an anchor."""
-
-    def centered(a: str, b: str) -> str:
-        return f"{moments.scatter(a, b)} - {moments.mean(a)} * {moments.mean(b)} / _rows"
-
-    is_constant = {a: quoted(f"_constant_{a}") for a in moments.variables}
-    flags = [f"{centered(a, a)} <= {_NOISE} * {moments.scatter(a, a)} AS {flag}" for a, flag in is_constant.items()]
-    means = [f"{typical} + {moments.mean(a)} / _rows" for a, typical in zip(moments.variables, anchor)]
-    scatters = [f"IF({is_constant[a]} OR {is_constant[b]}, 0D, {centered(a, b)})" for a, b in moments.pairs]
-    flagged = sums.selectExpr("*", f"nullif(double({moments.n}), 0D) AS _rows", *flags)
-    return flagged.selectExpr(*map(quoted, keys), *moments.defined_as(moments.n, means, scatters))
+        doubles = {a: F.col(a).cast("double") for a in moments.variables}
+        is_used = is_finite(*doubles.values())
+        if moments.where:
+            is_used &= F.col(moments.where)
+        names = {a: f"_{moments.prefix}used_{a}" for a in moments.variables}
+        used |= {names[a]: F.when(is_used, value) for a, value in doubles.items()}
+        aggregates += moments.aggregates(names)
+    return rows.withColumns(used).groupBy(*keys).agg(*aggregates)
 
 
 def pool(parts: DataFrame, keys: Sequence[str], moments: Moments, summed: Sequence[str] = ()) -> DataFrame:
-    """Merge each key's few rows of moments into the moments of all the rows behind them, and add up `summed`.
+    """Merge each key's rows of moments, one per batch or task, into the moments of all the rows behind them.
 
-    The parts are restated as sums around the mean of the largest, which keeps the merge accurate.
+    The columns in `summed` are added up. Means are measured from the mean of the key's largest part, which keeps
+    the merge accurate beside a large offset and the scatter of a constant at exactly zero.
     """
-    group = f"PARTITION BY {', '.join(map(quoted, keys))}"
-    anchor = {a: f"_anchor_{index}" for index, a in enumerate(moments.variables)}
-    largest = {name: f"max_by({moments.mean(a)}, {moments.n}) OVER ({group})" for a, name in anchor.items()}
-    gap = {a: f"({moments.mean(a)} - {name})" for a, name in anchor.items()}
-    sums = [f"sum({moments.n} * {gap[a]})" for a in moments.variables]
-    products = [f"sum({moments.scatter(a, b)} + {moments.n} * {gap[a]} * {gap[b]})" for a, b in moments.pairs]
-    totals = named({name: f"sum({quoted(name)})" for name in summed})
-    merged = aggregate(
-        parts.selectExpr("*", *named(largest)),
-        [*keys, *anchor.values()],
-        totals + moments.defined_as(f"sum({moments.n})", sums, products),
+    n, group = moments.n, Window.partitionBy(*keys)
+    anchors = {a: f"_anchor_{a}" for a in moments.variables}
+    anchored = parts.withColumns({name: F.max_by(moments.mean(a), n).over(group) for a, name in anchors.items()})
+
+    gap = {a: moments.mean(a) - F.col(name) for a, name in anchors.items()}
+    weighted_gap = {a: n * gap[a] for a in gap}
+    mean_gap = {a: F.try_divide(F.sum(weighted_gap[a]), F.sum(n)) for a in gap}
+    merged = {name: F.sum(name) for name in (*summed, moments.count_name)}
+    for a, name in moments.mean_names.items():
+        merged[name] = F.max(anchors[a]) + mean_gap[a]
+    for (a, b), name in moments.scatter_names.items():
+        merged[name] = F.sum(name) + F.sum(weighted_gap[a] * gap[b]) - F.sum(weighted_gap[a]) * mean_gap[b]
+    return anchored.groupBy(*keys).agg(*named(merged))
+
+
+def within_groups(moments: Moments) -> list[Column]:
+    """Aggregates that add up the moments of many groups as if each group had been centered on its own means."""
+    return named(
+        {
+            moments.count_name: F.coalesce(F.sum(moments.n), F.lit(0)),
+            **{name: F.lit(0.0) for name in moments.mean_names.values()},
+            **{name: F.sum(name) for name in moments.scatter_names.values()},
+        }
     )
-    return center_sums(merged, [*keys, *summed], moments, list(anchor.values()))
 
 
 def summarize_cells(rows: DataFrame, moments: Moments) -> DataFrame:
-    """Add the moments of array columns within each row, pairing the arrays by position.
+    """Add the moments of ``array<double>`` columns within each row, pairing the arrays by position.
 
     The arrays are cut to the shortest, whose length is n; n is null if any array is null. If nothing is left, or a
-    kept element is not finite, the arrays and all moments but n become null.
+    kept element is not finite, all moments but n are null.
     """
-    arrays = {a: quoted(a) for a in moments.variables}
-    others = [quoted(name) for name in rows.columns if name not in arrays]
-    any_null = " OR ".join(f"{array} IS NULL" for array in arrays.values())
-    shortest = f"array_min(array({', '.join(f'size({array})' for array in arrays.values())}))"
-    cut = {a: f"CAST(slice({array}, 1, {moments.n}) AS ARRAY<DOUBLE>)" for a, array in arrays.items()}
-    is_usable = " AND ".join([f"{moments.n} > 0", *(f"forall({array}, x -> {finite('x')})" for array in cut.values())])
-    kept = rows.selectExpr("*", f"IF({any_null}, NULL, {shortest}) AS {moments.n}", f"{is_usable} AS _usable")
-    kept = kept.selectExpr(*others, moments.n, *named({a: f"IF(_usable, {array}, NULL)" for a, array in cut.items()}))
-
-    def total(array: str) -> str:
-        return f"aggregate({array}, 0D, (running, x) -> running + x)"
-
-    def mean(array: str) -> str:
-        return f"IF(array_min({array}) = array_max({array}), array_min({array}), {total(array)} / size({array}))"
-
-    def scatter(a: str, b: str) -> str:
-        products = f"zip_with({arrays[a]}, {arrays[b]}, (p, q) -> (p - {moments.mean(a)}) * (q - {moments.mean(b)}))"
-        return f"{total(products)} AS {moments.scatter(a, b)}"
-
-    means = dict(zip(moments.columns[1:], map(mean, arrays.values())))
-    return kept.selectExpr("*", evaluated_once(means)).selectExpr("*", *(scatter(a, b) for a, b in moments.pairs))
-
-
-def stack(
-    stats: DataFrame, keys: Sequence[str], parts: Sequence[tuple[Mapping[str, str], Moments]], into: Moments
-) -> DataFrame:
-    """Turn moments that lie side by side into one row each, labelled by the given columns and named like `into`."""
-    rows = ({**labels, **dict(zip(into.columns, map(quoted, part.columns), strict=True))} for labels, part in parts)
-    return stats.selectExpr(*map(quoted, keys), inline(rows))
+    sizes = [F.array_size(a) for a in moments.variables]
+    # Sorting puts a null first, whereas `least` would skip it.
+    cut = rows.withColumn(moments.count_name, F.get(F.sort_array(F.array(*sizes)), 0))
+    cut = cut.withColumns({a: F.slice(a, 1, moments.n) for a in moments.variables})
+    totals = {a: f"_total_{a}" for a in moments.variables}
+    cut = cut.select("*", evaluated_once(*(vectors.total(a).alias(name) for a, name in totals.items())))
+
+    # A sum is finite only if all of its elements are.
+    is_usable = (moments.n > 0) & is_finite(*totals.values())
+    means = {}
+    for a, name in moments.mean_names.items():
+        lowest = F.array_min(a)
+        mean = F.when(lowest == F.array_max(a), lowest).otherwise(F.try_divide(totals[a], moments.n))
+        means[name] = F.when(is_usable, mean)
+    scatters = {name: _cell_scatter(moments, a, b) for (a, b), name in moments.scatter_names.items()}
+    return cut.select("*", evaluated_once(*named(means))).withColumns(scatters).drop(*totals.values())
+
+
+def _cell_scatter(moments: Moments, a: str, b: str) -> Column:
+    mean_a, mean_b = moments.mean(a), moments.mean(b)
+    if a == b:
+        scatter = F.aggregate(a, F.lit(0.0), lambda running, x: running + F.pow(x - mean_a, 2))
+    else:
+        scatter = vectors.total(F.zip_with(a, b, lambda x, y: (x - mean_a) * (y - mean_b)))
+    return F.when(F.isnotnull(mean_a), scatter)

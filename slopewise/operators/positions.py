@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import quoted
 from slopewise.operators.lookup import attach
-from slopewise.operators.skew import GROUP_ROWS, SLICES, HotGroups, group_sizes
+from slopewise.operators.skew import SLICES, HotGroups
 from slopewise.storage.folders import checkpoint
 
 
@@ -15,14 +14,14 @@ def number_runs(rows: DataFrame, keys: Sequence[str], run: str, output: str) ->
     """Number each group's rows from 1, for rows that already lie in order.
 
     The rows of a group with the same value of `run` must follow each other in one partition, and `run` must rise
-    from each such stretch to the next. Only the sizes of the stretches are shuffled.
+    from each such stretch to the next. Only the sizes of the stretches go through a window.
     """
     frozen = checkpoint(rows.withColumn("_sequence", F.monotonically_increasing_id()))
-    runs = frozen.groupBy(*keys, run).agg(F.expr("min(_sequence) AS _first"), F.expr(f"count(*) AS {GROUP_ROWS}"))
-    rows_so_far = f"sum({GROUP_ROWS}) OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(run)})"
-    shifts = runs.withColumn("_shift", F.expr(f"{rows_so_far} - {GROUP_ROWS} + 1 - _first")).drop("_first")
-    numbered = attach(frozen, shifts, [*keys, run], "inner")
-    return numbered.withColumn(output, F.expr("_sequence + _shift")).drop("_sequence", "_shift")
+    runs = frozen.groupBy(*keys, run).agg(F.min("_sequence").alias("_first"), F.count("*").alias("_rows"))
+    rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(run)) - F.col("_rows")
+    shifts = runs.select(*keys, run, "_rows", (rows_before + 1 - F.col("_first")).alias("_shift"))
+    numbered = attach(frozen, shifts, [*keys, run], "inner", row_count="_rows")
+    return numbered.select(*rows.columns, (F.col("_sequence") + F.col("_shift")).alias(output))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], output: str) -> DataFrame:
@@ -34,30 +33,35 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], outp
     return number_runs(runs, keys, "_run", output).drop("_run")
 
 
-def zip_series(rows: DataFrame, keys: Sequence[str], is_first: str, order: Sequence[str], value: str) -> DataFrame:
-    """Pair each group's two series by position, cut to the shorter: the keys, place, first_value and second_value.
+def zip_series(first: DataFrame, second: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Pair each group's rows in two tables by position, cut to the shorter series.
 
-    The boolean column `is_first` says which series a row belongs to. Ordinary groups are numbered and paired after a
-    single shuffle; hot groups are numbered by `number_rows`.
+    The result has the keys, ``place`` from 1, ``first_value`` and ``second_value``. Ordinary groups are numbered and
+    paired after a single shuffle; hot groups are numbered by `number_rows`. Without keys, each table is one series.
     """
-    series = [*keys, is_first]
+    columns = list(dict.fromkeys([*keys, *order, value]))
+    series = [*keys, "_is_first"]
+    rows = first.select(*columns, F.lit(True).alias("_is_first")).union(second.select(*columns, F.lit(False)))
 
     def numbered_in_one_task(ordinary: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*series).orderBy(*order)).cast("bigint")
-        return ordinary.repartition(*keys).withColumn("place", place)
+        place = F.row_number().over(Window.partitionBy(*series).orderBy(*order))
+        return ordinary.repartition(*keys).withColumn("place", place.cast("bigint"))
 
     def paired(numbered: DataFrame) -> DataFrame:
+        is_first = F.col("_is_first")
         places = numbered.groupBy(*keys, "place").agg(
-            F.expr(f"max(IF({quoted(is_first)}, {quoted(value)}, NULL)) AS first_value"),
-            F.expr(f"max(IF({quoted(is_first)}, NULL, {quoted(value)})) AS second_value"),
-            F.expr("count(*) AS _series_reaching"),
+            F.max(F.when(is_first, F.col(value))).alias("first_value"),
+            F.max(F.when(~is_first, F.col(value))).alias("second_value"),
+            F.count("*").alias("_series_reaching"),
         )
         return places.where("_series_reaching = 2").drop("_series_reaching")
 
-    rows = rows.select(*dict.fromkeys([*series, *order, value]))
-    hot = HotGroups.find(group_sizes(rows, keys), keys)
+    if not keys:
+        return paired(number_rows(rows, series, order, "place"))
+    hot = HotGroups.among(rows, keys)
     if not hot:
         return paired(numbered_in_one_task(rows))
     marked = hot.mark(rows)
-    ordinary_rows, hot_rows = (marked.where(f"{SLICES} IS {test}").drop(SLICES) for test in ("NULL", "NOT NULL"))
+    ordinary_rows = marked.where(F.isnull(SLICES)).drop(SLICES)
+    hot_rows = marked.where(F.isnotnull(SLICES)).drop(SLICES)
     return paired(numbered_in_one_task(ordinary_rows)).union(paired(number_rows(hot_rows, series, order, "place")))

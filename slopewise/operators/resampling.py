@@ -1,59 +1,57 @@
 """Fits on random parts of the data: one sample, bootstrap resamples, and the batches of stochastic descent.
 
 No resample is ever materialized. Each row draws how often it occurs in every resample, and a single pass adds up the
-moments of them all.
+moments of them all. `vector` holds a row's predictors followed by its response, all finite.
 """
 
+import math
 from collections.abc import Iterator
-from math import exp, factorial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from slopewise.operators.least_squares import least_squares
-from slopewise.operators.moments import Moments, aggregate, center_sums, shift_to_anchor, summarize_population
-from slopewise.operators.surface import MIN_VARIANCE, ErrorSurface, collect_surfaces, to_frame
+from slopewise.functions.columns import ColumnOrName, is_finite
+from slopewise.operators import matrices
+from slopewise.operators.least_squares import solve_matrices
+from slopewise.operators.matrices import MIN_VARIANCE, Arrays, MomentArrays
+from slopewise.storage.folders import checkpoint
 
 ALL_ROWS = 0
+
+# How often a row is drawn when many rows are resampled with replacement follows a Poisson law with mean 1.
+_BOOTSTRAP_CHANCES = [math.exp(-1) / math.factorial(times) for times in range(9)]
 _LOTS = 2**16
+# Few enough rows for their draws to stay in the processor's cache.
 _BLOCK_ROWS = 512
+# A centered sum of squares below this share of the raw one is floating-point noise: the variable is constant.
+_NOISE = 1e-10
 
 
-def poisson_chances(most: int = 8) -> np.ndarray:
-    """The chances that a row is drawn 0, 1, 2, ... times when many rows are resampled with replacement."""
-    return np.array([exp(-1) / factorial(times) for times in range(most + 1)])
-
-
-def resampled_moments(rows: DataFrame, moments: Moments, resamples: int, chances: np.ndarray, seed: int) -> DataFrame:
-    """The moments of all rows, as ``resample`` 0, and of the resamples 1, 2, ...
+def resampled_moments(
+    rows: DataFrame, vector: ColumnOrName, resamples: int, chances: list[float], seed: int
+) -> DataFrame:
+    """The matrix moments of all rows, as ``resample`` 0, and of the resamples 1, 2, ...
 
     Independently for each resample, a row occurs k times with the probability ``chances[k]``.
     """
-    shifted, anchor = shift_to_anchor(rows, [], moments)
-    times_by_lot = np.searchsorted(np.cumsum(chances)[:-1], (np.arange(_LOTS) + 0.5) / _LOTS).astype(float)
-    # With a leading 1 in every row, the products of all pairs are the count, the sums and the sums of products.
-    a, b = np.triu_indices(len(moments.variables) + 1)
+    schema = StructType.fromDDL(f"resample int, {matrices.MATRIX_COLUMNS}")
+    arrow_schema = to_arrow_schema(schema)
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def resample_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        sums = np.zeros((len(a), resamples + 1))
-        for batch in batches:
-            values = np.vstack([np.ones(len(batch)), *batch.columns])
-            for start in range(0, len(batch), _BLOCK_ROWS):
-                block = values[:, start : start + _BLOCK_ROWS]
-                products = block[a] * block[b]
-                lots = random.integers(_LOTS, size=(block.shape[1], resamples), dtype=np.uint16)
-                sums[:, ALL_ROWS] += products.sum(axis=1)
-                sums[:, 1:] += products @ times_by_lot.take(lots)
-        yield pa.record_batch({"resample": np.arange(resamples + 1), "sums": list(sums.T)})
-
-    partial = shifted.mapInArrow(task_sums, "resample bigint, sums array<double>")
-    n, *totals = (f"sum(sums[{index}])" for index in range(len(a)))
-    width = len(moments.variables)
-    sums = aggregate(partial, ["resample"], moments.defined_as(f"bigint({n})", totals[:width], totals[width:]))
-    return center_sums(sums, ["resample"], moments, anchor)
+        times_by_lot = np.searchsorted(np.cumsum(chances)[:-1], (np.arange(_LOTS) + 0.5) / _LOTS).astype(float)
+        parts = (_resample(matrices.as_matrix(batch[0]), resamples, times_by_lot, random) for batch in batches)
+        if (first := next(parts, None)) is not None:
+            total = reduce(MomentArrays.merged_with, parts, first)
+            yield matrices.to_batch({"resample": np.arange(resamples + 1), **total.columns()}, arrow_schema)
+
+    return matrices.merge_moments(rows.select(vector).mapInArrow(resample_task, schema), "resample")
 
 
 def bootstrap_slope(rows: DataFrame, x: str, y: str, resamples: int, seed: int) -> DataFrame:
@@ -61,74 +59,104 @@ def bootstrap_slope(rows: DataFrame, x: str, y: str, resamples: int, seed: int)
 
     One row with n, or none if x is constant. Resamples in which x happens to be constant have no slope to count.
     """
-    moments = Moments(x, y)
-    fits = least_squares(resampled_moments(rows, moments, resamples, poisson_chances(), seed), moments)
-    slopes = fits.selectExpr("n", "weights[0] AS fitted", f"resample = {ALL_ROWS} AS is_exact")
-    return slopes.selectExpr(
-        "max(n) FILTER (WHERE is_exact) AS n",
-        "max(fitted) FILTER (WHERE is_exact) AS slope",
-        "stddev_samp(fitted) FILTER (WHERE NOT is_exact) AS standard_error",
-        "percentile(fitted, 0.025) FILTER (WHERE NOT is_exact) AS low",
-        "percentile(fitted, 0.975) FILTER (WHERE NOT is_exact) AS high",
-    ).where("slope IS NOT NULL")
-
-
-def fit_on_sample(rows: DataFrame, moments: Moments, fraction: float, min_rows: int, seed: int) -> DataFrame:
+    stats = resampled_moments(rows.where(is_finite(x, y)), F.array(x, y), resamples, _BOOTSTRAP_CHANCES, seed)
+    is_exact, slope = F.col("resample") == ALL_ROWS, F.get("weights", 0)
+    resampled_slope = F.when(~is_exact, slope)
+    summary = solve_matrices(stats).agg(
+        F.max(F.when(is_exact, F.col("n"))).alias("n"),
+        F.max(F.when(is_exact, slope)).alias("slope"),
+        F.stddev_samp(resampled_slope).alias("standard_error"),
+        F.percentile(resampled_slope, 0.025).alias("low"),
+        F.percentile(resampled_slope, 0.975).alias("high"),
+    )
+    return summary.where(F.isnotnull("slope"))
+
+
+def fit_on_sample(rows: DataFrame, vector: ColumnOrName, fraction: float, min_rows: int, seed: int) -> DataFrame:
     """A least-squares model of a random sample, scored on all rows: n, sample_size, intercept, weights and mse.
 
     The fraction is raised if it would give fewer than `min_rows` rows, so only small inputs are read twice. There is
     no result without rows.
     """
 
-    def rest_and_sample(chance: float) -> ErrorSurface:
-        drawn = rows.where(moments.condition).selectExpr("*", f"int(rand({seed}) < {chance}) AS _drawn")
-        return collect_surfaces(summarize_population(drawn, ["_drawn"], moments), moments, "_drawn", 2)
+    def rest_and_sample(chance: float) -> DataFrame:
+        drawn = rows.withColumn("drawn", (F.rand(seed) < chance).cast("int"))
+        return checkpoint(matrices.summarize_vectors(drawn, vector, "drawn"))
 
-    parts = rest_and_sample(fraction)
-    n = int(parts.n.sum())
+    def fit_and_score(parts: MomentArrays) -> Arrays:
+        sample, everything = parts[1:], parts.pooled()
+        return {"sample_size": sample.n, **_scored(sample.best_coefficients(), everything)}
+
+    stats = rest_and_sample(fraction)
+    n = sum(part.n for part in stats.select("n").collect())
     if 0 < fraction * n < min_rows:
-        parts = rest_and_sample(min_rows / n)
-    sample, everything = parts.pooled(np.array([[False, True]])), parts.pooled(np.array([[True, True]]))
-    model = sample.minimum()
-    return to_frame(
-        rows.sparkSession,
-        [everything.n, sample.n, model[:, -1], model[:, :-1], everything.mse(model)],
-        "n bigint, sample_size bigint, intercept double, weights array<double>, mse double",
-    ).where("n > 0")
+        stats = rest_and_sample(min_rows / n)
+    columns = "n bigint, sample_size bigint, intercept double, weights array<double>, mse double"
+    return matrices.solve_together(stats, "drawn", 2, fit_and_score, columns)
 
 
-def minibatch_descent(rows: DataFrame, moments: Moments, fraction: float, steps: int, seed: int) -> DataFrame:
+def minibatch_descent(rows: DataFrame, vector: ColumnOrName, fraction: float, steps: int, seed: int) -> DataFrame:
     """Stochastic gradient descent in which each step sees a fresh random fraction of the rows.
 
     The result is one row with n, intercept and weights in raw units, steps_run, and the mse on all rows; there is
     none without rows. The predictors are decorrelated first, no step is longer than its batch's curvature allows, and
     the model is the average over the later half of the steps, which evens out the noise of the batches.
     """
-    stats = resampled_moments(rows, moments, steps, np.array([1 - fraction, fraction]), seed)
-    surfaces = collect_surfaces(stats, moments, "resample", steps + 1)
-    everything = surfaces.pooled(np.arange(steps + 1)[None] == ALL_ROWS)
-    whitening = _whitening(everything)
-    batches = ErrorSurface(
-        surfaces.n, (surfaces.mean - everything.mean) @ whitening, whitening.T @ surfaces.covariance @ whitening
-    )
-    hessians, targets = batches.gradient_terms()
-
-    path = np.zeros_like(targets)
-    for step in range(1, steps + 1):
-        rate = 1 / np.linalg.norm(hessians[step], 2) if batches.n[step] else 0
-        path[step] = path[step - 1] - rate * (hessians[step] @ path[step - 1] - targets[step])
-    model = everything.through_means((whitening @ path[steps // 2 + 1 :].mean(axis=0))[None, :-1])
-    return to_frame(
-        rows.sparkSession,
-        [everything.n, model[:, -1], model[:, :-1], np.array([steps]), everything.mse(model)],
-        "n bigint, intercept double, weights array<double>, steps_run int, mse double",
-    ).where("n > 0")
-
 
-def _whitening(surface: ErrorSurface) -> np.ndarray:
+    def descend(parts: MomentArrays) -> Arrays:
+        everything = parts[:1]
+        whitening = _whitening(everything)
+        whitened_means = (parts.mean - everything.mean) @ whitening
+        batches = MomentArrays(parts.n, whitened_means, whitening.T @ parts.scatter @ whitening)
+        hessians, targets = batches.gradient_terms()
+        path = np.zeros_like(targets)
+        for step in range(1, steps + 1):
+            rate = 1 / np.abs(hessians[step]).sum(axis=1).max() if batches.n[step] else 0
+            path[step] = path[step - 1] - rate * (hessians[step] @ path[step - 1] - targets[step])
+        weights = (whitening @ path[steps // 2 + 1 :].mean(axis=0))[None, :-1]
+        return {"steps_run": np.array([steps]), **_scored(everything.through_means(weights), everything)}
+
+    stats = resampled_moments(rows, vector, steps, [1 - fraction, fraction], seed)
+    columns = "n bigint, intercept double, weights array<double>, steps_run int, mse double"
+    return matrices.solve_together(stats, "resample", steps + 1, descend, columns)
+
+
+def _resample(rows: np.ndarray, resamples: int, times_by_lot: np.ndarray, random: np.random.Generator) -> MomentArrays:
+    """The moments of a batch of rows, followed by those of each of its resamples."""
+    anchor = np.quantile(rows[:_BLOCK_ROWS], 0.5, axis=0, method="lower")
+    # With a leading 1 in every row, the products of all pairs are the count, the sums and the sums of products.
+    values = np.vstack([np.ones(len(rows)), (rows - anchor).T])
+    a, b = np.triu_indices(len(values))
+    pair_sums = np.zeros((len(a), resamples + 1))
+    for start in range(0, len(rows), _BLOCK_ROWS):
+        block = values[:, start : start + _BLOCK_ROWS]
+        products = block[a] * block[b]
+        lots = random.integers(_LOTS, size=(block.shape[1], resamples), dtype=np.uint16)
+        pair_sums[:, ALL_ROWS] += products.sum(axis=1)
+        pair_sums[:, 1:] += products @ times_by_lot.take(lots)
+
+    sums = np.empty((resamples + 1, len(values), len(values)))
+    sums[:, a, b] = sums[:, b, a] = pair_sums.T
+    n, totals, raw = sums[:, 0, 0], sums[:, 0, 1:], sums[:, 1:, 1:]
+    shift = totals / np.maximum(n, 1)[:, None]
+    scatter = raw - totals[:, :, None] * shift[:, None]
+    varies = np.einsum("gii->gi", scatter) > _NOISE * np.einsum("gii->gi", raw)
+    return MomentArrays(n.astype(int), anchor + shift, scatter * varies[:, :, None] * varies[:, None])
+
+
+def _whitening(moments: MomentArrays) -> np.ndarray:
     """The matrix that turns one data set's centered predictors into uncorrelated ones and leaves its response alone."""
-    variances, directions = np.linalg.eigh(surface.correlations()[0])
-    stretch = (variances > MIN_VARIANCE) / np.sqrt(np.maximum(variances, MIN_VARIANCE))
+    variances, directions = np.linalg.eigh(moments.correlations()[0])
+    stretch = (variances > MIN_VARIANCE) * np.sqrt(moments.n / np.maximum(variances, MIN_VARIANCE))
     whitening = np.eye(len(variances) + 1)
-    whitening[:-1, :-1] = directions * stretch / surface.spreads().T
+    whitening[:-1, :-1] = directions * stretch / moments.lengths().T
     return whitening
+
+
+def _scored(coefficients: np.ndarray, everything: MomentArrays) -> Arrays:
+    return {
+        "n": everything.n,
+        "intercept": coefficients[:, -1],
+        "weights": coefficients[:, :-1],
+        "mse": everything.mse(coefficients),
+    }

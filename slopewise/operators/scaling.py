@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import if_finite, named, quoted
+from slopewise.functions.columns import if_finite, named
 from slopewise.operators.lookup import attach
 from slopewise.operators.moments import Moments, summarize, summarize_cells
-from slopewise.operators.skew import GROUP_ROWS
 
 
 class Scaling(StrEnum):
@@ -19,13 +19,10 @@ class Scaling(StrEnum):
     STANDARDIZED = "standardized"
     UNIT = "unit"
 
-    def offset(self, moments: Moments, variable: str) -> str:
-        """What is subtracted, as SQL text: the mean or nothing."""
-        return moments.mean(variable) if self in (Scaling.CENTERED, Scaling.STANDARDIZED) else "0D"
-
-    def divisor(self, moments: Moments, variable: str) -> str:
-        """What is divided by, as SQL text: the sample standard deviation, the norm, or one."""
-        return {Scaling.STANDARDIZED: moments.sd(variable), Scaling.UNIT: moments.norm(variable)}.get(self, "1D")
+    @property
+    def subtracts_mean(self) -> bool:
+        """Whether the offset is the mean rather than zero."""
+        return self in (Scaling.CENTERED, Scaling.STANDARDIZED)
 
 
 def rescale(rows: DataFrame, outputs: Mapping[str, tuple[Scaling, str]], keys: Sequence[str] = ()) -> DataFrame:
@@ -34,26 +31,37 @@ def rescale(rows: DataFrame, outputs: Mapping[str, tuple[Scaling, str]], keys: S
     Each column's statistics come from its own finite values. A result is null where the value is not finite or the
     divisor is zero. The statistics are aggregated and joined back; a window would put each group into one task.
     """
-    sources = dict.fromkeys(column for _, column in outputs.values())
-    each = {column: Moments(column, prefix=f"c{index}_") for index, column in enumerate(sources)}
+    each = {column: Moments(column, prefix=f"_{column}_") for _, column in outputs.values()}
     factors, results = {}, {}
-    for index, (name, (scaling, column)) in enumerate(outputs.items()):
-        factors[f"_offset_{index}"] = scaling.offset(each[column], column)
-        factors[f"_divisor_{index}"] = scaling.divisor(each[column], column)
-        results[name] = f"try_divide({if_finite(f'double({quoted(column)})')} - _offset_{index}, _divisor_{index})"
-    groups = summarize(rows, keys, *each.values()).selectExpr(*map(quoted, keys), GROUP_ROWS, *named(factors))
-    return attach(rows, groups, keys).selectExpr(*map(quoted, rows.columns), *named(results))
+    for name, (scaling, column) in outputs.items():
+        offset, divisor = f"_offset_{name}", f"_divisor_{name}"
+        factors[offset], factors[divisor] = _offset_and_divisor(scaling, each[column], column)
+        results[name] = F.try_divide(if_finite(F.col(column).cast("double")) - F.col(offset), divisor)
+    stats = summarize(rows, keys, *each.values(), extra=[F.count("*").alias("_rows")])
+    groups = stats.select(*keys, "_rows", *named(factors))
+    return attach(rows, groups, keys, row_count="_rows").withColumns(results).drop("_rows", *factors)
 
 
 def rescale_cells(rows: DataFrame, vector: str, outputs: Mapping[str, Scaling]) -> DataFrame:
-    """Replace an array column by rescaled versions, ``{new name: scaling}``, each array by its own statistics.
+    """Add rescaled versions of an array column, ``{new name: scaling}``, each array by its own statistics.
 
     A result is null if the array is empty, holds a value that is not finite, or has a divisor of zero.
     """
     moments = Moments(vector, prefix="_")
-    results = {}
-    for name, scaling in outputs.items():
-        offset, divisor = scaling.offset(moments, vector), scaling.divisor(moments, vector)
-        results[name] = f"IF({divisor} > 0, transform({quoted(vector)}, x -> (x - {offset}) / {divisor}), NULL)"
-    others = [quoted(name) for name in rows.columns if name != vector]
-    return summarize_cells(rows, moments).selectExpr(*others, *named(results))
+
+    def rescaled(scaling: Scaling) -> Column:
+        offset, divisor = _offset_and_divisor(scaling, moments, vector)
+        is_defined = F.isnotnull(moments.mean(vector)) & (divisor > 0)
+        return F.when(is_defined, F.transform(vector, lambda x: (x - offset) / divisor))
+
+    results = {name: rescaled(scaling) for name, scaling in outputs.items()}
+    return summarize_cells(rows, moments).withColumns(results).drop(*moments.names)
+
+
+def _offset_and_divisor(scaling: Scaling, moments: Moments, variable: str) -> tuple[Column, Column]:
+    offset = moments.mean(variable) if scaling.subtracts_mean else F.lit(0.0)
+    if scaling == Scaling.STANDARDIZED:
+        return offset, moments.sd(variable)
+    if scaling == Scaling.UNIT:
+        return offset, moments.norm(variable)
+    return offset, F.lit(1.0)

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import quoted
-from slopewise.sources.files import from_records
+from slopewise.functions.columns import ColumnOrName
 
 _EXPECTED_COPIES = 10
 
@@ -17,19 +16,19 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     It is an aggregate and not a window, so each task sends on one row per key however many versions it holds.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(map(quoted, [*order, *others]))})) AS _row"))
-    return winners.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns))
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
+    return winners.select(*keys, "_row.*").select(*rows.columns)
 
 
-def top_distinct(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+def top_distinct(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first `count` distinct rows in the given order.
 
     Removing copies first would shuffle every row. So ten times as many leading rows are taken without a shuffle, and
     the whole table is made distinct only if copies crowd out the answer.
     """
     wanted = count * _EXPECTED_COPIES
-    leading = rows.orderBy(*order).take(wanted)
-    distinct = list(dict.fromkeys(leading))
-    if len(distinct) < count and len(leading) == wanted:
-        return rows.distinct().orderBy(*order).limit(count)
-    return from_records(rows.sparkSession, distinct[:count], rows.schema)
+    leading = rows.orderBy(*order).limit(wanted).toArrow()
+    distinct_rows = leading.group_by(leading.column_names).aggregate([]).num_rows
+    if distinct_rows >= count or leading.num_rows < wanted:
+        rows = rows.sparkSession.createDataFrame(leading, rows.schema)
+    return rows.distinct().orderBy(*order).limit(count)

@@ -8,20 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import quoted
-
-GROUP_ROWS = "group_rows"
 SLICES = "_slices"
 MIN_SLICE_ROWS_SETTING = "spark.slopewise.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
 _SLICES_PER_TASK = 8
 
 
-def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of each group with its number of rows, as ``group_rows``."""
-    return rows.groupBy(*map(quoted, keys)).agg(F.expr(f"count(*) AS {GROUP_ROWS}"))
-
-
 @dataclass(frozen=True)
 class HotGroups:
     """The oversized groups, each with the number of slices it has to be cut into.
@@ -33,17 +25,22 @@ class HotGroups:
     slices_by_hash: dict[int, int]
 
     @classmethod
-    def find(cls, sizes: DataFrame, keys: Sequence[str]) -> "HotGroups":
-        """Pick them from a table of keys and ``group_rows``.
+    def among(cls, rows: DataFrame, keys: Sequence[str]) -> "HotGroups":
+        """Find them by counting the rows of every group."""
+        return cls.from_sizes(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+    @classmethod
+    def from_sizes(cls, groups: DataFrame, keys: Sequence[str], row_count: str) -> "HotGroups":
+        """Pick them from a table that has each group's number of rows in the column `row_count`.
 
         Only the k largest groups are fetched, where k follows from the number of shuffle partitions and not from the
         data. A slice may hold a k-th of their rows, which is a size that no other group can exceed.
         """
-        settings = sizes.sparkSession.conf
+        settings = groups.sparkSession.conf
         min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         k = _SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-        candidates = sizes.where(f"{GROUP_ROWS} > {min_slice_rows}").selectExpr(_key_hash(keys), GROUP_ROWS)
-        largest = candidates.orderBy(F.desc(GROUP_ROWS)).take(k)
+        candidates = groups.where(F.col(row_count) > min_slice_rows).select(F.xxhash64(*keys), row_count)
+        largest = candidates.orderBy(F.desc(row_count)).take(k)
         slice_rows = max(min_slice_rows, sum(size for _, size in largest) / k)
         return cls(keys, {key: math.ceil(size / slice_rows) for key, size in largest if size > slice_rows})
 
@@ -54,8 +51,4 @@ class HotGroups:
         """The rows with ``_slices``: the number of slices of their group, null unless it is hot."""
         table = pa.table({"_hash": list(self.slices_by_hash), SLICES: list(self.slices_by_hash.values())})
         hot = F.broadcast(rows.sparkSession.createDataFrame(table))
-        return rows.join(hot, F.expr(f"{_key_hash(self.keys)} = _hash"), "left").drop("_hash")
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
+        return rows.join(hot, F.xxhash64(*self.keys) == F.col("_hash"), "left").drop("_hash")

@@ -1,61 +1,62 @@
 """Descriptive statistics of columns, over the whole table or per group. Values that are not finite are left out."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from slopewise.functions.columns import as_rows, if_finite, named
 from slopewise.functions.scalars import angle_degrees
-from slopewise.functions.sqltext import finite, if_finite, inline, quoted, string
-from slopewise.operators.moments import ANCHOR_ROWS, Moments, aggregate, center_sums, stack, summarize
-from slopewise.operators.skew import GROUP_ROWS
+from slopewise.operators.matrices import task_moments
+from slopewise.operators.moments import Moments, pool, summarize
 
 _ONE, _TWO = Moments("a"), Moments("a", "b")
 
 
 def describe(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per group and column_name: n, missing, total, mean, maximum, norm and sd."""
-    each = {name: Moments(name, prefix=f"c{index}_") for index, name in enumerate(columns)}
-    maxima = [f"max({if_finite(f'double({quoted(name)})')}) AS {part.prefix}max" for name, part in each.items()]
-    parts = [({"column_name": string(name), "maximum": f"{part.prefix}max"}, part) for name, part in each.items()]
-    return stack(summarize(rows, keys, *each.values(), extra=maxima), [*keys, GROUP_ROWS], parts, _ONE).selectExpr(
-        *map(quoted, keys),
+    each = {name: Moments(name, prefix=f"_{name}_") for name in columns}
+    maxima = [F.max(if_finite(F.col(name).cast("double"))).alias(f"_max_{name}") for name in columns]
+    stats = summarize(rows, keys, *each.values(), extra=[F.count("*").alias("_rows"), *maxima])
+    per_column = as_rows(
+        ["column_name", "maximum", *_ONE.names],
+        ([F.lit(name), f"_max_{name}", *moments.names] for name, moments in each.items()),
+    )
+    return stats.select(*keys, "_rows", per_column).select(
+        *keys,
         "column_name",
         "n",
-        f"{GROUP_ROWS} - n AS missing",
-        f"n * {_ONE.mean('a')} AS total",
-        f"{_ONE.mean('a')} AS mean",
+        (F.col("_rows") - _ONE.n).alias("missing"),
+        _ONE.total("a").alias("total"),
+        _ONE.mean("a").alias("mean"),
         "maximum",
-        f"{_ONE.norm('a')} AS norm",
-        f"{_ONE.sd('a')} AS sd",
+        _ONE.norm("a").alias("norm"),
+        _ONE.sd("a").alias("sd"),
     )
 
 
 def dot_products(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The dot and centered_dot of each column with itself and every later one, on the n rows where all are finite."""
     moments = Moments(*columns)
-    products = (
-        {
-            "column_a": string(a),
-            "column_b": string(b),
-            "n": moments.n,
-            "dot": moments.dot(a, b),
-            "centered_dot": moments.scatter(a, b),
-        }
-        for a, b in moments.pairs
+    per_pair = as_rows(
+        ["column_a", "column_b", "n", "dot", "centered_dot"],
+        ([F.lit(a), F.lit(b), "n", moments.dot(a, b), moments.scatter(a, b)] for a, b in moments.pairs),
     )
-    return summarize(rows, keys, moments).selectExpr(*map(quoted, keys), inline(products))
+    return summarize(rows, keys, moments).select(*keys, per_pair)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The correlation and angle_degrees of every two columns, each on the n rows where those two are finite."""
-    each = {pair: Moments(*pair, prefix=f"p{index}_") for index, pair in enumerate(combinations(columns, 2))}
-    parts = [({"column_a": string(a), "column_b": string(b)}, part) for (a, b), part in each.items()]
+    each = {pair: Moments(*pair, prefix=f"_pair{index}_") for index, pair in enumerate(combinations(columns, 2))}
+    per_pair = as_rows(
+        ["column_a", "column_b", "n", *_TWO.scatter_names.values()],
+        ([F.lit(a), F.lit(b), pair.count_name, *pair.scatter_names.values()] for (a, b), pair in each.items()),
+    )
     return (
-        stack(summarize(rows, keys, *each.values()), keys, parts, _TWO)
-        .selectExpr(*map(quoted, keys), "column_a", "column_b", "n", f"{_TWO.correlation('a', 'b')} AS correlation")
+        summarize(rows, keys, *each.values())
+        .select(*keys, per_pair)
+        .select(*keys, "column_a", "column_b", "n", _TWO.correlation("a", "b").alias("correlation"))
         .withColumn("angle_degrees", angle_degrees("correlation"))
     )
 
@@ -63,27 +64,24 @@ def correlations(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 def correlation_matrix(rows: DataFrame, vector: str, width: int) -> DataFrame:
     """The correlation of every two positions dim_a < dim_b of an array column, numbered from 1.
 
-    It covers the n vectors that have exactly `width` elements, all finite. Thousands of aggregates would be too many
-    for generated code, so each task multiplies its block of vectors as a matrix and Spark adds up the results.
+    It covers the n vectors that have exactly `width` elements, all finite. Each task's scatter matrix is cut into
+    its cells, and these are merged cell by cell across the cluster.
     """
-    vectors = rows.selectExpr(f"CAST({quoted(vector)} AS ARRAY<DOUBLE>) AS v").where(f"size(v) = {width}")
-    leading = [row.v for row in vectors.where(f"forall(v, x -> {finite('x')})").take(ANCHOR_ROWS)]
-    anchor = np.quantile(leading, 0.5, axis=0, method="lower") if leading else np.zeros(width)
-    keys, names = ["dim_a", "dim_b"], ["dim_a", "dim_b", *_TWO.columns]
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, sums, products = 0, np.zeros(width), np.zeros((width, width))
-        for batch in batches:
-            block = batch["v"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            block = block[np.isfinite(block).all(axis=1)] - anchor
-            n, sums, products = n + len(block), sums + block.sum(axis=0), products + block.T @ block
-        a, b = np.triu_indices(width, 1)
-        columns = [a + 1, b + 1, np.full(len(a), n), sums[a], sums[b], products[a, a], products[a, b], products[b, b]]
-        yield pa.record_batch(columns, names)
-
-    no_vectors = rows.sparkSession.createDataFrame(pa.Table.from_batches(task_sums(iter([]))))
-    partial = vectors.mapInArrow(task_sums, no_vectors.schema).union(no_vectors)
-    sums = aggregate(partial, keys, [f"sum({name}) AS {name}" for name in _TWO.columns])
-    return center_sums(sums, keys, _TWO, anchor=["0D", "0D"]).selectExpr(
-        "int(dim_a) AS dim_a", "int(dim_b) AS dim_b", "n", f"{_TWO.correlation('a', 'b')} AS correlation"
+    a, b = F.col("a"), F.col("b")
+
+    def cells(table: DataFrame) -> DataFrame:
+        later = table.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(width - 1))))
+        return later.withColumn("a", F.explode(F.sequence(F.lit(0), b - 1)))
+
+    def scatter(row: Column, column: Column) -> Column:
+        return F.get("scatter", row * width + column)
+
+    if width < 2:
+        raise ValueError("a correlation matrix needs vectors of at least two elements")
+    per_task = task_moments(rows.where(F.size(vector) == width).withColumn("_all", F.lit(0)), vector, "_all")
+    values = ["n", F.get("mean", a), F.get("mean", b), scatter(a, a), scatter(a, b), scatter(b, b)]
+    parts = cells(per_task).select(a, b, *named(dict(zip(_TWO.names, values, strict=True))))
+    without_rows = cells(rows.sparkSession.range(1, numPartitions=1)).select(a, b, F.lit(0).alias("n"))
+    return pool(parts.unionByName(without_rows, allowMissingColumns=True), ["a", "b"], _TWO).select(
+        (a + 1).alias("dim_a"), (b + 1).alias("dim_b"), "n", _TWO.correlation("a", "b").alias("correlation")
     )

@@ -1,56 +1,62 @@
-"""Cross-validation and tuning. One pass gives the moments of each fold; every training set is a union of those."""
+"""Cross-validation and tuning. One pass gives the moments of each fold; every training set is a union of those.
+
+`vector` holds a row's predictors followed by its response, and the column `fold` numbers its fold from 0.
+"""
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.functions.sqltext import quoted
-from slopewise.operators.descent import FIT_COLUMNS, AdaptiveDescent, Descent
-from slopewise.operators.moments import Moments, summarize_population
-from slopewise.operators.surface import ErrorSurface, collect_surfaces, to_frame
-
-log = logging.getLogger(__name__)
+from slopewise.functions.columns import ColumnOrName
+from slopewise.operators.descent import FIT_COLUMNS, Method
+from slopewise.operators.least_squares import determined_coefficients
+from slopewise.operators.matrices import Arrays, MomentArrays, solve_together, summarize_vectors
 
 # A later candidate must beat an earlier one by this share of the validation error; less than that is chance.
 _CLEAR_GAIN = 0.01
 
 
-def cross_validate(rows: DataFrame, moments: Moments, fold: str, folds: int) -> DataFrame:
+def cross_validate(rows: DataFrame, vector: ColumnOrName, fold: str, folds: int) -> DataFrame:
     """For each fold, the error of the least-squares model of all other folds on those, and on the fold itself.
 
-    The column `fold` numbers the rows' folds from 0. The result has fold, train_n, test_n, train_mse and test_mse.
+    The result has fold, train_n, test_n, train_mse and test_mse, and a row for every fold even without data.
     """
-    tests = _fold_surfaces(rows, moments, fold, folds)
-    training = tests.pooled(~np.eye(folds, dtype=bool))
-    models = np.where(training.is_determined()[:, None], training.minimum(), np.nan)
-    test_errors = np.where(tests.n > 0, tests.mse(models), np.nan)
-    return to_frame(
-        rows.sparkSession,
-        [np.arange(folds), training.n, tests.n, training.mse(models), test_errors],
-        "fold int, train_n bigint, test_n bigint, train_mse double, test_mse double",
-    )
-
-
-@np.errstate(all="ignore")
+
+    def errors(tests: MomentArrays) -> Arrays:
+        training = tests.pooled(~np.eye(folds, dtype=bool))
+        models = determined_coefficients(training)
+        return {
+            "fold": np.arange(folds),
+            "train_n": training.n,
+            "test_n": tests.n,
+            "train_mse": training.mse(models),
+            "test_mse": np.where(tests.n > 0, tests.mse(models), np.nan),
+        }
+
+    columns = "fold int, train_n bigint, test_n bigint, train_mse double, test_mse double"
+    found = solve_together(summarize_vectors(rows, vector, fold), fold, folds, errors, columns)
+    every_fold = rows.sparkSession.range(folds, numPartitions=1).select(F.col("id").cast("int").alias("fold"))
+    return every_fold.join(F.broadcast(found), "fold", "left").fillna(0, ["train_n", "test_n"])
+
+
 def tune_descent(
-    rows: DataFrame, moments: Moments, fold: str, folds: int, candidates: Sequence[Descent | AdaptiveDescent]
+    rows: DataFrame, vector: ColumnOrName, fold: str, folds: int, candidates: Sequence[Method]
 ) -> DataFrame:
-    """Choose among descent settings by cross-validation, and train the chosen one on all the rows.
+    """Choose among descent methods, given in order of preference, by cross-validation, and train it on all the rows.
 
-    The candidates come in order of preference. The result is one row of `FIT_COLUMNS`, or none without rows.
+    The result is one row, or none without data: the `FIT_COLUMNS`, the index of the ``chosen`` candidate, and the
+    ``validation_errors`` of them all, null for one that overflowed.
     """
-    tests = _fold_surfaces(rows, moments, fold, folds)
-    training, everything = tests.pooled(~np.eye(folds, dtype=bool)), tests.pooled(np.ones((1, folds), dtype=bool))
-    errors = np.array([tests.n @ candidate.run(training).mse(tests) for candidate in candidates])
-    errors = np.where(np.isfinite(errors), errors, np.inf) / max(tests.n.sum(), 1)
-    chosen = candidates[np.argmax(errors * (1 - _CLEAR_GAIN) <= errors.min())]
-    for candidate, error in zip(candidates, errors):
-        log.info("Validation error %.6g for %s%s", error, candidate, " (chosen)" if candidate is chosen else "")
-    fit = to_frame(rows.sparkSession, chosen.run(everything).columns(everything), FIT_COLUMNS)
-    return fit if tests.n.any() else fit.limit(0)
-
-
-def _fold_surfaces(rows: DataFrame, moments: Moments, fold: str, folds: int) -> ErrorSurface:
-    return collect_surfaces(summarize_population(rows, [fold], moments), moments, quoted(fold), folds)
+
+    def tuned(tests: MomentArrays) -> Arrays:
+        training, everything = tests.pooled(~np.eye(folds, dtype=bool)), tests.pooled()
+        errors = np.array([np.average(method.run(training).mse(tests), weights=tests.n) for method in candidates])
+        errors = np.where(np.isfinite(errors), errors, np.inf)
+        chosen = np.argmax(errors * (1 - _CLEAR_GAIN) <= errors.min())
+        fit = candidates[chosen].run(everything).columns(everything)
+        return {**fit, "chosen": np.array([chosen]), "validation_errors": errors[None]}
+
+    columns = f"{FIT_COLUMNS}, chosen int, validation_errors array<double>"
+    return solve_together(summarize_vectors(rows, vector, fold), fold, folds, tuned, columns)

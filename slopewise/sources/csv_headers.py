@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import parsing
-from slopewise.functions.sqltext import finite, inline, named, quoted, string
+from slopewise.functions.columns import is_finite, named
 from slopewise.operators.lookup import attach
-from slopewise.operators.skew import GROUP_ROWS
+
+_VALUE_KINDS = ("empty", "integer", "decimal", "text")
 
 
 def check_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per file: file_name, header, data_lines and a verdict of match, reordered, different or missing."""
-    declared = f"array({', '.join(string(name.lower()) for name in names)})"
-    found = f"""transform(split({parsing.ascii_lower('header')}, ','), name -> btrim(name, ' "'))"""
-    verdict = f"""CASE
-        WHEN header IS NULL THEN 'missing'
-        WHEN {found} = {declared} THEN 'match'
-        WHEN sort_array({found}) = sort_array({declared}) THEN 'reordered'
-        ELSE 'different' END"""
-    return _files(lines).selectExpr("file_name", "header", f"{verdict} AS verdict", "data_lines")
+    declared = F.lit([name.lower() for name in names])
+    found = F.transform(F.split(parsing.ascii_lower("header"), ","), lambda name: F.btrim(name, F.lit(' "')))
+    verdict = (
+        F.when(F.isnull("header"), "missing")
+        .when(found == declared, "match")
+        .when(F.sort_array(found) == F.sort_array(declared), "reordered")
+        .otherwise("different")
+    )
+    return _files(lines).select("file_name", "header", verdict.alias("verdict"), "data_lines")
 
 
 def read_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -31,20 +33,19 @@ def read_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A value is null if the field is empty, the line too short, or the name not in the header.
     """
-    header_name = parsing.ascii_lower(f"trim({parsing.csv_field('fields', 'index')})")
-    indexes = (
-        _files(lines)
-        .selectExpr("*", f"{parsing.csv_fields('header')} AS fields")
-        .selectExpr("*", f"transform(fields, (field, index) -> {header_name}) AS names")
-        .selectExpr(
-            "file_name",
-            f"data_lines AS {GROUP_ROWS}",
-            *(f"int(array_position(names, {string(name.lower())})) - 1 AS index_{i}" for i, name in enumerate(names)),
-        )
+    header_names = F.transform(
+        parsing.csv_fields("header"), lambda field: parsing.ascii_lower(F.trim(parsing.unquote(field)))
+    )
+    indexes = {f"{name}_index": (F.array_position("names", name.lower()) - 1).cast("int") for name in names}
+    layouts = _files(lines).withColumn("names", header_names).select("file_name", "data_lines", *named(indexes))
+
+    data = lines.where((F.col("line_no") != 1) & ~parsing.is_blank("line"))
+    texts = {name: parsing.null_if_empty(parsing.unquote(F.get("fields", f"{name}_index"))) for name in names}
+    return (
+        attach(data, layouts, ["file_name"], row_count="data_lines")
+        .withColumn("fields", parsing.csv_fields("line"))
+        .select("line_id", *named(texts))
     )
-    data = attach(lines.where("line_no != 1 AND trim(line) != ''"), indexes, ["file_name"])
-    texts = {name: f"nullif({parsing.csv_field('fields', f'index_{i}')}, '')" for i, name in enumerate(names)}
-    return data.selectExpr("*", f"{parsing.csv_fields('line')} AS fields").selectExpr("line_id", *named(texts))
 
 
 def profile_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -52,33 +53,40 @@ def profile_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Only data lines with exactly one field per name are counted.
     """
-    kinds = ("empty", "integer", "decimal", "text")
-    kind = f"""CASE
-        WHEN text = '' THEN 'empty'
-        WHEN {parsing.to_integer('text')} IS NOT NULL THEN 'integer'
-        WHEN {finite(parsing.to_double('text'))} THEN 'decimal'
-        ELSE 'text' END"""
+    kind = (
+        F.when(F.col("text") == "", "empty")
+        .when(F.isnotnull(parsing.to_integer("text")), "integer")
+        .when(is_finite(parsing.to_double("text")), "decimal")
+        .otherwise("text")
+    )
     values = (
-        lines.where("line_no != 1")
-        .selectExpr(f"{parsing.csv_fields('line')} AS fields")
-        .selectExpr("fields", f"posexplode(IF(size(fields) = {len(names)}, fields, NULL)) AS (index, field)")
-        .selectExpr("index", f"trim({parsing.csv_field('fields', 'index')}) AS text")
-        .selectExpr("index", f"{kind} AS kind")
+        lines.where(F.col("line_no") != 1)
+        .select(parsing.csv_fields("line").alias("fields"))
+        .select(F.posexplode(F.when(F.size("fields") == len(names), F.col("fields"))).alias("index", "field"))
+        .withColumn("text", F.trim(parsing.unquote(F.col("field"))))
+        .select("index", kind.alias("kind"))
+    )
+    every_field = lines.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("index"))
+    counts = {f"{name}_values": F.count_if(F.col("kind") == name) for name in _VALUE_KINDS}
+    fitting_type = (
+        F.when(F.col("text_values") > 0, "string")
+        .when(F.col("decimal_values") > 0, "double")
+        .when(F.col("integer_values") > 0, "bigint")
+        .otherwise("string")
     )
-    every_field = lines.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL")
-    counts = values.union(every_field).groupBy("index").agg(*(F.expr(f"count_if(kind = '{k}') {k}_values") for k in kinds))
-    return counts.selectExpr(
-        f"array({', '.join(map(string, names))})[index] AS field_name",
-        *(quoted(f"{k}_values") for k in kinds),
-        """CASE WHEN text_values > 0 OR integer_values + decimal_values = 0 THEN 'string'
-                WHEN decimal_values > 0 THEN 'double'
-                ELSE 'bigint' END AS fitting_type""",
+    return (
+        values.unionByName(every_field, allowMissingColumns=True)
+        .groupBy("index")
+        .agg(*named(counts))
+        .select(F.get(F.lit(list(names)), "index").alias("field_name"), *counts, fitting_type.alias("fitting_type"))
     )
 
 
 def _files(lines: DataFrame) -> DataFrame:
     """Each file's header and its number of other lines. Counting first keeps the lines themselves out of a sort."""
-    counts = lines.selectExpr("file_name", "IF(line_no = 1, line, NULL) AS header").groupBy("file_name", "header").count()
+    header = F.when(F.col("line_no") == 1, F.col("line"))
+    counts = lines.groupBy("file_name", header.alias("header")).count()
     return counts.groupBy("file_name").agg(
-        F.expr("min(header) AS header"), F.expr("sum(IF(header IS NULL, count, 0)) AS data_lines")
+        F.min("header").alias("header"),
+        F.sum(F.when(F.isnull("header"), F.col("count")).otherwise(0)).alias("data_lines"),
     )

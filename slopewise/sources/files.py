@@ -1,13 +1,14 @@
 """Readers for text, CSV and JSON files and for records given in code.
 
 The CSV and JSON readers are for clean files and fail on the first bad line. For files that may hold bad lines, use
-`read_text_lines` with a format from `slopewise.sources.formats`.
+`read_text_lines` with a parser from `slopewise.sources.formats`.
 """
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,16 +26,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     source = Folder(spark, path)
     folder_uri = source.uri().rpartition("/")[0] if source.is_file() else source.uri()
-    file_uri = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    lines = spark.read.text(source.path, recursiveFileLookup=True).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        f"substring({file_uri}, {len(folder_uri) + 2}) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line",
-    )
-    return number_runs(lines, ["file_name"], run="split_start", output="line_no").selectExpr(
-        "line_id", "file_name", r"lower(regexp_extract(file_name, r'\.(\w+)\z')) AS file_type", "line_no", "line"
+    file_uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(source.path, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.substr(file_uri, F.lit(len(folder_uri) + 2)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
+    file_type = F.lower(F.regexp_extract("file_name", r"\.(\w+)\z", 1))
+    numbered = number_runs(lines, ["file_name"], run="split_start", output="line_no")
+    return numbered.select("line_id", "file_name", file_type.alias("file_type"), "line_no", "line")
 
 
 def read_csv(
@@ -45,6 +46,7 @@ def read_csv(
         path,
         schema=record,
         sep=separator,
+        escape='"',
         header=header,
         enforceSchema=False,
         ignoreLeadingWhiteSpace=True,
@@ -54,7 +56,7 @@ def read_csv(
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that share one header, with every column as text."""
-    return spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
 
 def read_json(spark: SparkSession, path: str, record: StructType | None = None) -> DataFrame:

@@ -1,126 +1,142 @@
-"""The line formats of the input files: which lines are records, and how their fields are read."""
+"""Parsers for the line formats of the input files.
+
+Each parser takes rows with the text in ``line`` and adds the typed fields of its record and a ``status``: good, bad,
+blank or header. The fields mean something only in good lines. All parsers work on streams too.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.functions import parsing
-from slopewise.functions.sqltext import evaluated_once, finite, named, string
+from slopewise.functions.columns import evaluated_once, is_finite
 
 GOOD, BAD, BLANK, HEADER = "good", "bad", "blank", "header"
 SPACE, SPACE_OR_TAB = " ", " \t"
 
+_JSON_MEMBERS = "map<string, variant>"
+
+
+def good_records(parsed: DataFrame) -> DataFrame:
+    """The good lines of a parser's result, without their text and status."""
+    return parsed.where(F.col("status") == GOOD).drop("line", "status")
+
+
+def parse_measurements(lines: DataFrame) -> DataFrame:
+    """CSV without a header: a text id and the numbers x1, x2 and y."""
+    record = {
+        "id": _csv_text(0),
+        "x1": parsing.to_double(_csv_trimmed(1)),
+        "x2": parsing.to_double(_csv_trimmed(2)),
+        "y": parsing.to_double(_csv_trimmed(3)),
+    }
+    is_good = (F.size("fields") == 4) & is_finite("x1", "x2", "y")
+    return _classify(lines, [{"fields": parsing.csv_fields("line")}, record], is_good)
+
+
+def parse_bodies(lines: DataFrame) -> DataFrame:
+    """CSV under a header, read by position: an integer id, width, height, depth, material and color."""
+    record = {
+        "id": parsing.to_integer(_csv_trimmed(0)),
+        "width": parsing.to_double(_csv_trimmed(1)),
+        "height": parsing.to_double(_csv_trimmed(2)),
+        "depth": parsing.to_double(_csv_trimmed(3)),
+        "material": _csv_text(4),
+        "color": _csv_text(5),
+    }
+    is_good = (F.size("fields") == 6) & F.isnotnull("id") & is_finite("width", "height", "depth")
+    return _classify(lines, [{"fields": parsing.csv_fields("line")}, record], is_good, has_header=True)
+
+
+def parse_pairs(lines: DataFrame) -> DataFrame:
+    """The numbers x and y with one space between them. Further fields are ignored."""
+    record = {"x": parsing.to_double(_field(0)), "y": parsing.to_double(_field(1))}
+    return _classify(lines, [{"fields": F.split("line", " ", 3)}, record], is_finite("x", "y"))
+
+
+def parse_points(lines: DataFrame, feature_count: int | None = None) -> DataFrame:
+    """``label,f1 f2 ...`` as a label and an array of features: exactly `feature_count` of them, or any number."""
+    digits = parsing.DECIMAL_CHARACTERS
+    has_shape = F.regexp_like("line", F.lit(rf"\A[{digits}]+,[{digits}][{digits} ]*\z"))
+    fields = F.split(F.replace(F.rtrim("line"), F.lit(","), F.lit(" ")), " ")
+    numbers = F.when(has_shape, fields.try_cast("array<double>"))
+    found = F.size("numbers") - 1
+    record = {"label": F.get("numbers", 0), "features": F.slice("numbers", 2, found)}
+
+    # Looking for a value gives null rather than false if the array has a null, that is, a field that was no number.
+    is_good = ~F.array_contains("numbers", float("nan")) & is_finite(F.array_min("numbers"), F.array_max("numbers"))
+    if feature_count is not None:
+        is_good &= found == feature_count
+    return _classify(lines, [{"numbers": numbers}, record], is_good)
+
+
+def parse_students(lines: DataFrame) -> DataFrame:
+    """Tab-separated name, dept and a 32-bit age, none of them trimmed. Further fields are ignored."""
+    record = {"name": _field(0), "dept": _field(1), "age": parsing.to_integer(_field(2), "int")}
+    return _classify(lines, [{"fields": F.split("line", "\t", 4)}, record], F.isnotnull("age"))
+
+
+def parse_people_text(lines: DataFrame) -> DataFrame:
+    """``name, age`` without header or quoting. A line with nothing but commas is blank."""
+    record = {"name": _field(0), "age": parsing.to_integer(F.btrim(_field(1), F.lit(SPACE_OR_TAB)))}
+    only_commas = F.btrim("line", F.lit(",")) == ""
+    return _classify(lines, [{"fields": F.split("line", ",", 3)}, record], F.isnotnull("age"), is_blank=only_commas)
+
+
+def parse_people_csv(lines: DataFrame, age_padding: str = SPACE) -> DataFrame:
+    """CSV ``name,age`` under a header. The age may be empty, and may be padded with the given characters."""
+    age_text = F.btrim(parsing.unquote(_field(1)), F.lit(age_padding))
+    record = {"name": _csv_text(0), "age": parsing.to_integer(age_text)}
+    is_good = (F.size("fields") == 2) & (F.isnotnull("age") | (age_text == ""))
+    return _classify(lines, [{"fields": parsing.csv_fields("line")}, record], is_good, has_header=True)
+
+
+def parse_json_objects(lines: DataFrame) -> DataFrame:
+    """One JSON object per line, as the variant ``document``."""
+    record = {"document": parsing.json_content("envelope", "line", "variant")}
+    is_object = F.isnotnull("document") & F.regexp_like("line", F.lit(r"\A\s*\{"))
+    return _classify(lines, [{"envelope": parsing.json_envelope("line")}, record], is_object)
+
+
+def parse_people_json(lines: DataFrame) -> DataFrame:
+    """JSON objects whose name, if any, is a string and whose age, if any, is an integer literal: not "41" or 41.0."""
+    members = parsing.json_content("envelope", "line", _JSON_MEMBERS)
+    name, age = F.col("members")["name"], F.col("members")["age"]
+    record = {"name": name.try_cast("string"), "age": age.try_cast("bigint")}
+    is_good = F.isnotnull("members") & _is_null_or(name, "STRING") & _is_null_or(age, "BIGINT")
+    return _classify(lines, [{"envelope": parsing.json_envelope("line")}, {"members": members}, record], is_good)
+
+
+def _classify(
+    lines: DataFrame,
+    steps: Sequence[Mapping[str, Column]],
+    is_good: Column,
+    is_blank: Column | None = None,
+    has_header: bool = False,
+) -> DataFrame:
+    """Add the columns of each step in turn, and keep those of the last step together with the line's status."""
+    parsed = lines
+    for step in steps:
+        parsed = parsed.withColumns(dict(step))
+    is_blank = parsing.is_blank("line") if is_blank is None else is_blank
+    status = F.when(is_good, GOOD).when(is_blank, BLANK).otherwise(BAD)
+    if has_header:
+        status = F.when(F.col("line_no") == 1, HEADER).otherwise(status)
+    return parsed.select(*lines.columns, evaluated_once(*steps[-1], status.alias("status")))
+
+
+def _field(index: int) -> Column:
+    return F.get("fields", index)
+
+
+def _csv_text(index: int) -> Column:
+    return parsing.null_if_empty(parsing.unquote(_field(index)))
+
+
+def _csv_trimmed(index: int) -> Column:
+    return F.trim(parsing.unquote(_field(index)))
+
 
-@dataclass(frozen=True)
-class LineFormat:
-    """A rule for reading the column ``line``, stated in SQL expressions.
-
-    Each of the `steps` adds working columns that later steps, `fields` and `good` can use. `fields` are the typed
-    columns of the record. A line that is neither a header, nor `blank`, nor `good` is bad.
-    """
-
-    steps: Sequence[Mapping[str, str]]
-    fields: Mapping[str, str]
-    good: str
-    blank: str = "trim(line) = ''"
-    has_header: bool = False
-
-    def classify(self, lines: DataFrame) -> DataFrame:
-        """Every line with its ``status`` and its fields, which mean something only in good lines. Works on streams."""
-        parsed = lines
-        for step in (*self.steps, self.fields):
-            parsed = parsed.selectExpr("*", *named(step))
-        header = f"WHEN line_no = 1 THEN '{HEADER}'" if self.has_header else ""
-        status = f"CASE {header} WHEN {self.good} THEN '{GOOD}' WHEN {self.blank} THEN '{BLANK}' ELSE '{BAD}' END"
-        outputs = {"status": status, **{name: name for name in self.fields}}
-        return parsed.selectExpr(*lines.columns, evaluated_once(outputs))
-
-    def records(self, lines: DataFrame) -> DataFrame:
-        """The good lines: line_id, file_name, line_no and the fields."""
-        good_lines = self.classify(lines).where(f"status = '{GOOD}'")
-        return good_lines.selectExpr("line_id", "file_name", "line_no", *self.fields)
-
-
-def csv_steps(*names: str, trimmed: Sequence[str] = (), padding: str = SPACE) -> list[dict[str, str]]:
-    """Steps that add a CSV line's ``fields`` and, by position, the unquoted ``<name>_text`` of each."""
-    texts = {}
-    for index, name in enumerate(names):
-        text = parsing.csv_field("fields", index)
-        texts[f"{name}_text"] = f"btrim({text}, {string(padding)})" if name in trimmed else text
-    return [{"fields": parsing.csv_fields("line")}, texts]
-
-
-MEASUREMENT_CSV = LineFormat(
-    steps=csv_steps("id", "x1", "x2", "y", trimmed=("x1", "x2", "y")),
-    fields={"id": "nullif(id_text, '')", **{name: parsing.to_double(f"{name}_text") for name in ("x1", "x2", "y")}},
-    good=f"size(fields) = 4 AND {finite('x1', 'x2', 'y')}",
-)
-
-BODY_CSV = LineFormat(
-    steps=csv_steps("id", "width", "height", "depth", "material", "color", trimmed=("id", "width", "height", "depth")),
-    fields={
-        "id": parsing.to_integer("id_text"),
-        **{name: parsing.to_double(f"{name}_text") for name in ("width", "height", "depth")},
-        "material": "nullif(material_text, '')",
-        "color": "nullif(color_text, '')",
-    },
-    good=f"size(fields) = 6 AND id IS NOT NULL AND {finite('width', 'height', 'depth')}",
-    has_header=True,
-)
-
-PAIR_TEXT = LineFormat(
-    steps=[{"fields": "split(line, ' ', 3)"}],
-    fields={"x": parsing.to_double("get(fields, 0)"), "y": parsing.to_double("get(fields, 1)")},
-    good=finite("x", "y"),
-)
-
-STUDENT_TSV = LineFormat(
-    steps=[{"fields": "split(line, chr(9), 4)"}],
-    fields={"name": "get(fields, 0)", "dept": "get(fields, 1)", "age": parsing.to_integer("get(fields, 2)", "INT")},
-    good="age IS NOT NULL",
-)
-
-PERSON_TEXT = LineFormat(
-    steps=[{"fields": "split(line, ',', 3)"}],
-    fields={"name": "get(fields, 0)", "age": parsing.to_integer(f"btrim(get(fields, 1), {string(SPACE_OR_TAB)})")},
-    good="age IS NOT NULL",
-    blank="btrim(line, ',') = ''",
-)
-
-JSON_OBJECT = LineFormat(
-    steps=[{"envelope": parsing.json_envelope("line")}],
-    fields={"members": parsing.json_members("envelope", "line")},
-    good="members IS NOT NULL",
-)
-
-PERSON_JSON = LineFormat(
-    steps=[*JSON_OBJECT.steps, JSON_OBJECT.fields],
-    fields={"name": "try_cast(members['name'] AS STRING)", "age": "try_cast(members['age'] AS BIGINT)"},
-    good=f"""{JSON_OBJECT.good}
-        AND coalesce(schema_of_variant(members['name']), 'VOID') IN ('STRING', 'VOID')
-        AND coalesce(schema_of_variant(members['age']), 'VOID') IN ('BIGINT', 'VOID')""",
-)
-
-
-def person_csv(age_padding: str = SPACE) -> LineFormat:
-    """``name,age`` under a header. The age may be empty, and may be padded with the given characters."""
-    return LineFormat(
-        steps=csv_steps("name", "age", trimmed=("age",), padding=age_padding),
-        fields={"name": "nullif(name_text, '')", "age": parsing.to_integer("age_text")},
-        good="size(fields) = 2 AND (age IS NOT NULL OR age_text = '')",
-        has_header=True,
-    )
-
-
-def labelled_point_text(feature_count: int | None = None) -> LineFormat:
-    """``label,f1 f2 ...`` with exactly `feature_count` features, or with any number of them."""
-    number = parsing.DECIMAL
-    repeats = "*" if feature_count is None else f"{{{feature_count - 1}}}"
-    is_point = parsing.matches("line", f"{number},{number}(?: {number}){repeats}+ *+")
-    numbers = "try_cast(split(replace(rtrim(line), ',', ' '), ' ') AS ARRAY<DOUBLE>)"
-    return LineFormat(
-        steps=[{"numbers": f"IF({is_point}, {numbers}, NULL)"}],
-        fields={"label": "numbers[0]", "features": "slice(numbers, 2, array_size(numbers) - 1)"},
-        good=finite("array_min(numbers)", "array_max(numbers)"),
-    )
+def _is_null_or(variant: Column, kind: str) -> Column:
+    return F.coalesce(F.schema_of_variant(variant), F.lit("VOID")).isin(kind, "VOID")

@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slopewise.functions import parsing
-from slopewise.sources.formats import JSON_OBJECT, LineFormat
-
-_WHOLE_OBJECT = LineFormat(
-    steps=JSON_OBJECT.steps,
-    fields={"document": "try_variant_get(envelope, '$[0]')"},
-    good=f"{parsing.json_members('envelope', 'line')} IS NOT NULL",
-)
+from slopewise.functions.columns import evaluated_once
+from slopewise.sources.formats import good_records, parse_json_objects
 
 # One token of a variant's printed schema: a field name with its colon, or a type that a table column cannot have.
 _SCHEMA_TOKEN = re.compile(r"(?:`(?:[^`]|``)*`|\w+):|(OBJECT<>|OBJECT|VARIANT|VOID|DECIMAL)(?:\(\d+,\d+\))?")
@@ -22,16 +16,24 @@ _COLUMN_TYPES = {"OBJECT<>": "STRING", "OBJECT": "STRUCT", "VARIANT": "STRING",
 
 def top_level_fields(lines: DataFrame) -> DataFrame:
     """One row per top-level key: field_name, the inferred_type that fits all its values, and how many are filled."""
-    members = JSON_OBJECT.records(lines).selectExpr("explode(members) AS (field_name, value)")
-    kinds = members.selectExpr("field_name", "nullif(regexp_extract(schema_of_variant(value), '[A-Z]+', 0), 'VOID') kind")
-    inferred_type = """CASE
-        WHEN every(kind = 'BIGINT') THEN 'bigint'
-        WHEN every(kind IN ('BIGINT', 'DECIMAL', 'DOUBLE')) THEN 'double'
-        WHEN every(kind = 'BOOLEAN') THEN 'boolean'
-        WHEN every(kind = 'OBJECT') THEN 'struct'
-        WHEN every(kind = 'ARRAY') THEN 'array'
-        ELSE 'string' END"""
-    return kinds.groupBy("field_name").agg(F.expr(f"{inferred_type} AS inferred_type"), F.expr("count(kind) AS filled"))
+    members = good_records(parse_json_objects(lines)).select(
+        F.explode(F.col("document").cast("map<string, variant>")).alias("field_name", "value")
+    )
+    kind_of_value = F.nullif(F.regexp_extract(F.schema_of_variant("value"), "[A-Z]+", 0), F.lit("VOID"))
+    kind = F.col("kind")
+    inferred_type = (
+        F.when(F.every(kind == "BIGINT"), "bigint")
+        .when(F.every(kind.isin("BIGINT", "DECIMAL", "DOUBLE")), "double")
+        .when(F.every(kind == "BOOLEAN"), "boolean")
+        .when(F.every(kind == "OBJECT"), "struct")
+        .when(F.every(kind == "ARRAY"), "array")
+        .otherwise("string")
+    )
+    return (
+        members.select("field_name", evaluated_once(kind_of_value.alias("kind")))
+        .groupBy("field_name")
+        .agg(inferred_type.alias("inferred_type"), F.count(kind).alias("filled"))
+    )
 
 
 def inferred_table(lines: DataFrame) -> DataFrame:
@@ -40,8 +42,8 @@ def inferred_table(lines: DataFrame) -> DataFrame:
     A key whose values are of mixed kinds becomes text. A name that clashes with an earlier one when case is ignored
     gets underscores appended.
     """
-    documents = _WHOLE_OBJECT.records(lines)
-    merged = documents.selectExpr("schema_of_variant_agg(document)").first()[0]
+    documents = good_records(parse_json_objects(lines))
+    merged = documents.select(F.schema_of_variant_agg("document")).first()[0]
     if merged in ("VOID", "OBJECT<>"):
         return documents.select("line_id")
     schema = StructType.fromDDL(_SCHEMA_TOKEN.sub(lambda token: _COLUMN_TYPES.get(token[1], token[0]), merged))

@@ -1,36 +1,39 @@
-"""Loading lines into a typed table and a quarantine.
+"""Loading parsed lines into a typed table and a quarantine.
 
-Both are parts of one write, ``status=good`` and ``status=bad``, so the input is parsed once and neither can appear
-without the other. A quarantined line keeps its file, line number and text.
+Both are parts of one write, the folders ``status=good`` and ``status=bad``, so the input is parsed once and neither
+can appear without the other. A quarantined line keeps its file, line number and text.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.sources.formats import BAD, GOOD, LineFormat
+from slopewise.sources.formats import BAD, GOOD
 from slopewise.storage.folders import Folder
 
+_ORIGIN = ("line_id", "file_name", "line_no")
 
-def triage(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+
+def triage(parsed: DataFrame) -> DataFrame:
     """What a load stores: the fields of each good line and the text of each bad one. Works on streams."""
-    kept = line_format.classify(lines).where(f"status IN ('{GOOD}', '{BAD}')")
-    return kept.selectExpr(
-        "line_id",
-        "file_name",
-        "line_no",
-        *(f"IF(status = '{GOOD}', {name}, NULL) AS {name}" for name in line_format.fields),
-        f"IF(status = '{BAD}', line, NULL) AS rejected_line",
+    status = F.col("status")
+    is_good = status == GOOD
+    fields = [name for name in parsed.columns if name not in (*_ORIGIN, "file_type", "line", "status")]
+    return parsed.where(status.isin(GOOD, BAD)).select(
+        *_ORIGIN,
+        *(F.when(is_good, F.col(name)).alias(name) for name in fields),
+        F.when(~is_good, F.col("line")).alias("rejected_line"),
         "status",
     )
 
 
-def load(lines: DataFrame, line_format: LineFormat, folder: Folder) -> DataFrame:
+def load(parsed: DataFrame, folder: Folder) -> DataFrame:
     """Write the records and the quarantine into a new folder, and return the records as written."""
-    stored = triage(lines, line_format)
+    stored = triage(parsed)
     folder.publish(stored, partition_by=["status"])
-    return folder.read(stored.schema).where(f"status = '{GOOD}'").drop("rejected_line", "status")
+    return folder.read(stored.schema).where(F.col("status") == GOOD).drop("rejected_line", "status")
 
 
 def read_quarantine(folder: Folder) -> DataFrame:
     """The bad lines that a load set aside: line_id, file_name, line_no and rejected_line."""
     stored = folder.read("line_id bigint, file_name string, line_no bigint, rejected_line string, status string")
-    return stored.where(f"status = '{BAD}'").drop("status")
+    return stored.where(F.col("status") == BAD).drop("status")

@@ -1,10 +1,10 @@
-"""Record types, and the check that a table may be used as one. A ``NOT NULL`` field must not be missing."""
+"""Record types, and the check that a table may be used as one. A field that is not nullable is required."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
-
-from slopewise.functions.sqltext import quoted, string
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 MEASUREMENT = (
     StructType()
@@ -58,36 +58,34 @@ class RecordTypeError(TypeError):
     """A table's columns do not fit a record type."""
 
 
-def conform(rows: DataFrame, record: StructType, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+def conform(rows: DataFrame, record: StructType, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """The columns in `keep`, followed by the record's fields in their declared order and types.
 
     Columns are matched by name, ignoring case as Spark does, and may only be widened. Any absent or ill-typed column
     raises `RecordTypeError` before a row is read. With `strict`, a null in a required field fails the query too.
     """
-    problems, fields = [], []
-    for field in record:
-        found = [column for column in rows.schema if column.name.lower() == field.name.lower()]
-        wanted = field.dataType.simpleString()
-        if len(found) != 1:
-            problems.append(f"column '{field.name}' is {'ambiguous' if found else 'absent'}")
-        elif not _is_lossless(found[0].dataType, field.dataType):
-            problems.append(f"column '{field.name}' is {found[0].dataType.simpleString()} and cannot become {wanted}")
-        else:
-            value = f"CAST({quoted(found[0].name)} AS {wanted})"
-            if strict and not field.nullable:
-                value = f"coalesce({value}, raise_error({string(f'required field {field.name} is null')}))"
-            fields.append(f"{value} AS {quoted(field.name)}")
+    problems = [problem for field in record if (problem := _mismatch(rows.schema, field))]
     if problems:
         raise RecordTypeError("; ".join(problems))
-    return rows.selectExpr(*map(quoted, keep), *fields)
+    fields = []
+    for field in record:
+        value = F.col(field.name).cast(field.dataType)
+        if strict and not field.nullable:
+            value = F.coalesce(value, F.raise_error(f"required field '{field.name}' is null"))
+        fields.append(value.alias(field.name))
+    return rows.select(*keep, *fields)
 
 
 def missing_fields(record: StructType) -> Column:
     """The names of a row's required fields that are null, joined by commas; empty if the row is complete."""
-    names = (f"IF({quoted(field.name)} IS NULL, {string(field.name)}, NULL)" for field in record if not field.nullable)
-    return F.concat_ws(",", *map(F.expr, names))
+    return F.concat_ws(",", *(F.when(F.isnull(field.name), field.name) for field in record if not field.nullable))
 
 
-def _is_lossless(source: DataType, target: DataType) -> bool:
-    found, wanted = source.simpleString(), target.simpleString()
-    return found in (wanted, "void") or wanted in _WIDER_TYPES.get(found, ())
+def _mismatch(schema: StructType, field: StructField) -> str | None:
+    found = [column.dataType.simpleString() for column in schema if column.name.lower() == field.name.lower()]
+    wanted = field.dataType.simpleString()
+    if len(found) != 1:
+        return f"column '{field.name}' is {'ambiguous' if found else 'absent'}"
+    if found[0] in (wanted, "void") or wanted in _WIDER_TYPES.get(found[0], ()):
+        return None
+    return f"column '{field.name}' is {found[0]} and cannot become {wanted}"

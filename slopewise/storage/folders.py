@@ -6,7 +6,8 @@ require.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,20 +62,30 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def publish(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: int | str
-    ) -> None:
-        """Write the rows so that this folder appears whole or not at all. Nothing is ever overwritten."""
+    @contextmanager
+    def appearing_whole(self) -> Iterator["Folder"]:
+        """A hidden path to write to, which becomes this folder if the block succeeds. Nothing is ever overwritten."""
         self._require_absent()
         parent = self.uri().rpartition("/")[0]
         attempt = Folder(self.spark, f"{parent}/_attempt-{uuid.uuid4().hex}")
-        rows.write.save(attempt.path, format=file_format, partitionBy=list(partition_by) or None, **options)
+        yield attempt
         attempt.move_to(self)
 
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: int | str
+    ) -> None:
+        """Write the rows so that this folder appears whole or not at all."""
+        with self.appearing_whole() as attempt:
+            rows.write.save(attempt.path, format=file_format, partitionBy=list(partition_by) or None, **options)
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table in this folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def read_parts(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The Parquet tables in the named subfolders as one table, which is empty if none is named."""
+        return self.spark.read.schema(schema).parquet(*((self / name).path for name in names))
+
     def _require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")

@@ -29,41 +29,36 @@ class KeyedTable:
         names = self._folder.names()
         return int(names[-1].partition("-")[0]) if names else -1
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
-        """Merge a batch in and return True, or return False if the table already has it. Ids must rise."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch in, unless the table already has it. Ids must rise from batch to batch."""
         if batch_id <= self.last_batch():
-            return False
+            return
         parts = self._current_parts()
-        if parts and not self._is_due_for_snapshot(parts):
-            (self._folder / f"{batch_id:012d}-changes").publish(self._merge(rows))
-        else:
-            everything = self._union(parts).unionByName(rows) if parts else rows
-            (self._folder / f"{batch_id:012d}-snapshot").publish(self._merge(everything))
-        return True
+        kind = "snapshot"
+        if parts and self._is_due_for_snapshot(parts):
+            rows = rows.unionByName(self._folder.read_parts(parts, self._schema))
+        elif parts:
+            kind = "changes"
+        (self._folder / f"{batch_id:012d}-{kind}").publish(self._merge(rows))
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         parts = self._current_parts()
-        if not parts:
-            return self._folder.spark.createDataFrame([], self._schema)
-        return self._union(parts) if len(parts) == 1 else self._merge(self._union(parts))
+        rows = self._folder.read_parts(parts, self._schema)
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def superseded(self) -> list[str]:
         """The paths that the table no longer needs. They are left in place for readers that are still running."""
         names = self._folder.names()
         return [(self._folder / name).path for name in names[: _latest_snapshot(names)]]
 
-    def _current_parts(self) -> list[Folder]:
+    def _current_parts(self) -> list[str]:
         names = self._folder.names()
-        return [self._folder / name for name in names[_latest_snapshot(names) :]]
+        return names[_latest_snapshot(names) :]
 
-    def _union(self, parts: list[Folder]) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(*(part.path for part in parts))
-
-    @staticmethod
-    def _is_due_for_snapshot(parts: list[Folder]) -> bool:
-        snapshot, *changes = parts
-        return len(changes) >= MAX_PENDING_BATCHES or 2 * sum(part.size() for part in changes) >= snapshot.size()
+    def _is_due_for_snapshot(self, parts: list[str]) -> bool:
+        snapshot_bytes, *change_bytes = ((self._folder / name).size() for name in parts)
+        return len(change_bytes) >= MAX_PENDING_BATCHES or 2 * sum(change_bytes) >= snapshot_bytes
 
 
 def _latest_snapshot(names: list[str]) -> int:
