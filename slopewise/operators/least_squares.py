@@ -4,7 +4,9 @@ A model's numbers are all null unless it is determined: it needs more rows than
 neither constant nor collinear.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -60,12 +62,13 @@ def solve(stats: DataFrame, moments: Moments, prefix: str = "") -> DataFrame:
 
     slopes: dict[int, Column] = {}
     for k in reversed(range(count)):
-        explained = sum(cell[k, j] * slope for j, slope in slopes.items())
-        slopes[k] = F.try_divide(cell[k, count] - explained, cell[k, k])
-    at_means = sum(slopes[k] * moments.mean(x) for k, x in enumerate(moments.predictors))
+        unexplained = reduce(operator.sub, (cell[k, j] * slope for j, slope in slopes.items()), cell[k, count])
+        solved = solved.withColumn(f"_slope{k}", F.when(is_determined, F.try_divide(unexplained, cell[k, k])))
+        slopes[k] = F.col(f"_slope{k}")
+    at_means = (slopes[k] * moments.mean(x) for k, x in enumerate(moments.predictors))
     model = {
-        f"{prefix}intercept": F.when(is_determined, moments.mean(moments.response) - at_means),
-        f"{prefix}weights": F.array(*(F.when(is_determined, slopes[k]) for k in range(count))).cast("array<double>"),
+        f"{prefix}intercept": reduce(operator.sub, at_means, moments.mean(moments.response)),
+        f"{prefix}weights": F.array(*(slopes[k] for k in range(count))).cast("array<double>"),
         f"{prefix}mse": F.when(is_determined, F.try_divide(F.greatest(cell[count, count], F.lit(0.0)), moments.n)),
     }
     return solved.select(*stats.columns, *named(model))

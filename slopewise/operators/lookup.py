@@ -1,7 +1,6 @@
 """Joining one row per group, such as its statistics or its model, onto the group's rows."""
 
 import operator
-import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,6 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from slopewise.operators.skew import SLICES, HotGroups
 from slopewise.storage.folders import checkpoint
 
+MAX_BROADCAST_BYTES_SETTING = "spark.slopewise.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024**2
 _SALT = "_salt"
 
 
@@ -19,16 +20,16 @@ class GroupLookup:
     """A table with one row per key, computed once and ready to be joined onto any number of DataFrames.
 
     The number of groups grows with the data, so the table is measured. It is broadcast only if it is within
-    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, and hot groups are salted so that no
-    task receives one whole. If `row_count` names a column with each group's number of rows, the hot groups are read
-    off that column, which saves counting the rows.
+    ``spark.slopewise.maxBroadcastBytes`` and the session has not turned broadcast joins off. Otherwise both sides are
+    shuffled, and hot groups are salted so that no task receives one whole. If `row_count` names a column with each
+    group's number of rows, the hot groups are read off that column, which saves counting the rows.
     """
 
     def __init__(self, groups: DataFrame, keys: Sequence[str], row_count: str | None = None):
         self._groups = checkpoint(groups)
         self._keys = list(keys)
         self._row_count = row_count
-        self._is_small = _measure_bytes(self._groups) <= _broadcast_threshold(groups.sparkSession)
+        self._is_small = _measure_bytes(self._groups) <= _broadcast_limit(groups.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the columns of their group, by a left or an inner join. Null is a key like any other."""
@@ -79,7 +80,7 @@ def _measure_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))

@@ -7,9 +7,7 @@ instead, and only those small results are shuffled.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations_with_replacement, groupby
-from operator import itemgetter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +41,13 @@ class MomentArrays:
     scatter: np.ndarray
 
     @classmethod
-    def of_rows(cls, rows: np.ndarray) -> "MomentArrays":
-        """One data set from a block of rows. Measuring from the first row keeps a constant's scatter exactly zero."""
-        shifted = rows - rows[0]
-        shift = shifted.mean(axis=0)
-        shifted -= shift
-        return cls(np.array([len(rows)]), (rows[0] + shift)[None], (shifted.T @ shifted)[None])
+    def of_runs(cls, rows: np.ndarray, sizes: np.ndarray) -> "MomentArrays":
+        """One data set for each run of consecutive rows. Measuring from its first row keeps a constant's scatter zero."""
+        starts = np.cumsum(sizes) - sizes
+        gaps = rows - rows[starts].repeat(sizes, axis=0)
+        shift = np.add.reduceat(gaps, starts) / sizes[:, None]
+        gaps -= shift.repeat(sizes, axis=0)
+        return cls(sizes, rows[starts] + shift, np.array([run.T @ run for run in np.split(gaps, starts[1:])]))
 
     @classmethod
     def from_arrow(cls, stats: pa.RecordBatch | pa.Table) -> "MomentArrays":
@@ -61,25 +60,26 @@ class MomentArrays:
         """The values of the columns that `from_arrow` reads."""
         return {"n": self.n, "mean": self.mean, "scatter": self.scatter.reshape(len(self.n), -1)}
 
-    def __getitem__(self, chosen: np.ndarray | slice) -> "MomentArrays":
-        return MomentArrays(self.n[chosen], self.mean[chosen], self.scatter[chosen])
-
-    def merged_with(self, other: "MomentArrays") -> "MomentArrays":
-        """The union of each data set with its counterpart (Chan, Golub and LeVeque, 1979)."""
-        n, gap = self.n + other.n, other.mean - self.mean
-        share = other.n / np.maximum(n, 1)
-        mean = np.where(self.n[:, None] > 0, self.mean + share[:, None] * gap, other.mean)
-        between = np.einsum("g,gi,gj->gij", self.n * share, gap, gap)
-        return MomentArrays(n, mean, self.scatter + other.scatter + between)
-
-    def pooled(self, members: np.ndarray | None = None) -> "MomentArrays":
-        """The union of all data sets, or one union for each row of a boolean matrix that says which belong to it."""
-        counts = self.n[None] if members is None else members * self.n
+    def merged_runs(self, sizes: np.ndarray) -> "MomentArrays":
+        """The union of each run of consecutive data sets, none of them empty (Chan, Golub and LeVeque, 1979)."""
+        starts = np.cumsum(sizes) - sizes
+        n = np.add.reduceat(self.n, starts)
+        gaps = self.mean - self.mean[starts].repeat(sizes, axis=0)
+        shift = np.add.reduceat(self.n[:, None] * gaps, starts) / n[:, None]
+        gaps -= shift.repeat(sizes, axis=0)
+        between = np.einsum("g,gi,gj->gij", self.n, gaps, gaps)
+        return MomentArrays(n, self.mean[starts] + shift, np.add.reduceat(self.scatter + between, starts))
+
+    def pooled(self, times: np.ndarray | None = None) -> "MomentArrays":
+        """The union of all data sets, or one union for each row of a matrix that says how often each is in it."""
+        times = np.ones((1, len(self.n)), dtype=int) if times is None else times.astype(int)
+        counts = times * self.n
         n, anchor = counts.sum(axis=1), self.mean[counts.argmax(axis=1)]
-        mean = anchor + np.einsum("ug,ugi->ui", counts, self.mean - anchor[:, None]) / np.maximum(n, 1)[:, None]
-        gaps = self.mean - mean[:, None]
-        between = np.einsum("ug,ugi,ugj->uij", counts, gaps, gaps)
-        return MomentArrays(n, mean, np.einsum("ug,gij->uij", counts > 0, self.scatter) + between)
+        gaps = self.mean - anchor[:, None]
+        shift = np.einsum("ug,ugi->ui", counts, gaps) / np.maximum(n, 1)[:, None]
+        gaps -= shift[:, None]
+        between = (counts[..., None] * gaps).transpose(0, 2, 1) @ gaps
+        return MomentArrays(n, anchor + shift, np.tensordot(times, self.scatter, 1) + between)
 
     def scaled(self, offsets: np.ndarray, scales: np.ndarray) -> "MomentArrays":
         """The moments of the same data after each predictor x became (x - offset) / scale."""
@@ -183,37 +183,23 @@ def task_moments(rows: DataFrame, vector: ColumnOrName, key: str) -> DataFrame:
     schema = StructType([ordered.schema[key], *StructType.fromDDL(MATRIX_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, MomentArrays]]:
+    def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = pc.run_end_encode(batch[key])
-            for index, block in enumerate(np.split(as_matrix(batch["vector"]), np.asarray(runs.run_ends)[:-1])):
-                if len(finite := block[np.isfinite(block).all(axis=1)]):
-                    yield runs.values[index : index + 1], MomentArrays.of_rows(finite)
-
-    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for value, group in groupby(blocks(batches), itemgetter(0)):
-            total = reduce(MomentArrays.merged_with, (moments for _, moments in group))
-            yield to_batch({key: value, **total.columns()}, arrow_schema)
-
-    return ordered.mapInArrow(summarize_task, schema)
-
-
-def merge_moments(parts: DataFrame, key: str) -> DataFrame:
-    """Merge each key's rows of matrix moments, of which there is at most one per task, one batch at a time."""
-    arrow_schema = to_arrow_schema(parts.schema)
+            vectors = as_matrix(batch["vector"])
+            is_finite = np.isfinite(vectors).all(axis=1)
+            if is_finite.any():
+                keys, sizes = _runs(batch[key].filter(is_finite))
+                yield to_batch({key: keys, **MomentArrays.of_runs(vectors[is_finite], sizes).columns()}, arrow_schema)
 
-    def merge(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = reduce(MomentArrays.merged_with, (MomentArrays.from_arrow(batch).pooled() for batch in batches))
-        yield to_batch({key: pa.repeat(keys[0], 1), **total.columns()}, arrow_schema)
-
-    return parts.groupBy(key).applyInArrow(merge, parts.schema)
+    return ordered.mapInArrow(lambda batches: _merge_sorted(summarize_batches(batches), key), schema)
 
 
 def summarize_vectors(rows: DataFrame, vector: ColumnOrName, key: str | None = None) -> DataFrame:
     """The matrix moments of an array column, overall or for each value of `key`. No rows give no result."""
     if key is None:
         return summarize_vectors(rows.withColumn("_all", F.lit(0)), vector, "_all").drop("_all")
-    return merge_moments(task_moments(rows, vector, key), key)
+    parts = task_moments(rows, vector, key).repartition(key).sortWithinPartitions(key)
+    return parts.mapInArrow(lambda batches: _merge_sorted(batches, key), parts.schema)
 
 
 def solve_each(stats: DataFrame, solve: Callable[[MomentArrays], Iterable[Arrays]], added: str) -> DataFrame:
@@ -254,3 +240,21 @@ def solve_together(
             return pa.Table.from_batches([to_batch(solve(in_order), arrow_schema)])
 
     return stats.groupBy().applyInArrow(solve_parts, schema)
+
+
+def _runs(keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The value and the length of each run of equal keys."""
+    runs = pc.run_end_encode(keys)
+    return runs.values, np.diff(runs.run_ends, prepend=0)
+
+
+def _merge_sorted(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Merge rows of matrix moments that are sorted by key, holding no more than one batch of them at a time."""
+    unfinished = []
+    for batch in parts:
+        batch = pa.concat_batches([*unfinished, batch])
+        keys, sizes = _runs(batch[key])
+        merged = to_batch({key: keys, **MomentArrays.from_arrow(batch).merged_runs(sizes).columns()}, batch.schema)
+        unfinished = [merged[-1:]]
+        yield merged[:-1]
+    yield from unfinished

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.operators.lookup import attach
@@ -33,25 +33,23 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], outp
     return number_runs(runs, keys, "_run", output).drop("_run")
 
 
-def zip_series(first: DataFrame, second: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Pair each group's rows in two tables by position, cut to the shorter series.
+def zip_series(rows: DataFrame, keys: Sequence[str], is_first: Column, order: Sequence[str], value: str) -> DataFrame:
+    """Pair each group's two series by position, cut to the shorter: the keys, place, first_value and second_value.
 
-    The result has the keys, ``place`` from 1, ``first_value`` and ``second_value``. Ordinary groups are numbered and
-    paired after a single shuffle; hot groups are numbered by `number_rows`. Without keys, each table is one series.
+    `is_first` says which series a row is in; where it is null, the row is in neither. Ordinary groups are numbered
+    and paired after a single shuffle, and hot groups are numbered by `number_rows`. Without keys there is one group.
     """
-    columns = list(dict.fromkeys([*keys, *order, value]))
     series = [*keys, "_is_first"]
-    rows = first.select(*columns, F.lit(True).alias("_is_first")).union(second.select(*columns, F.lit(False)))
+    rows = rows.where(F.isnotnull(is_first)).select(*dict.fromkeys([*keys, *order, value]), is_first.alias("_is_first"))
 
     def numbered_in_one_task(ordinary: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*series).orderBy(*order))
         return ordinary.repartition(*keys).withColumn("place", place.cast("bigint"))
 
     def paired(numbered: DataFrame) -> DataFrame:
-        is_first = F.col("_is_first")
         places = numbered.groupBy(*keys, "place").agg(
-            F.max(F.when(is_first, F.col(value))).alias("first_value"),
-            F.max(F.when(~is_first, F.col(value))).alias("second_value"),
+            F.max(F.when(F.col("_is_first"), F.col(value))).alias("first_value"),
+            F.max(F.when(~F.col("_is_first"), F.col(value))).alias("second_value"),
             F.count("*").alias("_series_reaching"),
         )
         return places.where("_series_reaching = 2").drop("_series_reaching")

@@ -1,70 +1,53 @@
 """Fits on random parts of the data: one sample, bootstrap resamples, and the batches of stochastic descent.
 
-No resample is ever materialized. Each row draws how often it occurs in every resample, and a single pass adds up the
-moments of them all. `vector` holds a row's predictors followed by its response, all finite.
-"""
+No resample is ever materialized. Every row is thrown into one of a fixed number of lots at random, and a single pass
+gives the moments of each lot. A random tenth of the lots is then a sample in which every row, independently of all
+others, had a chance of a tenth. So two hundred resamples cost no more than one.
 
-import math
-from collections.abc import Iterator
-from functools import reduce
+`vector` holds a row's predictors followed by its response. A task that is run again draws the same lots, provided its
+rows come in the same order, as they do from files.
+"""
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from slopewise.functions.columns import ColumnOrName, is_finite
-from slopewise.operators import matrices
-from slopewise.operators.least_squares import solve_matrices
-from slopewise.operators.matrices import MIN_VARIANCE, Arrays, MomentArrays
-from slopewise.storage.folders import checkpoint
-
-ALL_ROWS = 0
 
-# How often a row is drawn when many rows are resampled with replacement follows a Poisson law with mean 1.
-_BOOTSTRAP_CHANCES = [math.exp(-1) / math.factorial(times) for times in range(9)]
-_LOTS = 2**16
-# Few enough rows for their draws to stay in the processor's cache.
-_BLOCK_ROWS = 512
-# A centered sum of squares below this share of the raw one is floating-point noise: the variable is constant.
-_NOISE = 1e-10
+from slopewise.functions.columns import ColumnOrName
+from slopewise.operators.least_squares import determined_coefficients
+from slopewise.operators.matrices import (
+    MIN_VARIANCE,
+    Arrays,
+    MomentArrays,
+    solve_together,
+    summarize_vectors,
+    to_matrix_moments,
+)
+from slopewise.operators.moments import Moments, summarize
 
-
-def resampled_moments(
-    rows: DataFrame, vector: ColumnOrName, resamples: int, chances: list[float], seed: int
-) -> DataFrame:
-    """The matrix moments of all rows, as ``resample`` 0, and of the resamples 1, 2, ...
-
-    Independently for each resample, a row occurs k times with the probability ``chances[k]``.
-    """
-    schema = StructType.fromDDL(f"resample int, {matrices.MATRIX_COLUMNS}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def resample_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        times_by_lot = np.searchsorted(np.cumsum(chances)[:-1], (np.arange(_LOTS) + 0.5) / _LOTS).astype(float)
-        parts = (_resample(matrices.as_matrix(batch[0]), resamples, times_by_lot, random) for batch in batches)
-        if (first := next(parts, None)) is not None:
-            total = reduce(MomentArrays.merged_with, parts, first)
-            yield matrices.to_batch({"resample": np.arange(resamples + 1), **total.columns()}, arrow_schema)
-
-    return matrices.merge_moments(rows.select(vector).mapInArrow(resample_task, schema), "resample")
+LOTS = 1000
 
 
 def bootstrap_slope(rows: DataFrame, x: str, y: str, resamples: int, seed: int) -> DataFrame:
     """The exact slope of y on x with its bootstrap standard_error and its 95% interval from low to high.
 
-    One row with n, or none if x is constant. Resamples in which x happens to be constant have no slope to count.
+    One row with n, or none if x is constant. A resample draws as many lots as there are, with replacement, so it has
+    about n rows. Resamples in which x happens to be constant have no slope to count.
     """
-    stats = resampled_moments(rows.where(is_finite(x, y)), F.array(x, y), resamples, _BOOTSTRAP_CHANCES, seed)
-    is_exact, slope = F.col("resample") == ALL_ROWS, F.get("weights", 0)
-    resampled_slope = F.when(~is_exact, slope)
-    summary = solve_matrices(stats).agg(
+
+    def refit(lots: MomentArrays) -> Arrays:
+        times = np.random.default_rng(seed).multinomial(LOTS, np.full(LOTS, 1 / LOTS), size=resamples)
+        data_sets = lots.pooled(np.vstack([np.ones(LOTS), times]))
+        is_exact = np.arange(resamples + 1) == 0
+        return {"is_exact": is_exact, "n": data_sets.n, "slope": determined_coefficients(data_sets)[:, 0]}
+
+    line = Moments(x, y)
+    stats = to_matrix_moments(summarize(_with_lots(rows, seed), ["lot"], line).where(line.n > 0), line)
+    fits = solve_together(stats, "lot", LOTS, refit, "is_exact boolean, n bigint, slope double")
+    is_exact = F.col("is_exact")
+    resampled_slope = F.when(~is_exact, F.col("slope"))
+    summary = fits.agg(
         F.max(F.when(is_exact, F.col("n"))).alias("n"),
-        F.max(F.when(is_exact, slope)).alias("slope"),
+        F.max(F.when(is_exact, F.col("slope"))).alias("slope"),
         F.stddev_samp(resampled_slope).alias("standard_error"),
         F.percentile(resampled_slope, 0.025).alias("low"),
         F.percentile(resampled_slope, 0.975).alias("high"),
@@ -75,73 +58,50 @@ def bootstrap_slope(rows: DataFrame, x: str, y: str, resamples: int, seed: int)
 def fit_on_sample(rows: DataFrame, vector: ColumnOrName, fraction: float, min_rows: int, seed: int) -> DataFrame:
     """A least-squares model of a random sample, scored on all rows: n, sample_size, intercept, weights and mse.
 
-    The fraction is raised if it would give fewer than `min_rows` rows, so only small inputs are read twice. There is
-    no result without rows.
+    The fraction is raised if it would give fewer than about `min_rows` rows. There is no result without rows.
     """
 
-    def rest_and_sample(chance: float) -> DataFrame:
-        drawn = rows.withColumn("drawn", (F.rand(seed) < chance).cast("int"))
-        return checkpoint(matrices.summarize_vectors(drawn, vector, "drawn"))
-
-    def fit_and_score(parts: MomentArrays) -> Arrays:
-        sample, everything = parts[1:], parts.pooled()
+    def fit_and_score(lots: MomentArrays) -> Arrays:
+        everything = lots.pooled()
+        chance = max(fraction, min_rows / everything.n[0])
+        sample = lots.pooled(np.arange(0.5, LOTS)[None] < chance * LOTS)
         return {"sample_size": sample.n, **_scored(sample.best_coefficients(), everything)}
 
-    stats = rest_and_sample(fraction)
-    n = sum(part.n for part in stats.select("n").collect())
-    if 0 < fraction * n < min_rows:
-        stats = rest_and_sample(min_rows / n)
     columns = "n bigint, sample_size bigint, intercept double, weights array<double>, mse double"
-    return matrices.solve_together(stats, "drawn", 2, fit_and_score, columns)
+    return solve_together(summarize_vectors(_with_lots(rows, seed), vector, "lot"), "lot", LOTS, fit_and_score, columns)
 
 
 def minibatch_descent(rows: DataFrame, vector: ColumnOrName, fraction: float, steps: int, seed: int) -> DataFrame:
     """Stochastic gradient descent in which each step sees a fresh random fraction of the rows.
 
     The result is one row with n, intercept and weights in raw units, steps_run, and the mse on all rows; there is
-    none without rows. The predictors are decorrelated first, no step is longer than its batch's curvature allows, and
+    none without rows. The predictors are decorrelated first, no step is longer than the batches' curvature allows, and
     the model is the average over the later half of the steps, which evens out the noise of the batches.
     """
 
-    def descend(parts: MomentArrays) -> Arrays:
-        everything = parts[:1]
+    def descend(lots: MomentArrays) -> Arrays:
+        one_draw = np.arange(0.5, LOTS) < fraction * LOTS
+        everything = lots.pooled()
+        batches = lots.pooled(np.random.default_rng(seed).permuted(np.tile(one_draw, (steps, 1)), axis=1))
         whitening = _whitening(everything)
-        whitened_means = (parts.mean - everything.mean) @ whitening
-        batches = MomentArrays(parts.n, whitened_means, whitening.T @ parts.scatter @ whitening)
-        hessians, targets = batches.gradient_terms()
-        path = np.zeros_like(targets)
-        for step in range(1, steps + 1):
-            rate = 1 / np.abs(hessians[step]).sum(axis=1).max() if batches.n[step] else 0
-            path[step] = path[step - 1] - rate * (hessians[step] @ path[step - 1] - targets[step])
+        whitened_means = (batches.mean - everything.mean) @ whitening
+        whitened = MomentArrays(batches.n, whitened_means, whitening.T @ batches.scatter @ whitening)
+        hessians, targets = whitened.gradient_terms()
+        curvatures = np.linalg.norm(np.nan_to_num(hessians), 2, axis=(1, 2))
+        rates = (batches.n > 0) / np.maximum(curvatures, 2 * np.median(curvatures))
+
+        path = np.zeros((steps + 1, targets.shape[1]))
+        for step in range(steps):
+            path[step + 1] = path[step] - rates[step] * (hessians[step] @ path[step] - targets[step])
         weights = (whitening @ path[steps // 2 + 1 :].mean(axis=0))[None, :-1]
         return {"steps_run": np.array([steps]), **_scored(everything.through_means(weights), everything)}
 
-    stats = resampled_moments(rows, vector, steps, [1 - fraction, fraction], seed)
     columns = "n bigint, intercept double, weights array<double>, steps_run int, mse double"
-    return matrices.solve_together(stats, "resample", steps + 1, descend, columns)
-
-
-def _resample(rows: np.ndarray, resamples: int, times_by_lot: np.ndarray, random: np.random.Generator) -> MomentArrays:
-    """The moments of a batch of rows, followed by those of each of its resamples."""
-    anchor = np.quantile(rows[:_BLOCK_ROWS], 0.5, axis=0, method="lower")
-    # With a leading 1 in every row, the products of all pairs are the count, the sums and the sums of products.
-    values = np.vstack([np.ones(len(rows)), (rows - anchor).T])
-    a, b = np.triu_indices(len(values))
-    pair_sums = np.zeros((len(a), resamples + 1))
-    for start in range(0, len(rows), _BLOCK_ROWS):
-        block = values[:, start : start + _BLOCK_ROWS]
-        products = block[a] * block[b]
-        lots = random.integers(_LOTS, size=(block.shape[1], resamples), dtype=np.uint16)
-        pair_sums[:, ALL_ROWS] += products.sum(axis=1)
-        pair_sums[:, 1:] += products @ times_by_lot.take(lots)
-
-    sums = np.empty((resamples + 1, len(values), len(values)))
-    sums[:, a, b] = sums[:, b, a] = pair_sums.T
-    n, totals, raw = sums[:, 0, 0], sums[:, 0, 1:], sums[:, 1:, 1:]
-    shift = totals / np.maximum(n, 1)[:, None]
-    scatter = raw - totals[:, :, None] * shift[:, None]
-    varies = np.einsum("gii->gi", scatter) > _NOISE * np.einsum("gii->gi", raw)
-    return MomentArrays(n.astype(int), anchor + shift, scatter * varies[:, :, None] * varies[:, None])
+    return solve_together(summarize_vectors(_with_lots(rows, seed), vector, "lot"), "lot", LOTS, descend, columns)
+
+
+def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.withColumn("lot", (F.rand(seed) * LOTS).cast("int"))
 
 
 def _whitening(moments: MomentArrays) -> np.ndarray:

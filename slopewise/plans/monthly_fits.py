@@ -40,7 +40,7 @@ def study_fit_incremental(
     # All months that are due are summarized in a single pass, and then merged and committed one at a time.
     pending = checkpoint(pending)
     for (number,) in sorted(pending.select("month").distinct().collect()):
-        state.upsert(pending.where(F.col("month") == number).drop("month"), number)
+        state.upsert(pending.where(F.col("month") == number).drop("month"), number, is_merged=True)
         log.info("Merged the load of %d-%02d", number // 12, number % 12 + 1)
 
     return least_squares.solve(state.read(), _LINE).select(

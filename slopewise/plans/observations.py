@@ -82,9 +82,8 @@ def column_arithmetic(spark: SparkSession, data_dir: str, k: float = 2.5) -> Dat
 def series_zip(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 1)) -> DataFrame:
     """Pair each study's responses from before the cutoff with the later ones in order of time, and subtract them."""
     responses = read_observations(spark, data_dir).where(is_finite("y"))
-    early, late = responses.where(observed_before(cutoff)), responses.where(~observed_before(cutoff))
     return (
-        zip_series(early, late, ["study_id"], order=["observed_at", "obs_id"], value="y")
+        zip_series(responses, ["study_id"], observed_before(cutoff), order=["observed_at", "obs_id"], value="y")
         .withColumnsRenamed({"first_value": "early_y", "second_value": "late_y"})
         .withColumn("difference", F.col("late_y") - F.col("early_y"))
     )

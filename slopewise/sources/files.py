@@ -16,6 +16,9 @@ from slopewise.operators.positions import number_runs
 from slopewise.sources.records import conform
 from slopewise.storage.folders import Folder
 
+# The last extension, or the one before it in a compressed file.
+_EXTENSION = r"\.(\w+)(?:\.(?:gz|bz2|zst))?\z"
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file, or of all files under a folder: line_id, file_name, file_type, line_no and line.
@@ -33,7 +36,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-    file_type = F.lower(F.regexp_extract("file_name", r"\.(\w+)\z", 1))
+    file_type = F.lower(F.regexp_extract("file_name", _EXTENSION, 1))
     numbered = number_runs(lines, ["file_name"], run="split_start", output="line_no")
     return numbered.select("line_id", "file_name", file_type.alias("file_type"), "line_no", "line")
 

@@ -29,17 +29,19 @@ class KeyedTable:
         names = self._folder.names()
         return int(names[-1].partition("-")[0]) if names else -1
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch in, unless the table already has it. Ids must rise from batch to batch."""
+    def upsert(self, rows: DataFrame, batch_id: int, is_merged: bool = False) -> None:
+        """Merge a batch in, unless the table already has it. Ids must rise from batch to batch.
+
+        `is_merged` promises that the rows already have one row per key, which saves a shuffle.
+        """
         if batch_id <= self.last_batch():
             return
         parts = self._current_parts()
-        kind = "snapshot"
         if parts and self._is_due_for_snapshot(parts):
-            rows = rows.unionByName(self._folder.read_parts(parts, self._schema))
-        elif parts:
-            kind = "changes"
-        (self._folder / f"{batch_id:012d}-{kind}").publish(self._merge(rows))
+            kind, content = "snapshot", self._merge(rows.unionByName(self._folder.read_parts(parts, self._schema)))
+        else:
+            kind, content = "changes" if parts else "snapshot", rows if is_merged else self._merge(rows)
+        (self._folder / f"{batch_id:012d}-{kind}").publish(content)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""

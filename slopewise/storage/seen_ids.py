@@ -1,0 +1,40 @@
+"""Remembering which ids a stream has already brought, however long ago."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.storage.folders import Folder
+from slopewise.storage.keyed_table import KeyedTable
+
+
+class SeenIds:
+    """An exact set of 64-bit ids on the shared storage.
+
+    Without a bound on how late a copy may come, nothing can ever be forgotten, so the set is a table rather than state
+    held by the executors. It has one bit per id in words of 64, which makes it tiny for ids that are handed out in
+    sequence and never more than a row per id.
+    """
+
+    def __init__(self, folder: Folder, id_column: str):
+        self._id_column = id_column
+        self._words = KeyedTable(folder, "word bigint, bits bigint", _union_of_words)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows whose id is not in the set. Copies are dropped first, so they cannot skew the join."""
+        known = self._words.read().toDF("_word", "_bits")
+        looked_up = rows.distinct().join(known, self._word() == F.col("_word"), "left")
+        return looked_up.where(F.zeroifnull("_bits").bitwiseAND(self._bit()) == 0).drop("_word", "_bits")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Put the ids of a numbered batch into the set."""
+        self._words.upsert(rows.select(self._word().alias("word"), self._bit().alias("bits")), batch_id)
+
+    def _word(self) -> Column:
+        return F.shiftright(F.col(self._id_column).cast("bigint"), 6)
+
+    def _bit(self) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(self._id_column, 64).cast("int"))
+
+
+def _union_of_words(words: DataFrame) -> DataFrame:
+    return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))

@@ -9,6 +9,8 @@ LINES_PER_BLOCK = 100_000
 
 # Names that every file system takes for a folder, even after Spark has escaped them.
 _PORTABLE_NAME = r"\A[\w./ -]{1,80}\z"
+# On a mounted folder, Hadoop would put a hidden checksum file beside each of the many small text files.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_lines(lines: DataFrame, folder: Folder) -> None:
@@ -24,4 +26,4 @@ def write_lines(lines: DataFrame, folder: Folder) -> None:
         .repartition(tasks, name, F.floor(F.col("line_no") / LINES_PER_BLOCK))
         .sortWithinPartitions(name, "line_no")
     )
-    folder.publish(arranged.select(name, "line"), partition_by=["file_name"], file_format="text")
+    folder.publish(arranged.select(name, "line"), partition_by=["file_name"], file_format="text", **_NO_CHECKSUM_FILES)

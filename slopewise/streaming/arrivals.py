@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from slopewise.sources.tables import SCHEMAS, read_table, table_location
 from slopewise.storage.folders import Folder
 
-# A backlog is worked off in at least this many batches, so that a stop loses only a part of the work.
-MIN_BATCHES = 3
+# Even a small backlog is worked off in a few batches, so that a stop loses only a part of the work.
+BATCHES_PER_BACKLOG = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_MAX_ROWS_PER_DEALT_FILE = 200_000
 _NAMES_SAMPLED = 1000
 
 
@@ -28,8 +29,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: Folder)
         source = folder / "arrivals"
         if not source.exists():
             rows = read_table(spark, data_dir, name)
-            source.publish(rows, maxRecordsPerFile=math.ceil(rows.count() / MIN_BATCHES))
-    files_per_batch = min(max(len(source.read(SCHEMAS[name]).inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+            half_a_batch = math.ceil(rows.count() / BATCHES_PER_BACKLOG / 2)
+            source.publish(rows, maxRecordsPerFile=min(half_a_batch, _MAX_ROWS_PER_DEALT_FILE))
+    files = len(source.read(SCHEMAS[name]).inputFiles())
+    files_per_batch = min(math.ceil(files / BATCHES_PER_BACKLOG), MAX_FILES_PER_BATCH) or 1
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
 
@@ -42,7 +45,8 @@ def deliver_in_name_order(lines: DataFrame, outbox: Folder, inbox: Folder) -> It
     if not outbox.exists():
         names = lines.select("file_name").distinct().orderBy(F.xxhash64("file_name")).take(_NAMES_SAMPLED)
         names = sorted(name for (name,) in names)
-        borders = {names[len(names) * part // MIN_BATCHES] for part in range(1, MIN_BATCHES)} if names else ()
+        per_delivery = math.ceil(len(names) / BATCHES_PER_BACKLOG) or 1
+        borders = names[per_delivery::per_delivery]
         delivery = sum(((F.col("file_name") >= border).cast("int") for border in borders), F.lit(0))
         outbox.publish(lines.withColumn("delivery", delivery), partition_by=["delivery"])
     if inbox.exists():

@@ -60,7 +60,7 @@ def stream_daily_correlation(spark: SparkSession, data_dir: str, output_dir: str
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         late_rows.append(batch.where("NOT is_on_time").drop("is_on_time"), batch_id)
-        days.upsert(_daily_moments(batch), batch_id)
+        days.upsert(_daily_moments(batch), batch_id, is_merged=True)
 
     for_each_batch(observations, take_in, folder)
     correlation = _ON_TIME.correlation("x1", "y").alias("correlation")

@@ -1,16 +1,13 @@
 """Streams that keep regression models current."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.functions.columns import elements, is_finite
 from slopewise.operators import least_squares
 from slopewise.operators.descent import Descent
 from slopewise.operators.matrices import summarize_vectors
-from slopewise.operators.moments import Moments
+from slopewise.operators.moments import Moments, pool
 from slopewise.operators.selection import latest
 from slopewise.operators.stepwise import ONLINE_COLUMNS, Progress, last_recorded, learn_online
 from slopewise.plans.points import FEATURE_COUNT, WEIGHTS, features_and_label
@@ -20,43 +17,37 @@ from slopewise.sources.tables import read_lines
 from slopewise.storage.batch_log import BatchLog
 from slopewise.storage.folders import output_folder
 from slopewise.storage.keyed_table import KeyedTable
+from slopewise.storage.seen_ids import SeenIds
 from slopewise.streaming.arrivals import deliver_in_name_order, for_each_batch, table_stream
 
 ONLINE_DESCENT = Descent(step_size=0.1)
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_PLANE = Moments("x1", "x2", "y")
 
 
 @job
 def stream_study_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each study's least-squares plane of y on x1 and x2 current, counting a re-sent observation only once.
 
-    A copy may come at any time, so the state remembers every obs_id, and beside it each study's moments. After every
-    batch the models of the studies that changed are published to the table ``models``.
+    After every batch, the studies that got new observations are published to the table ``models`` with their updated
+    moments and model. A copy may come at any time, so the ids of all observations are remembered beside it.
     """
     folder = output_folder(spark, output_dir, "study-planes")
-    plane = Moments("x1", "x2", "y")
     observations = (
         table_stream(spark, data_dir, "observations", folder)
-        .where(is_finite(*plane.variables))
-        .select("obs_id", "study_id", *plane.variables)
-    )
-    # Spark shuffles a stream before it drops any copy, so a flood of copies of one row would all reach one task.
-    thinned = observations.mapInArrow(_distinct_within_batches, observations.schema)
-    stats = thinned.dropDuplicates(["obs_id"]).groupBy("study_id").agg(*plane.aggregates())
-    changed = least_squares.solve(stats, plane).select(
-        "study_id", "n", "intercept", *elements("weights", ["b1", "b2"]), "mse"
+        .where(is_finite(*_PLANE.variables))
+        .select("obs_id", "study_id", *_PLANE.variables)
     )
-    models = KeyedTable(folder / "models", changed.schema, lambda versions: latest(versions, ["study_id"], ["n"]))
-    with _state_on_disk(spark):
-        for_each_batch(changed, models.upsert, folder, output_mode="update")
-    return models.read()
+    seen = SeenIds(folder / "seen", "obs_id")
+    models = KeyedTable(folder / "models", _with_model(_study_moments(observations)).schema, _newest_models)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # The ids go last: a stop between the two commits must not make the batch look as if it had been counted.
+        models.upsert(_updated_models(models.read(), seen.unseen(batch)), batch_id, is_merged=True)
+        seen.add(batch, batch_id)
+
+    for_each_batch(observations, update, folder)
+    return models.read().select("study_id", "n", "intercept", "b1", "b2", "mse")
 
 
 @job
@@ -82,19 +73,24 @@ def stream_point_descent(spark: SparkSession, data_dir: str, output_dir: str | N
     return steps.read().select("file_name", "step_no", "n", "mse_before", *elements("weights", WEIGHTS), "intercept")
 
 
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def _updated_models(published: DataFrame, observations: DataFrame) -> DataFrame:
+    """The moments and models of the studies that have new observations, with those added to what was published."""
+    parts = (
+        _study_moments(observations)
+        .withColumn("additions", F.lit(1))
+        .unionByName(published.select("study_id", *_PLANE.names), allowMissingColumns=True)
+    )
+    merged = pool(parts, ["study_id"], _PLANE, summed=["additions"])
+    return _with_model(merged.where("additions > 0").drop("additions"))
+
+
+def _study_moments(observations: DataFrame) -> DataFrame:
+    return observations.groupBy("study_id").agg(*_PLANE.aggregates())
+
+
+def _with_model(stats: DataFrame) -> DataFrame:
+    return least_squares.solve(stats, _PLANE).select("*", *elements("weights", ["b1", "b2"])).drop("weights")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state in RocksDB rather than on the heap, unless the session has chosen otherwise."""
-    added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    for name, value in added.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+def _newest_models(versions: DataFrame) -> DataFrame:
+    return latest(versions, ["study_id"], ["n"])
