@@ -119,11 +119,12 @@ class Descent:
 class AdaptiveDescent:
     """Descent that goes on until the gradient vanishes, and so reaches the least-squares error.
 
-    It works on standardized predictors and takes each step size from the curvature along the previous gradient
-    (Barzilai and Borwein, 1988), which also gets it along the flat valleys that collinear predictors make.
+    It works on standardized predictors. Each step follows the gradient plus a momentum that keeps earlier progress
+    from being undone, and goes exactly as far as the error keeps falling (conjugate gradients; Hestenes and Stiefel,
+    1952). That gets it along the flat valleys of nearly collinear predictors in tens of steps.
     """
 
-    max_steps: int = 20_000
+    max_steps: int = 600
     tolerance: float = 1e-11
 
     def run(self, moments: MomentArrays) -> Run:
@@ -131,24 +132,21 @@ class AdaptiveDescent:
         offsets, scales = _offsets_and_scales(moments, Scaling.STANDARDIZED)
         scaled = moments.scaled(offsets, scales)
         covariance = scaled.covariance()
-        curvature, target = covariance[:, :-1, :-1], covariance[:, :-1, -1]
+        curvature, downhill = covariance[:, :-1, :-1], covariance[:, :-1, -1]
         flat_enough = self.tolerance**2 * covariance[:, -1, -1]
-        weights, rate = np.zeros_like(target), np.full(len(target), 1 / target.shape[1])
-        steps_run, running = np.zeros(len(target), dtype=int), np.arange(len(target))
+        weights, direction, steepness = np.zeros_like(downhill), downhill, _dots(downhill, downhill)
+        steps_run, running = np.zeros(len(weights), dtype=int), np.ones(len(weights), dtype=bool)
 
-        gradient = -target
-        for step in range(1, self.max_steps + 1):
-            weights[running] -= rate[:, None] * gradient
-            steps_run[running] = step
-            bend = np.einsum("gi,gij,gj->g", gradient, curvature[running], gradient) / (gradient**2).sum(axis=1)
-            gradient = np.einsum("gij,gj->gi", curvature[running], weights[running]) - target[running]
-            goes_on = (gradient**2).sum(axis=1) > flat_enough[running]
-            running, gradient, rate = running[goes_on], gradient[goes_on], 1 / np.maximum(bend[goes_on], MIN_VARIANCE)
-            if not running.size:
-                break
-        outcome = np.full(len(target), SETTLED, dtype=object)
-        outcome[running] = LIMIT
-        return Run(scaled.through_means(weights), offsets, scales, steps_run, outcome)
+        while running.any() and steps_run.max() < self.max_steps:
+            steps_run += running
+            bent = np.einsum("gij,gj->gi", curvature, direction)
+            running &= _dots(direction, bent) > MIN_VARIANCE * _dots(direction, direction)
+            rate = np.where(running, steepness / _dots(direction, bent), 0)[:, None]
+            weights, downhill = weights + rate * direction, downhill - rate * bent
+            before, steepness = steepness, _dots(downhill, downhill)
+            running &= steepness > flat_enough
+            direction = downhill + np.where(running, steepness / before, 0)[:, None] * direction
+        return Run(scaled.through_means(weights), offsets, scales, steps_run, np.where(running, LIMIT, SETTLED))
 
 
 Method = Descent | AdaptiveDescent
@@ -177,7 +175,7 @@ def descend(stats: DataFrame, *methods: Method) -> DataFrame:
 
 
 def descend_and_compare(stats: DataFrame, method: Method) -> DataFrame:
-    """The `FIT_COLUMNS` of one method, and the ``lowest_mse`` that any model with an intercept reaches on each group."""
+    """The `FIT_COLUMNS` of one method, and the ``lowest_mse`` that any linear model reaches on each group."""
 
     def run_and_solve(moments: MomentArrays) -> Iterator[Arrays]:
         yield {**method.run(moments).columns(moments), "lowest_mse": moments.mse(moments.best_coefficients())}
@@ -198,3 +196,7 @@ def _offsets_and_scales(moments: MomentArrays, scaling: Scaling) -> tuple[np.nda
 
 def _length(columns: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ig,ig->g", columns, columns))
+
+
+def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("gi,gi->g", a, b)

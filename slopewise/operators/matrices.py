@@ -42,7 +42,7 @@ class MomentArrays:
 
     @classmethod
     def of_runs(cls, rows: np.ndarray, sizes: np.ndarray) -> "MomentArrays":
-        """One data set for each run of consecutive rows. Measuring from its first row keeps a constant's scatter zero."""
+        """One data set per run of rows. Measuring from a run's first row keeps a constant's scatter exactly zero."""
         starts = np.cumsum(sizes) - sizes
         gaps = rows - rows[starts].repeat(sizes, axis=0)
         shift = np.add.reduceat(gaps, starts) / sizes[:, None]

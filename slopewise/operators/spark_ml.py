@@ -4,6 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
+from slopewise.storage.caching import cached
 from slopewise.storage.folders import Folder
 
 
@@ -14,7 +15,8 @@ def with_ml_vectors(points: DataFrame) -> DataFrame:
 
 def fit_and_save(points: DataFrame, folder: Folder, ridge_penalty: float = 0.0) -> None:
     """Fit labelled points by Spark ML's normal-equation solver, and save the model in its format into a new folder."""
-    model = LinearRegression(solver="normal", regParam=ridge_penalty).fit(with_ml_vectors(points))
+    with cached(points.select("label", "features")) as training:
+        model = LinearRegression(solver="normal", regParam=ridge_penalty).fit(with_ml_vectors(training))
     with folder.appearing_whole() as attempt:
         model.save(attempt.path)
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.scalars import volume
+from slopewise.functions.scalars import register_sql_functions, volume
 from slopewise.registry import job
 from slopewise.sources import csv_headers
+from slopewise.sources.files import read_csv
 from slopewise.sources.formats import good_records, parse_bodies
 from slopewise.sources.loading import load
 from slopewise.sources.records import BODY, conform
 from slopewise.sources.tables import read_lines
 from slopewise.storage.folders import output_folder
+from slopewise.storage.text_files import write_csv
 
 
 @job
@@ -48,6 +50,25 @@ def body_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return bodies.select("line_id", "id", "color", volume("width", "height", "depth").alias("volume"))
 
 
+@job
+def body_material_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each material the solids take, from SQL over the view ``bodies`` that calls ``volume``."""
+    read_bodies(spark, data_dir).createOrReplaceTempView("bodies")
+    register_sql_functions(spark)
+    return spark.sql(
+        """SELECT material, count(*) AS bodies, sum(volume(width, height, depth)) AS total_volume
+           FROM bodies GROUP BY material"""
+    )
+
+
+@job
+def body_csv_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the good solids as CSV files that any strict reader accepts, and return them as read back."""
+    folder = output_folder(spark, output_dir, "clean-bodies")
+    write_csv(read_bodies(spark, data_dir).select(*BODY.names), folder)
+    return read_csv(spark, folder.path, BODY, header=True)
+
+
 def as_bodies(rows: DataFrame) -> DataFrame:
     """The rows as line_id and a body record. Raises `RecordTypeError` if a column is absent or of the wrong type."""
     return conform(rows, BODY, keep=["line_id"])

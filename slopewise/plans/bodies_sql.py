@@ -12,12 +12,18 @@ BODIES = f"""
     FROM {_DATA_LINES}
     WHERE len(f) = 6 AND id IS NOT NULL AND width IS NOT NULL AND height IS NOT NULL AND depth IS NOT NULL"""
 
+BODY_RECORDS = f"SELECT * EXCLUDE (line_id) FROM ({BODIES})"
+
 VOLUMES = f"SELECT line_id, id, color, width * height * depth AS volume FROM ({BODIES})"
 
 COLOR_TOTALS = f"""
     SELECT color, count(*) AS bodies, sum(width) AS total_width, sum(width * height * depth) AS total_volume
     FROM ({BODIES}) GROUP BY color"""
 
+MATERIAL_VOLUMES = f"""
+    SELECT material, count(*) AS bodies, sum(width * height * depth) AS total_volume
+    FROM ({BODIES}) GROUP BY material"""
+
 TEXT_BY_HEADER = f"""
     SELECT line_id, {", ".join(f"nullif(f[list_position(header, '{name}')], '') AS {name}" for name in _NAMES)}
     FROM {_DATA_LINES}

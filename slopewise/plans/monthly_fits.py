@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import is_finite
@@ -29,19 +29,19 @@ def study_fit_incremental(
     month that is missing. A month is merged only once: while rows are still arriving for one, name any of its days
     as `open_month` to leave it and all later ones for a future run.
     """
-    month = F.year("received_at") * 12 + F.month("received_at") - 1
-    rows = read_observations(spark, data_dir).where(is_finite(*_LINE.variables)).withColumn("month", month)
-    loads = rows.groupBy("month", "study_id").agg(F.lit(1).cast("bigint").alias("loads"), *_LINE.aggregates())
-    state = KeyedTable(output_folder(spark, output_dir, "study-lines"), loads.drop("month").schema, _merge)
+    rows = read_observations(spark, data_dir).where(is_finite(*_LINE.variables))
+    folder = output_folder(spark, output_dir, "study-lines")
+    state = KeyedTable(folder, _monthly_loads(rows).drop("month").schema, _merge)
 
-    pending = loads.where(F.col("month") > state.last_batch())
+    if (last_month := state.last_batch()) >= 0:
+        rows = rows.where(F.col("received_at") >= _start_of(last_month + 1))
     if open_month:
-        pending = pending.where(F.col("month") < open_month.year * 12 + open_month.month - 1)
+        rows = rows.where(F.col("received_at") < _start_of(open_month.year * 12 + open_month.month - 1))
     # All months that are due are summarized in a single pass, and then merged and committed one at a time.
-    pending = checkpoint(pending)
-    for (number,) in sorted(pending.select("month").distinct().collect()):
-        state.upsert(pending.where(F.col("month") == number).drop("month"), number, is_merged=True)
-        log.info("Merged the load of %d-%02d", number // 12, number % 12 + 1)
+    loads = checkpoint(_monthly_loads(rows))
+    for (month,) in sorted(loads.select("month").distinct().collect()):
+        state.upsert(loads.where(F.col("month") == month).drop("month"), month, is_merged=True)
+        log.info("Merged the load of %d-%02d", month // 12, month % 12 + 1)
 
     return least_squares.solve(state.read(), _LINE).select(
         "study_id",
@@ -55,5 +55,15 @@ def study_fit_incremental(
     )
 
 
+def _monthly_loads(rows: DataFrame) -> DataFrame:
+    """The moments of each study in each month. Months are numbered from January of the year 0."""
+    month = (F.year("received_at") * 12 + F.month("received_at") - 1).alias("month")
+    return rows.groupBy(month, "study_id").agg(F.lit(1).cast("bigint").alias("loads"), *_LINE.aggregates())
+
+
+def _start_of(month: int) -> Column:
+    return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1)).cast("timestamp_ntz")
+
+
 def _merge(parts: DataFrame) -> DataFrame:
     return pool(parts, ["study_id"], _LINE, summed=["loads"])

@@ -7,7 +7,8 @@ from slopewise.plans.shared_sql import correlation, finite
 _MEASURES = ["x1", "x2", "x3", "y"]
 
 _CLEAN = f"""(
-    SELECT obs_id, study_id, {", ".join(f"if(isfinite({x}), {x}, NULL) AS {x}" for x in _MEASURES)} FROM observations)"""
+    SELECT obs_id, study_id, {", ".join(f"if(isfinite({x}), {x}, NULL) AS {x}" for x in _MEASURES)}
+    FROM observations)"""
 _VALUES = f"(SELECT study_id, unnest({_MEASURES}) AS column_name, unnest([x1, x2, x3, y]) AS x FROM {_CLEAN})"
 _FIGURES = """count(x) AS n, count(*) - count(x) AS missing, sum(x) AS total, avg(x) AS mean, max(x) AS maximum,
               sqrt(sum(x * x)) AS norm, stddev_samp(x) AS sd"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.operators import least_squares
-from slopewise.operators.descent import SETTLED, Descent, descend
+from slopewise.operators.descent import SETTLED, AdaptiveDescent, Descent, descend
 from slopewise.operators.lookup import attach
 from slopewise.operators.matrices import to_matrix_moments
 from slopewise.operators.models import LinearModel
@@ -25,7 +25,7 @@ _LINE = Moments("x", "y")
 
 @job
 def pair_text_labelled_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the pairs, quarantine other lines, and give each point its label y and x scaled to unit length in its file."""
+    """Load the pairs as labelled points, with x scaled to unit length in its file, and quarantine other lines."""
     pairs = load(parse_pairs(read_lines(spark, data_dir, "pair_lines")), output_folder(spark, output_dir, "pairs"))
     scaled = rescale(pairs, {"feature": (Scaling.UNIT, "x")}, ["file_name"])
     return scaled.select("line_id", "file_name", F.col("y").alias("label"), "feature")
@@ -75,6 +75,19 @@ def pair_descent_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def pair_descent_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's line, in raw units, by a descent that does reach the exact one.
+
+    This is the cure for what `pair_descent_check` shows: standardize x, and stop when the gradient vanishes rather
+    than when the steps have shrunk.
+    """
+    stats = file_moments(read_pairs(spark, data_dir)).where(_LINE.varies("x"))
+    return descend(to_matrix_moments(stats, _LINE), AdaptiveDescent()).select(
+        "file_name", "n", F.col("raw_intercept").alias("intercept"), F.get("raw_weights", 0).alias("slope"), "mse"
+    )
+
+
 @job
 def pair_standardized_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite each pair file with y standardized and x left raw, as text that reads back to the same numbers.
@@ -98,7 +111,7 @@ def file_moments(pairs: DataFrame) -> DataFrame:
 
 
 def closed_form_report(stats: DataFrame) -> DataFrame:
-    """`pair_closed_form_report` from `file_moments`. Dividing x by its norm multiplies the slope and changes no more."""
+    """`pair_closed_form_report` from `file_moments`. Dividing x by its norm changes only the slope."""
     slope, norm = F.get("weights", 0), _LINE.norm("x")
     return least_squares.solve(stats, _LINE).select(
         "file_name",

@@ -32,6 +32,8 @@ CLOSED_FORM_REPORT = f"""
     JOIN {exact_fit(PAIRS, "file_name", "y", ["x"])} AS raw USING (file_name)
     LEFT JOIN {_UNIT_EXACT} AS unit USING (file_name)"""
 
+EXACT_LINES = f"SELECT file_name, n, intercept, slope, mse FROM ({CLOSED_FORM_REPORT}) WHERE slope IS NOT NULL"
+
 UNIT_DESCENT_LINES = f"""
     SELECT file_name, n, w1 AS slope, intercept, t AS steps_run, outcome = 'settled' AS stopped_early, mse
     FROM {_UNIT_DESCENT}"""

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from slopewise.functions.columns import elements, if_finite, named
 from slopewise.operators import resampling, stepwise, validation
 from slopewise.operators.descent import DIVERGED, AdaptiveDescent, Descent, descend, descend_and_compare
+from slopewise.operators.lookup import attach
+from slopewise.operators.matrices import summarize_vectors
 from slopewise.operators.models import LinearModel, load_model, mean_squared_error, save_model
 from slopewise.operators.scaling import Scaling
 from slopewise.plans.points import FEATURES, FOLDS, WEIGHTS, features_and_label, point_moments, read_points
 from slopewise.registry import job
+from slopewise.storage.caching import cached
 from slopewise.storage.folders import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
+PLAIN_DESCENT = Descent(step_size=0.1)
 SEARCHED_STEP_SIZES = [1e-10, 1e-8, 0.01, 0.1, 1.0, 2.0]
 TUNING_CANDIDATES = [
     AdaptiveDescent(),
@@ -30,26 +34,37 @@ _OPTIMUM_TOLERANCE = 1e-9
 @job
 def point_descent_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model with intercept on the unscaled features, and report its training error."""
-    fit = descend(point_moments(spark, data_dir), Descent(step_size=0.1))
+    fit = descend(point_moments(spark, data_dir), PLAIN_DESCENT)
     return fit.select("n", *elements("weights", WEIGHTS), "intercept", "steps_run", "mse")
 
 
+@job
+def point_descent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point's label beside the prediction of the model that `point_descent_with_intercept` trains."""
+    fit = descend(point_moments(spark, data_dir), PLAIN_DESCENT).select("intercept", "weights")
+    prediction = if_finite(LinearModel.in_columns(len(FEATURES)).predict_vector("features"))
+    return attach(read_points(spark, data_dir), fit, []).select("line_id", "label", prediction.alias("prediction"))
+
+
 @job
 def point_descent_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a model without intercept, save it, load it again, and show that both score the points alike."""
     folder = output_folder(spark, output_dir, "descent-model")
-    fit = checkpoint(descend(point_moments(spark, data_dir), Descent(step_size=1e-8, with_intercept=False)))
-    save_model(fit, folder)
-    trained, loaded = fit.first(), load_model(folder)
-    if loaded is None:
-        return fit.select("n", *elements("weights", WEIGHTS), "steps_run", "mse", F.col("mse").alias("loaded_mse"))
-    return read_points(spark, data_dir).agg(
-        F.count("*").alias("n"),
-        *named(dict(zip(WEIGHTS, loaded.weights, strict=True))),
-        F.lit(trained.steps_run).alias("steps_run"),
-        mean_squared_error("label", LinearModel.from_row(trained).predict_vector("features")).alias("mse"),
-        mean_squared_error("label", loaded.predict_vector("features")).alias("loaded_mse"),
-    )
+    method = Descent(step_size=1e-8, with_intercept=False)
+    with cached(read_points(spark, data_dir).select("label", "features")) as points:
+        fit = checkpoint(descend(summarize_vectors(points, features_and_label()), method))
+        save_model(fit, folder)
+        trained, loaded = fit.first(), load_model(folder)
+        if loaded is None:
+            return fit.select("n", *elements("weights", WEIGHTS), "steps_run", "mse", F.col("mse").alias("loaded_mse"))
+        report = points.agg(
+            F.count("*").alias("n"),
+            *named(dict(zip(WEIGHTS, loaded.weights, strict=True))),
+            F.lit(trained.steps_run).alias("steps_run"),
+            mean_squared_error("label", LinearModel.from_row(trained).predict_vector("features")).alias("mse"),
+            mean_squared_error("label", loaded.predict_vector("features")).alias("loaded_mse"),
+        )
+        return checkpoint(report)
 
 
 @job

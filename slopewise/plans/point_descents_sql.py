@@ -6,13 +6,17 @@ from slopewise.plans.shared_sql import descent_steps, varies
 _NUMBERS = range(1, 9)
 _FEATURES = [f"features[{i}]" for i in _NUMBERS]
 _WEIGHTS = ", ".join(f"w{i}" for i in _NUMBERS)
-_ONE_RUN = f"(SELECT 1 AS run, label, features FROM {POINTS})"
+_ONE_RUN = f"(SELECT 1 AS run, line_id, label, features FROM {POINTS})"
 
 MODEL_WITH_INTERCEPT = f"""
     SELECT n, {_WEIGHTS}, intercept, t AS steps_run, mse
     FROM {descent_steps(_ONE_RUN, "run", "label", _FEATURES, "0.1", 100)}
     WHERE outcome IS NOT NULL"""
 
+PREDICTIONS = f"""
+    SELECT line_id, label, intercept + list_dot_product([{_WEIGHTS}], features) AS prediction
+    FROM {_ONE_RUN} JOIN (SELECT 1 AS run, * FROM ({MODEL_WITH_INTERCEPT})) USING (run)"""
+
 MODEL_WITHOUT_INTERCEPT = f"""
     SELECT n, {_WEIGHTS}, t AS steps_run, mse, mse AS loaded_mse
     FROM {descent_steps(_ONE_RUN, "run", "label", _FEATURES, "1e-8", 100, with_intercept=False)}

@@ -65,8 +65,9 @@ def exact_fit(rows: str, key: str, y: str, xs: Sequence[str]) -> str:
                    {", ".join(f"sum(d_{a} * d_{b}) AS s_{a}_{b}" for a, b in product(names, names))}
             FROM centered GROUP BY {key}),
         solved AS (
-            SELECT *, n > {len(xs)} AND all_vary AND {_determinant(matrix)} / ({diagonal}) >= 1e-8 AS determined,
-                   {"".join(f"if(determined, {top} / {_determinant(matrix)}, NULL) AS {b}," for b, top in slopes.items())}
+            SELECT *, {_determinant(matrix)} AS determinant,
+                   n > {len(xs)} AND all_vary AND determinant / ({diagonal}) >= 1e-8 AS determined,
+                   {"".join(f"if(determined, {top} / determinant, NULL) AS {b}," for b, top in slopes.items())}
             FROM sums)
         SELECT {key}, n, {"".join(f"{b}, " for b in slopes)}
                if(determined, m_{y} {"".join(f" - {b} * m_{x}" for b, x in zip(slopes, xs))}, NULL) AS intercept,

@@ -77,7 +77,7 @@ def candidate_line_errors(
 
 @job
 def study_holdout_errors(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Fit each study's plane on the rows observed before the cutoff, and measure its error on those and the later ones."""
+    """Fit each study's plane on the rows observed before the cutoff, and score it on those and on the later ones."""
     train = Moments("x1", "x2", "y", prefix="train_", where="is_earlier")
     test = Moments("x1", "x2", "y", prefix="test_", where="is_later")
     rows = read_observations(spark, data_dir).withColumns(

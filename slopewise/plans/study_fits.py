@@ -42,7 +42,7 @@ def study_fit_three(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def study_nested_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each added predictor lowers a study's error: the models on none to all three, fitted on the same rows."""
+    """How much each added predictor lowers a study's error: the models on none to all three, on the same rows."""
     moments, sizes = Moments(*MEASURES), range(len(PREDICTORS) + 1)
     fits = summarize(read_observations(spark, data_dir), ["study_id"], moments).where(moments.n > 0)
     for size in sizes:

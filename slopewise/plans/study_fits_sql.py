@@ -22,7 +22,8 @@ THREE_PREDICTOR_MODELS = f"""
     FROM {_STUDIES} LEFT JOIN {exact_fit(COMPLETE_ROWS, "study_id", "y", _PREDICTORS)} USING (study_id)"""
 
 _NESTED = " UNION ALL ".join(
-    f"SELECT study_id, {size} AS predictors, n, mse FROM {exact_fit(COMPLETE_ROWS, 'study_id', 'y', _PREDICTORS[:size])}"
+    f"""SELECT study_id, {size} AS predictors, n, mse
+        FROM {exact_fit(COMPLETE_ROWS, "study_id", "y", _PREDICTORS[:size])}"""
     for size in range(4)
 )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import named
+from slopewise.operators import least_squares
 from slopewise.operators.lookup import attach
 from slopewise.operators.models import LinearModel
 from slopewise.operators.moments import Moments, summarize
@@ -58,6 +59,22 @@ def model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def model_refit_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which current models are worth replacing: each one's error on its study beside that of a fresh exact fit.
+
+    The gain is the share of the error that refitting would remove; it is null if no fit is determined.
+    """
+    moments = Moments(*MEASURES)
+    stats = summarize(read_observations(spark, data_dir), ["study_id"], moments).where(moments.n > 0)
+    refits = least_squares.solve(stats, moments, prefix="refit_")
+    return (
+        refits.join(current_models(read_table(spark, data_dir, "supplied_models")), "study_id")
+        .select("study_id", "model_id", "n", supplied_model().mse(moments).alias("mse"), "refit_mse")
+        .withColumn("gain", 1 - F.try_divide("refit_mse", "mse"))
+    )
+
+
 def supplied_model() -> LinearModel:
     """The model in a row of the table."""
     weights, offsets, scales = ([F.col(f"{letter}{number}") for number in (1, 2, 3)] for letter in "cms")

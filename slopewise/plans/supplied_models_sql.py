@@ -1,7 +1,7 @@
 """The jobs of `slopewise.plans.supplied_models` in DuckDB SQL."""
 
 from slopewise.plans.shared_sql import finite
-from slopewise.plans.study_fits_sql import COMPLETE_ROWS
+from slopewise.plans.study_fits_sql import COMPLETE_ROWS, THREE_PREDICTOR_MODELS
 
 _IS_USABLE = f"""(
     {finite("intercept", "c1", "c2", "c3", "m1", "m2", "m3", "s1", "s2", "s3")} AND s1 != 0 AND s2 != 0 AND s3 != 0)"""
@@ -27,3 +27,9 @@ MODEL_ERRORS = f"""
     FROM (SELECT *, if({_IS_USABLE}, {PREDICTION} - y, NULL) AS error
           FROM supplied_models LEFT JOIN {COMPLETE_ROWS} USING (study_id))
     GROUP BY model_id, study_id"""
+
+REFIT_GAINS = f"""
+    SELECT study_id, model_id, scored.n, scored.mse, refit.mse AS refit_mse,
+           1 - refit.mse / nullif(scored.mse, 0) AS gain
+    FROM ({MODEL_ERRORS}) AS scored JOIN ({THREE_PREDICTOR_MODELS}) AS refit USING (study_id)
+    WHERE scored.n > 0 AND model_id IN (SELECT model_id FROM ({CURRENT_MODELS}))"""

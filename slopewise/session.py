@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. They also run, with the same results, in any other session."""
+"""A Spark session with the settings that suit these jobs. They give the same results in any other session."""
 
 from collections.abc import Mapping
 
@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes building a plan about eight times as slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run of several jobs or batches generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Lets Spark remove its own checkpoints of intermediate results once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Joins a shuffled lookup table by hashing, without sorting the rows, if each of its partitions is this small.

@@ -73,3 +73,8 @@ def from_records(spark: SparkSession, records: Iterable[Sequence], schema: Struc
     record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = [dict(zip(record.names, values, strict=True)) for values in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(record)), record)
+
+
+def from_values(spark: SparkSession, values: Iterable, data_type: str) -> DataFrame:
+    """A few plain values given in code as a table with the one column ``value``."""
+    return from_records(spark, zip(values), f"value {data_type}")

@@ -51,7 +51,7 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The lines of a set of text files: from the table of that name, or else from the files in ``<data_dir>/<name>``."""
+    """The lines of a set of text files: the table of that name, or else the files in ``<data_dir>/<name>``."""
     text_files = Folder(spark, data_dir) / name
     if text_files.exists() and not table_location(spark, data_dir, name).exists():
         return read_text_lines(spark, text_files.path)

@@ -1,4 +1,4 @@
-"""Writing lines back out as text, kept apart by the file they belong to."""
+"""Writing rows back out as text files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +27,9 @@ def write_lines(lines: DataFrame, folder: Folder) -> None:
         .sortWithinPartitions(name, "line_no")
     )
     folder.publish(arranged.select(name, "line"), partition_by=["file_name"], file_format="text", **_NO_CHECKSUM_FILES)
+
+
+def write_csv(rows: DataFrame, folder: Folder) -> None:
+    """Write CSV files with a header into a new folder. Every field is quoted, so outer spaces survive any reader."""
+    as_written = {"quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    folder.publish(rows, file_format="csv", header=True, **as_written)

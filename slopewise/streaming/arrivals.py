@@ -1,19 +1,21 @@
 """Reading an input table as a stream of arriving files, and running a query until it has caught up with them."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slopewise.sources.tables import SCHEMAS, read_table, table_location
 from slopewise.storage.folders import Folder
 
-# Even a small backlog is worked off in a few batches, so that a stop loses only a part of the work.
-BATCHES_PER_BACKLOG = 3
-MAX_FILES_PER_BATCH = 10_000
+# A batch takes at most this share of a table and this many bytes, so that a stop loses only a part of the work.
+MAX_BATCH_SHARE = 0.42
+MAX_BATCH_BYTES = 1024**4
+DELIVERIES = 3
 
+_MIN_DEALT_FILES = 6
 _MAX_ROWS_PER_DEALT_FILE = 200_000
 _NAMES_SAMPLED = 1000
 
@@ -29,31 +31,31 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: Folder)
         source = folder / "arrivals"
         if not source.exists():
             rows = read_table(spark, data_dir, name)
-            half_a_batch = math.ceil(rows.count() / BATCHES_PER_BACKLOG / 2)
-            source.publish(rows, maxRecordsPerFile=min(half_a_batch, _MAX_ROWS_PER_DEALT_FILE))
-    files = len(source.read(SCHEMAS[name]).inputFiles())
-    files_per_batch = min(math.ceil(files / BATCHES_PER_BACKLOG), MAX_FILES_PER_BATCH) or 1
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+            rows_per_file = min(math.ceil(rows.count() / _MIN_DEALT_FILES), _MAX_ROWS_PER_DEALT_FILE)
+            source.publish(rows, maxRecordsPerFile=rows_per_file)
+    batch_bytes = min(math.ceil(source.size() * MAX_BATCH_SHARE), MAX_BATCH_BYTES) or MAX_BATCH_BYTES
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(source.path)
 
 
-def deliver_in_name_order(lines: DataFrame, outbox: Folder, inbox: Folder) -> Iterator[None]:
-    """Replay stored lines as a few deliveries of whole text files in the order of their names, pausing after each.
+def replay_in_name_order(lines: DataFrame, folder: Folder, process: Callable[[DataFrame], None]) -> None:
+    """Replay stored lines as a few deliveries of whole text files, in the order of their names.
 
-    A delivery is a subfolder of `inbox` and appears all at once, so a stream over ``inbox/*`` that takes everything
-    it finds never sees half a file, however many tasks wrote it. A delivery made before a restart is not repeated.
+    After each delivery, `process` is called with the stream of ``inbox`` in the folder. A delivery is a subfolder
+    there and appears all at once, so a batch never sees half a file, however many tasks wrote it. A delivery made
+    before a restart is not repeated, and further ones may be moved into the inbox from elsewhere between runs.
     """
+    outbox, inbox = folder / "outbox", folder / "inbox"
+
+    def process_inbox() -> None:
+        process(lines.sparkSession.readStream.schema(lines.schema).parquet((inbox / "*").path))
+
     if not outbox.exists():
-        names = lines.select("file_name").distinct().orderBy(F.xxhash64("file_name")).take(_NAMES_SAMPLED)
-        names = sorted(name for (name,) in names)
-        per_delivery = math.ceil(len(names) / BATCHES_PER_BACKLOG) or 1
-        borders = names[per_delivery::per_delivery]
-        delivery = sum(((F.col("file_name") >= border).cast("int") for border in borders), F.lit(0))
-        outbox.publish(lines.withColumn("delivery", delivery), partition_by=["delivery"])
+        outbox.publish(lines.withColumn("delivery", _range_of_file_name(lines)), partition_by=["delivery"])
     if inbox.exists():
-        yield
+        process_inbox()
     for name in outbox.names():
         (outbox / name).move_to(inbox / name.replace("=", "-"))
-        yield
+        process_inbox()
 
 
 def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
@@ -70,3 +72,11 @@ def for_each_batch(
 ) -> None:
     """`catch_up` with a function of each batch and its id. After a failure it gets the same batch and id again."""
     catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle), folder)
+
+
+def _range_of_file_name(lines: DataFrame) -> Column:
+    """A number below `DELIVERIES` that rises with the file name, with borders taken from a sample of the names."""
+    sample = lines.select("file_name").distinct().orderBy(F.xxhash64("file_name")).take(_NAMES_SAMPLED)
+    names = sorted(row.file_name for row in sample)
+    per_delivery = math.ceil(len(names) / DELIVERIES) or 1
+    return sum(((F.col("file_name") >= border).cast("int") for border in names[per_delivery::per_delivery]), F.lit(0))

@@ -18,7 +18,7 @@ from slopewise.storage.batch_log import BatchLog
 from slopewise.storage.folders import output_folder
 from slopewise.storage.keyed_table import KeyedTable
 from slopewise.storage.seen_ids import SeenIds
-from slopewise.streaming.arrivals import deliver_in_name_order, for_each_batch, table_stream
+from slopewise.streaming.arrivals import for_each_batch, replay_in_name_order, table_stream
 
 ONLINE_DESCENT = Descent(step_size=0.1)
 
@@ -66,10 +66,10 @@ def stream_point_descent(spark: SparkSession, data_dir: str, output_dir: str | N
             stats = summarize_vectors(points, features_and_label(), "file_name")
             steps.append(learn_online(stats, "file_name", ONLINE_DESCENT, progress), batch_id)
 
-    lines, inbox = read_lines(spark, data_dir, "point_lines").select("file_name", "line"), folder / "inbox"
-    for _ in deliver_in_name_order(lines, folder / "outbox", inbox):
-        arriving = spark.readStream.schema(lines.schema).parquet((inbox / "*").path)
+    def process(arriving: DataFrame) -> None:
         for_each_batch(good_records(parse_points(arriving, FEATURE_COUNT)), learn, folder)
+
+    replay_in_name_order(read_lines(spark, data_dir, "point_lines").select("file_name", "line"), folder, process)
     return steps.read().select("file_name", "step_no", "n", "mse_before", *elements("weights", WEIGHTS), "intercept")
 
 

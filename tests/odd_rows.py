@@ -34,7 +34,7 @@ def _observations() -> list[tuple]:
     values[8] = [[x1, x2, x3, None] for x1, x2, x3, _ in values[8]]
     values |= {-9: normal(1).tolist(), 0: normal(2).tolist(), 11: normal(3).tolist(), 2**62: normal(4).tolist()}
     values[12] = [[None] * 4, [nan] * 4]
-    values[1] += [[odd if i == place else 40.0 + i for i in range(4)] for place in range(4) for odd in (None, nan, -inf)]
+    values[1] += [[odd if i == at else 40.0 + i for i in range(4)] for at in range(4) for odd in (None, nan, -inf)]
 
     delays = [timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(minutes=-5), timedelta(days=40)]
     rows = []
@@ -114,6 +114,87 @@ def _point_files() -> dict[str, list[str]]:
 
 _BODY_HEADER = "id,width,height,depth,material,color"
 
+_MEASUREMENT_FILES = {
+    "good.csv": ["a,1,2,3", '"b, ""two""", 2 ,1e0,5', ',3,"4",6', '"",5,3, -1', "a,1,2,3", "", "  ", " c ,4,9,2"],
+    "numbers.csv": [f"n,{text},{index},{index % 3}" for index, text in enumerate(NOT_NUMBERS + ODD_NUMBERS)],
+    "bad.csv": ["id,x1,x2,y", "a,1,2", "a,1,2,3,", "a;1;2;3", ",,,", "\t"],
+    "blank.csv": [""],
+    "one.csv": [None, '"' + "long, " * 5000 + '",1,2,3'],
+    "constant.csv": [f"c,0.1,{x},{x * x}" for x in range(7)],
+    "collinear.csv": [f"c,{x / 10},{3 * x / 10},{x * x}" for x in range(7)],
+}
+
+_PAIR_FILES = {
+    "good.txt": ["1 4", "1 7", "3 9 further", "3 12 ", "4 11", "4 12", "5 17", "6 13", "6 18", "7 17"],
+    "numbers.txt": [f"{text} {index}" for index, text in enumerate(NOT_NUMBERS + ODD_NUMBERS)],
+    "bad.txt": [" 1 2", "1  2", "1\t2", "1,5 2", "1", "# note", "", "  "],
+    "one.txt": ["2 3"],
+    "zeros.txt": ["0 1", "-0 2", "0.0 4"],
+    "constant x.txt": ["0.1 1", "0.1 2", "0.1 4"],
+    "dir/constant-y.txt": ["1 0.1", "2 0.1", "4 0.1"],
+    "": ["1 1", "2 4"],
+    "100%: é\U0001f600=" + "long" * 80: ["-1 1", "2 5", "2 4"],
+}
+
+_BODY_FILES = {
+    "good.csv": [
+        _BODY_HEADER,
+        "14000000001,1,2,3,oak,red",
+        "14000000001,1,2,3,oak,red",
+        ' 2 , 0 ,-2,1e1,"steel, 2"" thick",Red',
+        '3,"1.5",2,3,,',
+        '4,1,2,3,"",""',
+        "5,1,2,3, oak , red ",
+        "6,1cm,2,3,oak,red",
+        "7,1,NaN,3,oak,red",
+        "8,1,2,,oak,red",
+        "9,1,2,3",
+        "10,1,2,3,oak,red,spare",
+        "",
+        "  ",
+        _BODY_HEADER,
+    ],
+    "ids.csv": [_BODY_HEADER.upper(), *(f"{text},1,1,2,tin,blue" for text in ["", *NOT_INTEGERS, *ODD_INTEGERS])],
+    "swapped.csv": ['"id", width,height ,depth,color,material', "1,1,2,3,red,oak"],
+    "twice.csv": ["id,id,height,depth,materİal,colour", "1,2,3,4,oak,red"],
+    "no-header.csv": [None, "1,1,2,3,oak,red"],
+    "data-as-header.csv": ["1,1,2,3,oak,red"],
+    "blank-header.csv": ["", "1,1,2,3,oak,red"],
+}
+
+_STUDENT_FILES = {
+    "good.tsv": ["Al\tMath\t18", "Al\tMath\t18", "\t\t19", '"Bo\tmath\t20\tmore', "Cy\tMath \t21", "", " ", "\t"],
+    "bad.tsv": ["Di\tMath", "Di Math 18", "Di\tMath\t 18", "Di\tMath\t18 ", "Di\tMath\t"],
+    "ages.tsv": [f"Ed\tLaw\t{text}" for text in NOT_INTEGERS + ODD_INTEGERS],
+}
+
+_PEOPLE_FILES = {
+    "a.txt": ["Al, 29", " Al ,\t29\t,more", ",51", "Bo", "Lee, Bo, 3", '"Cy",4', "a,,b,,", "", " ", ",,", ", ,"],
+    "ages.txt": [f"Ed,{text}" for text in NOT_INTEGERS + ODD_INTEGERS] + ["," * 5000 + "x,"],
+    "a.csv": ["name,age", "Al,29", "Al,\t29", '"Lee, ""Bo""", 3', ",", "Cy, ", '"","7"', "Di,1,2", "name,age", ""],
+    "swapped.csv": ['"AGE" , Name', "29,Al"],
+    "ages.csv": [None, *(f"Ed,{text}" for text in NOT_INTEGERS + ODD_INTEGERS)],
+    "a.json": [
+        '{"name":"Al","age":29}',
+        ' { "age" : 51 , "name" : " Al\\u00e9\\n\\"" } ',
+        '{"name":"\\ud83c\\udf3f","age":50,"tags":["a"],"score":1,"flag":true,"mixed":1}',
+        '{"age":9223372036854775807,"tags":[],"score":1.5,"flag":false,"mixed":"one","alias":null}',
+        '{"name":null,"age":null,"guardian":{"name":"Bo","age":70},"huge":9223372036854775808}',
+        '{"Name":"Cy","AGE":60,"a.b":1e3,"":{}}',
+        '{"name":"","age":-1}',
+        "{}",
+        *(f'{{"name":"Ed","age":{text}}}' for text in ['"61"', "61.0", "6e1", "true", "[61]", "1" + "0" * 19]),
+        *(f'{{"name":{text},"age":61}}' for text in ["7", "false", '["Ed"]', '{"first":"Ed"}']),
+        '{"name":"Al","age":',
+        '{"name":"Al","age":61} trailing',
+        '{"name":"Al","age":61}{"name":"Al","age":61}',
+        '{"name":"Al","age":61},0]',
+        "{'name':'Al','age':61}",
+        '[{"name":"Al","age":61}]',
+        *["61", '"Al"', "null", "", "  "],
+    ],
+}
+
 TABLES = {
     "observations": _observations(),
     "supplied_models": _supplied_models(),
@@ -137,92 +218,10 @@ TABLES = {
         (4, 2, None),
         (99, None, None),
     ],
-    "multivar_lines": as_lines(
-        {
-            "good.csv": ["a,1,2,3", '"b, ""two""", 2 ,1e0,5', ',3,"4",6', '"",5,3, -1', "a,1,2,3", "", "  ", " c ,4,9,2"],
-            "numbers.csv": [f"n,{text},{index},{index % 3}" for index, text in enumerate(NOT_NUMBERS + ODD_NUMBERS)],
-            "bad.csv": ["id,x1,x2,y", "a,1,2", "a,1,2,3,", "a;1;2;3", ",,,", "\t"],
-            "blank.csv": [""],
-            "one.csv": [None, '"' + "long, " * 5000 + '",1,2,3'],
-            "constant.csv": [f"c,0.1,{x},{x * x}" for x in range(7)],
-            "collinear.csv": [f"c,{x / 10},{3 * x / 10},{x * x}" for x in range(7)],
-        }
-    ),
-    "pair_lines": as_lines(
-        {
-            "good.txt": ["1 4", "1 7", "3 9 further", "3 12 ", "4 11", "4 12", "5 17", "6 13", "6 18", "7 17"],
-            "numbers.txt": [f"{text} {index}" for index, text in enumerate(NOT_NUMBERS + ODD_NUMBERS)],
-            "bad.txt": [" 1 2", "1  2", "1\t2", "1,5 2", "1", "# note", "", "  "],
-            "one.txt": ["2 3"],
-            "zeros.txt": ["0 1", "-0 2", "0.0 4"],
-            "constant x.txt": ["0.1 1", "0.1 2", "0.1 4"],
-            "dir/constant-y.txt": ["1 0.1", "2 0.1", "4 0.1"],
-            "": ["1 1", "2 4"],
-            "100%: é\U0001f600=" + "long" * 80: ["-1 1", "2 5", "2 4"],
-        }
-    ),
+    "multivar_lines": as_lines(_MEASUREMENT_FILES),
+    "pair_lines": as_lines(_PAIR_FILES),
     "point_lines": as_lines(_point_files()),
-    "body_lines": as_lines(
-        {
-            "good.csv": [
-                _BODY_HEADER,
-                "14000000001,1,2,3,oak,red",
-                "14000000001,1,2,3,oak,red",
-                ' 2 , 0 ,-2,1e1,"steel, 2"" thick",Red',
-                '3,"1.5",2,3,,',
-                '4,1,2,3,"",""',
-                "5,1,2,3, oak , red ",
-                "6,1cm,2,3,oak,red",
-                "7,1,NaN,3,oak,red",
-                "8,1,2,,oak,red",
-                "9,1,2,3",
-                "10,1,2,3,oak,red,spare",
-                "",
-                "  ",
-                _BODY_HEADER,
-            ],
-            "ids.csv": [_BODY_HEADER.upper(), *(f"{text},1,1,2,tin,blue" for text in ["", *NOT_INTEGERS, *ODD_INTEGERS])],
-            "swapped.csv": ['"id", width,height ,depth,color,material', "1,1,2,3,red,oak"],
-            "twice.csv": ["id,id,height,depth,materİal,colour", "1,2,3,4,oak,red"],
-            "no-header.csv": [None, "1,1,2,3,oak,red"],
-            "data-as-header.csv": ["1,1,2,3,oak,red"],
-            "blank-header.csv": ["", "1,1,2,3,oak,red"],
-        }
-    ),
-    "student_lines": as_lines(
-        {
-            "good.tsv": ["Al\tMath\t18", "Al\tMath\t18", "\t\t19", '"Bo\tmath\t20\tmore', "Cy\tMath \t21", "", " ", "\t"],
-            "bad.tsv": ["Di\tMath", "Di Math 18", "Di\tMath\t 18", "Di\tMath\t18 ", "Di\tMath\t"],
-            "ages.tsv": [f"Ed\tLaw\t{text}" for text in NOT_INTEGERS + ODD_INTEGERS],
-        }
-    ),
-    "people_lines": as_lines(
-        {
-            "a.txt": ["Al, 29", " Al ,\t29\t,more", ",51", "Bo", "Lee, Bo, 3", '"Cy",4', "a,,b,,", "", " ", ",,", ", ,"],
-            "ages.txt": [f"Ed,{text}" for text in NOT_INTEGERS + ODD_INTEGERS] + ["," * 5000 + "x,"],
-            "a.csv": ["name,age", "Al,29", "Al,\t29", '"Lee, ""Bo""", 3', ",", "Cy, ", '"","7"', "Di,1,2", "name,age", ""],
-            "swapped.csv": ['"AGE" , Name', "29,Al"],
-            "ages.csv": [None, *(f"Ed,{text}" for text in NOT_INTEGERS + ODD_INTEGERS)],
-            "a.json": [
-                '{"name":"Al","age":29}',
-                ' { "age" : 51 , "name" : " Al\\u00e9\\n\\"" } ',
-                '{"name":"\\ud83c\\udf3f","age":50,"tags":["a"],"score":1,"flag":true,"mixed":1}',
-                '{"age":9223372036854775807,"tags":[],"score":1.5,"flag":false,"mixed":"one","alias":null}',
-                '{"name":null,"age":null,"guardian":{"name":"Bo","age":70},"huge":9223372036854775808}',
-                '{"Name":"Cy","AGE":60,"a.b":1e3,"":{}}',
-                '{"name":"","age":-1}',
-                "{}",
-                *(f'{{"name":"Ed","age":{text}}}' for text in ['"61"', "61.0", "6e1", "true", "[61]", "1" + "0" * 19]),
-                *(f'{{"name":{text},"age":61}}' for text in ["7", "false", '["Ed"]', '{"first":"Ed"}']),
-                '{"name":"Al","age":',
-                '{"name":"Al","age":61} trailing',
-                '{"name":"Al","age":61}{"name":"Al","age":61}',
-                '{"name":"Al","age":61},0]',
-                "{'name':'Al','age':61}",
-                '[{"name":"Al","age":61}]',
-                *["61", '"Al"', "null", "", "  "],
-            ],
-        },
-        with_file_type=True,
-    ),
+    "body_lines": as_lines(_BODY_FILES),
+    "student_lines": as_lines(_STUDENT_FILES),
+    "people_lines": as_lines(_PEOPLE_FILES, with_file_type=True),
 }

@@ -44,6 +44,8 @@ SQL_BY_JOB = {
     bodies.body_csv_type_profile: bodies_sql.TYPE_PROFILE,
     bodies.body_color_totals: bodies_sql.COLOR_TOTALS,
     bodies.body_volume: bodies_sql.VOLUMES,
+    bodies.body_material_volumes: bodies_sql.MATERIAL_VOLUMES,
+    bodies.body_csv_clean: bodies_sql.BODY_RECORDS,
     input_checks.regression_input_report: input_checks_sql.LINE_COUNTS,
     input_checks.csv_header_check: input_checks_sql.HEADER_VERDICTS,
     measurements.multivar_csv_load: measurements_sql.MEASUREMENTS,
@@ -64,6 +66,7 @@ SQL_BY_JOB = {
     pairs.pair_descent_predictions: pairs_sql.UNIT_DESCENT_PREDICTIONS,
     pairs.pair_descent_standardized: pairs_sql.STANDARDIZED_DESCENT_LINES,
     pairs.pair_descent_check: pairs_sql.UNIT_DESCENT_GAPS,
+    pairs.pair_descent_converged: pairs_sql.EXACT_LINES,
     pairs.pair_standardized_export: pairs_sql.STANDARDIZED_RESPONSES,
     people.people_text_fields: people_sql.TEXT_FIELDS,
     people.people_text_load: people_sql.TEXT_PEOPLE,
@@ -74,6 +77,7 @@ SQL_BY_JOB = {
     people.people_count_by_age: people_sql.COUNT_BY_AGE,
     people.people_sources_merge: people_sql.MERGED_PEOPLE,
     point_descents.point_descent_with_intercept: point_descents_sql.MODEL_WITH_INTERCEPT,
+    point_descents.point_descent_predictions: point_descents_sql.PREDICTIONS,
     point_descents.point_descent_save_load: point_descents_sql.MODEL_WITHOUT_INTERCEPT,
     point_descents.point_descent_rescaled: point_descents_sql.RESCALED_COEFFICIENTS,
     point_descents.point_step_size_search: point_descents_sql.STEP_SIZE_OUTCOMES,
@@ -101,6 +105,7 @@ SQL_BY_JOB = {
     supplied_models.model_unscale: supplied_models_sql.RAW_UNIT_MODELS,
     supplied_models.model_score: supplied_models_sql.PREDICTIONS,
     supplied_models.model_errors: supplied_models_sql.MODEL_ERRORS,
+    supplied_models.model_refit_gains: supplied_models_sql.REFIT_GAINS,
     users.user_records_conform: users_sql.MISSING_FIELDS,
     users.user_name_lengths: users_sql.NAME_LENGTHS,
     users.user_spend_fit: users_sql.SPENDING_MODELS,

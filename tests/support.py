@@ -36,10 +36,11 @@ def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
 
 def as_lines(files: dict[str, Sequence[str | None]], with_file_type: bool = False) -> list[tuple]:
     """The rows of a table of lines. A line given as None leaves a gap in its file's numbering."""
-    numbered = [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1) if line is not None]
+    numbered = [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
     return [
         (line_id, name, no, line, *([name.rpartition(".")[2]] if with_file_type else []))
         for line_id, (name, no, line) in enumerate(numbered, -3)
+        if line is not None
     ]
 
 

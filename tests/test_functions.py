@@ -11,7 +11,7 @@ from pytest import approx
 
 from slopewise.functions import parsing, scalars, vectors
 from slopewise.plans.shared_sql import DECIMAL
-from slopewise.sources.files import from_records
+from slopewise.sources.files import from_records, from_values
 
 
 def all_texts(alphabet, longest):
@@ -19,7 +19,7 @@ def all_texts(alphabet, longest):
 
 
 def evaluate(spark, texts, expression):
-    return dict(from_records(spark, zip(texts), "text string").select("text", expression).collect())
+    return dict(from_values(spark, texts, "string").toDF("text").select("text", expression).collect())
 
 
 def test_only_decimal_text_is_a_double(spark):
@@ -54,7 +54,7 @@ def test_sql_functions_and_column_expressions_agree(spark):
 
 def test_angle_survives_a_cosine_just_beyond_one(spark):
     cosines = [math.nextafter(1, 2), 0.5, math.nextafter(-1, -2), None]
-    rows = from_records(spark, zip(cosines), "cosine double").select(scalars.angle_degrees("cosine")).collect()
+    rows = from_values(spark, cosines, "double").select(scalars.angle_degrees("value")).collect()
     assert [angle for (angle,) in rows] == [0, approx(60), 180, None]
 
 

@@ -14,6 +14,8 @@ from slopewise.plans.points_sql import POINTS
 from slopewise.streaming.training import stream_point_descent
 from tests.support import as_lines, assert_same_table, run_sql, write_tables
 
+MADE_UP_KINDS = ["degenerate", "nearly collinear", "badly scaled", "few", "one"]
+
 
 class Points(NamedTuple):
     data_dir: str
@@ -39,13 +41,16 @@ def made_up_points(kind):
     y = x @ np.arange(8) + 5 + random.normal(size=len(x))
     if kind == "degenerate":
         x[:, 0], x[:, 1] = 0.1, 2 * x[:, 2] - x[:, 3]
+    if kind == "nearly collinear":
+        x[:, 1:6:2] = x[:, 0:6:2] + [1e-4, 3e-4, 9e-4] * x[:, 1:6:2]
+        y = x @ np.arange(8) + random.normal(size=len(x))
     if kind == "badly scaled":
         x[:, 5] = x[:, 4] + 1e-2 * x[:, 5]
         x = x * [1e-4, 1e4, 1, 1, 1, 1, 1, 1] + [0, 0, 5e6, 0, 0, 0, 0, 0]
     return x, y
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "degenerate", "badly scaled", "few", "one"])
+@pytest.fixture(scope="module", params=["sample", "odd", *MADE_UP_KINDS])
 def data(request, spark, sample_dir, odd_dir, tmp_path_factory):
     if request.param in ("sample", "odd"):
         return read_points(sample_dir if request.param == "sample" else odd_dir)
@@ -149,7 +154,8 @@ def test_tuned_model_predicts_held_out_points(spark, data):
 def test_held_out_labels_have_no_say_in_the_tuned_model(spark, tmp_path):
     honest = write_points(tmp_path / "honest", *made_up_points("plain"))
     spoiled = write_points(tmp_path / "spoiled", honest.x, np.where(honest.line_id % 5 == 0, 1e6, honest.y))
-    assert_same_table(*(point_descents.point_tuned_model(spark, data.data_dir).drop("label") for data in (honest, spoiled)))
+    first, second = (point_descents.point_tuned_model(spark, data.data_dir) for data in (honest, spoiled))
+    assert_same_table(first.drop("label"), second.drop("label"))
 
 
 def test_spark_ml_model_predicts_like_least_squares(spark, sample_dir, odd_dir):
