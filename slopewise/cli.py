@@ -17,8 +17,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     if args.command == "list":
         width = max(map(len, jobs))
-        for name, function in jobs.items():
-            print(f"{name:{width}}  {inspect.getdoc(function).splitlines()[0]}")
+        print("\n".join(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
 
     if args.job not in jobs:

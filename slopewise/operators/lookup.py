@@ -1,6 +1,7 @@
 """Joining one row per group, such as its statistics or its model, onto the group's rows."""
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,8 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from slopewise.operators.skew import SLICES, HotGroups
 from slopewise.storage.folders import checkpoint
 
-MAX_BROADCAST_BYTES_SETTING = "spark.slopewise.maxBroadcastBytes"
-_DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024**2
+# Spark's own default of 10 MB is meant for guesses from compressed files. A measured size can be trusted further.
+_DEFAULT_BROADCAST_LIMIT = "64m"
 _SALT = "_salt"
 
 
@@ -20,7 +21,7 @@ class GroupLookup:
     """A table with one row per key, computed once and ready to be joined onto any number of DataFrames.
 
     The number of groups grows with the data, so the table is measured. It is broadcast only if it is within
-    ``spark.slopewise.maxBroadcastBytes`` and the session has not turned broadcast joins off. Otherwise both sides are
+    ``spark.sql.autoBroadcastJoinThreshold``, or 64 MB if the session does not set that. Otherwise both sides are
     shuffled, and hot groups are salted so that no task receives one whole. If `row_count` names a column with each
     group's number of rows, the hot groups are read off that column, which saves counting the rows.
     """
@@ -29,24 +30,24 @@ class GroupLookup:
         self._groups = checkpoint(groups)
         self._keys = list(keys)
         self._row_count = row_count
-        self._is_small = _measure_bytes(self._groups) <= _broadcast_limit(groups.sparkSession)
+        self._strategy = _join_strategy(self._groups)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the columns of their group, by a left or an inner join. Null is a key like any other."""
         groups, keys = self._groups, self._keys
         if any(rows.schema[key].dataType != groups.schema[key].dataType for key in keys):
             raise TypeError(f"the keys {keys} must have the same types on both sides")
-        if self._is_small:
+        if self._strategy == "broadcast":
             return _join(rows, F.broadcast(groups), keys, how)
         hot = HotGroups.from_sizes(groups, keys, self._row_count) if self._row_count else HotGroups.among(rows, keys)
-        if not hot:
-            return _join(rows, groups, keys, how)
-
-        slices = F.coalesce(SLICES, F.lit(1))
-        # A row's input partition is the same on every retry, unlike a random number, and it also parts exact copies.
-        salted = hot.mark(rows).withColumn(_SALT, F.spark_partition_id() % slices)
-        copies = hot.mark(groups).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return _join(salted.drop(SLICES), copies.drop(SLICES), [*keys, _SALT], how).drop(_SALT)
+        if hot:
+            slices = F.coalesce(SLICES, F.lit(1))
+            # A row's input partition is the same on every retry, unlike a random number, and it also parts copies.
+            rows = hot.mark(rows).withColumn(_SALT, F.spark_partition_id() % slices).drop(SLICES)
+            groups = hot.mark(groups).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1))).drop(SLICES)
+            keys = [*keys, _SALT]
+        # Without the hint, Spark could still broadcast the table on the strength of a guess that is too low.
+        return _join(rows, groups.hint(self._strategy), keys, how).drop(_SALT)
 
 
 def attach(
@@ -65,6 +66,15 @@ def _join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(groups.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def _join_strategy(table: DataFrame) -> str:
+    """Hold the table in memory only as far as it fits the limit: whole, one shuffle partition at a time, or never."""
+    spark = table.sparkSession
+    size, limit = _measure_bytes(table), _broadcast_limit(spark)
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size / int(spark.conf.get("spark.sql.shuffle.partitions")) <= limit else "merge"
+
+
 def _measure_bytes(table: DataFrame) -> int:
     """About what the table takes in memory: eight bytes for every value, plus the contents of texts and containers."""
     row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
@@ -81,6 +91,6 @@ def _measure_bytes(table: DataFrame) -> int:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

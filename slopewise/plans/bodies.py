@@ -66,7 +66,7 @@ def body_csv_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Rewrite the good solids as CSV files that any strict reader accepts, and return them as read back."""
     folder = output_folder(spark, output_dir, "clean-bodies")
     write_csv(read_bodies(spark, data_dir).select(*BODY.names), folder)
-    return read_csv(spark, folder.path, BODY, header=True)
+    return read_csv(spark, folder.path, BODY, header=True, multi_line=True)
 
 
 def as_bodies(rows: DataFrame) -> DataFrame:

@@ -42,15 +42,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, record: StructType, header: bool = False, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    record: StructType,
+    header: bool = False,
+    separator: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Delimited files as typed records. A header must name the record's fields in their order."""
+    """Delimited files as typed records. A header must name the record's fields in their order.
+
+    With `multi_line`, a quoted field may hold line breaks, and each file is then read by a single task.
+    """
     return spark.read.csv(
         path,
         schema=record,
         sep=separator,
         escape='"',
         header=header,
+        multiLine=multi_line,
         enforceSchema=False,
         ignoreLeadingWhiteSpace=True,
         mode="FAILFAST",

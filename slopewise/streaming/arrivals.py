@@ -17,6 +17,7 @@ DELIVERIES = 3
 
 _MIN_DEALT_FILES = 6
 _MAX_ROWS_PER_DEALT_FILE = 200_000
+_QUICK_TO_WRITE = {"parquet.enable.dictionary": "false"}
 _NAMES_SAMPLED = 1000
 
 
@@ -32,7 +33,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: Folder)
         if not source.exists():
             rows = read_table(spark, data_dir, name)
             rows_per_file = min(math.ceil(rows.count() / _MIN_DEALT_FILES), _MAX_ROWS_PER_DEALT_FILE)
-            source.publish(rows, maxRecordsPerFile=rows_per_file)
+            source.publish(rows, maxRecordsPerFile=rows_per_file, **_QUICK_TO_WRITE)
     batch_bytes = min(math.ceil(source.size() * MAX_BATCH_SHARE), MAX_BATCH_BYTES) or MAX_BATCH_BYTES
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(source.path)
 

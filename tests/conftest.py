@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from slopewise.operators.skew import MIN_SLICE_ROWS_SETTING
 from slopewise.session import create_session
 from slopewise.sources.tables import SCHEMAS
 from tests import odd_rows
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,12 +52,6 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: no broadcasts, salted joins, many tasks and many Arrow batches."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-        MIN_SLICE_ROWS_SETTING: 5,
-    }
-    with settings(spark, values):
+    """Run a test under `AS_IF_LARGE`."""
+    with settings(spark, AS_IF_LARGE):
         yield

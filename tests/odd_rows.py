@@ -145,6 +145,7 @@ _BODY_FILES = {
         '3,"1.5",2,3,,',
         '4,1,2,3,"",""',
         "5,1,2,3, oak , red ",
+        "5,1,2,3,back\\slash,red\r",
         "6,1cm,2,3,oak,red",
         "7,1,NaN,3,oak,red",
         "8,1,2,,oak,red",

@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slopewise.operators.skew import MIN_SLICE_ROWS_SETTING
 from slopewise.sources.tables import SCHEMAS
 
+# These make small data take the paths of large data: no broadcasts, salted joins, many tasks and many Arrow batches.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    MIN_SLICE_ROWS_SETTING: 5,
+}
+
 RELATIVE_TOLERANCE = 1e-8
 ABSOLUTE_TOLERANCE = 1e-9
 # Near 0 and 180 degrees, an error of 1e-16 in a cosine moves its angle by about a millionth of a degree.
@@ -80,7 +89,10 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

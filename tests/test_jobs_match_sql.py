@@ -1,23 +1,27 @@
-"""Each job against its restatement in DuckDB SQL."""
+"""Each job against its restatement in DuckDB SQL: on the sample tables, on odd rows and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.restated_jobs import SQL_BY_JOB
-from tests.support import assert_same_table, run_sql
-
-each_job = pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings
 
 
-@each_job
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_same_table(job(spark, sample_dir), run_sql(SQL_BY_JOB[job], sample_dir))
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@each_job
-def test_on_odd_rows_by_the_paths_of_large_data(spark, odd_dir, as_if_large, job):
-    assert_same_table(job(spark, odd_dir), run_sql(SQL_BY_JOB[job], odd_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir):
+    """The selected jobs, started side by side because one alone leaves most cores idle on tables this small."""
+    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+    with settings(spark, AS_IF_LARGE if data_dir == odd_dir else {}), ThreadPoolExecutor(4) as threads:
+        yield {job: threads.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in selected}
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_table(job(spark, empty_dir), run_sql(SQL_BY_JOB[job], empty_dir))
+@pytest.mark.parametrize("job", SQL_BY_JOB)
+def test_job_matches_its_sql(results, data_dir, job):
+    expected = run_sql(SQL_BY_JOB[job], data_dir)
+    assert_same_table(results[job].result(), expected)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slopewise.operators.lookup import MAX_BROADCAST_BYTES_SETTING, attach
+from slopewise.operators.lookup import attach
 from slopewise.operators.positions import number_rows, zip_series
 from slopewise.operators.selection import top_distinct
 from slopewise.plans import bodies, measurements, observations, pairs, people, points, study_errors, study_fits
@@ -39,9 +39,9 @@ def test_a_hot_group_is_joined_by_many_tasks(skewed, as_if_large, row_count):
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
     groups = skewed.select("key").distinct().withColumn("text", F.repeat(F.lit("x"), 1000))
-    for limit, is_broadcast in [(2_000_000, True), (500_000, False)]:
-        with settings(spark, {MAX_BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": 1}):
-            assert ("BroadcastHashJoin" in plan_of(attach(skewed, groups, ["key"]))) == is_broadcast
+    for limit, join in [("2MB", "BroadcastHashJoin"), ("500k", "ShuffledHashJoin"), (1000, "SortMergeJoin")]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert re.findall(r"\w+Join", plan_of(attach(skewed, groups, ["key"]))) == [join]
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(skewed, as_if_large):

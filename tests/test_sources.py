@@ -171,6 +171,13 @@ def test_inferred_table_has_every_key_with_nested_ones_as_structs(spark, tmp_pat
     }
 
 
+def test_inferred_table_takes_any_key_and_any_mix_of_values(spark, odd_dir):
+    table = people.people_json_inferred_table(spark, odd_dir)
+    keys = [row.field_name for row in people.people_json_schema(spark, odd_dir).collect()]
+    assert sorted(name.rstrip("_") for name in table.columns) == sorted(["line_id", *keys])
+    assert len(table.collect()) == 18
+
+
 def test_inferred_table_agrees_with_sparks_json_reader(spark, sample_dir, empty_dir, tmp_path):
     lines = people.people_lines(spark, sample_dir, "json").select("line").collect()
     path = write_file(tmp_path / "people.json", "\n".join(row.line for row in lines))
