@@ -14,6 +14,7 @@ from slopewise.storage.folders import checkpoint
 
 # Spark's own default of 10 MB is meant for guesses from compressed files. A measured size can be trusted further.
 _DEFAULT_BROADCAST_LIMIT = "64m"
+_HASH_ENTRY_BYTES = 48
 _SALT = "_salt"
 
 
@@ -76,8 +77,8 @@ def _join_strategy(table: DataFrame) -> str:
 
 
 def _measure_bytes(table: DataFrame) -> int:
-    """About what the table takes in memory: eight bytes for every value, plus the contents of texts and containers."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
+    """About what the table takes as a hash table: eight bytes a value, plus the contents of texts and containers."""
+    row_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns)).cast("bigint")
     for field in table.schema:
         match field.dataType:
             case StringType() | BinaryType():

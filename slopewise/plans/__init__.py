@@ -1,5 +1,6 @@
 """Batch jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 Jobs that write also take ``output_dir``; without it they use a new folder under ``spark.checkpoint.dir``.
+Loads and exports need a folder that does not exist yet; jobs that resume are given the same one again.
 A module ending in ``_sql`` restates the jobs of its neighbour in plain DuckDB SQL, which the tests compare them with.
 """

@@ -68,11 +68,9 @@ def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: Folder, output_mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: Folder) -> None:
     """`catch_up` with a function of each batch and its id. After a failure it gets the same batch and id again."""
-    catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle), folder)
+    catch_up(stream.writeStream.foreachBatch(handle), folder)
 
 
 def _range_of_file_name(lines: DataFrame) -> Column:

@@ -101,6 +101,15 @@ def test_streams_repeat_an_unconfirmed_batch_and_pick_up_new_files(spark, tmp_pa
     assert_same_table(job(spark, str(data_dir), str(output)), run_sql(SQL_BY_JOB[job], data_dir))
 
 
+def test_online_descent_goes_on_with_a_later_delivery(spark, odd_dir, tmp_path):
+    rows, output = odd_rows.TABLES["point_lines"], tmp_path / "output"
+    data_dir = write_tables(tmp_path / "data", point_lines=[row for row in rows if row[1] < "b"])
+    training.stream_point_descent(spark, data_dir, str(output))
+    write_table(output / "inbox" / "later" / "lines.parquet", "point_lines", [row for row in rows if row[1] >= "b"])
+    continued = training.stream_point_descent(spark, data_dir, str(output))
+    assert_same_table(continued, training.stream_point_descent(spark, odd_dir))
+
+
 def test_late_rows_go_to_a_side_output(spark, odd_dir, tmp_path):
     monitoring.stream_daily_correlation(spark, odd_dir, str(tmp_path))
     late = f"SELECT * FROM {LINE_ROWS} WHERE received_at > observed_at + INTERVAL 24 HOURS"
