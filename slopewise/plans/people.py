@@ -1,5 +1,6 @@
 """Jobs over ``people_lines``: names and ages in text, CSV and JSON-lines files."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from slopewise.sources.records import PERSON, conform
 from slopewise.sources.tables import read_lines
 from slopewise.storage.folders import output_folder
 
+log = logging.getLogger(__name__)
+
 PEOPLE_VIEW = "people"
 OLDER_THAN_SQL = f"SELECT name, age FROM {PEOPLE_VIEW} WHERE age > :age"
 
@@ -53,7 +56,9 @@ def people_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def people_json_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON files as a table under the schema inferred from all their objects, nested keys included."""
-    return json_schema.inferred_table(people_lines(spark, data_dir, "json"))
+    table = json_schema.inferred_table(people_lines(spark, data_dir, "json"))
+    log.info("Inferred schema:\n%s", table.schema.treeString())
+    return table
 
 
 @job

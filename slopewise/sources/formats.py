@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from slopewise.functions import parsing
 from slopewise.functions.columns import evaluated_once, is_finite
+from slopewise.sources.records import BODY, MEASUREMENT, PAIR, PERSON, STUDENT, RecordTypeError
 
 GOOD, BAD, BLANK, HEADER = "good", "bad", "blank", "header"
 SPACE, SPACE_OR_TAB = " ", " \t"
@@ -23,36 +25,73 @@ def good_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == GOOD).drop("line", "status")
 
 
+def parse_csv(lines: DataFrame, record: StructType, has_header: bool = False, padding: str = SPACE) -> DataFrame:
+    """CSV lines with exactly the fields of a record type, taken by position whatever a header says.
+
+    Text is unquoted but not trimmed, and null if empty. A number may be surrounded by the `padding` characters, and
+    may be empty only if its field is nullable.
+    """
+    values, is_good = {}, F.size("fields") == len(record)
+    for index, field in enumerate(record):
+        text = parsing.unquote(F.get("fields", index))
+        if field.dataType == StringType():
+            values[field.name] = parsing.null_if_empty(text)
+            if not field.nullable:
+                is_good &= _is_filled(field)
+        else:
+            text = _trimmed(text, padding)
+            values[field.name] = _number(text, field)
+            is_good &= (_is_filled(field) | (text == "")) if field.nullable else _is_filled(field)
+    return _classify(lines, [{"fields": parsing.csv_fields("line")}, values], is_good, has_header=has_header)
+
+
+def parse_delimited(
+    lines: DataFrame, record: StructType, separator: str, padding: str = "", is_blank: Column | None = None
+) -> DataFrame:
+    """Lines without header or quoting that start with all the fields of a record type. Further fields are ignored.
+
+    `separator` is a regular expression. Text is kept exactly as written. A number may be surrounded by the `padding`
+    characters, and may not be empty.
+    """
+    values, is_good = {}, F.size("fields") >= len(record)
+    for index, field in enumerate(record):
+        text = F.get("fields", index)
+        if field.dataType == StringType():
+            values[field.name] = text
+        else:
+            values[field.name] = _number(_trimmed(text, padding), field)
+            is_good &= _is_filled(field)
+    return _classify(lines, [{"fields": F.split("line", separator, len(record) + 1)}, values], is_good, is_blank)
+
+
 def parse_measurements(lines: DataFrame) -> DataFrame:
     """CSV without a header: a text id and the numbers x1, x2 and y."""
-    record = {
-        "id": _csv_text(0),
-        "x1": parsing.to_double(_csv_trimmed(1)),
-        "x2": parsing.to_double(_csv_trimmed(2)),
-        "y": parsing.to_double(_csv_trimmed(3)),
-    }
-    is_good = (F.size("fields") == 4) & is_finite("x1", "x2", "y")
-    return _classify(lines, [{"fields": parsing.csv_fields("line")}, record], is_good)
+    return parse_csv(lines, MEASUREMENT)
 
 
 def parse_bodies(lines: DataFrame) -> DataFrame:
-    """CSV under a header, read by position: an integer id, width, height, depth, material and color."""
-    record = {
-        "id": parsing.to_integer(_csv_trimmed(0)),
-        "width": parsing.to_double(_csv_trimmed(1)),
-        "height": parsing.to_double(_csv_trimmed(2)),
-        "depth": parsing.to_double(_csv_trimmed(3)),
-        "material": _csv_text(4),
-        "color": _csv_text(5),
-    }
-    is_good = (F.size("fields") == 6) & F.isnotnull("id") & is_finite("width", "height", "depth")
-    return _classify(lines, [{"fields": parsing.csv_fields("line")}, record], is_good, has_header=True)
+    """CSV under a header: an integer id, width, height, depth, material and color."""
+    return parse_csv(lines, BODY, has_header=True)
+
+
+def parse_people_csv(lines: DataFrame, age_padding: str = SPACE) -> DataFrame:
+    """CSV ``name,age`` under a header. The age may be empty."""
+    return parse_csv(lines, PERSON, has_header=True, padding=age_padding)
+
+
+def parse_people_text(lines: DataFrame) -> DataFrame:
+    """``name, age`` as plain text. A line with nothing but commas is blank."""
+    return parse_delimited(lines, PERSON, ",", SPACE_OR_TAB, is_blank=F.btrim("line", F.lit(",")) == "")
+
+
+def parse_students(lines: DataFrame) -> DataFrame:
+    """Tab-separated name, dept and a 32-bit age."""
+    return parse_delimited(lines, STUDENT, "\t")
 
 
 def parse_pairs(lines: DataFrame) -> DataFrame:
-    """The numbers x and y with one space between them. Further fields are ignored."""
-    record = {"x": parsing.to_double(_field(0)), "y": parsing.to_double(_field(1))}
-    return _classify(lines, [{"fields": F.split("line", " ", 3)}, record], is_finite("x", "y"))
+    """The numbers x and y with one space between them."""
+    return parse_delimited(lines, PAIR, " ")
 
 
 def parse_points(lines: DataFrame, feature_count: int | None = None) -> DataFrame:
@@ -71,27 +110,6 @@ def parse_points(lines: DataFrame, feature_count: int | None = None) -> DataFram
     return _classify(lines, [{"numbers": numbers}, record], is_good)
 
 
-def parse_students(lines: DataFrame) -> DataFrame:
-    """Tab-separated name, dept and a 32-bit age, none of them trimmed. Further fields are ignored."""
-    record = {"name": _field(0), "dept": _field(1), "age": parsing.to_integer(_field(2), "int")}
-    return _classify(lines, [{"fields": F.split("line", "\t", 4)}, record], F.isnotnull("age"))
-
-
-def parse_people_text(lines: DataFrame) -> DataFrame:
-    """``name, age`` without header or quoting. A line with nothing but commas is blank."""
-    record = {"name": _field(0), "age": parsing.to_integer(F.btrim(_field(1), F.lit(SPACE_OR_TAB)))}
-    only_commas = F.btrim("line", F.lit(",")) == ""
-    return _classify(lines, [{"fields": F.split("line", ",", 3)}, record], F.isnotnull("age"), is_blank=only_commas)
-
-
-def parse_people_csv(lines: DataFrame, age_padding: str = SPACE) -> DataFrame:
-    """CSV ``name,age`` under a header. The age may be empty, and may be padded with the given characters."""
-    age_text = F.btrim(parsing.unquote(_field(1)), F.lit(age_padding))
-    record = {"name": _csv_text(0), "age": parsing.to_integer(age_text)}
-    is_good = (F.size("fields") == 2) & (F.isnotnull("age") | (age_text == ""))
-    return _classify(lines, [{"fields": parsing.csv_fields("line")}, record], is_good, has_header=True)
-
-
 def parse_json_objects(lines: DataFrame) -> DataFrame:
     """One JSON object per line, as the variant ``document``."""
     record = {"document": parsing.json_content("envelope", "line", "variant")}
@@ -126,16 +144,22 @@ def _classify(
     return parsed.select(*lines.columns, evaluated_once(*steps[-1], status.alias("status")))
 
 
-def _field(index: int) -> Column:
-    return F.get("fields", index)
+def _trimmed(text: Column, padding: str) -> Column:
+    if padding == SPACE:
+        return F.trim(text)
+    return F.btrim(text, F.lit(padding)) if padding else text
 
 
-def _csv_text(index: int) -> Column:
-    return parsing.null_if_empty(parsing.unquote(_field(index)))
+def _number(text: Column, field: StructField) -> Column:
+    if field.dataType == DoubleType():
+        return parsing.to_double(text)
+    if isinstance(field.dataType, IntegralType):
+        return parsing.to_integer(text, field.dataType.simpleString())
+    raise RecordTypeError(f"field '{field.name}' must be a string, an integer or a double to be read from text")
 
 
-def _csv_trimmed(index: int) -> Column:
-    return F.trim(parsing.unquote(_field(index)))
+def _is_filled(field: StructField) -> Column:
+    return is_finite(field.name) if field.dataType == DoubleType() else F.isnotnull(field.name)
 
 
 def _is_null_or(variant: Column, kind: str) -> Column:

@@ -13,6 +13,7 @@ MEASUREMENT = (
     .add("x2", DoubleType(), nullable=False)
     .add("y", DoubleType(), nullable=False)
 )
+PAIR = StructType().add("x", DoubleType(), nullable=False).add("y", DoubleType(), nullable=False)
 PERSON = StructType().add("name", StringType()).add("age", LongType())
 STUDENT = StructType().add("name", StringType()).add("dept", StringType()).add("age", IntegerType(), nullable=False)
 BODY = (

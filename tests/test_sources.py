@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
 from slopewise.plans import bodies, measurements, pairs, people, points, purchases, students, users
 from slopewise.sources import files
-from slopewise.sources.formats import good_records, parse_pairs
+from slopewise.sources.formats import good_records, parse_csv, parse_delimited, parse_pairs
 from slopewise.sources.loading import read_quarantine
 from slopewise.sources.records import MEASUREMENT, PERSON, PURCHASE, STUDENT, RecordTypeError, conform
 from slopewise.storage.folders import Folder
@@ -70,6 +71,16 @@ def test_strict_conform_fails_on_a_missing_required_value(spark):
         conform(rows, STUDENT, strict=True).collect()
 
 
+def test_dirty_lines_are_parsed_under_any_record_type(spark):
+    record = StructType.fromDDL("code string NOT NULL, size smallint, price double NOT NULL")
+    texts = ["a, 1,2", "a,,2", ",1,2", "a,99999,2", "a,1,", "a,1,2,3", " "]
+    lines = files.from_values(spark, texts, "string").toDF("line")
+    assert [row.status for row in parse_csv(lines, record).collect()] == ["good"] * 2 + ["bad"] * 4 + ["blank"]
+    assert good_records(parse_delimited(lines, record, ",")).collect() == [("", 1, 2.0), ("a", 1, 2.0)]
+    with pytest.raises(RecordTypeError, match="'day'"):
+        parse_csv(lines, StructType.fromDDL("day date"))
+
+
 def test_text_lines_are_numbered_across_splits(spark, tmp_path):
     long_file = [f"line {number}" for number in range(1, 501)]
     folder = tmp_path / "my files"
