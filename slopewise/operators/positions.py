@@ -47,12 +47,15 @@ def zip_series(rows: DataFrame, keys: Sequence[str], is_first: Column, order: Se
         return ordinary.repartition(*keys).withColumn("place", place.cast("bigint"))
 
     def paired(numbered: DataFrame) -> DataFrame:
-        places = numbered.groupBy(*keys, "place").agg(
-            F.max(F.when(F.col("_is_first"), F.col(value))).alias("first_value"),
-            F.max(F.when(~F.col("_is_first"), F.col(value))).alias("second_value"),
-            F.count("*").alias("_series_reaching"),
+        same_place = Window.partitionBy(*keys, "place").orderBy("_is_first")
+        pairs = numbered.select(
+            *keys,
+            "place",
+            F.lead(value).over(same_place).alias("first_value"),
+            F.col(value).alias("second_value"),
+            F.lead("_is_first").over(same_place).alias("_has_partner"),
         )
-        return places.where("_series_reaching = 2").drop("_series_reaching")
+        return pairs.where("_has_partner").drop("_has_partner")
 
     if not keys:
         return paired(number_rows(rows, series, order, "place"))
