@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import if_finite, named
 from slopewise.operators.lookup import attach
+from slopewise.operators.matrices import summarize_vectors
 from slopewise.operators.moments import Moments, summarize, summarize_cells
 
 
@@ -58,6 +59,17 @@ def rescale_cells(rows: DataFrame, vector: str, outputs: Mapping[str, Scaling])
     return summarize_cells(rows, moments).withColumns(results).drop(*moments.names)
 
 
+def standardize_features(rows: DataFrame, vector: str, width: int) -> DataFrame:
+    """Standardize each position of an array column by its mean and sample standard deviation over all rows.
+
+    The arrays must have `width` finite elements. A constant position becomes 0, so the result can always be fitted.
+    """
+    sds = [F.sqrt(F.try_divide(F.get("scatter", i * (width + 1)), F.col("n") - 1)) for i in range(width)]
+    factors = summarize_vectors(rows, vector).select(F.col("mean").alias("_means"), F.array(*sds).alias("_sds"))
+    scores = [F.try_divide(F.get(vector, i) - F.get("_means", i), F.get("_sds", i)) for i in range(width)]
+    return attach(rows, factors, []).withColumn(vector, F.array(*map(F.zeroifnull, scores))).select(*rows.columns)
+
+
 def _offset_and_divisor(scaling: Scaling, moments: Moments, variable: str) -> tuple[Column, Column]:
     offset = moments.mean(variable) if scaling.subtracts_mean else F.lit(0.0)
     if scaling == Scaling.STANDARDIZED:

@@ -8,6 +8,7 @@ from slopewise.functions.scalars import angle_degrees
 from slopewise.operators import least_squares, resampling, spark_ml, validation
 from slopewise.operators.matrices import predictor_moments, summarize_vectors
 from slopewise.operators.moments import Moments
+from slopewise.operators.scaling import standardize_features
 from slopewise.registry import job
 from slopewise.sources.formats import good_records, parse_points
 from slopewise.sources.loading import load
@@ -27,6 +28,13 @@ def point_text_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return points.select("line_id", "file_name", "label", "features", F.size("features").alias("feature_count"))
 
 
+@job
+def point_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points with every feature standardized over the whole data set, ready for any gradient method."""
+    points = read_points(spark, data_dir).select("line_id", "label", "features")
+    return standardize_features(points, "features", FEATURE_COUNT)
+
+
 @job
 def point_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact least-squares model of all points, as one row; all but n is null if it is not determined."""

@@ -11,6 +11,13 @@ LABELLED_POINTS = f"""
 
 POINTS = f"(SELECT * FROM ({LABELLED_POINTS}) WHERE feature_count = 8)"
 
+_Z_SCORES = ", ".join(
+    f"if(min({x}) OVER () < max({x}) OVER (), ({x} - avg({x}) OVER ()) / stddev_samp({x}) OVER (), 0)"
+    for x in (f"features[{i}]" for i in range(1, 9))
+)
+
+STANDARDIZED_POINTS = f"SELECT line_id, label, [{_Z_SCORES}] AS features FROM {POINTS}"
+
 _BY_FEATURE = f"(SELECT 'f' || unnest(range(1, 9)) AS feature, unnest(features) AS x, label FROM {POINTS})"
 
 FEATURE_SCREENING = f"""

@@ -83,6 +83,7 @@ SQL_BY_JOB = {
     point_descents.point_step_size_search: point_descents_sql.STEP_SIZE_OUTCOMES,
     point_descents.point_descent_resumable: point_descents_sql.LOSS_CURVE,
     points.point_text_load: points_sql.LABELLED_POINTS,
+    points.point_standardize: points_sql.STANDARDIZED_POINTS,
     points.point_feature_screening: points_sql.FEATURE_SCREENING,
     purchases.purchase_datetime_sql: purchases_sql.DATETIME_BY_PURCHASE,
     purchases.purchase_datetime_column: purchases_sql.DATETIME_BY_CUSTOMER,

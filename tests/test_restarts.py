@@ -91,13 +91,15 @@ def test_stopped_report_runs_end_with_every_output_once(spark, odd_dir, tmp_path
 )
 def test_streams_repeat_an_unconfirmed_batch_and_pick_up_new_files(spark, tmp_path, job, table):
     rows, data_dir, output = odd_rows.TABLES[table], tmp_path / "data", tmp_path / "output"
-    write_table(data_dir / f"{table}.parquet" / "first.parquet", table, rows[1::2])
+    write_table(data_dir / f"{table}.parquet" / "first.parquet", table, rows[2::3])
+    write_table(data_dir / f"{table}.parquet" / "second.parquet", table, rows[1::3])
     job(spark, str(data_dir), str(output))
 
-    # Without this record, Spark takes the batch for unfinished although everything was written.
-    for confirmation in (output / "progress" / "commits").iterdir():
+    # Without this record, Spark takes the second batch for unfinished although everything was written.
+    commits = output / "progress" / "commits"
+    for confirmation in [commits / "1", *commits.glob("*1.crc*")]:
         confirmation.unlink()
-    write_table(data_dir / f"{table}.parquet" / "second.parquet", table, rows[::2])
+    write_table(data_dir / f"{table}.parquet" / "third.parquet", table, rows[::3])
     assert_same_table(job(spark, str(data_dir), str(output)), run_sql(SQL_BY_JOB[job], data_dir))
 
 
