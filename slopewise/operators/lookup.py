@@ -5,7 +5,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
@@ -43,8 +43,7 @@ class GroupLookup:
         hot = HotGroups.from_sizes(groups, keys, self._row_count) if self._row_count else HotGroups.among(rows, keys)
         if hot:
             slices = F.coalesce(SLICES, F.lit(1))
-            # A row's input partition is the same on every retry, unlike a random number, and it also parts copies.
-            rows = hot.mark(rows).withColumn(_SALT, F.spark_partition_id() % slices).drop(SLICES)
+            rows = hot.mark(rows).withColumn(_SALT, _slice_of_row(rows, keys, slices)).drop(SLICES)
             groups = hot.mark(groups).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1))).drop(SLICES)
             keys = [*keys, _SALT]
         # Without the hint, Spark could still broadcast the table on the strength of a guess that is too low.
@@ -67,6 +66,15 @@ def _join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(groups.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def _slice_of_row(rows: DataFrame, keys: Sequence[str], slices: Column) -> Column:
+    """A number below `slices` that, unlike a random one, is the same whenever a lost task is run again.
+
+    The first number beside the keys, usually an id, parts different rows, and the input partition parts exact copies.
+    """
+    numbers = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, NumericType)]
+    return F.pmod(F.hash(*keys, *numbers[:1]).cast("bigint") + F.spark_partition_id(), slices)
+
+
 def _join_strategy(table: DataFrame) -> str:
     """Hold the table in memory only as far as it fits the limit: whole, one shuffle partition at a time, or never."""
     spark = table.sparkSession

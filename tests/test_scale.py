@@ -37,6 +37,11 @@ def test_a_hot_group_is_joined_by_many_tasks(skewed, as_if_large, row_count):
     assert largest_share(joined) < 0.25
 
 
+def test_a_hot_group_is_spread_even_from_one_input_partition(spark, as_if_large):
+    rows = spark.range(ROWS, numPartitions=1).withColumn("key", F.greatest(F.col("id") - ROWS // 2, F.lit(0)))
+    assert largest_share(attach(rows, rows.groupBy("key").count(), ["key"], "inner")) < 0.25
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
     groups = skewed.select("key").distinct().withColumn("text", F.repeat(F.lit("x"), 1000))
     for limit, join in [("2MB", "BroadcastHashJoin"), ("500k", "ShuffledHashJoin"), (1000, "SortMergeJoin")]:
