@@ -66,10 +66,12 @@ def solve(stats: DataFrame, moments: Moments, prefix: str = "") -> DataFrame:
         solved = solved.withColumn(f"_slope{k}", F.when(is_determined, F.try_divide(unexplained, cell[k, k])))
         slopes[k] = F.col(f"_slope{k}")
     at_means = (slopes[k] * moments.mean(x) for k, x in enumerate(moments.predictors))
+    # With no more rows than coefficients the model passes through them all, and any remainder is floating-point noise.
+    squared_errors = F.when(moments.n > count + 1, F.greatest(cell[count, count], F.lit(0.0))).otherwise(0.0)
     model = {
         f"{prefix}intercept": reduce(operator.sub, at_means, moments.mean(moments.response)),
         f"{prefix}weights": F.array(*(slopes[k] for k in range(count))).cast("array<double>"),
-        f"{prefix}mse": F.when(is_determined, F.try_divide(F.greatest(cell[count, count], F.lit(0.0)), moments.n)),
+        f"{prefix}mse": F.when(is_determined, F.try_divide(squared_errors, moments.n)),
     }
     return solved.select(*stats.columns, *named(model))
 

@@ -105,6 +105,11 @@ def test_descent_takes_the_same_steps_as_mllib(spark, points, with_intercept):
     assert (fit.intercept, *fit.weights) == close((expected.intercept, *expected.weights))
 
 
+def test_a_plane_through_three_nearly_collinear_points_has_no_error(spark):
+    rows = from_records(spark, [(1.1, 2.2, 70), (2.3, 4.601, -31), (3.7, 7.4, 93)], "x1 double, x2 double, y double")
+    assert least_squares.fit(rows, "y", ["x1", "x2"]).first().mse == 0
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 5])
 def test_fits_of_any_size_agree_with_numpy(spark, count):
     random = np.random.default_rng(count)
