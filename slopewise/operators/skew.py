@@ -4,10 +4,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.sources.literals import literal_table
+
 SLICES = "_slices"
 MIN_SLICE_ROWS_SETTING = "spark.slopewise.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -49,6 +50,5 @@ class HotGroups:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """The rows with ``_slices``: the number of slices of their group, null unless it is hot."""
-        table = pa.table({"_hash": list(self.slices_by_hash), SLICES: list(self.slices_by_hash.values())})
-        hot = F.broadcast(rows.sparkSession.createDataFrame(table))
+        hot = F.broadcast(literal_table(rows.sparkSession, self.slices_by_hash.items(), f"_hash long, {SLICES} long"))
         return rows.join(hot, F.xxhash64(*self.keys) == F.col("_hash"), "left").drop("_hash")

@@ -5,6 +5,7 @@ require.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = threading.Lock()
+
 
 class Folder:
     """A path on any file system that Spark can reach. ``folder / "name"`` is a path inside it."""
@@ -110,6 +114,18 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Fo
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them under the shared root, where losing an executor cannot change them."""
-    shared_root(rows.sparkSession)
+    """Compute the rows once and keep them under the shared root, where losing an executor cannot change them.
+
+    Nothing needs the shuffles behind a checkpoint again, so Spark is asked to free their disk space at once. It reads
+    that setting when a DataFrame is made, and the session's own value is put back before any work starts.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)
+    with _settings_lock:
+        before = spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
     return rows.checkpoint()
