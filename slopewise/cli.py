@@ -2,19 +2,27 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+import typing
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from types import UnionType
+
+from pyspark.sql import DataFrame
 
 from slopewise.registry import all_jobs
 from slopewise.session import create_session
 from slopewise.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command given by the arguments."""
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the command given by the arguments, on the library's jobs unless others are given."""
     parser = _parser()
     args = parser.parse_args(argv)
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     if args.command == "list":
         width = max(map(len, jobs))
         print("\n".join(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
@@ -23,21 +31,40 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.job not in jobs:
         parser.error(f"there is no job '{args.job}'; the command 'list' shows them all")
     function = jobs[args.job]
+    parameters = dict(list(inspect.signature(function).parameters.items())[2:])
     if args.command == "describe":
         print(inspect.getdoc(function))
+        print(*(f"  {name} = {parameter.default}" for name, parameter in parameters.items()), sep="\n")
         return
-    if args.output_dir and "output_dir" not in inspect.signature(function).parameters:
+    if args.output_dir and "output_dir" not in parameters:
         parser.error(f"{args.job} keeps no output of its own; use --save-to to write its result")
+    values = {"output_dir": args.output_dir} if args.output_dir else {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in parameters:
+            parser.error(f"{args.job} has no parameter '{name}'; the command 'describe' shows them all")
+        try:
+            values[name] = _value(text, parameters[name].annotation)
+        except ValueError:
+            parser.error(f"{args.job} cannot take '{text}' as its {name}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("slopewise").setLevel(logging.INFO)
     spark = create_session()
-    result = function(spark, args.data_dir, **({"output_dir": args.output_dir} if args.output_dir else {}))
+    result = function(spark, args.data_dir, **values)
     if args.save_to:
         Folder(spark, args.save_to).publish(result)
     else:
-        result.printSchema()
-        result.show(args.rows, truncate=False)
+        shown = spark.createDataFrame(result.limit(args.rows + 1).toArrow(), result.schema)
+        shown.printSchema()
+        shown.show(args.rows, truncate=False)
+        if shown.isEmpty():
+            log.warning("%s found nothing to work on; 'describe' shows its parameters", args.job)
+
+
+def _value(text: str, annotation: object) -> object:
+    """A parameter from its text. Truth values and lists are written as in JSON."""
+    kind = typing.get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
+    return {str: str, int: int, float: float, date: date.fromisoformat}.get(kind, json.loads)(text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--output-dir", help="where a job that writes keeps its tables; name it again to resume")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="give a parameter of the job")
     run.add_argument("--save-to", help="write the result as Parquet into this new folder instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
     return parser

@@ -17,6 +17,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, dots and all. A name in backticks stays as it is."""
+    return name if len(name) > 1 and name[0] == name[-1] == "`" else f"`{name.replace('`', '``')}`"
+
+
+def unquoted(name: str) -> str:
+    """A column's name as its table spells it."""
+    return quoted(name)[1:-1].replace("``", "`")
+
+
 def is_finite(*doubles: ColumnOrName) -> Column:
     """True if all values are finite, and false or null otherwise. Spark orders NaN above infinity, so one test does."""
     return reduce(operator.and_, (F.abs(value) < math.inf for value in doubles))

@@ -11,8 +11,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from slopewise.operators.matrices import MIN_VARIANCE, Arrays, MomentArrays, solve_each, to_matrix_moments
-from slopewise.operators.moments import Moments, summarize
+from slopewise.functions.columns import quoted, unquoted
+from slopewise.operators.matrices import ROUNDING_SPREAD, Arrays, MomentArrays, solve_each, summarize_columns
 from slopewise.operators.scaling import Scaling
 
 SETTLED, DIVERGED, LIMIT = "settled", "diverged", "limit"
@@ -77,26 +77,31 @@ class Descent:
         """The factor of the gradient in a step, counted from 1."""
         return self.step_size / np.sqrt(step)
 
+    def stand_in_rows(self, moments: MomentArrays) -> tuple[np.ndarray, np.ndarray]:
+        """As `MomentArrays.stand_in_rows`, but leaving the intercept alone if the model has none."""
+        inputs, responses = moments.stand_in_rows()
+        inputs[..., -1] *= self.with_intercept
+        return inputs, responses
+
     def gradient_terms(self, moments: MomentArrays) -> tuple[np.ndarray, np.ndarray]:
-        """As `MomentArrays.gradient_terms`, but leaving the intercept alone if the model has none."""
-        hessian, target = moments.gradient_terms()
-        if not self.with_intercept:
-            hessian[:, -1], target[:, -1] = 0, 0
-        return hessian, target
+        """H and t such that ``H @ coefficients - t`` is the mean over the rows of (prediction - response) * (x, 1)."""
+        inputs, responses = self.stand_in_rows(moments)
+        return inputs.mT @ inputs, np.einsum("gri,gr->gi", inputs, responses)
 
     def run(self, moments: MomentArrays) -> Run:
         """Descend on all data sets together; each leaves the loop when its own run ends."""
         offsets, scales = _offsets_and_scales(moments, self.scaling)
-        hessian, target = self.gradient_terms(moments.scaled(offsets, scales))
-        count, width = target.shape
+        inputs, responses = self.stand_in_rows(moments.scaled(offsets, scales))
+        count, width = moments.mean.shape
         # With the data sets on the last axis, numpy works along long contiguous rows.
-        hessian, target = np.moveaxis(hessian, 0, -1).copy(), target.T.copy()
+        inputs, responses = np.moveaxis(inputs, 0, -1).copy(), responses.T.copy()
         current = np.repeat(self.start(width)[:, None], count, axis=1)
         final, running = current.copy(), np.arange(count)
         steps_run, outcome = np.full(count, self.max_steps), np.full(count, LIMIT, dtype=object)
 
         for step in range(1, self.max_steps + 1):
-            change = self.rate(step) * (np.einsum("ijg,jg->ig", hessian, current) - target)
+            errors = np.einsum("rig,ig->rg", inputs, current) - responses
+            change = self.rate(step) * np.einsum("rig,rg->ig", inputs, errors)
             current -= change
             diverged = (np.abs(current) > self.divergence_bound).any(axis=0)
             is_short = _length(change) < self.tolerance * np.maximum(_length(current), 1)
@@ -105,8 +110,8 @@ class Descent:
                 done = running[ended]
                 final[:, done], steps_run[done] = current[:, ended], step
                 outcome[done] = np.where(diverged[ended], DIVERGED, SETTLED)
-                hessian, target, current, running = (
-                    array.compress(~ended, axis=-1) for array in (hessian, target, current, running)
+                inputs, responses, current, running = (
+                    array.compress(~ended, axis=-1) for array in (inputs, responses, current, running)
                 )
             if not running.size:
                 break
@@ -125,24 +130,26 @@ class AdaptiveDescent:
     """
 
     max_steps: int = 600
-    tolerance: float = 1e-11
+    tolerance: float = 1e-13
 
     def run(self, moments: MomentArrays) -> Run:
         """Descend on all data sets together, starting from the mean response."""
         offsets, scales = _offsets_and_scales(moments, Scaling.STANDARDIZED)
         scaled = moments.scaled(offsets, scales)
-        covariance = scaled.covariance()
-        curvature, downhill = covariance[:, :-1, :-1], covariance[:, :-1, -1]
-        flat_enough = self.tolerance**2 * covariance[:, -1, -1]
+        root = scaled.root / np.sqrt(np.maximum(moments.n, 1))[:, None, None]
+        inputs, residuals = root[..., :-1], root[..., -1]
+        downhill = np.einsum("gri,gr->gi", inputs, residuals)
+        flat_enough, least_curvature = self.tolerance**2 * _dots(residuals, residuals), moments.least_spread() ** 2
         weights, direction, steepness = np.zeros_like(downhill), downhill, _dots(downhill, downhill)
         steps_run, running = np.zeros(len(weights), dtype=int), np.ones(len(weights), dtype=bool)
 
         while running.any() and steps_run.max() < self.max_steps:
             steps_run += running
-            bent = np.einsum("gij,gj->gi", curvature, direction)
-            running &= _dots(direction, bent) > MIN_VARIANCE * _dots(direction, direction)
-            rate = np.where(running, steepness / _dots(direction, bent), 0)[:, None]
-            weights, downhill = weights + rate * direction, downhill - rate * bent
+            effect = np.einsum("gri,gi->gr", inputs, direction)
+            running &= _dots(effect, effect) > least_curvature * _dots(direction, direction)
+            rate = np.where(running, steepness / _dots(effect, effect), 0)[:, None]
+            weights, residuals = weights + rate * direction, residuals - rate * effect
+            downhill = np.einsum("gri,gr->gi", inputs, residuals)
             before, steepness = steepness, _dots(downhill, downhill)
             running &= steepness > flat_enough
             direction = downhill + np.where(running, steepness / before, 0)[:, None] * direction
@@ -156,8 +163,10 @@ def fit(
     rows: DataFrame, response: str, predictors: Sequence[str], method: Method, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Regress a column on others by gradient descent, per group or overall: the keys, n and the `FIT_COLUMNS`."""
-    moments = Moments(*predictors, response)
-    return descend(to_matrix_moments(summarize(rows, keys, moments), moments), method).drop("method")
+    groups = {f"_group{index}": unquoted(key) for index, key in enumerate(keys)}
+    variables = [f"_value{index}" for index in range(len(predictors) + 1)]
+    rows = rows.select(*map(quoted, [*keys, *predictors, response])).toDF(*groups, *variables)
+    return descend(summarize_columns(rows, variables, list(groups)), method).drop("method").withColumnsRenamed(groups)
 
 
 def descend(stats: DataFrame, *methods: Method) -> DataFrame:
@@ -175,10 +184,14 @@ def descend(stats: DataFrame, *methods: Method) -> DataFrame:
 
 
 def descend_and_compare(stats: DataFrame, method: Method) -> DataFrame:
-    """The `FIT_COLUMNS` of one method, and the ``lowest_mse`` that any linear model reaches on each group."""
+    """The `FIT_COLUMNS` of one method, and the ``lowest_mse`` that any linear model reaches on each group.
+
+    That lowest error also uses directions of the predictors too faint for a descent, so it shows if one was missed.
+    """
 
     def run_and_solve(moments: MomentArrays) -> Iterator[Arrays]:
-        yield {**method.run(moments).columns(moments), "lowest_mse": moments.mse(moments.best_coefficients())}
+        lowest_mse = moments.mse(moments.best_coefficients(ROUNDING_SPREAD))
+        yield {**method.run(moments).columns(moments), "lowest_mse": lowest_mse}
 
     return solve_each(stats.where("n > 0"), run_and_solve, f"{FIT_COLUMNS}, lowest_mse double")
 

@@ -12,34 +12,60 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import if_finite, named
+from slopewise.functions.columns import if_finite, named, quoted, unquoted
 from slopewise.operators.lookup import attach
-from slopewise.operators.matrices import MIN_DETERMINANT, Arrays, MomentArrays, solve_each, to_matrix_moments
-from slopewise.operators.models import LinearModel
+from slopewise.operators.matrices import (
+    MAX_VARIABLES_AS_COLUMNS,
+    MIN_DETERMINANT,
+    Arrays,
+    MomentArrays,
+    solve_each,
+    summarize_columns,
+)
+from slopewise.operators.models import LinearModel, with_sure_errors
 from slopewise.operators.moments import Moments, summarize
 
-_MAX_PREDICTORS_AS_COLUMNS = 3
-
 
 def fit(rows: DataFrame, response: str, predictors: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Regress a column on any number of others, per group or overall: the keys, n, intercept, weights and mse."""
-    moments = Moments(*predictors, response)
-    return _models(summarize(rows, keys, moments), moments).select(*keys, "n", "intercept", "weights", "mse")
+    """Regress a column on any number of others, per group or overall: the keys, n, intercept, weights and mse.
+
+    A few predictors are fitted in column expressions and more in matrix form, by the same rules.
+    """
+    groups = [f"_group{index}" for index in range(len(keys))]
+    variables = [f"_value{index}" for index in range(len(predictors) + 1)]
+    rows = rows.select(*map(quoted, [*keys, *predictors, response])).toDF(*groups, *variables)
+    if len(variables) <= MAX_VARIABLES_AS_COLUMNS:
+        fits = solve_and_check(summarize(rows, groups, Moments(*variables)), rows, groups, Moments(*variables))
+    else:
+        fits = solve_matrices(summarize_columns(rows, variables, groups))
+    return fits.select(*named(dict(zip(map(unquoted, keys), groups))), "n", "intercept", "weights", "mse")
 
 
 def with_residuals(rows: DataFrame, response: str, predictors: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``prediction`` and ``residual`` under the model of its group. A prediction needs no response."""
-    moments = Moments(*predictors, response)
-    stats = summarize(rows, keys, moments, extra=[F.count("*").alias("_rows")])
-    models = _models(stats, moments).select(*keys, "_rows", *named({"_intercept": "intercept", "_weights": "weights"}))
-    prediction = LinearModel.in_columns(len(predictors), prefix="_").predict(*predictors)
+    if len(predictors) < MAX_VARIABLES_AS_COLUMNS:
+        moments = Moments(*predictors, response)
+        fits = solve(summarize(rows, keys, moments, extra=[F.count("*").alias("_rows")]), moments)
+    else:
+        fits = fit(rows, response, predictors, keys).withColumnRenamed("n", "_rows")
+    models = fits.select(*map(quoted, keys), "_rows", *named({"_intercept": "intercept", "_weights": "weights"}))
+    prediction = LinearModel.in_columns(len(predictors), prefix="_").predict(*map(quoted, predictors))
     return (
         attach(rows, models, keys, row_count="_rows")
-        .select(*rows.columns, prediction.alias("prediction"))
-        .withColumn("residual", if_finite(F.col(response).cast("double")) - F.col("prediction"))
+        .select(*map(quoted, rows.columns), prediction.alias("prediction"))
+        .withColumn("residual", if_finite(F.col(quoted(response)).cast("double")) - F.col("prediction"))
     )
 
 
+def solve_and_check(stats: DataFrame, rows: DataFrame, keys: Sequence[str], moments: Moments) -> DataFrame:
+    """`solve`, with each ``mse`` that its moments cannot resolve measured on the rows behind them."""
+    model = LinearModel.in_columns(len(moments.predictors))
+    has_spare_rows = moments.n > len(moments.variables)
+    fits = solve(stats, moments).withColumn("_checked", F.when(has_spare_rows, F.col("mse")))
+    checked = with_sure_errors(fits, rows, keys, moments, model, "_checked")
+    return checked.withColumn("mse", F.coalesce("_checked", "mse")).drop("_checked")
+
+
 def solve(stats: DataFrame, moments: Moments, prefix: str = "") -> DataFrame:
     """Add each row's best model: ``intercept``, the array ``weights`` and its training ``mse``, after the prefix.
 
@@ -73,22 +99,32 @@ def solve(stats: DataFrame, moments: Moments, prefix: str = "") -> DataFrame:
         f"{prefix}weights": F.array(*(slopes[k] for k in range(count))).cast("array<double>"),
         f"{prefix}mse": F.when(is_determined, F.try_divide(squared_errors, moments.n)),
     }
-    return solved.select(*stats.columns, *named(model))
+    return solved.select(*map(quoted, stats.columns), *named(model))
 
 
-def solve_matrices(stats: DataFrame) -> DataFrame:
-    """Each row's best model from matrix moments: ``intercept``, the array ``weights`` and its training ``mse``."""
+def solve_matrices(stats: DataFrame, min_eigenvalue: float | None = None) -> DataFrame:
+    """Each row's best model from matrix moments: ``intercept``, the array ``weights`` and its training ``mse``.
+
+    A determinant shrinks with every predictor, however harmless. For wide vectors, give the `min_eigenvalue` of the
+    correlation matrix below which they are to count as collinear instead.
+    """
 
     def best_models(moments: MomentArrays) -> Iterator[Arrays]:
-        best = determined_coefficients(moments)
-        yield {"intercept": best[:, -1], "weights": best[:, :-1], "mse": moments.mse(best)}
+        best, coefficient_count = determined_coefficients(moments, min_eigenvalue), moments.mean.shape[1]
+        mse = moments.mse(best) * (moments.n > coefficient_count)
+        yield {"intercept": best[:, -1], "weights": best[:, :-1], "mse": mse}
 
     return solve_each(stats, best_models, "intercept double, weights array<double>, mse double")
 
 
-def determined_coefficients(moments: MomentArrays) -> np.ndarray:
+def determined_coefficients(moments: MomentArrays, min_eigenvalue: float | None = None) -> np.ndarray:
     """The best coefficients of each data set, and NaN where they are not determined."""
-    return np.where(moments.is_determined()[:, None], moments.best_coefficients(), np.nan)
+    if min_eigenvalue is None:
+        is_determined = moments.is_determined()
+    else:
+        least_eigenvalues = np.linalg.svdvals(moments.unit_root())[:, -1] ** 2
+        is_determined = (moments.n >= moments.mean.shape[1]) & (least_eigenvalues >= min_eigenvalue)
+    return np.where(is_determined[:, None], moments.best_coefficients(), np.nan)
 
 
 def inflation_factors(stats: DataFrame) -> DataFrame:
@@ -104,9 +140,3 @@ def inflation_factors(stats: DataFrame) -> DataFrame:
         yield {"inflations": np.where(moments.is_determined()[:, None], inflations, np.nan)}
 
     return solve_each(stats, diagonals, "inflations array<double>")
-
-
-def _models(stats: DataFrame, moments: Moments) -> DataFrame:
-    if len(moments.predictors) <= _MAX_PREDICTORS_AS_COLUMNS:
-        return solve(stats, moments)
-    return solve_matrices(to_matrix_moments(stats, moments))

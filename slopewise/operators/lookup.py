@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
+from slopewise.functions.columns import quoted, unquoted
 from slopewise.operators.skew import SLICES, HotGroups
 from slopewise.storage.folders import checkpoint
 
@@ -29,14 +30,14 @@ class GroupLookup:
 
     def __init__(self, groups: DataFrame, keys: Sequence[str], row_count: str | None = None):
         self._groups = checkpoint(groups)
-        self._keys = list(keys)
+        self._keys = list(map(quoted, keys))
         self._row_count = row_count
         self._strategy = _join_strategy(self._groups)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the columns of their group, by a left or an inner join. Null is a key like any other."""
         groups, keys = self._groups, self._keys
-        if any(rows.schema[key].dataType != groups.schema[key].dataType for key in keys):
+        if any(rows.schema[key].dataType != groups.schema[key].dataType for key in map(unquoted, keys)):
             raise TypeError(f"the keys {keys} must have the same types on both sides")
         if self._strategy == "broadcast":
             return _join(rows, F.broadcast(groups), keys, how)
@@ -57,12 +58,12 @@ def attach(
     if keys:
         return GroupLookup(groups, keys, row_count).attach_to(rows, how)
     whole_table = groups.select(F.struct("*")).scalar()
-    return rows.withColumn("_whole_table", whole_table).select(*rows.columns, "_whole_table.*")
+    return rows.withColumn("_whole_table", whole_table).select("*", "_whole_table.*").drop("_whole_table")
 
 
 def _join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    same_keys = reduce(operator.and_, (F.equal_null(key, other) for key, other in renamed.items()))
+    renamed = {unquoted(key): f"_key_{index}" for index, key in enumerate(keys)}
+    same_keys = reduce(operator.and_, (F.equal_null(quoted(key), other) for key, other in renamed.items()))
     return rows.join(groups.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
@@ -71,7 +72,8 @@ def _slice_of_row(rows: DataFrame, keys: Sequence[str], slices: Column) -> Colum
 
     The first number beside the keys, usually an id, parts different rows, and the input partition parts exact copies.
     """
-    numbers = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, NumericType)]
+    others = rows.drop(*map(unquoted, keys)).schema
+    numbers = [quoted(field.name) for field in others if isinstance(field.dataType, NumericType)]
     return F.pmod(F.hash(*keys, *numbers[:1]).cast("bigint") + F.spark_partition_id(), slices)
 
 
@@ -88,14 +90,15 @@ def _measure_bytes(table: DataFrame) -> int:
     """About what the table takes as a hash table: eight bytes a value, plus the contents of texts and containers."""
     row_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns)).cast("bigint")
     for field in table.schema:
+        name = quoted(field.name)
         match field.dataType:
             case StringType() | BinaryType():
-                row_bytes += F.zeroifnull(F.octet_length(field.name))
+                row_bytes += F.zeroifnull(F.octet_length(name))
             case ArrayType(elementType=NumericType()):
-                row_bytes += 16 + 8 * F.zeroifnull(F.array_size(field.name))
+                row_bytes += 16 + 8 * F.zeroifnull(F.array_size(name))
             case ArrayType() | MapType() | StructType():
                 # An element takes at least three characters in print, and eight bytes and a null bit in memory.
-                row_bytes += 4 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+                row_bytes += 4 * F.zeroifnull(F.octet_length(F.col(name).cast("string")))
     return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 

@@ -1,30 +1,35 @@
 """Moments in matrix form, for many variables and for the steps that need linear algebra or a loop.
 
-A row of matrix moments has ``n``, the array ``mean`` and the array ``scatter``, a square matrix laid out row by row.
-Generated code grows with the square of the number of variables, so here each task multiplies its rows as a matrix
-instead, and only those small results are shuffled.
+A row of matrix moments has ``n``, the array ``mean`` and the array ``root``: a matrix R, laid out row by row, whose
+product R'R is the scatter matrix. Each task reduces its centered rows to such a root by a QR decomposition, and only
+those small results are shuffled. Unlike the scatter, a root keeps the digits of a tiny error beside a huge spread,
+and it never has more rows than the data.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slopewise.functions.columns import ColumnOrName, as_column, named
-from slopewise.operators.moments import Moments
+from slopewise.operators.moments import Moments, summarize
 
-MATRIX_COLUMNS = "n bigint, mean array<double>, scatter array<double>"
+MATRIX_COLUMNS = "n bigint, mean array<double>, root array<double>"
 # Predictors whose correlation matrix has a smaller determinant are too collinear for their slopes to mean anything.
 MIN_DETERMINANT = 1e-8
-# Directions in which the standardized predictors have less variance than this hold only floating-point noise.
-MIN_VARIANCE = 1e-12
+# Generated code grows with the square of the number of variables, so beyond this many a matrix product is faster.
+MAX_VARIABLES_AS_COLUMNS = 4
+# A model is to keep a few digits of its predictions, so it uses no direction in which the predictors vary by less than
+# this share of their size. Below the second share, a direction holds nothing but rounding.
+USABLE_SPREAD, ROUNDING_SPREAD = 1e-10, 1e-14
 
 Arrays = Mapping[str, np.ndarray]
 
@@ -38,71 +43,93 @@ class MomentArrays:
 
     n: np.ndarray
     mean: np.ndarray
-    scatter: np.ndarray
+    root: np.ndarray
 
     @classmethod
     def of_runs(cls, rows: np.ndarray, sizes: np.ndarray) -> "MomentArrays":
-        """One data set per run of rows. Measuring from a run's first row keeps a constant's scatter exactly zero."""
-        starts = np.cumsum(sizes) - sizes
-        gaps = rows - rows[starts].repeat(sizes, axis=0)
-        shift = np.add.reduceat(gaps, starts) / sizes[:, None]
-        gaps -= shift.repeat(sizes, axis=0)
-        return cls(sizes, rows[starts] + shift, np.array([run.T @ run for run in np.split(gaps, starts[1:])]))
+        """One data set per run of rows, leaving out the rows that are not finite."""
+        each_row = cls(np.isfinite(rows).all(axis=1).astype(int), rows, np.empty((len(rows), 0, rows.shape[1])))
+        return each_row.merged_runs(sizes)
+
+    @classmethod
+    def from_scatter(cls, n: np.ndarray, mean: np.ndarray, scatter: np.ndarray) -> "MomentArrays":
+        """Data sets that are known by their scatter matrices."""
+        lengths = np.sqrt(np.maximum(np.diagonal(scatter, axis1=1, axis2=2), 0))[:, None]
+        divisors = np.where(lengths > 0, lengths, 1)
+        variances, directions = np.linalg.eigh(np.nan_to_num(scatter / divisors / divisors.mT))
+        return cls(n, mean, np.sqrt(np.maximum(variances, 0))[..., None] * directions.mT * lengths)
 
     @classmethod
     def from_arrow(cls, stats: pa.RecordBatch | pa.Table) -> "MomentArrays":
-        """One data set for each row of matrix moments."""
-        mean = as_matrix(stats["mean"])
+        """One data set for each row of matrix moments, or of `to_matrix_moments`."""
+        n, mean = np.asarray(stats["n"]), as_matrix(stats["mean"])
         count, width = mean.shape
-        return cls(np.asarray(stats["n"]), mean, as_matrix(stats["scatter"]).reshape(count, width, width))
+        if "root" in stats.column_names:
+            return cls(n, mean, as_matrix(stats["root"]).reshape(count, -1, width))
+        return cls.from_scatter(n, mean, as_matrix(stats["scatter"]).reshape(count, width, width))
+
+    def __getitem__(self, chosen: slice | np.ndarray) -> "MomentArrays":
+        return MomentArrays(self.n[chosen], self.mean[chosen], self.root[chosen])
+
+    @cached_property
+    def scatter(self) -> np.ndarray:
+        """The dot products of every two variables after centering."""
+        return self.root.mT @ self.root
 
     def columns(self) -> Arrays:
-        """The values of the columns that `from_arrow` reads."""
-        return {"n": self.n, "mean": self.mean, "scatter": self.scatter.reshape(len(self.n), -1)}
+        """The values of the `MATRIX_COLUMNS`."""
+        return {"n": self.n, "mean": self.mean, "root": self.root.reshape(len(self.n), -1)}
 
     def merged_runs(self, sizes: np.ndarray) -> "MomentArrays":
-        """The union of each run of consecutive data sets, none of them empty (Chan, Golub and LeVeque, 1979)."""
-        starts = np.cumsum(sizes) - sizes
-        n = np.add.reduceat(self.n, starts)
-        gaps = self.mean - self.mean[starts].repeat(sizes, axis=0)
-        shift = np.add.reduceat(self.n[:, None] * gaps, starts) / n[:, None]
-        gaps -= shift.repeat(sizes, axis=0)
-        between = np.einsum("g,gi,gj->gij", self.n, gaps, gaps)
-        return MomentArrays(n, self.mean[starts] + shift, np.add.reduceat(self.scatter + between, starts))
-
-    def pooled(self, times: np.ndarray | None = None) -> "MomentArrays":
-        """The union of all data sets, or one union for each row of a matrix that says how often each is in it."""
-        times = np.ones((1, len(self.n)), dtype=int) if times is None else times.astype(int)
-        counts = times * self.n
-        n, anchor = counts.sum(axis=1), self.mean[counts.argmax(axis=1)]
-        gaps = self.mean - anchor[:, None]
-        shift = np.einsum("ug,ugi->ui", counts, gaps) / np.maximum(n, 1)[:, None]
-        gaps -= shift[:, None]
-        between = (counts[..., None] * gaps).transpose(0, 2, 1) @ gaps
-        return MomentArrays(n, anchor + shift, np.tensordot(times, self.scatter, 1) + between)
+        """The union of each run of consecutive data sets (Chan, Golub and LeVeque, 1979).
+
+        Measuring from the mean of a run's first data set keeps the spread of a constant at exactly zero.
+        """
+        filled = self[self.n > 0]
+        sizes = np.bincount(np.arange(len(sizes)).repeat(sizes)[self.n > 0], minlength=len(sizes))
+        width, has_rows = self.mean.shape[1], sizes > 0
+        n, mean = np.zeros(len(sizes), np.int64), np.zeros((len(sizes), width))
+        starts, counts = (np.cumsum(sizes) - sizes)[has_rows], filled.n[:, None]
+
+        n[has_rows] = np.add.reduceat(filled.n, starts)
+        gaps = filled.mean - filled.mean[starts].repeat(sizes[has_rows], axis=0)
+        shift = np.add.reduceat(counts * gaps, starts) / n[has_rows, None]
+        mean[has_rows] = filled.mean[starts] + shift
+        between = np.sqrt(counts) * (gaps - shift.repeat(sizes[has_rows], axis=0))
+        stacked = np.concatenate([filled.root, between[:, None]], axis=1)
+        return MomentArrays(n, mean, _roots(stacked.reshape(-1, width), sizes * stacked.shape[1]))
+
+    def pooled(self, members: np.ndarray | None = None) -> "MomentArrays":
+        """The union of all data sets, or one union for each row of a matrix that says which are in it."""
+        members = np.ones((1, len(self.n)), bool) if members is None else members
+        return self[np.nonzero(members)[1]].merged_runs(members.sum(axis=1))
 
     def scaled(self, offsets: np.ndarray, scales: np.ndarray) -> "MomentArrays":
         """The moments of the same data after each predictor x became (x - offset) / scale."""
         ones = np.ones(len(self.n))
         offsets, scales = np.column_stack([offsets, 0 * ones]), np.column_stack([scales, ones])
-        return MomentArrays(self.n, (self.mean - offsets) / scales, self.scatter / scales[:, None] / scales[..., None])
-
-    def covariance(self) -> np.ndarray:
-        """The scatter divided by n."""
-        return self.scatter / np.maximum(self.n, 1)[:, None, None]
+        return MomentArrays(self.n, (self.mean - offsets) / scales, self.root / scales[:, None])
 
     def squares(self) -> np.ndarray:
         """Each predictor's sum of squared differences from its mean."""
-        return np.diagonal(self.scatter, axis1=1, axis2=2)[:, :-1]
+        return (self.root[..., :-1] ** 2).sum(axis=1)
 
     def lengths(self) -> np.ndarray:
         """Each predictor's norm after centering, and 1 for a constant one, so that it can be divided by."""
         return np.sqrt(np.where(self.squares() > 0, self.squares(), 1))
 
+    def unit_root(self) -> np.ndarray:
+        """The root of the predictors' correlation matrix, with zeros for constant ones."""
+        return np.nan_to_num(self.root[..., :-1] / self.lengths()[:, None])
+
     def correlations(self) -> np.ndarray:
         """The correlation matrix of the predictors, with zeros for constant ones."""
-        lengths = self.lengths()
-        return np.nan_to_num(self.scatter[:, :-1, :-1] / lengths[:, None] / lengths[..., None])
+        return self.unit_root().mT @ self.unit_root()
+
+    def least_spread(self, share: float = USABLE_SPREAD) -> np.ndarray:
+        """That share of the predictors' size, in units of their spread. A millionth of the spread always counts."""
+        sizes = np.sqrt(1 + self.n[:, None] * (self.mean[:, :-1] / self.lengths()) ** 2)
+        return np.fmin(share * np.max(sizes, axis=1, where=self.squares() > 0, initial=1), 1e-6)
 
     def is_determined(self) -> np.ndarray:
         """Whether there are enough rows, and no constant or collinear predictors, for exactly one best model."""
@@ -112,31 +139,36 @@ class MomentArrays:
         """The weights followed by the intercept that is best for them."""
         return np.column_stack([weights, self.mean[:, -1] - (weights * self.mean[:, :-1]).sum(axis=1)])
 
-    def best_coefficients(self) -> np.ndarray:
+    def best_coefficients(self, share: float = USABLE_SPREAD) -> np.ndarray:
         """Coefficients with the lowest error. If there are many, those with the smallest standardized weights."""
-        inverse = np.linalg.pinv(self.correlations(), MIN_VARIANCE, hermitian=True)
-        standardized = np.einsum("gij,gj->gi", inverse, self.scatter[:, :-1, -1] / self.lengths())
-        return self.through_means(standardized / self.lengths())
+        left, spreads, right = np.linalg.svd(self.unit_root(), full_matrices=False)
+        divisors = np.where(spreads > self.least_spread(share)[:, None], spreads, np.inf)
+        standardized = right.mT @ (left.mT @ self.root[..., -1:] / divisors[..., None])
+        return self.through_means((self.squares() > 0) * standardized[..., 0] / self.lengths())
 
     def mse(self, coefficients: np.ndarray) -> np.ndarray:
         """The error of each row of coefficients on its data set, or on the only one: variance plus squared bias."""
         factors = np.column_stack([coefficients[:, :-1], -np.ones(len(coefficients))])
         bias = (factors * self.mean).sum(axis=1) + coefficients[:, -1]
-        return np.maximum(np.einsum("...i,...ij,...j->...", factors, self.covariance(), factors), 0) + bias**2
+        return ((self.root @ factors[..., None]) ** 2).sum(axis=(1, 2)) / np.maximum(self.n, 1) + bias**2
 
-    def gradient_terms(self) -> tuple[np.ndarray, np.ndarray]:
-        """H and t such that ``H @ coefficients - t`` is the mean over the rows of (prediction - response) * (x, 1)."""
-        covariance = self.covariance()
-        inputs = np.column_stack([self.mean[:, :-1], np.ones(len(self.n))])
-        hessian, target = inputs[:, None] * inputs[..., None], inputs * self.mean[:, -1:]
-        hessian[:, :-1, :-1] += covariance[:, :-1, :-1]
-        target[:, :-1] += covariance[:, :-1, -1]
-        return hessian, target
+    def stand_in_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """A few inputs A, one per row, and responses b such that the error is the squared length of ``A @ c - b``."""
+        rows = np.concatenate([self.root / np.sqrt(np.maximum(self.n, 1))[:, None, None], self.mean[:, None]], axis=1)
+        responses = rows[..., -1].copy()
+        rows[:, :-1, -1], rows[:, -1, -1] = 0, 1
+        return rows, responses
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long arrays as a matrix. Null elements become NaN."""
-    return np.asarray(pc.list_flatten(arrays).fill_null(np.nan), dtype=float).reshape(len(arrays), -1)
+    """A column of arrays as a matrix. Null elements become NaN, and short arrays are filled up with zeros."""
+    values = np.asarray(pc.list_flatten(arrays).fill_null(np.nan), dtype=float)
+    lengths = np.asarray(pc.list_value_length(arrays))
+    if lengths.min() == lengths.max():
+        return values.reshape(len(arrays), -1)
+    matrix = np.zeros((len(arrays), lengths.max()))
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+    return matrix
 
 
 def to_batch(columns: Mapping[str, np.ndarray | pa.Array], schema: pa.Schema) -> pa.RecordBatch:
@@ -154,7 +186,7 @@ def to_batch(columns: Mapping[str, np.ndarray | pa.Array], schema: pa.Schema) ->
 
 
 def to_matrix_moments(stats: DataFrame, moments: Moments) -> DataFrame:
-    """The rows with their moment columns replaced by matrix moments."""
+    """The rows with their moment columns replaced by ``n``, ``mean`` and ``scatter``, which stands in for a root."""
     scatters = [moments.scatter(a, b) for a in moments.variables for b in moments.variables]
     return stats.select(
         *(name for name in stats.columns if name not in moments.names),
@@ -164,55 +196,73 @@ def to_matrix_moments(stats: DataFrame, moments: Moments) -> DataFrame:
     )
 
 
+def scatter_cell(a: Column | int, b: Column | int) -> Column:
+    """From a row of matrix moments, the centered dot product of two variables, numbered from 0."""
+    row_starts = F.sequence(F.lit(0), F.size("root") - 1, F.size("mean"))
+    return F.aggregate(row_starts, F.lit(0.0), lambda total, at: total + F.get("root", at + a) * F.get("root", at + b))
+
+
 def predictor_moments(stats: DataFrame, line: Moments) -> DataFrame:
     """From matrix moments, a row for each ``predictor``, numbered from 0, with its moments against the response."""
-    predictor, width = F.col("predictor"), F.size("mean")
-    response = width - 1
+    predictor, response = F.col("predictor"), F.size("mean") - 1
     means = [F.get("mean", index) for index in (predictor, response)]
-    scatters = [F.get("scatter", a * width + b) for a, b in combinations_with_replacement((predictor, response), 2)]
+    scatters = [scatter_cell(a, b) for a, b in combinations_with_replacement((predictor, response), 2)]
     each = stats.withColumn("predictor", F.explode(F.sequence(F.lit(0), response - 1)))
     return each.select("predictor", *named(dict(zip(line.names, ["n", *means, *scatters], strict=True))))
 
 
-def task_moments(rows: DataFrame, vector: ColumnOrName, key: str) -> DataFrame:
-    """The key and the matrix moments of each group's rows within each task, without a shuffle.
+def task_moments(rows: DataFrame, vector: ColumnOrName, *keys: str) -> DataFrame:
+    """The keys and the matrix moments of each group's rows within each task, without a shuffle.
 
-    The vectors must all have the same length. Those with an element that is not finite are left out.
+    The vectors of one group must have the same length. Those with an element that is not finite are left out.
     """
-    ordered = rows.select(key, as_column(vector).alias("vector")).sortWithinPartitions(key)
-    schema = StructType([ordered.schema[key], *StructType.fromDDL(MATRIX_COLUMNS)])
+    ordered = rows.select(*keys, as_column(vector).alias("_vector"))
+    ordered = ordered.sortWithinPartitions(*keys) if keys else ordered
+    schema = StructType([*ordered.schema[:-1], *StructType.fromDDL(MATRIX_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = as_matrix(batch["vector"])
-            is_finite = np.isfinite(vectors).all(axis=1)
-            if is_finite.any():
-                keys, sizes = _runs(batch[key].filter(is_finite))
-                yield to_batch({key: keys, **MomentArrays.of_runs(vectors[is_finite], sizes).columns()}, arrow_schema)
+        for batch in _of_one_width(batches, "_vector"):
+            groups, sizes = _runs(batch, keys)
+            yield to_batch(groups | MomentArrays.of_runs(as_matrix(batch["_vector"]), sizes).columns(), arrow_schema)
+
+    return ordered.mapInArrow(lambda batches: _merge_sorted(summarize_batches(batches), keys), schema)
 
-    return ordered.mapInArrow(lambda batches: _merge_sorted(summarize_batches(batches), key), schema)
 
+def merge_moments(parts: DataFrame, *keys: str) -> DataFrame:
+    """One row of matrix moments per group from several, such as one per task or per batch."""
+    parts = parts.select(*keys, "n", "mean", "root")
+    together = parts.repartition(*keys).sortWithinPartitions(*keys) if keys else parts.repartition(1)
+    return together.mapInArrow(lambda batches: _merge_sorted(_of_one_width(batches, "mean"), keys), parts.schema)
 
-def summarize_vectors(rows: DataFrame, vector: ColumnOrName, key: str | None = None) -> DataFrame:
-    """The matrix moments of an array column, overall or for each value of `key`. No rows give no result."""
-    if key is None:
-        return summarize_vectors(rows.withColumn("_all", F.lit(0)), vector, "_all").drop("_all")
-    parts = task_moments(rows, vector, key).repartition(key).sortWithinPartitions(key)
-    return parts.mapInArrow(lambda batches: _merge_sorted(batches, key), parts.schema)
+
+def summarize_vectors(rows: DataFrame, vector: ColumnOrName, *keys: str) -> DataFrame:
+    """The matrix moments of an array column, overall or per group. No rows give no result."""
+    return merge_moments(task_moments(rows, vector, *keys), *keys)
+
+
+def summarize_columns(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The moments of numeric columns in matrix form. As with `summarize`, there is exactly one row without keys."""
+    if len(columns) <= MAX_VARIABLES_AS_COLUMNS:
+        return to_matrix_moments(summarize(rows, keys, Moments(*columns)), Moments(*columns))
+    vectors = rows.select(*keys, F.array(*(F.col(name).cast("double") for name in columns)).alias("_vector"))
+    if not keys:
+        unusable = F.array_repeat(F.lit(None).cast("double"), len(columns))
+        vectors = vectors.union(rows.sparkSession.range(1, numPartitions=1).select(unusable))
+    return summarize_vectors(vectors, "_vector", *keys)
 
 
 def solve_each(stats: DataFrame, solve: Callable[[MomentArrays], Iterable[Arrays]], added: str) -> DataFrame:
-    """Replace the mean and scatter of each row by the columns in the DDL `added`, which `solve` computes.
+    """Replace the mean and root of each row by the columns in the DDL `added`, which `solve` computes.
 
     `solve` runs on the executors, on a batch of groups at a time. Each result it yields gives one row per group.
     """
-    kept = stats.drop("mean", "scatter").schema
+    kept = stats.drop("mean", "root", "scatter").schema
     schema = StructType([*kept, *StructType.fromDDL(added)])
     kept_names, arrow_schema = kept.names, to_arrow_schema(schema)
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _of_one_width(batches, "mean"):
             with np.errstate(all="ignore"):
                 results = list(solve(MomentArrays.from_arrow(batch)))
             for result in results:
@@ -239,22 +289,51 @@ def solve_together(
             in_order = MomentArrays.from_arrow(found).pooled(np.arange(parts)[:, None] == numbers)
             return pa.Table.from_batches([to_batch(solve(in_order), arrow_schema)])
 
-    return stats.groupBy().applyInArrow(solve_parts, schema)
+    return stats.where("n > 0").groupBy().applyInArrow(solve_parts, schema)
+
+
+def _roots(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of rows, a matrix with the same dot products between its columns and no more rows than columns."""
+    width, starts = rows.shape[1], np.cumsum(sizes) - sizes
+    roots = np.zeros((len(sizes), np.clip(sizes.max(), 1, width), width))
+    # Runs of similar size are filled up with zeros and decomposed in one call.
+    size_classes = np.frexp(sizes)[1]
+    for size_class in np.unique(size_classes):
+        runs = np.flatnonzero(size_classes == size_class)
+        places = np.arange(sizes[runs].max())
+        inside = places < sizes[runs, None]
+        stack = np.zeros((*inside.shape, width))
+        stack[inside] = rows[(starts[runs, None] + places)[inside]]
+        roots[runs, : len(places)] = np.linalg.qr(stack, mode="r") if len(places) > width else stack
+    return roots
+
+
+def _run_ends(values: pa.Array) -> np.ndarray:
+    return pc.run_end_encode(values).run_ends.to_numpy()
+
+
+def _of_one_width(batches: Iterable[pa.RecordBatch], arrays: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut wherever the length of an array column changes."""
+    for batch in batches:
+        ends = _run_ends(pc.list_value_length(batch[arrays])).tolist()
+        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
 
 
-def _runs(keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The value and the length of each run of equal keys."""
-    runs = pc.run_end_encode(keys)
-    return runs.values, np.diff(runs.run_ends, prepend=0)
+def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The keys and the length of each run of rows with equal keys."""
+    ends = np.unique(np.concatenate([[batch.num_rows], *(_run_ends(batch[key]) for key in keys)]))
+    return {key: batch[key].take(ends - 1) for key in keys}, np.diff(ends, prepend=0)
 
 
-def _merge_sorted(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def _merge_sorted(parts: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Merge rows of matrix moments that are sorted by key, holding no more than one batch of them at a time."""
     unfinished = []
     for batch in parts:
+        if unfinished and len(unfinished[0]["mean"][0]) != len(batch["mean"][0]):
+            yield unfinished.pop()
         batch = pa.concat_batches([*unfinished, batch])
-        keys, sizes = _runs(batch[key])
-        merged = to_batch({key: keys, **MomentArrays.from_arrow(batch).merged_runs(sizes).columns()}, batch.schema)
+        groups, sizes = _runs(batch, keys)
+        merged = to_batch(groups | MomentArrays.from_arrow(batch).merged_runs(sizes).columns(), batch.schema)
         unfinished = [merged[-1:]]
         yield merged[:-1]
     yield from unfinished

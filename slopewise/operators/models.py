@@ -6,11 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import ColumnOrName, as_column, if_finite, is_finite
+from slopewise.functions import vectors
+from slopewise.functions.columns import ColumnOrName, as_column, if_finite, is_finite, quoted
+from slopewise.operators.lookup import attach
 from slopewise.operators.moments import Moments
-from slopewise.storage.folders import Folder
+from slopewise.storage.folders import Folder, checkpoint
 
 _SAVED_MODEL = "intercept double, weights array<double>, offsets array<double>, scales array<double>"
+_NAMED_MODEL = f"model_name string, raw_intercept double, raw_weights array<double>, {_SAVED_MODEL}"
+# An error that is worked out from moments is trusted if rounding can move it by no more than this share of 1 + itself.
+_TRUSTED_SHARE = 1e-7
+_ROUNDING = 4e-16
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,12 +39,13 @@ class LinearModel:
 
     @classmethod
     def from_row(cls, fit: Row) -> "LinearModel":
-        """The fixed model in a fetched row with an intercept and arrays of weights, offsets and scales."""
+        """The fixed model in a fetched row with an intercept and arrays of weights and, maybe, offsets and scales."""
 
         def constants(values: Sequence[float | None]) -> list[Column]:
             return [F.lit(value).cast("double") for value in values]
 
-        return cls(*constants([fit.intercept]), constants(fit.weights), constants(fit.offsets), constants(fit.scales))
+        scaling = (constants(fit.asDict().get(name) or ()) for name in ("offsets", "scales"))
+        return cls(*constants([fit.intercept]), constants(fit.weights), *scaling)
 
     def is_usable(self) -> Column:
         """True if all parts are finite and no scale is zero."""
@@ -77,6 +84,13 @@ class LinearModel:
         error_scatter = sum(term if a == b else 2 * term for (a, b), term in terms.items())
         return F.try_divide(F.greatest(error_scatter, F.lit(0.0)), moments.n) + F.pow(self.bias(moments), 2)
 
+    def mse_rounding(self, moments: Moments) -> Column:
+        """About how far rounding may move `mse`, which is a difference of sums that can be far larger than itself."""
+        factors = dict(zip(moments.variables, [*map(F.abs, self.in_raw_units().weights), F.lit(1.0)], strict=True))
+        spread = sum(factor * moments.centered_norm(a) for a, factor in factors.items())
+        size = sum(factor * moments.norm(a) for a, factor in factors.items())
+        return F.try_divide(_ROUNDING * spread * size, moments.n)
+
     def _value_at(self, features: Sequence[Column]) -> Column:
         if self.scales:
             scaling = zip(features, self.offsets, self.scales, strict=True)
@@ -89,8 +103,39 @@ def mean_squared_error(label: ColumnOrName, prediction: ColumnOrName) -> Column:
     return if_finite(F.avg(F.pow(as_column(label) - as_column(prediction), 2)))
 
 
+def with_sure_errors(
+    scored: DataFrame, rows: DataFrame, keys: Sequence[str], moments: Moments, model: LinearModel, mse: str = "mse"
+) -> DataFrame:
+    """The same table, with each error that is too small beside its moments to be trusted measured on the rows instead.
+
+    A row of `scored` has the keys and moments of a group, a model, and its error from the moments in the column `mse`.
+    Such errors are rare, and `rows` is read again only if there is one.
+    """
+    keys = list(map(quoted, keys))
+    is_unsure = model.mse_rounding(moments) > _TRUSTED_SHARE * (1 + F.col(mse))
+    scored = checkpoint(scored.withColumn("_unsure", F.when(is_unsure, F.monotonically_increasing_id())))
+    unsure = scored.where(F.isnotnull("_unsure"))
+    if unsure.isEmpty():
+        return scored.drop("_unsure")
+
+    # Around the group's means, the model's terms are no larger than they have to be.
+    parts = [model.bias(moments), *model.in_raw_units().weights, *map(moments.mean, moments.variables)]
+    numbered_parts = F.struct("_unsure", F.array(*parts).alias("_parts"))
+    lists = unsure.groupBy(*keys).agg(F.collect_list(numbered_parts).alias("_models"))
+    values = F.array(*(F.col(quoted(a)).cast("double") for a in moments.variables)).alias("_values")
+    paired = attach(rows.where(moments.is_used()).select(*keys, values), lists, keys, "inner")
+
+    count = len(moments.predictors)
+    gaps = [F.get("_values", i) - F.get("_parts", 1 + count + i) for i in range(count + 1)]
+    prediction = sum((F.get("_parts", 1 + i) * gaps[i] for i in range(count)), F.get("_parts", 0))
+    by_model = paired.select("_values", F.inline("_models")).groupBy("_unsure")
+    measured = by_model.agg(mean_squared_error(gaps[-1], prediction).alias("_measured"))
+    mended = unsure.join(measured, "_unsure").withColumn(mse, F.col("_measured")).drop("_measured")
+    return scored.where(F.isnull("_unsure")).unionByName(mended).drop("_unsure")
+
+
 def save_model(fit: DataFrame, folder: Folder) -> None:
-    """Write a fit, as `descend` returns it, into a new folder: the model, its scaling and how the training went."""
+    """Write an exact fit or a descent into a new folder: the model, any scaling and how the training went."""
     folder.publish(fit)
 
 
@@ -100,3 +145,22 @@ def load_model(folder: Folder) -> LinearModel | None:
     if len(saved) > 1:
         raise ValueError(f"{folder.path} holds more than one model")
     return LinearModel.from_row(saved[0]) if saved else None
+
+
+def load_models(folder: Folder) -> DataFrame:
+    """All complete models in a folder, of any kind and size, in raw units: model_name, intercept and weights."""
+    raw = [F.coalesce(f"raw_{name}", name).alias(name) for name in ("intercept", "weights")]
+    models = folder.read(_NAMED_MODEL).select(F.coalesce("model_name", F.lit("model")).alias("model_name"), *raw)
+    return models.where(is_finite("intercept", vectors.total("weights")))
+
+
+def predict_with_each(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Each point with the ``model_name`` and ``prediction`` of every model that has a weight for each of its features.
+
+    A point for which there is no such model stays, once, with nulls.
+    """
+    model = F.struct("model_name", F.col("intercept").alias("_intercept"), F.col("weights").alias("_weights"))
+    by_size = models.groupBy(F.array_size("weights").alias("_size")).agg(F.collect_list(model).alias("_models"))
+    paired = attach(points.withColumn("_size", F.array_size("features")), by_size, ["_size"])
+    prediction = if_finite(F.col("_intercept") + vectors.dot("_weights", "features")).alias("prediction")
+    return paired.select("*", F.inline_outer("_models")).select(*map(quoted, points.columns), "model_name", prediction)

@@ -5,44 +5,48 @@ group costs no more than a small one, and everything after that works on one row
 variables in any number of groups; `slopewise.operators.matrices` suits many variables in large groups.
 """
 
+import copy
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions import vectors
-from slopewise.functions.columns import ColumnOrName, evaluated_once, is_finite, named
+from slopewise.functions.columns import ColumnOrName, evaluated_once, is_finite, named, quoted, unquoted
 from slopewise.functions.scalars import clamp_cosine
 
 
 class Moments:
     """The moment columns of some variables, and formulas over those columns.
 
-    The columns are ``n``, ``mean_<a>`` and ``scatter_<a>_<b>``, the sum of (a - mean of a) * (b - mean of b), each
-    after the `prefix`. They cover the rows in which all variables are finite and, if `where` names a boolean column,
-    that column is true. Without such rows n is 0 and everything else null. A constant variable has scatters of
-    exactly zero. For regression, the last variable is the response and the others are the predictors.
+    The columns are ``n``, ``_mean_<i>`` and ``_scatter_<i>_<j>``, the sum of (a - mean of a) * (b - mean of b) for the
+    variables at the places i and j, each after the `prefix`. Naming them by place lets the variables have any names.
+    They cover the rows in which all variables are finite and, if `where` names a boolean column, that column is true.
+    Without such rows n is 0 and everything else null. A constant variable has scatters of exactly zero. For
+    regression, the last variable is the response and the others are the predictors.
     """
 
     def __init__(self, *variables: str, prefix: str = "", where: str | None = None):
-        self.variables = variables
-        self.predictors, self.response = variables[:-1], variables[-1]
-        self.pairs = list(combinations_with_replacement(variables, 2))
         self.prefix, self.where = prefix, where
         self.count_name = f"{prefix}n"
-        self.mean_names = {a: f"{prefix}mean_{a}" for a in variables}
-        self.scatter_names = {(a, b): f"{prefix}scatter_{a}_{b}" for a, b in self.pairs}
+        self._places = {a: place for place, a in enumerate(variables)}
+        self._choose(variables)
 
-    @cached_property
-    def names(self) -> list[str]:
-        """The names of all moment columns."""
-        return [self.count_name, *self.mean_names.values(), *self.scatter_names.values()]
+    def _choose(self, variables: Sequence[str]) -> None:
+        self.variables = variables
+        self.predictors, self.response = variables[:-1], variables[-1]
+        self.pairs = list(combinations_with_replacement(variables, 2))
+        place = self._places
+        self.mean_names = {a: f"{self.prefix}_mean_{place[a]}" for a in variables}
+        self.scatter_names = {(a, b): f"{self.prefix}_scatter_{place[a]}_{place[b]}" for a, b in self.pairs}
+        self.names = [self.count_name, *self.mean_names.values(), *self.scatter_names.values()]
 
     def only(self, *variables: str) -> "Moments":
         """The part of these moments that concerns some of the variables, named in the same order."""
-        return Moments(*variables, prefix=self.prefix)
+        part = copy.copy(self)
+        part._choose(variables)
+        return part
 
     @property
     def n(self) -> Column:
@@ -53,6 +57,10 @@ class Moments:
         """The mean."""
         return F.col(self.mean_names[a])
 
+    def named_means(self, *variables: str) -> list[Column]:
+        """A select list with the means of some variables as ``mean_<name>``."""
+        return [self.mean(a).alias(f"mean_{a}") for a in variables]
+
     def scatter(self, a: str, b: str) -> Column:
         """The dot product of two variables after centering."""
         return F.col(self.scatter_names.get((a, b)) or self.scatter_names[b, a])
@@ -85,13 +93,18 @@ class Moments:
         """Pearson's correlation, never outside -1 to 1; null if either variable is constant."""
         return clamp_cosine(F.try_divide(self.scatter(a, b), self.centered_norm(a) * self.centered_norm(b)))
 
+    def is_used(self) -> Column:
+        """Whether a row is among those that the moments cover."""
+        finite = is_finite(*(F.col(quoted(a)).cast("double") for a in self.variables))
+        return finite & F.col(self.where) if self.where else finite
+
     def aggregates(self, values: Mapping[str, ColumnOrName] | None = None) -> list[Column]:
         """The aggregates that make these columns, from doubles that in each row are all finite or all null.
 
         Spark updates the sums around each group's running mean, so a small spread survives beside a large offset.
         Merging partial results can still leave a trace of noise on a constant, so constants are told by min and max.
         """
-        values = values or {a: a for a in self.variables}
+        values = values or {a: quoted(a) for a in self.variables}
         n, zero = F.count(values[self.response]), F.lit(0.0)
         lowest = {a: F.min(value) for a, value in values.items()}
         is_constant = {a: lowest[a] == F.max(value) for a, value in values.items()}
@@ -114,14 +127,12 @@ def summarize(rows: DataFrame, keys: Sequence[str], *wanted: Moments, extra: Seq
     """
     used, aggregates = {}, list(extra)
     for moments in wanted:
-        doubles = {a: F.col(a).cast("double") for a in moments.variables}
-        is_used = is_finite(*doubles.values())
-        if moments.where:
-            is_used &= F.col(moments.where)
-        names = {a: f"_{moments.prefix}used_{a}" for a in moments.variables}
+        doubles = {a: F.col(quoted(a)).cast("double") for a in moments.variables}
+        is_used = moments.is_used()
+        names = {a: f"{name}_of" for a, name in moments.mean_names.items()}
         used |= {names[a]: F.when(is_used, value) for a, value in doubles.items()}
         aggregates += moments.aggregates(names)
-    return rows.withColumns(used).groupBy(*keys).agg(*aggregates)
+    return rows.withColumns(used).groupBy(*map(quoted, keys)).agg(*aggregates)
 
 
 def pool(parts: DataFrame, keys: Sequence[str], moments: Moments, summed: Sequence[str] = ()) -> DataFrame:
@@ -131,7 +142,7 @@ def pool(parts: DataFrame, keys: Sequence[str], moments: Moments, summed: Sequen
     the merge accurate beside a large offset and the scatter of a constant at exactly zero.
     """
     n, group = moments.n, Window.partitionBy(*keys)
-    anchors = {a: f"_anchor_{a}" for a in moments.variables}
+    anchors = {a: f"{name}_anchor" for a, name in moments.mean_names.items()}
     anchored = parts.withColumns({name: F.max_by(moments.mean(a), n).over(group) for a, name in anchors.items()})
 
     gap = {a: moments.mean(a) - F.col(name) for a, name in anchors.items()}
@@ -162,19 +173,19 @@ def summarize_cells(rows: DataFrame, moments: Moments) -> DataFrame:
     The arrays are cut to the shortest, whose length is n; n is null if any array is null. If nothing is left, or a
     kept element is not finite, all moments but n are null.
     """
-    sizes = [F.array_size(a) for a in moments.variables]
+    sizes = [F.array_size(quoted(a)) for a in moments.variables]
     # Sorting puts a null first, whereas `least` would skip it.
     cut = rows.withColumn(moments.count_name, F.get(F.sort_array(F.array(*sizes)), 0))
-    cut = cut.withColumns({a: F.slice(a, 1, moments.n) for a in moments.variables})
-    totals = {a: f"_total_{a}" for a in moments.variables}
-    cut = cut.select("*", evaluated_once(*(vectors.total(a).alias(name) for a, name in totals.items())))
+    cut = cut.withColumns({unquoted(a): F.slice(quoted(a), 1, moments.n) for a in moments.variables})
+    totals = {a: f"{name}_total" for a, name in moments.mean_names.items()}
+    cut = cut.select("*", evaluated_once(*(vectors.total(quoted(a)).alias(name) for a, name in totals.items())))
 
     # A sum is finite only if all of its elements are.
     is_usable = (moments.n > 0) & is_finite(*totals.values())
     means = {}
     for a, name in moments.mean_names.items():
-        lowest = F.array_min(a)
-        mean = F.when(lowest == F.array_max(a), lowest).otherwise(F.try_divide(totals[a], moments.n))
+        lowest = F.array_min(quoted(a))
+        mean = F.when(lowest == F.array_max(quoted(a)), lowest).otherwise(F.try_divide(totals[a], moments.n))
         means[name] = F.when(is_usable, mean)
     scatters = {name: _cell_scatter(moments, a, b) for (a, b), name in moments.scatter_names.items()}
     return cut.select("*", evaluated_once(*named(means))).withColumns(scatters).drop(*totals.values())
@@ -183,7 +194,7 @@ def summarize_cells(rows: DataFrame, moments: Moments) -> DataFrame:
 def _cell_scatter(moments: Moments, a: str, b: str) -> Column:
     mean_a, mean_b = moments.mean(a), moments.mean(b)
     if a == b:
-        scatter = F.aggregate(a, F.lit(0.0), lambda running, x: running + F.pow(x - mean_a, 2))
+        scatter = F.aggregate(quoted(a), F.lit(0.0), lambda running, x: running + F.pow(x - mean_a, 2))
     else:
-        scatter = vectors.total(F.zip_with(a, b, lambda x, y: (x - mean_a) * (y - mean_b)))
+        scatter = vectors.total(F.zip_with(quoted(a), quoted(b), lambda x, y: (x - mean_a) * (y - mean_b)))
     return F.when(F.isnotnull(mean_a), scatter)

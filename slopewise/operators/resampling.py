@@ -1,48 +1,63 @@
 """Fits on random parts of the data: one sample, bootstrap resamples, and the batches of stochastic descent.
 
-No resample is ever materialized. Every row is thrown into one of a fixed number of lots at random, and a single pass
-gives the moments of each lot. A random tenth of the lots is then a sample in which every row, independently of all
-others, had a chance of a tenth. So two hundred resamples cost no more than one.
+No resample is ever materialized. Each task draws, for every row and every resample, how often the row is in it, and
+reduces its rows to the moments of all resamples at once. So two hundred resamples take a single scan.
 
-`vector` holds a row's predictors followed by its response. A task that is run again draws the same lots, provided its
-rows come in the same order, as they do from files.
+`vector` holds a row's predictors followed by its response. A task that is run again draws the same numbers, provided
+its rows come in the same order, as they do from files.
 """
 
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from slopewise.functions.columns import ColumnOrName
-from slopewise.operators.least_squares import determined_coefficients
+from slopewise.functions.columns import ColumnOrName, as_column, quoted
 from slopewise.operators.matrices import (
-    MIN_VARIANCE,
+    MATRIX_COLUMNS,
     Arrays,
     MomentArrays,
+    as_matrix,
+    merge_moments,
     solve_together,
     summarize_vectors,
-    to_matrix_moments,
+    to_batch,
 )
-from slopewise.operators.moments import Moments, summarize
+from slopewise.storage.folders import checkpoint
+
+Draw = Callable[[np.random.Generator, tuple[int, int]], np.ndarray]
 
-LOTS = 1000
+# A resample whose x has less than this share of the scatter of all rows has a constant x, but for rounding.
+_ROUNDING = 1e-13
+_MAX_PRODUCTS_AT_ONCE = 1 << 20
 
 
 def bootstrap_slope(rows: DataFrame, x: str, y: str, resamples: int, seed: int) -> DataFrame:
     """The exact slope of y on x with its bootstrap standard_error and its 95% interval from low to high.
 
-    One row with n, or none if x is constant. A resample draws as many lots as there are, with replacement, so it has
-    about n rows. Resamples in which x happens to be constant have no slope to count.
+    One row with n, or none if x is constant. Each row is in each resample a Poisson number of times with a mean of 1,
+    which is drawing about n rows with replacement. Resamples in which x happens to be constant have no slope to count.
     """
+    chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+    times_by_number = np.searchsorted(chances * 2**16, np.arange(0.5, 2**16)).astype(np.uint8)
+
+    def poisson(random: np.random.Generator, shape: tuple[int, int]) -> np.ndarray:
+        return times_by_number.take(random.integers(2**16, size=shape, dtype=np.uint16))
 
-    def refit(lots: MomentArrays) -> Arrays:
-        times = np.random.default_rng(seed).multinomial(LOTS, np.full(LOTS, 1 / LOTS), size=resamples)
-        data_sets = lots.pooled(np.vstack([np.ones(LOTS), times]))
-        is_exact = np.arange(resamples + 1) == 0
-        return {"is_exact": is_exact, "n": data_sets.n, "slope": determined_coefficients(data_sets)[:, 0]}
+    def refit(data_sets: MomentArrays) -> Arrays:
+        squares = data_sets.squares()[:, 0]
+        slopes = np.where(squares > _ROUNDING * squares[0], data_sets.scatter[:, 0, 1] / squares, np.nan)
+        return {"is_exact": np.arange(resamples + 1) == 0, "n": data_sets.n, "slope": slopes}
 
-    line = Moments(x, y)
-    stats = to_matrix_moments(summarize(_with_lots(rows, seed), ["lot"], line).where(line.n > 0), line)
-    fits = solve_together(stats, "lot", LOTS, refit, "is_exact boolean, n bigint, slope double")
+    vector = F.array(quoted(x), quoted(y)).cast("array<double>")
+    stats = _resample_moments(rows, vector, resamples, poisson, seed)
+    fits = solve_together(stats, "resample", resamples + 1, refit, "is_exact boolean, n bigint, slope double")
     is_exact = F.col("is_exact")
     resampled_slope = F.when(~is_exact, F.col("slope"))
     summary = fits.agg(
@@ -58,58 +73,100 @@ def bootstrap_slope(rows: DataFrame, x: str, y: str, resamples: int, seed: int)
 def fit_on_sample(rows: DataFrame, vector: ColumnOrName, fraction: float, min_rows: int, seed: int) -> DataFrame:
     """A least-squares model of a random sample, scored on all rows: n, sample_size, intercept, weights and mse.
 
-    The fraction is raised if it would give fewer than about `min_rows` rows. There is no result without rows.
+    Each row's chance is `fraction`, or `min_rows` / n if that is more. Only such a small table is read a second time.
+    There is no result without rows.
     """
 
-    def fit_and_score(lots: MomentArrays) -> Arrays:
-        everything = lots.pooled()
-        chance = max(fraction, min_rows / everything.n[0])
-        sample = lots.pooled(np.arange(0.5, LOTS)[None] < chance * LOTS)
-        return {"sample_size": sample.n, **_scored(sample.best_coefficients(), everything)}
+    def both_parts(chance: float) -> DataFrame:
+        return summarize_vectors(rows.withColumn("_part", (F.rand(seed) >= chance).cast("int")), vector, "_part")
 
+    def fit_and_score(parts: MomentArrays) -> Arrays:
+        return {"sample_size": parts.n[:1], **_scored(parts[:1].best_coefficients(), parts.pooled())}
+
+    stats = checkpoint(both_parts(fraction))
+    n = stats.agg(F.sum("n")).first()[0]
+    if n and fraction * n < min_rows:
+        stats = both_parts(min_rows / n)
     columns = "n bigint, sample_size bigint, intercept double, weights array<double>, mse double"
-    return solve_together(summarize_vectors(_with_lots(rows, seed), vector, "lot"), "lot", LOTS, fit_and_score, columns)
+    return solve_together(stats, "_part", 2, fit_and_score, columns)
 
 
 def minibatch_descent(rows: DataFrame, vector: ColumnOrName, fraction: float, steps: int, seed: int) -> DataFrame:
     """Stochastic gradient descent in which each step sees a fresh random fraction of the rows.
 
     The result is one row with n, intercept and weights in raw units, steps_run, and the mse on all rows; there is
-    none without rows. The predictors are decorrelated first, no step is longer than the batches' curvature allows, and
-    the model is the average over the later half of the steps, which evens out the noise of the batches.
+    none without rows. The variables are centered and the predictors decorrelated first, no step is longer than the
+    batches' curvature allows, and the model is the average over the later half of the steps, which evens out the
+    noise of the batches.
     """
 
-    def descend(lots: MomentArrays) -> Arrays:
-        one_draw = np.arange(0.5, LOTS) < fraction * LOTS
-        everything = lots.pooled()
-        batches = lots.pooled(np.random.default_rng(seed).permuted(np.tile(one_draw, (steps, 1)), axis=1))
+    def descend(data_sets: MomentArrays) -> Arrays:
+        everything, batches = data_sets[:1], data_sets[1:]
         whitening = _whitening(everything)
-        whitened_means = (batches.mean - everything.mean) @ whitening
-        whitened = MomentArrays(batches.n, whitened_means, whitening.T @ batches.scatter @ whitening)
-        hessians, targets = whitened.gradient_terms()
-        curvatures = np.linalg.norm(np.nan_to_num(hessians), 2, axis=(1, 2))
-        rates = (batches.n > 0) / np.maximum(curvatures, 2 * np.median(curvatures))
+        whitened = MomentArrays(batches.n, (batches.mean - everything.mean) @ whitening, batches.root @ whitening)
+        inputs, responses = whitened.stand_in_rows()
+        has_rows = batches.n > 0
+        curvatures = np.where(has_rows, np.linalg.norm(np.nan_to_num(inputs), 2, axis=(1, 2)) ** 2, 1)
+        rates = has_rows / np.maximum(curvatures, 2 * np.median(curvatures))
 
-        path = np.zeros((steps + 1, targets.shape[1]))
+        path = np.zeros((steps + 1, inputs.shape[2]))
         for step in range(steps):
-            path[step + 1] = path[step] - rates[step] * (hessians[step] @ path[step] - targets[step])
-        weights = (whitening @ path[steps // 2 + 1 :].mean(axis=0))[None, :-1]
-        return {"steps_run": np.array([steps]), **_scored(everything.through_means(weights), everything)}
+            path[step + 1] = path[step] - rates[step] * (inputs[step] @ path[step] - responses[step]) @ inputs[step]
+        learned = path[steps // 2 + 1 :].mean(axis=0)
+        coefficients = everything.through_means((whitening @ learned)[None, :-1])
+        coefficients[:, -1] += learned[-1]
+        return {"steps_run": np.array([steps]), **_scored(coefficients, everything)}
 
+    stats = _resample_moments(rows, vector, steps, lambda random, shape: random.random(shape) < fraction, seed)
     columns = "n bigint, intercept double, weights array<double>, steps_run int, mse double"
-    return solve_together(summarize_vectors(_with_lots(rows, seed), vector, "lot"), "lot", LOTS, descend, columns)
+    return solve_together(stats, "resample", steps + 1, descend, columns)
+
+
+def _resample_moments(rows: DataFrame, vector: ColumnOrName, count: int, draw: Draw, seed: int) -> DataFrame:
+    """The matrix moments of all finite rows as ``resample`` 0, and of `count` resamples as the numbers from 1."""
+    schema = StructType.fromDDL(f"resample int, {MATRIX_COLUMNS}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random, held = np.random.default_rng([seed, TaskContext.get().partitionId()]), []
+        for vectors in _finite_blocks(batches):
+            whole = MomentArrays.of_runs(vectors, np.array([len(vectors)]))
+            drawn = _weighted(vectors, draw(random, (count, len(vectors))).astype(float))
+            for numbers, part in ((np.arange(1), whole), (np.arange(1, count + 1), drawn)):
+                held.append(to_batch({"resample": numbers, **part.columns()}, arrow_schema))
+            parts = pa.concat_batches(held).sort_by("resample")
+            merged = MomentArrays.from_arrow(parts).merged_runs(np.bincount(parts["resample"]))
+            held = [to_batch({"resample": np.arange(count + 1), **merged.columns()}, arrow_schema)]
+        yield from held
+
+    return merge_moments(rows.select(as_column(vector).alias("vector")).mapInArrow(of_task, schema), "resample")
+
+
+def _finite_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        vectors = as_matrix(batch["vector"])
+        vectors, step = vectors[np.isfinite(vectors).all(axis=1)], _MAX_PRODUCTS_AT_ONCE // vectors.shape[1] ** 2 + 1
+        yield from (vectors[first : first + step] for first in range(0, len(vectors), step))
 
 
-def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
-    return rows.withColumn("lot", (F.rand(seed) * LOTS).cast("int"))
+def _weighted(rows: np.ndarray, times: np.ndarray) -> MomentArrays:
+    """A data set for each row of `times`. Products are summed in an orthonormal basis, where they lose no digits."""
+    basis, back = np.linalg.qr(rows - rows[0])
+    n, size = times.sum(axis=1), basis.shape[1]
+    means = times @ basis / np.maximum(n, 1)[:, None]
+    products = times @ (basis[:, None] * basis[..., None]).reshape(len(rows), -1)
+    scatter = products.reshape(-1, size, size) - n[:, None, None] * means[:, None] * means[..., None]
+    root = MomentArrays.from_scatter(n, means, scatter).root
+    return MomentArrays(n.astype(np.int64), rows[0] + means @ back, root @ back)
 
 
 def _whitening(moments: MomentArrays) -> np.ndarray:
     """The matrix that turns one data set's centered predictors into uncorrelated ones and leaves its response alone."""
-    variances, directions = np.linalg.eigh(moments.correlations()[0])
-    stretch = (variances > MIN_VARIANCE) * np.sqrt(moments.n / np.maximum(variances, MIN_VARIANCE))
-    whitening = np.eye(len(variances) + 1)
-    whitening[:-1, :-1] = directions * stretch / moments.lengths().T
+    _, spreads, directions = np.linalg.svd(moments.unit_root()[0], full_matrices=False)
+    usable = spreads > moments.least_spread()
+    stretched = directions[usable].T * np.sqrt(moments.n) / spreads[usable]
+    whitening = np.pad((moments.squares().T > 0) * stretched / moments.lengths().T, (0, 1))
+    whitening[-1, -1] = 1
     return whitening
 
 

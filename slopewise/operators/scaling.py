@@ -6,9 +6,9 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import if_finite, named
+from slopewise.functions.columns import if_finite, named, quoted
 from slopewise.operators.lookup import attach
-from slopewise.operators.matrices import summarize_vectors
+from slopewise.operators.matrices import scatter_cell, summarize_vectors
 from slopewise.operators.moments import Moments, summarize, summarize_cells
 
 
@@ -32,14 +32,15 @@ def rescale(rows: DataFrame, outputs: Mapping[str, tuple[Scaling, str]], keys: S
     Each column's statistics come from its own finite values. A result is null where the value is not finite or the
     divisor is zero. The statistics are aggregated and joined back; a window would put each group into one task.
     """
-    each = {column: Moments(column, prefix=f"_{column}_") for _, column in outputs.values()}
+    columns = dict.fromkeys(column for _, column in outputs.values())
+    each = {column: Moments(column, prefix=f"_column{index}_") for index, column in enumerate(columns)}
     factors, results = {}, {}
-    for name, (scaling, column) in outputs.items():
-        offset, divisor = f"_offset_{name}", f"_divisor_{name}"
+    for index, (name, (scaling, column)) in enumerate(outputs.items()):
+        offset, divisor = f"_offset_{index}", f"_divisor_{index}"
         factors[offset], factors[divisor] = _offset_and_divisor(scaling, each[column], column)
-        results[name] = F.try_divide(if_finite(F.col(column).cast("double")) - F.col(offset), divisor)
+        results[name] = F.try_divide(if_finite(F.col(quoted(column)).cast("double")) - F.col(offset), divisor)
     stats = summarize(rows, keys, *each.values(), extra=[F.count("*").alias("_rows")])
-    groups = stats.select(*keys, "_rows", *named(factors))
+    groups = stats.select(*map(quoted, keys), "_rows", *named(factors))
     return attach(rows, groups, keys, row_count="_rows").withColumns(results).drop("_rows", *factors)
 
 
@@ -53,7 +54,7 @@ def rescale_cells(rows: DataFrame, vector: str, outputs: Mapping[str, Scaling])
     def rescaled(scaling: Scaling) -> Column:
         offset, divisor = _offset_and_divisor(scaling, moments, vector)
         is_defined = F.isnotnull(moments.mean(vector)) & (divisor > 0)
-        return F.when(is_defined, F.transform(vector, lambda x: (x - offset) / divisor))
+        return F.when(is_defined, F.transform(quoted(vector), lambda x: (x - offset) / divisor))
 
     results = {name: rescaled(scaling) for name, scaling in outputs.items()}
     return summarize_cells(rows, moments).withColumns(results).drop(*moments.names)
@@ -64,10 +65,10 @@ def standardize_features(rows: DataFrame, vector: str, width: int) -> DataFrame:
 
     The arrays must have `width` finite elements. A constant position becomes 0, so the result can always be fitted.
     """
-    sds = [F.sqrt(F.try_divide(F.get("scatter", i * (width + 1)), F.col("n") - 1)) for i in range(width)]
+    sds = [F.sqrt(F.try_divide(scatter_cell(i, i), F.col("n") - 1)) for i in range(width)]
     factors = summarize_vectors(rows, vector).select(F.col("mean").alias("_means"), F.array(*sds).alias("_sds"))
     scores = [F.try_divide(F.get(vector, i) - F.get("_means", i), F.get("_sds", i)) for i in range(width)]
-    return attach(rows, factors, []).withColumn(vector, F.array(*map(F.zeroifnull, scores))).select(*rows.columns)
+    return attach(rows, factors, []).withColumn(vector, F.array(*map(F.zeroifnull, scores))).drop("_means", "_sds")
 
 
 def _offset_and_divisor(scaling: Scaling, moments: Moments, variable: str) -> tuple[Column, Column]:

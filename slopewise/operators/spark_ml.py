@@ -1,7 +1,9 @@
 """The bridge to Spark ML, for models that other tools have to load or that need a penalty."""
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from slopewise.storage.caching import cached
@@ -14,13 +16,18 @@ def with_ml_vectors(points: DataFrame) -> DataFrame:
 
 
 def fit_and_save(points: DataFrame, folder: Folder, ridge_penalty: float = 0.0) -> None:
-    """Fit labelled points by Spark ML's normal-equation solver, and save the model in its format into a new folder."""
+    """Fit labelled points by Spark ML's normal-equation solver, and save the pipeline model into a new folder.
+
+    That solver sums raw products, which a feature far from zero would swamp, so the pipeline centers the features.
+    """
+    centering = StandardScaler(inputCol="features", outputCol="centered_features", withMean=True, withStd=False)
+    regression = LinearRegression(featuresCol="centered_features", solver="normal", regParam=ridge_penalty)
     with cached(points.select("label", "features")) as training:
-        model = LinearRegression(solver="normal", regParam=ridge_penalty).fit(with_ml_vectors(training))
+        model = Pipeline(stages=[centering, regression]).fit(with_ml_vectors(training))
     with folder.appearing_whole() as attempt:
         model.save(attempt.path)
 
 
 def predict_with_saved(points: DataFrame, folder: Folder) -> DataFrame:
     """The points with the ``prediction`` of the Spark ML model saved in the folder."""
-    return LinearRegressionModel.load(folder.path).transform(with_ml_vectors(points))
+    return PipelineModel.load(folder.path).transform(with_ml_vectors(points)).drop("centered_features")

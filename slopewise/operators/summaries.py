@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import as_rows, if_finite, named
+from slopewise.functions.columns import as_rows, if_finite, named, quoted, unquoted
 from slopewise.functions.scalars import angle_degrees
-from slopewise.operators.matrices import task_moments
+from slopewise.operators.matrices import scatter_cell, task_moments
 from slopewise.operators.moments import Moments, pool, summarize
 
 _ONE, _TWO = Moments("a"), Moments("a", "b")
@@ -16,12 +16,16 @@ _ONE, _TWO = Moments("a"), Moments("a", "b")
 
 def describe(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per group and column_name: n, missing, total, mean, maximum, norm and sd."""
-    each = {name: Moments(name, prefix=f"_{name}_") for name in columns}
-    maxima = [F.max(if_finite(F.col(name).cast("double"))).alias(f"_max_{name}") for name in columns]
+    keys = list(map(quoted, keys))
+    each = {unquoted(name): Moments(name, prefix=f"_column{index}_") for index, name in enumerate(columns)}
+    maxima = [
+        F.max(if_finite(F.col(quoted(name)).cast("double"))).alias(f"{moments.prefix}max")
+        for name, moments in each.items()
+    ]
     stats = summarize(rows, keys, *each.values(), extra=[F.count("*").alias("_rows"), *maxima])
     per_column = as_rows(
         ["column_name", "maximum", *_ONE.names],
-        ([F.lit(name), f"_max_{name}", *moments.names] for name, moments in each.items()),
+        ([F.lit(name), f"{moments.prefix}max", *moments.names] for name, moments in each.items()),
     )
     return stats.select(*keys, "_rows", per_column).select(
         *keys,
@@ -38,7 +42,7 @@ def describe(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
 
 def dot_products(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The dot and centered_dot of each column with itself and every later one, on the n rows where all are finite."""
-    moments = Moments(*columns)
+    keys, moments = list(map(quoted, keys)), Moments(*map(unquoted, columns))
     per_pair = as_rows(
         ["column_a", "column_b", "n", "dot", "centered_dot"],
         ([F.lit(a), F.lit(b), "n", moments.dot(a, b), moments.scatter(a, b)] for a, b in moments.pairs),
@@ -48,6 +52,7 @@ def dot_products(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
 def correlations(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The correlation and angle_degrees of every two columns, each on the n rows where those two are finite."""
+    keys, columns = list(map(quoted, keys)), map(unquoted, columns)
     each = {pair: Moments(*pair, prefix=f"_pair{index}_") for index, pair in enumerate(combinations(columns, 2))}
     per_pair = as_rows(
         ["column_a", "column_b", "n", *_TWO.scatter_names.values()],
@@ -73,13 +78,10 @@ def correlation_matrix(rows: DataFrame, vector: str, width: int) -> DataFrame:
         later = table.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(width - 1))))
         return later.withColumn("a", F.explode(F.sequence(F.lit(0), b - 1)))
 
-    def scatter(row: Column, column: Column) -> Column:
-        return F.get("scatter", row * width + column)
-
     if width < 2:
         raise ValueError("a correlation matrix needs vectors of at least two elements")
-    per_task = task_moments(rows.where(F.size(vector) == width).withColumn("_all", F.lit(0)), vector, "_all")
-    values = ["n", F.get("mean", a), F.get("mean", b), scatter(a, a), scatter(a, b), scatter(b, b)]
+    per_task = task_moments(rows.where(F.size(vector) == width), vector).where("n > 0")
+    values = ["n", F.get("mean", a), F.get("mean", b), scatter_cell(a, a), scatter_cell(a, b), scatter_cell(b, b)]
     parts = cells(per_task).select(a, b, *named(dict(zip(_TWO.names, values, strict=True))))
     without_rows = cells(rows.sparkSession.range(1, numPartitions=1)).select(a, b, F.lit(0).alias("n"))
     return pool(parts.unionByName(without_rows, allowMissingColumns=True), ["a", "b"], _TWO).select(

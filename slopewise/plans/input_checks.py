@@ -31,12 +31,12 @@ def regression_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_header_check(spark: SparkSession, data_dir: str, unknown_as: str | None = None) -> DataFrame:
     """Compare each CSV file's header with its record type. The loads read by position, so a reordered file matters."""
     return _labelled_union(
         {
             "body_lines": check_headers(read_lines(spark, data_dir, "body_lines"), BODY.names),
-            "people_lines": check_headers(people_lines(spark, data_dir, "csv"), PERSON.names),
+            "people_lines": check_headers(people_lines(spark, data_dir, "csv", unknown_as), PERSON.names),
         }
     )
 

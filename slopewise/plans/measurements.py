@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.columns import elements
 from slopewise.operators import least_squares
 from slopewise.operators.moments import Moments, summarize
+from slopewise.operators.significance import coefficient_tests
 from slopewise.registry import job
 from slopewise.sources.formats import GOOD, parse_measurements
 from slopewise.sources.loading import load
@@ -26,11 +27,10 @@ def multivar_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def multivar_csv_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at each file's two predictors: their means, their lengths after centering, and their correlation."""
-    return _file_moments(spark, data_dir).select(
+    return summarize(_lines(spark, data_dir), ["file_name"], _PLANE).select(
         "file_name",
         "n",
-        "mean_x1",
-        "mean_x2",
+        *_PLANE.named_means("x1", "x2"),
         _PLANE.centered_norm("x1").alias("centered_norm_x1"),
         _PLANE.centered_norm("x2").alias("centered_norm_x2"),
         _PLANE.correlation("x1", "x2").alias("correlation"),
@@ -40,12 +40,21 @@ def multivar_csv_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def multivar_csv_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's least-squares plane of y on x1 and x2 with its training error; null where none is determined."""
-    fits = least_squares.solve(_file_moments(spark, data_dir), _PLANE)
-    return fits.select("file_name", "n", "intercept", *elements("weights", ["b1", "b2"]), "mse")
+    return _file_fits(spark, data_dir).select("file_name", "n", "intercept", *elements("weights", ["b1", "b2"]), "mse")
 
 
-def _file_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments of each file's good lines. Other lines are not filtered out, so a file of bad lines keeps its row."""
-    parsed = parse_measurements(read_lines(spark, data_dir, "multivar_lines"))
-    records = conform(parsed, MEASUREMENT, keep=["file_name", "status"])
-    return summarize(records.withColumn("is_good", F.col("status") == GOOD), ["file_name"], _PLANE)
+@job
+def multivar_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the signs of each file's coefficients can be trusted: their standard errors, t values and p values."""
+    return coefficient_tests(_file_fits(spark, data_dir), _PLANE, ["file_name"])
+
+
+def _file_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return least_squares.solve_and_check(summarize(lines, ["file_name"], _PLANE), lines, ["file_name"], _PLANE)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines. Those that are not good are only marked, so a file of bad lines keeps its row in a report."""
+    parsed = parse_measurements(read_lines(spark, data_dir, "multivar_lines", numbered=False))
+    return conform(parsed, MEASUREMENT, keep=["file_name", "status"]).withColumn("is_good", F.col("status") == GOOD)

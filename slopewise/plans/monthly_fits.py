@@ -11,7 +11,7 @@ from slopewise.operators import least_squares
 from slopewise.operators.moments import Moments, pool
 from slopewise.plans.observations import read_observations
 from slopewise.registry import job
-from slopewise.storage.folders import checkpoint, output_folder
+from slopewise.storage.folders import Folder, checkpoint, output_folder
 from slopewise.storage.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -25,30 +25,44 @@ def study_fit_incremental(
 ) -> DataFrame:
     """Merge each calendar month of received rows into a stored state per study, and fit the lines from that state.
 
-    The state holds moments, so a month that has been merged is never used again, and a restart goes on with the first
-    month that is missing. A month is merged only once: while rows are still arriving for one, name any of its days
-    as `open_month` to leave it and all later ones for a future run.
+    The state holds moments, so a month that has been closed is never read again, and a restart goes on with the first
+    month that is missing. Rows may still arrive for the newest month, so its load is kept apart and replaced by each
+    run, until a later month closes it. Name a day as `open_month` to leave its month and later ones out altogether.
     """
     rows = read_observations(spark, data_dir).where(is_finite(*_LINE.variables))
-    folder = output_folder(spark, output_dir, "study-lines")
-    state = KeyedTable(folder, _monthly_loads(rows).drop("month").schema, _merge)
+    folder, schema = output_folder(spark, output_dir, "study-lines"), _monthly_loads(rows).drop("month").schema
+    closed, unfinished = KeyedTable(folder / "closed", schema, _merge), folder / "open"
 
-    if (last_month := state.last_batch()) >= 0:
-        rows = rows.where(F.col("received_at") >= _start_of(last_month + 1))
+    if (last_closed := closed.last_batch()) >= 0:
+        rows = rows.where(F.col("received_at") >= _start_of(last_closed + 1))
     if open_month:
         rows = rows.where(F.col("received_at") < _start_of(open_month.year * 12 + open_month.month - 1))
     # All months that are due are summarized in a single pass, and then merged and committed one at a time.
-    loads = checkpoint(_monthly_loads(rows))
-    for (month,) in sorted(loads.select("month").distinct().collect()):
-        state.upsert(loads.where(F.col("month") == month).drop("month"), month, is_merged=True)
-        log.info("Merged the load of %d-%02d", month // 12, month % 12 + 1)
-
-    return least_squares.solve(state.read(), _LINE).select(
+    due = checkpoint(_monthly_loads(rows))
+    sizes = dict(due.groupBy("month").agg(F.sum("n")).collect())
+    loads = {month: due.where(F.col("month") == month).drop("month") for month in sizes}
+    for month, size in (map(int, name.split("-")) for name in unfinished.names()[-1:]):
+        if 0 < sizes.get(month, 0) < size:
+            raise ValueError(f"{_name_of(month)} had {size} rows and now has {sizes[month]}; give the month whole")
+        if month > last_closed and month not in sizes:
+            sizes[month], loads[month] = size, _open_load(unfinished, month, size).read(schema)
+
+    newest = due.drop("month").limit(0)
+    for month in sorted(loads):
+        if month < max(loads):
+            closed.upsert(loads[month], month, is_merged=True)
+            log.info("Closed %s", _name_of(month))
+            continue
+        stored = _open_load(unfinished, month, sizes[month])
+        if not stored.exists():
+            stored.publish(loads[month])
+        newest = stored.read(schema)
+
+    return least_squares.solve(_merge(closed.read().unionByName(newest)), _LINE).select(
         "study_id",
         "n",
         F.col("loads").cast("int"),
-        "mean_x1",
-        "mean_y",
+        *_LINE.named_means("x1", "y"),
         "intercept",
         F.get("weights", 0).alias("slope"),
         "mse",
@@ -61,6 +75,15 @@ def _monthly_loads(rows: DataFrame) -> DataFrame:
     return rows.groupBy(month, "study_id").agg(F.lit(1).cast("bigint").alias("loads"), *_LINE.aggregates())
 
 
+def _open_load(unfinished: Folder, month: int, size: int) -> Folder:
+    """Where a month's load of so many rows is kept. The last of these names is the current one."""
+    return unfinished / f"{month:06d}-{size:018d}"
+
+
+def _name_of(month: int) -> str:
+    return f"{month // 12}-{month % 12 + 1:02d}"
+
+
 def _start_of(month: int) -> Column:
     return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1)).cast("timestamp_ntz")
 

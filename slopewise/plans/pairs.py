@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.functions.columns import named
 from slopewise.operators import least_squares
-from slopewise.operators.descent import SETTLED, AdaptiveDescent, Descent, descend
+from slopewise.operators.descent import DIVERGED, SETTLED, AdaptiveDescent, Descent, descend
 from slopewise.operators.lookup import attach
 from slopewise.operators.matrices import to_matrix_moments
 from slopewise.operators.models import LinearModel
@@ -14,8 +15,8 @@ from slopewise.registry import job
 from slopewise.sources.formats import good_records, parse_pairs
 from slopewise.sources.loading import load
 from slopewise.sources.tables import read_lines
-from slopewise.storage.folders import output_folder
-from slopewise.storage.text_files import write_lines
+from slopewise.storage.folders import Folder, checkpoint, output_folder
+from slopewise.storage.text_files import read_written_lines, write_lines
 
 UNIT_DESCENT = Descent(step_size=2.0, max_steps=600, scaling=Scaling.UNIT)
 STANDARDIZED_DESCENTS = [Descent(size, max_steps=1000, scaling=Scaling.STANDARDIZED) for size in (1e-10, 1.0)]
@@ -34,13 +35,14 @@ def pair_text_labelled_points(spark: SparkSession, data_dir: str, output_dir: st
 @job
 def pair_closed_form_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's statistics and its exact regression line with its error, on raw and on unit-scaled x."""
-    return closed_form_report(file_moments(read_pairs(spark, data_dir)))
+    pairs = read_pairs(spark, data_dir, numbered=False)
+    return closed_form_report(pairs, file_moments(pairs))
 
 
 @job
 def pair_descent_unit_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's gradient-descent line on unit-scaled x, with its error and whether it stopped before the limit."""
-    return unit_descent_report(file_moments(read_pairs(spark, data_dir)))
+    return unit_descent_report(file_moments(read_pairs(spark, data_dir, numbered=False)))
 
 
 @job
@@ -53,7 +55,7 @@ def pair_descent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pair_descent_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's descent on standardized x with two step sizes: a tiny one that stalls, and a usual one that works."""
-    return standardized_descent_report(file_moments(read_pairs(spark, data_dir)))
+    return standardized_descent_report(file_moments(read_pairs(spark, data_dir, numbered=False)))
 
 
 @job
@@ -63,7 +65,7 @@ def pair_descent_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The steps shrink until the stopping rule takes them for convergence, which on uncentered x happens well before
     the optimum. The gaps are the descent's coefficients minus the exact ones.
     """
-    stats = file_moments(read_pairs(spark, data_dir)).where(_LINE.varies("x"))
+    stats = file_moments(read_pairs(spark, data_dir, numbered=False)).where(_LINE.varies("x"))
     both = descend(to_matrix_moments(least_squares.solve(stats, _LINE, prefix="exact_"), _LINE), UNIT_DESCENT)
     exact_unit_slope = F.get("exact_weights", 0) * F.get("scales", 0)
     return both.select(
@@ -82,7 +84,7 @@ def pair_descent_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the cure for what `pair_descent_check` shows: standardize x, and stop when the gradient vanishes rather
     than when the steps have shrunk.
     """
-    stats = file_moments(read_pairs(spark, data_dir)).where(_LINE.varies("x"))
+    stats = file_moments(read_pairs(spark, data_dir, numbered=False)).where(_LINE.varies("x"))
     return descend(to_matrix_moments(stats, _LINE), AdaptiveDescent()).select(
         "file_name", "n", F.col("raw_intercept").alias("intercept"), F.get("raw_weights", 0).alias("slope"), "mse"
     )
@@ -94,15 +96,46 @@ def pair_standardized_export(spark: SparkSession, data_dir: str, output_dir: str
 
     A file whose y is constant has nothing to divide by: its points get a null and are not written.
     """
-    points = rescale(read_pairs(spark, data_dir), {"y_standardized": (Scaling.STANDARDIZED, "y")}, ["file_name"])
+    pairs = checkpoint(read_pairs(spark, data_dir).select("line_id", "file_name", "line_no", "x", "y"))
+    points = rescale(pairs, {"y_standardized": (Scaling.STANDARDIZED, "y")}, ["file_name"])
     lines = points.where(F.isnotnull("y_standardized")).withColumn("line", F.concat_ws(" ", "x", "y_standardized"))
     write_lines(lines, output_folder(spark, output_dir, "standardized-pairs"))
     return points.select("line_id", "file_name", "x", "y_standardized")
 
 
-def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of all files: line_id, file_name, line_no, x and y."""
-    return good_records(parse_pairs(read_lines(spark, data_dir, "pair_lines")))
+@job
+def pair_export_descent(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    is_export: bool = False,
+    step_size: float = 1e-10,
+    max_steps: int = 1000,
+) -> DataFrame:
+    """Export the pairs with y standardized, read that text back, and fit each file by descent beside its exact line.
+
+    With `is_export`, `data_dir` is the folder that an earlier export wrote, and only the fits run.
+    """
+    export = Folder(spark, data_dir) if is_export else output_folder(spark, output_dir, "standardized-pairs")
+    if not is_export:
+        pair_standardized_export(spark, data_dir, export.path)
+    stats = file_moments(good_records(parse_pairs(read_written_lines(export))))
+    exact = to_matrix_moments(least_squares.solve(stats, _LINE, prefix="exact_"), _LINE)
+    final_values = {"slope": F.get("weights", 0), "intercept": F.col("intercept"), "mse": F.col("mse")}
+    return descend(exact, Descent(step_size, max_steps, divergence_bound=1e9)).select(
+        "file_name",
+        "n",
+        "steps_run",
+        *named({name: F.when(F.col("outcome") != DIVERGED, value) for name, value in final_values.items()}),
+        F.get("exact_weights", 0).alias("exact_slope"),
+        "exact_intercept",
+        "exact_mse",
+    )
+
+
+def read_pairs(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
+    """The points of all files: the columns of `read_lines`, x and y."""
+    return good_records(parse_pairs(read_lines(spark, data_dir, "pair_lines", numbered)))
 
 
 def file_moments(pairs: DataFrame) -> DataFrame:
@@ -110,15 +143,14 @@ def file_moments(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("file_name").agg(F.max("x").alias("max_x"), *_LINE.aggregates())
 
 
-def closed_form_report(stats: DataFrame) -> DataFrame:
-    """`pair_closed_form_report` from `file_moments`. Dividing x by its norm changes only the slope."""
+def closed_form_report(pairs: DataFrame, stats: DataFrame) -> DataFrame:
+    """`pair_closed_form_report` from the points and their `file_moments`. Scaling x changes only the slope."""
     slope, norm = F.get("weights", 0), _LINE.norm("x")
-    return least_squares.solve(stats, _LINE).select(
+    return least_squares.solve_and_check(stats, pairs, ["file_name"], _LINE).select(
         "file_name",
         "n",
         "max_x",
-        "mean_x",
-        "mean_y",
+        *_LINE.named_means("x", "y"),
         norm.alias("norm_x"),
         _LINE.correlation("x", "y").alias("correlation"),
         "intercept",

@@ -52,3 +52,14 @@ STANDARDIZED_DESCENT_LINES = f"""
     SELECT file_name, step_size, w1 AS slope, intercept, t AS steps_run, mse
     FROM {descent_steps(_STANDARDIZED_ROWS, "file_name, step_size", "y", ["z_x"], "step_size", 1000)}
     WHERE outcome IS NOT NULL"""
+
+_EXPORTED = f"(SELECT file_name, x, z_y FROM {_SCALED} WHERE z_y IS NOT NULL)"
+
+EXPORT_DESCENT_LINES = f"""
+    SELECT file_name, descent.n, t AS steps_run, if(outcome = 'diverged', NULL, w1) AS slope,
+           if(outcome = 'diverged', NULL, descent.intercept) AS intercept,
+           if(outcome = 'diverged', NULL, descent.mse) AS mse,
+           b1 AS exact_slope, best.intercept AS exact_intercept, best.mse AS exact_mse
+    FROM {descent_steps(_EXPORTED, "file_name", "z_y", ["x"], "1e-10", 1000, bound="1e9")} AS descent
+    JOIN {exact_fit(_EXPORTED, "file_name", "z_y", ["x"])} AS best USING (file_name)
+    WHERE outcome IS NOT NULL"""

@@ -1,17 +1,21 @@
-"""Jobs over ``people_lines``: names and ages in text, CSV and JSON-lines files."""
+"""Jobs over ``people_lines``: names and ages in text, CSV and JSON-lines files.
+
+In a folder of files, the format goes by the extension. Files with any other are refused, unless a job's `unknown_as`
+says which format they have: txt, csv or json.
+"""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.registry import job
 from slopewise.sources import formats, json_schema
-from slopewise.sources.formats import good_records
+from slopewise.sources.files import FILE_TYPES, files_of_unknown_type
+from slopewise.sources.formats import GOOD, good_records
 from slopewise.sources.loading import load
 from slopewise.sources.records import PERSON, conform
-from slopewise.sources.tables import read_lines
+from slopewise.sources.tables import read_lines, text_location
 from slopewise.storage.folders import output_folder
 
 log = logging.getLogger(__name__)
@@ -21,73 +25,87 @@ OLDER_THAN_SQL = f"SELECT name, age FROM {PEOPLE_VIEW} WHERE age > :age"
 
 
 @job
-def people_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_text_fields(spark: SparkSession, data_dir: str, unknown_as: str | None = None) -> DataFrame:
     """Split the text files at every comma, dropping empty fields at the end and lines that have no field left."""
     # The look-behind keeps a long run of commas inside a line from being scanned again from each of its commas.
     content = F.regexp_replace("line", r"(?<!,),++\z", "")
-    filled = people_lines(spark, data_dir, "txt").where(F.btrim("line", F.lit(",")) != "")
+    filled = people_lines(spark, data_dir, "txt", unknown_as).where(F.btrim("line", F.lit(",")) != "")
     return filled.select("line_id", F.split(content, ",").alias("fields"))
 
 
 @job
-def people_text_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def people_text_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unknown_as: str | None = None
+) -> DataFrame:
     """Load ``name, age`` text files into a typed table, and quarantine lines without an integer age."""
-    return _load_people(formats.parse_people_text(people_lines(spark, data_dir, "txt")), output_dir)
+    return _load_people(formats.parse_people_text(people_lines(spark, data_dir, "txt", unknown_as)), output_dir)
 
 
 @job
-def people_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def people_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unknown_as: str | None = None
+) -> DataFrame:
     """Load CSV files of names and ages into a typed table, and quarantine the bad lines. An empty age is null."""
-    return _load_people(formats.parse_people_csv(people_lines(spark, data_dir, "csv")), output_dir)
+    return _load_people(formats.parse_people_csv(people_lines(spark, data_dir, "csv", unknown_as)), output_dir)
 
 
 @job
-def people_json_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def people_json_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unknown_as: str | None = None
+) -> DataFrame:
     """Load JSON lines into a typed table with nulls for absent values, and quarantine lines that are no person."""
-    return _load_people(formats.parse_people_json(people_lines(spark, data_dir, "json")), output_dir)
+    return _load_people(formats.parse_people_json(people_lines(spark, data_dir, "json", unknown_as)), output_dir)
 
 
 @job
-def people_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_json_schema(spark: SparkSession, data_dir: str, unknown_as: str | None = None) -> DataFrame:
     """The top-level keys of the JSON files, each with the type that fits all its values and how often it is filled."""
-    return json_schema.top_level_fields(people_lines(spark, data_dir, "json"))
+    return json_schema.top_level_fields(people_lines(spark, data_dir, "json", unknown_as, numbered=False))
 
 
 @job
-def people_json_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_json_inferred_table(spark: SparkSession, data_dir: str, unknown_as: str | None = None) -> DataFrame:
     """The JSON files as a table under the schema inferred from all their objects, nested keys included."""
-    table = json_schema.inferred_table(people_lines(spark, data_dir, "json"))
+    table = json_schema.inferred_table(people_lines(spark, data_dir, "json", unknown_as))
     log.info("Inferred schema:\n%s", table.schema.treeString())
     return table
 
 
 @job
-def people_over_fifty(spark: SparkSession, data_dir: str, use_sql: bool = True) -> DataFrame:
+def people_over_fifty(
+    spark: SparkSession, data_dir: str, use_sql: bool = True, unknown_as: str | None = None
+) -> DataFrame:
     """The persons in the JSON files who are older than 50, selected by SQL text or by column conditions.
 
     Either way all persons stay available to SQL as the view ``people``.
     """
-    people = _json_people(spark, data_dir)
+    people = _json_people(spark, data_dir, unknown_as)
     people.createOrReplaceTempView(PEOPLE_VIEW)
     return spark.sql(OLDER_THAN_SQL, {"age": 50}) if use_sql else older_than(people, 50)
 
 
 @job
-def people_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_count_by_age(spark: SparkSession, data_dir: str, unknown_as: str | None = None) -> DataFrame:
     """How many persons in the JSON files are of each age; those without an age form one row."""
-    return count_by_age(_json_people(spark, data_dir))
+    return count_by_age(_json_people(spark, data_dir, unknown_as))
 
 
 @job
-def people_sources_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_sources_merge(spark: SparkSession, data_dir: str, unknown_as: str | None = None) -> DataFrame:
     """One row per distinct trimmed name and age, with the number of its records in each of the three formats."""
-    parsed = [
-        formats.parse_people_text(people_lines(spark, data_dir, "txt")),
-        formats.parse_people_csv(people_lines(spark, data_dir, "csv"), age_padding=formats.SPACE_OR_TAB),
-        formats.parse_people_json(people_lines(spark, data_dir, "json")),
-    ]
-    people = good_records(reduce(DataFrame.unionByName, parsed)).withColumn("name", F.trim("name"))
-    counts = (F.count_if(F.col("file_type") == kind).alias(f"{kind}_records") for kind in ("txt", "csv", "json"))
+    parsers = {
+        "txt": formats.parse_people_text,
+        "csv": lambda lines: formats.parse_people_csv(lines, age_padding=formats.SPACE_OR_TAB),
+        "json": formats.parse_people_json,
+    }
+    # The lines pass all three parsers in one scan, and each parser sees the text of its own format only.
+    rows = people_lines(spark, data_dir, None, unknown_as).select("file_type", "line_no", F.col("line").alias("text"))
+    for kind, parse in parsers.items():
+        parsed = parse(rows.withColumn("line", F.when(F.col("file_type") == kind, F.col("text"))))
+        rows = parsed.select(*rows.columns, F.when(F.col("status") == GOOD, F.struct("name", "age")).alias(kind))
+    person = F.coalesce(*parsers)
+    people = rows.select("file_type", F.trim(person["name"]).alias("name"), person["age"].alias("age"))
+    counts = (F.count_if(F.col("file_type") == kind).alias(f"{kind}_records") for kind in parsers)
     return people.where("name != '' AND age IS NOT NULL").groupBy("name", "age").agg(*counts)
 
 
@@ -101,13 +119,24 @@ def count_by_age(people: DataFrame) -> DataFrame:
     return people.groupBy("age").agg(F.count("*").alias("people"))
 
 
-def people_lines(spark: SparkSession, data_dir: str, file_type: str) -> DataFrame:
-    """The lines of the txt, csv or json files."""
-    return read_lines(spark, data_dir, "people_lines").where(F.col("file_type") == file_type)
-
-
-def _json_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(good_records(formats.parse_people_json(people_lines(spark, data_dir, "json"))), PERSON)
+def people_lines(
+    spark: SparkSession, data_dir: str, file_type: str | None, unknown_as: str | None = None, numbered: bool = True
+) -> DataFrame:
+    """The lines of the txt, csv or json files, or of them all."""
+    if unknown_as not in (None, *FILE_TYPES):
+        raise ValueError(f"unknown_as must be one of {', '.join(FILE_TYPES)}, not {unknown_as!r}")
+    texts = text_location(spark, data_dir, "people_lines")
+    if texts and not unknown_as and (unknown := files_of_unknown_type(spark, texts.path)):
+        raise ValueError(f"{len(unknown)} files, such as {unknown[0]}, are of no known format; state it as unknown_as")
+    lines = read_lines(spark, data_dir, "people_lines", numbered)
+    if unknown_as:
+        lines = lines.fillna({"file_type": unknown_as})
+    return lines.where(F.col("file_type") == file_type) if file_type else lines
+
+
+def _json_people(spark: SparkSession, data_dir: str, unknown_as: str | None) -> DataFrame:
+    lines = people_lines(spark, data_dir, "json", unknown_as, numbered=False)
+    return conform(good_records(formats.parse_people_json(lines)), PERSON)
 
 
 def _load_people(parsed: DataFrame, output_dir: str | None) -> DataFrame:

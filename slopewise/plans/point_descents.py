@@ -1,26 +1,35 @@
-"""Gradient descent over ``point_lines``. None of these jobs gives a row if there are no points."""
+"""Gradient descent over the points with `feature_count` features. No job gives a row if there are no such points."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import elements, if_finite, named
+from slopewise.functions.columns import if_finite
 from slopewise.operators import resampling, stepwise, validation
 from slopewise.operators.descent import DIVERGED, AdaptiveDescent, Descent, descend, descend_and_compare
 from slopewise.operators.lookup import attach
 from slopewise.operators.matrices import summarize_vectors
 from slopewise.operators.models import LinearModel, load_model, mean_squared_error, save_model
 from slopewise.operators.scaling import Scaling
-from slopewise.plans.points import FEATURES, FOLDS, WEIGHTS, features_and_label, point_moments, read_points
+from slopewise.plans.points import (
+    FEATURE_COUNT,
+    FOLDS,
+    feature_names,
+    features_and_label,
+    point_moments,
+    read_points,
+    weight_columns,
+)
 from slopewise.registry import job
+from slopewise.sources.files import from_records
 from slopewise.storage.caching import cached
 from slopewise.storage.folders import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
-PLAIN_DESCENT = Descent(step_size=0.1)
-SEARCHED_STEP_SIZES = [1e-10, 1e-8, 0.01, 0.1, 1.0, 2.0]
+SEARCHED_STEP_SIZES = (1e-10, 1e-8, 0.01, 0.1, 1.0, 2.0)
 TUNING_CANDIDATES = [
     AdaptiveDescent(),
     *(Descent(size, steps, Scaling.STANDARDIZED, tolerance=0) for size in (1.0, 0.3) for steps in (200, 20)),
@@ -28,51 +37,65 @@ TUNING_CANDIDATES = [
 TUNING_FOLDS = 4
 
 # An error within this share of the lowest possible one, or within this much of it, counts as having reached it.
-_OPTIMUM_TOLERANCE = 1e-9
+_OPTIMUM_TOLERANCE = 1e-7
 
 
 @job
-def point_descent_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_descent_with_intercept(
+    spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT, step_size: float = 0.1, max_steps: int = 100
+) -> DataFrame:
     """Train a model with intercept on the unscaled features, and report its training error."""
-    fit = descend(point_moments(spark, data_dir), PLAIN_DESCENT)
-    return fit.select("n", *elements("weights", WEIGHTS), "intercept", "steps_run", "mse")
+    fit = descend(point_moments(spark, data_dir, feature_count), Descent(step_size, max_steps))
+    return fit.select("n", *weight_columns(feature_count), "intercept", "steps_run", "mse")
 
 
 @job
-def point_descent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_descent_predictions(
+    spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT, step_size: float = 0.1, max_steps: int = 100
+) -> DataFrame:
     """Every point's label beside the prediction of the model that `point_descent_with_intercept` trains."""
-    fit = descend(point_moments(spark, data_dir), PLAIN_DESCENT).select("intercept", "weights")
-    prediction = if_finite(LinearModel.in_columns(len(FEATURES)).predict_vector("features"))
-    return attach(read_points(spark, data_dir), fit, []).select("line_id", "label", prediction.alias("prediction"))
+    fit = descend(point_moments(spark, data_dir, feature_count), Descent(step_size, max_steps))
+    points = attach(read_points(spark, data_dir, feature_count), fit.select("intercept", "weights"), [])
+    prediction = if_finite(LinearModel.in_columns(feature_count).predict_vector("features"))
+    return points.select("line_id", "label", prediction.alias("prediction"))
 
 
 @job
-def point_descent_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def point_descent_save_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_count: int = FEATURE_COUNT,
+    step_size: float = 1e-8,
+    max_steps: int = 100,
+) -> DataFrame:
     """Train a model without intercept, save it, load it again, and show that both score the points alike."""
     folder = output_folder(spark, output_dir, "descent-model")
-    method = Descent(step_size=1e-8, with_intercept=False)
-    with cached(read_points(spark, data_dir).select("label", "features")) as points:
-        fit = checkpoint(descend(summarize_vectors(points, features_and_label()), method))
+    method, weights = Descent(step_size, max_steps, with_intercept=False), weight_columns(feature_count)
+    with cached(read_points(spark, data_dir, feature_count, numbered=False).select("label", "features")) as points:
+        fit = descend(summarize_vectors(points, features_and_label()), method)
+        trained = fit.collect()
+        fit = from_records(spark, trained, fit.schema)
         save_model(fit, folder)
-        trained, loaded = fit.first(), load_model(folder)
-        if loaded is None:
-            return fit.select("n", *elements("weights", WEIGHTS), "steps_run", "mse", F.col("mse").alias("loaded_mse"))
-        report = points.agg(
-            F.count("*").alias("n"),
-            *named(dict(zip(WEIGHTS, loaded.weights, strict=True))),
-            F.lit(trained.steps_run).alias("steps_run"),
-            mean_squared_error("label", LinearModel.from_row(trained).predict_vector("features")).alias("mse"),
-            mean_squared_error("label", loaded.predict_vector("features")).alias("loaded_mse"),
-        )
-        return checkpoint(report)
+        if (loaded := load_model(folder)) is None:
+            return fit.select("n", *weights, "steps_run", "mse", F.col("mse").alias("loaded_mse"))
+        mse, loaded_mse = points.agg(
+            mean_squared_error("label", LinearModel.from_row(trained[0]).predict_vector("features")),
+            mean_squared_error("label", loaded.predict_vector("features")),
+        ).first()
+    errors = {"mse": F.lit(mse).cast("double"), "loaded_mse": F.lit(loaded_mse).cast("double")}
+    return fit.withColumns({"weights": F.array(*loaded.weights), **errors}).select("n", *weights, "steps_run", *errors)
 
 
 @job
-def point_descent_rescaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_descent_rescaled(
+    spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT, step_size: float = 1.0, max_steps: int = 200
+) -> DataFrame:
     """Descend on standardized features, and give each coefficient both as fitted and converted back to raw units."""
-    fit = descend(point_moments(spark, data_dir), Descent(1.0, 200, Scaling.STANDARDIZED, tolerance=0))
+    method = Descent(step_size, max_steps, Scaling.STANDARDIZED, tolerance=0)
+    fit = descend(point_moments(spark, data_dir, feature_count), method)
     terms = F.arrays_zip(
-        F.lit([*FEATURES, "intercept"]),
+        F.lit([*feature_names(feature_count), "intercept"]),
         F.concat("weights", F.array("intercept")),
         F.concat("raw_weights", F.array("raw_intercept")),
     )
@@ -80,11 +103,17 @@ def point_descent_rescaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def point_step_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_step_size_search(
+    spark: SparkSession,
+    data_dir: str,
+    feature_count: int = FEATURE_COUNT,
+    step_sizes: Sequence[float] = SEARCHED_STEP_SIZES,
+    max_steps: int = 600,
+) -> DataFrame:
     """Try several step sizes on the unscaled features, to see which stall, which work and which diverge."""
-    methods = [Descent(size, max_steps=600, divergence_bound=1e9) for size in SEARCHED_STEP_SIZES]
-    return descend(point_moments(spark, data_dir), *methods).select(
-        F.get(F.lit(SEARCHED_STEP_SIZES), "method").alias("step_size"),
+    methods = [Descent(float(size), max_steps, divergence_bound=1e9) for size in step_sizes]
+    return descend(point_moments(spark, data_dir, feature_count), *methods).select(
+        F.get(F.lit([method.step_size for method in methods]), "method").alias("step_size"),
         "outcome",
         "steps_run",
         F.when(F.col("outcome") != DIVERGED, F.col("mse")).alias("mse"),
@@ -92,39 +121,50 @@ def point_step_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def point_descent_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run 600 steps and write the model and its error after each; a restart goes on from the last saved step."""
-    folder = output_folder(spark, output_dir, "loss-curve")
-    curve = stepwise.loss_curve(point_moments(spark, data_dir), Descent(0.1, 600), folder, steps_per_save=200)
-    return curve.select("step_no", *elements("weights", WEIGHTS), "intercept", "mse")
+def point_descent_resumable(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_count: int = FEATURE_COUNT,
+    step_size: float = 0.1,
+    max_steps: int = 600,
+) -> DataFrame:
+    """Run all steps and write the model and its error after each; a restart goes on from the last saved step."""
+    folder, stats = output_folder(spark, output_dir, "loss-curve"), point_moments(spark, data_dir, feature_count)
+    curve = stepwise.loss_curve(stats, Descent(step_size, max_steps), folder, steps_per_save=200)
+    return curve.select("step_no", *weight_columns(feature_count), "intercept", "mse")
 
 
 @job
-def point_descent_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_descent_to_optimum(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Descend until the error is that of the exact least-squares model, and log a warning if it is not reached."""
-    fit = checkpoint(descend_and_compare(point_moments(spark, data_dir), AdaptiveDescent()))
+    fit = checkpoint(descend_and_compare(point_moments(spark, data_dir, feature_count), AdaptiveDescent()))
     if (found := fit.first()) and not _is_at_optimum(found.mse, found.lowest_mse):
         log.warning("After %d steps the error is %s, but %s is possible", found.steps_run, found.mse, found.lowest_mse)
     intercept = F.col("raw_intercept").alias("intercept")
-    return fit.select("n", *elements("raw_weights", WEIGHTS), intercept, "steps_run", "mse")
+    return fit.select("n", *weight_columns(feature_count, "raw_weights"), intercept, "steps_run", "mse")
 
 
 @job
-def point_minibatch_descent(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+def point_minibatch_descent(
+    spark: SparkSession, data_dir: str, seed: int = 1, feature_count: int = FEATURE_COUNT, steps: int = 200
+) -> DataFrame:
     """Train by stochastic descent, each step on a fresh random tenth of the points, and score on all of them."""
-    points = read_points(spark, data_dir)
-    fit = resampling.minibatch_descent(points, features_and_label(), fraction=0.1, steps=200, seed=seed)
-    return fit.select("n", *elements("weights", WEIGHTS), "intercept", "steps_run", "mse")
+    points = read_points(spark, data_dir, feature_count, numbered=False)
+    fit = resampling.minibatch_descent(points, features_and_label(), fraction=0.1, steps=steps, seed=seed)
+    return fit.select("n", *weight_columns(feature_count), "intercept", "steps_run", "mse")
 
 
 @job
-def point_tuned_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def point_tuned_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_count: int = FEATURE_COUNT
+) -> DataFrame:
     """Tune a descent on four fifths of the points, save the model, and predict the held-out fifth with the saved copy.
 
     The held-out points are fold 0 of `point_cross_validation`. The settings are chosen by a cross-validation of their
     own within the other points, so the held-out labels have no say in the model.
     """
-    points = read_points(spark, data_dir)
+    points = read_points(spark, data_dir, feature_count)
     is_held_out = F.pmod("line_id", FOLDS) == 0
     training = points.where(~is_held_out).withColumn("fold", F.pmod(F.xxhash64("line_id"), TUNING_FOLDS))
     folder = output_folder(spark, output_dir, "tuned-model")

@@ -1,4 +1,7 @@
-"""Loading and exact fits over ``point_lines``: text ``label,f1 ... f8``, all files together one data set."""
+"""Loading and exact fits over ``point_lines``: text ``label,f1 f2 ...``, all files together one data set.
+
+A job with a `feature_count` uses the points that have exactly so many features.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +19,6 @@ from slopewise.sources.tables import read_lines
 from slopewise.storage.folders import output_folder
 
 FEATURE_COUNT = 8
-FEATURES = [f"f{number}" for number in range(1, FEATURE_COUNT + 1)]
-WEIGHTS = [f"w{number}" for number in range(1, FEATURE_COUNT + 1)]
 FOLDS = 5
 
 
@@ -29,27 +30,27 @@ def point_text_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def point_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_standardize(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """The points with every feature standardized over the whole data set, ready for any gradient method."""
-    points = read_points(spark, data_dir).select("line_id", "label", "features")
-    return standardize_features(points, "features", FEATURE_COUNT)
+    points = read_points(spark, data_dir, feature_count).select("line_id", "label", "features")
+    return standardize_features(points, "features", feature_count)
 
 
 @job
-def point_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_least_squares(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """The exact least-squares model of all points, as one row; all but n is null if it is not determined."""
-    fit = least_squares.solve_matrices(point_moments(spark, data_dir))
+    fit = least_squares.solve_matrices(point_moments(spark, data_dir, feature_count))
     model = (F.first(name).alias(name) for name in ("weights", "intercept", "mse"))
     always_one_row = fit.agg(F.zeroifnull(F.sum("n")).alias("n"), *model)
-    return always_one_row.select("n", *elements("weights", WEIGHTS), "intercept", "mse")
+    return always_one_row.select("n", *weight_columns(feature_count), "intercept", "mse")
 
 
 @job
-def point_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_feature_screening(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """How well each feature predicts the label alone: their correlation, and the line on it with its error."""
     line = Moments("x", "y")
-    return least_squares.solve(predictor_moments(point_moments(spark, data_dir), line), line).select(
-        F.get(F.lit(FEATURES), "predictor").alias("feature"),
+    return least_squares.solve(predictor_moments(point_moments(spark, data_dir, feature_count), line), line).select(
+        F.get(F.lit(feature_names(feature_count)), "predictor").alias("feature"),
         line.correlation("x", "y").alias("correlation"),
         "intercept",
         F.get("weights", 0).alias("slope"),
@@ -58,12 +59,12 @@ def point_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def point_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_collinearity(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Which features nearly repeat the others: each one's R squared on the rest, variance inflation and angle."""
-    factors = least_squares.inflation_factors(point_moments(spark, data_dir))
+    factors = least_squares.inflation_factors(point_moments(spark, data_dir, feature_count))
     r_squared = 1 - 1 / F.col("inflation")
     return factors.select(F.posexplode("inflations").alias("predictor", "inflation")).select(
-        F.get(F.lit(FEATURES), "predictor").alias("feature"),
+        F.get(F.lit(feature_names(feature_count)), "predictor").alias("feature"),
         r_squared.alias("r_squared"),
         "inflation",
         angle_degrees(F.sqrt(r_squared)).alias("angle_degrees"),
@@ -71,24 +72,28 @@ def point_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def point_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_cross_validation(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """The least-squares model's error on unseen points by five-fold cross-validation, with folds dealt by line_id."""
-    points = read_points(spark, data_dir).withColumn("fold", F.pmod("line_id", FOLDS))
+    points = read_points(spark, data_dir, feature_count).withColumn("fold", F.pmod("line_id", FOLDS))
     return validation.cross_validate(points, features_and_label(), "fold", FOLDS)
 
 
 @job
-def point_sampled_fit(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+def point_sampled_fit(
+    spark: SparkSession, data_dir: str, seed: int = 1, feature_count: int = FEATURE_COUNT
+) -> DataFrame:
     """A least-squares model of a random tenth of the points, but about a thousand at least, scored on all of them."""
-    points = read_points(spark, data_dir)
+    points = read_points(spark, data_dir, feature_count, numbered=False)
     fit = resampling.fit_on_sample(points, features_and_label(), fraction=0.1, min_rows=1000, seed=seed)
-    return fit.select("n", "sample_size", *elements("weights", WEIGHTS), "intercept", "mse")
+    return fit.select("n", "sample_size", *weight_columns(feature_count), "intercept", "mse")
 
 
 @job
-def point_ml_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def point_ml_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_count: int = FEATURE_COUNT
+) -> DataFrame:
     """Fit the points with Spark ML, save the model for tools that load that format, and predict every point with it."""
-    points = read_points(spark, data_dir)
+    points = read_points(spark, data_dir, feature_count)
     if points.isEmpty():
         return points.select("line_id", "label", F.lit(None).cast("double").alias("prediction"))
     folder = output_folder(spark, output_dir, "ml-model")
@@ -96,9 +101,9 @@ def point_ml_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark_ml.predict_with_saved(points, folder).select("line_id", "label", "prediction")
 
 
-def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that have exactly eight features: line_id, file_name, line_no, label and features."""
-    return good_records(parse_points(read_lines(spark, data_dir, "point_lines"), FEATURE_COUNT))
+def read_points(spark: SparkSession, data_dir: str, feature_count: int | None, numbered: bool = True) -> DataFrame:
+    """The points with so many features, or with any number: the columns of `read_lines`, label and features."""
+    return good_records(parse_points(read_lines(spark, data_dir, "point_lines", numbered), feature_count))
 
 
 def features_and_label() -> Column:
@@ -106,6 +111,16 @@ def features_and_label() -> Column:
     return F.array_append("features", F.col("label"))
 
 
-def point_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_moments(spark: SparkSession, data_dir: str, feature_count: int) -> DataFrame:
     """The matrix moments of all points: one row, or none without points."""
-    return summarize_vectors(read_points(spark, data_dir), features_and_label())
+    return summarize_vectors(read_points(spark, data_dir, feature_count, numbered=False), features_and_label())
+
+
+def feature_names(feature_count: int) -> list[str]:
+    """f1, f2 and so on."""
+    return [f"f{number}" for number in range(1, feature_count + 1)]
+
+
+def weight_columns(feature_count: int, weights: str = "weights") -> list[Column]:
+    """A select list with the elements of an array of weights as w1, w2 and so on."""
+    return elements(weights, [f"w{number}" for number in range(1, feature_count + 1)])

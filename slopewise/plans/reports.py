@@ -35,7 +35,7 @@ def regression_reports_run(spark: SparkSession, data_dir: str, output_dir: str |
         output_folder(spark, output_dir, "regression-reports"),
         {"multivar_csv_statistics": lambda: measurements.multivar_csv_statistics(spark, data_dir)},
         {
-            "pair_closed_form_report": lambda: pairs.closed_form_report(stats()),
+            "pair_closed_form_report": lambda: pairs.closed_form_report(points, stats()),
             "pair_descent_unit_scaled": lambda: pairs.unit_descent_report(stats()),
             "pair_descent_predictions": lambda: pairs.unit_descent_predictions(points, stats()),
             "pair_descent_standardized": lambda: pairs.standardized_descent_report(stats()),
@@ -44,9 +44,12 @@ def regression_reports_run(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def record_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def record_reports_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unknown_as: str | None = None
+) -> DataFrame:
     """Write the typed people, student, body and purchase records and the reports on them; resumes after a stop."""
     folder = output_folder(spark, output_dir, "record-reports")
+    people_lines = people.people_lines(spark, data_dir, None, unknown_as)
 
     def written(name: str) -> DataFrame:
         return spark.read.parquet((folder / name).path)
@@ -55,7 +58,7 @@ def record_reports_run(spark: SparkSession, data_dir: str, output_dir: str | Non
         return conform(formats.good_records(parsed), record, keep=["line_id"])
 
     def persons(parse: Callable[[DataFrame], DataFrame], file_type: str) -> DataFrame:
-        return typed(parse(people.people_lines(spark, data_dir, file_type)), PERSON)
+        return typed(parse(people_lines.where(F.col("file_type") == file_type)), PERSON)
 
     def students() -> DataFrame:
         return typed(formats.parse_students(read_lines(spark, data_dir, "student_lines")), STUDENT)

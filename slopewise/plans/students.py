@@ -22,8 +22,8 @@ def student_tsv_load(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def student_department_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head count of each department, as its name is written, with the mean, maximum and spread of the ages."""
-    students = good_records(parse_students(read_lines(spark, data_dir, "student_lines")))
+    students = good_records(parse_students(read_lines(spark, data_dir, "student_lines", numbered=False)))
     age = Moments("age")
     return summarize(students, ["dept"], age, extra=[F.max("age").alias("max_age")]).select(
-        "dept", age.n.alias("students"), "mean_age", "max_age", age.sd("age").alias("sd_age")
+        "dept", age.n.alias("students"), *age.named_means("age"), "max_age", age.sd("age").alias("sd_age")
     )

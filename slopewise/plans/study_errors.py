@@ -7,14 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import as_rows
+from slopewise.functions.columns import as_rows, elements, is_finite
 from slopewise.operators import least_squares
-from slopewise.operators.models import LinearModel
+from slopewise.operators.lookup import attach
+from slopewise.operators.models import LinearModel, mean_squared_error
 from slopewise.operators.moments import Moments, summarize
 from slopewise.operators.selection import top_distinct
 from slopewise.plans.observations import observed_before, read_observations
 from slopewise.plans.study_fits import TRAINING_CUTOFF
 from slopewise.registry import job
+from slopewise.storage.folders import output_folder
 
 
 class CandidateLine(NamedTuple):
@@ -34,6 +36,8 @@ CANDIDATE_LINES = (
 PERCENTS = [1, 5, 25, 50, 75, 95, 99]
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+# Keeps rounding from making outliers in a study that its plane fits exactly.
+MIN_OUTLIER_RESIDUAL = 0.001
 
 
 @job
@@ -65,14 +69,42 @@ def candidate_line_errors(
     spark: SparkSession, data_dir: str, candidates: Sequence[CandidateLine] = CANDIDATE_LINES
 ) -> DataFrame:
     """The mean squared error of a few hand-written lines in every study."""
-    line = Moments("x1", "y")
-    each_candidate = as_rows(
-        CandidateLine._fields,
-        ([F.lit(name), F.lit(float(intercept)), F.lit(float(slope))] for name, intercept, slope in candidates),
+    lines = {name: LinearModel(F.lit(float(intercept)), [F.lit(float(slope))]) for name, intercept, slope in candidates}
+    y = F.when(is_finite("x1", "y"), F.col("y"))
+    errors = F.array(*(mean_squared_error(y, line.predict("x1")) for line in lines.values()))
+    stats = read_observations(spark, data_dir).groupBy("study_id").agg(F.count(y).alias("n"), errors.alias("errors"))
+    each = as_rows(["candidate", "n", "mse"], ([F.lit(name), "n", F.get("errors", i)] for i, name in enumerate(lines)))
+    return stats.select("study_id", each)
+
+
+@job
+def study_outlier_refit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: float = 3.0
+) -> DataFrame:
+    """Fit each study's plane, set aside rows over `limit` root mean squared errors away, and fit again on the rest.
+
+    The outliers are written to `output_dir` with their obs_id, study_id and residual.
+    """
+    rows = read_observations(spark, data_dir).where(is_finite("x1", "x2", "y"))
+    first = least_squares.fit(rows, "y", ["x1", "x2"], ["study_id"])
+    first = first.withColumnsRenamed({"n": "all", "mse": "first_mse"})
+    residual = F.col("y") - LinearModel.in_columns(2).predict("x1", "x2")
+    bound = F.greatest(limit * F.sqrt("first_mse"), F.lit(MIN_OUTLIER_RESIDUAL))
+    is_outlier = F.coalesce(F.abs(residual) > bound, F.lit(False))
+    judged = attach(rows, first, ["study_id"], "inner", row_count="all")
+    outliers = judged.where(is_outlier).select("obs_id", "study_id", residual.alias("residual"))
+    output_folder(spark, output_dir, "outliers").publish(outliers)
+
+    second = least_squares.fit(judged.withColumn("y", F.when(~is_outlier, F.col("y"))), "y", ["x1", "x2"], ["study_id"])
+    return second.join(first.select("study_id", "all", "first_mse"), "study_id").select(
+        "study_id",
+        F.col("all").alias("n"),
+        "first_mse",
+        (F.col("all") - F.col("n")).alias("outliers"),
+        "intercept",
+        *elements("weights", ["b1", "b2"]),
+        "mse",
     )
-    stats = summarize(read_observations(spark, data_dir), ["study_id"], line).select("*", each_candidate)
-    mse = LinearModel(F.col("intercept"), [F.col("slope")]).mse(line)
-    return stats.select("study_id", "candidate", "n", mse.alias("mse"))
 
 
 @job

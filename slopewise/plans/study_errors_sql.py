@@ -31,3 +31,17 @@ HOLDOUT_ERRORS = f"""
           FROM {PLANE_ROWS} LEFT JOIN {exact_fit(_TRAINING_ROWS, "study_id", "y", ["x1", "x2"])} USING (study_id)
           WHERE observed_at IS NOT NULL)
     GROUP BY study_id"""
+
+_JUDGED = f"""(
+    SELECT obs_id, study_id, x1, x2, y, mse AS first_mse, y - (intercept + b1 * x1 + b2 * x2) AS residual,
+           coalesce(abs(residual) > greatest(3 * sqrt(mse), 0.001), false) AS is_outlier
+    FROM {PLANE_ROWS} JOIN ({STUDY_PLANES}) USING (study_id))"""
+_INLIERS = f"(SELECT study_id, x1, x2, y FROM {_JUDGED} WHERE NOT is_outlier)"
+
+OUTLIERS = f"SELECT obs_id, study_id, residual FROM {_JUDGED} WHERE is_outlier"
+
+PLANES_WITHOUT_OUTLIERS = f"""
+    SELECT counts.*, intercept, b1, b2, mse
+    FROM (SELECT study_id, count(*) AS n, first_mse, count(*) FILTER (is_outlier) AS outliers
+          FROM {_JUDGED} GROUP BY ALL) AS counts
+    JOIN {exact_fit(_INLIERS, "study_id", "y", ["x1", "x2"])} USING (study_id)"""

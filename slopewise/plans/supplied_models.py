@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.columns import named
 from slopewise.operators import least_squares
 from slopewise.operators.lookup import attach
-from slopewise.operators.models import LinearModel
+from slopewise.operators.models import LinearModel, with_sure_errors
 from slopewise.operators.moments import Moments, summarize
 from slopewise.operators.selection import latest
 from slopewise.plans.observations import MEASURES, PREDICTORS, read_observations
@@ -17,6 +17,9 @@ from slopewise.registry import job
 from slopewise.sources.tables import read_table
 from slopewise.storage.folders import output_folder
 
+# A model whose errors are below this share of the responses' size is perfect, but for rounding.
+_ROUNDING = 1e-12
+
 
 @job
 def model_unscale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +50,13 @@ def model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Models meet their study's moments, not its rows, so many models for a large study cost no more than for a small one.
     """
-    moments, model = Moments(*MEASURES), supplied_model()
-    stats = summarize(read_observations(spark, data_dir), ["study_id"], moments)
-    is_usable = model.is_usable()
-    return attach(read_table(spark, data_dir, "supplied_models"), stats, ["study_id"]).select(
-        "model_id",
-        "study_id",
-        F.zeroifnull("n").alias("n"),
-        F.when(is_usable, model.mse(moments)).alias("mse"),
-        F.when(is_usable, model.bias(moments)).alias("bias"),
+    rows, moments, model = read_observations(spark, data_dir), Moments(*MEASURES), supplied_model()
+    stats = summarize(rows, ["study_id"], moments)
+    scored = attach(read_table(spark, data_dir, "supplied_models"), stats, ["study_id"])
+    scored = scored.withColumn("mse", F.when(model.is_usable(), model.mse(moments)))
+    bias = F.when(model.is_usable(), model.bias(moments))
+    return with_sure_errors(scored, rows, ["study_id"], moments, model).select(
+        "model_id", "study_id", F.zeroifnull("n").alias("n"), "mse", bias.alias("bias")
     )
 
 
@@ -63,16 +64,20 @@ def model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_refit_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which current models are worth replacing: each one's error on its study beside that of a fresh exact fit.
 
-    The gain is the share of the error that refitting would remove; it is null if no fit is determined.
+    The gain is the share of the error that refitting would remove. It is 0 for a model that is already perfect, and
+    null if no fit is determined.
     """
-    moments = Moments(*MEASURES)
-    stats = summarize(read_observations(spark, data_dir), ["study_id"], moments).where(moments.n > 0)
-    refits = least_squares.solve(stats, moments, prefix="refit_")
-    return (
-        refits.join(current_models(read_table(spark, data_dir, "supplied_models")), "study_id")
-        .select("study_id", "model_id", "n", supplied_model().mse(moments).alias("mse"), "refit_mse")
-        .withColumn("gain", 1 - F.try_divide("refit_mse", "mse"))
-    )
+    rows, moments, model = read_observations(spark, data_dir), Moments(*MEASURES), supplied_model()
+    stats = summarize(rows, ["study_id"], moments).where(moments.n > 0)
+    refits = least_squares.solve_and_check(stats, rows, ["study_id"], moments)
+    refits = refits.select("study_id", *moments.names, F.col("mse").alias("refit_mse"))
+    both = refits.join(current_models(read_table(spark, data_dir, "supplied_models")), "study_id")
+    both = with_sure_errors(both.withColumn("mse", model.mse(moments)), rows, ["study_id"], moments, model)
+
+    removable = F.col("mse") - F.col("refit_mse")
+    rounding = _ROUNDING**2 * moments.dot("y", "y") / moments.n
+    gain = F.when(removable <= rounding, 0.0).otherwise(F.try_divide(removable, "mse"))
+    return both.select("study_id", "model_id", "n", "mse", "refit_mse", gain.alias("gain"))
 
 
 def supplied_model() -> LinearModel:

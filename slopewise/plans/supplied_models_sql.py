@@ -30,6 +30,6 @@ MODEL_ERRORS = f"""
 
 REFIT_GAINS = f"""
     SELECT study_id, model_id, scored.n, scored.mse, refit.mse AS refit_mse,
-           1 - refit.mse / nullif(scored.mse, 0) AS gain
+           if(scored.mse <= refit.mse, 0, 1 - refit.mse / scored.mse) AS gain
     FROM ({MODEL_ERRORS}) AS scored JOIN ({THREE_PREDICTOR_MODELS}) AS refit USING (study_id)
     WHERE scored.n > 0 AND model_id IN (SELECT model_id FROM ({CURRENT_MODELS}))"""

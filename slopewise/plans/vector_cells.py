@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions import vectors
-from slopewise.functions.columns import named
+from slopewise.functions.columns import evaluated_once, named
 from slopewise.functions.scalars import angle_degrees
 from slopewise.operators import least_squares
+from slopewise.operators.matrices import summarize_vectors
 from slopewise.operators.moments import Moments, summarize_cells
 from slopewise.operators.scaling import Scaling, rescale_cells
 from slopewise.operators.summaries import correlation_matrix
@@ -70,10 +71,23 @@ def vector_pair_angle(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_pair_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line that predicts w from v within each row, with its error."""
     fits = least_squares.solve(summarize_cells(read_table(spark, data_dir, "vector_pairs"), _V_AND_W), _V_AND_W)
-    return fits.select("pair_id", "n", "intercept", F.get("weights", 0).alias("slope"), "mse")
+    lines = fits.select("pair_id", "n", "v", "w", evaluated_once("intercept", F.get("weights", 0).alias("slope")))
+    squares = F.zip_with("v", "w", lambda v, w: F.pow(w - (F.col("intercept") + F.col("slope") * v), 2))
+    return lines.select("pair_id", "n", "intercept", "slope", F.try_divide(vectors.total(squares), "n").alias("mse"))
 
 
 @job
 def embedding_correlations(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
     """The correlation between every two positions of the embeddings that have the full width and are all finite."""
     return correlation_matrix(read_table(spark, data_dir, "embeddings"), "embedding", width)
+
+
+@job
+def embedding_wide_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact least-squares model of the label on all positions, for each length that the embeddings have."""
+    rows = read_table(spark, data_dir, "embeddings").withColumn("feature_count", F.array_size("embedding"))
+    vector = F.array_append("embedding", F.col("label").cast("double"))
+    stats = summarize_vectors(rows.where("feature_count > 0 AND label IS NOT NULL"), vector, "feature_count")
+    fits = least_squares.solve_matrices(stats.where("n > 0"), min_eigenvalue=1e-8)
+    weights = F.when(F.isnotnull("intercept"), F.col("weights")).alias("weights")
+    return fits.select("feature_count", "n", weights, "intercept", "mse")

@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs. They give the same results in any other session."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,26 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_settings_lock = threading.RLock()
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The given settings override `SETTINGS`."""
     return SparkSession.builder.appName("slopewise").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the moment in which Spark reads them, and put the session's own values back."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -4,41 +4,70 @@ The CSV and JSON readers are for clean files and fail on the first bad line. For
 `read_text_lines` with a parser from `slopewise.sources.formats`.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slopewise.operators.positions import number_runs
+from slopewise.operators.lookup import attach
 from slopewise.sources.records import conform
 from slopewise.storage.folders import Folder
 
-# The last extension, or the one before it in a compressed file.
-_EXTENSION = r"\.(\w+)(?:\.(?:gz|bz2|zst))?\z"
+# The usual extensions of each type of text file. That of a compression may follow.
+FILE_TYPES = {"txt": "txt|text", "csv": "csv", "json": "json|jsonl|ndjson"}
+_TYPE_PATTERNS = {name: rf"(?i)\.({usual})(\.(gz|bz2|zst|lz4|snappy|deflate))?$" for name, usual in FILE_TYPES.items()}
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Every line of a file, or of all files under a folder: line_id, file_name, file_type, line_no and line.
 
-    `file_name` is the path inside the folder and `file_type` its extension. `line_id` is unique within this read.
-    Large files are still read in parallel splits; a line's number is its place in its split plus the lines of the
-    splits before.
+    `file_name` is the path inside the folder, and `file_type` is one of `FILE_TYPES` or null. `line_no` counts from 1
+    within a file, and `line_id` through all files in the order of their names, however Spark splits them. These two
+    take a first pass that counts the lines of each split, and are left out unless `numbered`. No text is copied.
     """
     source = Folder(spark, path)
-    folder_uri = source.uri().rpartition("/")[0] if source.is_file() else source.uri()
-    file_uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    file_type = F.coalesce(*(F.when(name.rlike(pattern), kind) for kind, pattern in _TYPE_PATTERNS.items()))
     lines = spark.read.text(source.path, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.substr(file_uri, F.lit(len(folder_uri) + 2)).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        name_within(source).alias("file_name"),
+        file_type.alias("file_type"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split"),
     )
-    file_type = F.lower(F.regexp_extract("file_name", _EXTENSION, 1))
-    numbered = number_runs(lines, ["file_name"], run="split_start", output="line_no")
-    return numbered.select("line_id", "file_name", file_type.alias("file_type"), "line_no", "line")
+    return _numbered(lines) if numbered else lines.drop("split")
+
+
+def name_within(source: Folder) -> Column:
+    """For a row that is read from a file or a folder, the path of its file inside that folder."""
+    folder_uri = source.uri().rpartition("/")[0] if source.is_file() else source.uri()
+    file_uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    scheme = r"\A\w+:/*"
+    return F.substr(F.regexp_replace(file_uri, scheme, ""), F.lit(len(re.sub(scheme, "", folder_uri)) + 2))
+
+
+def files_of_unknown_type(spark: SparkSession, path: str) -> list[str]:
+    """The files under a folder whose names fit none of the `FILE_TYPES`. None of them is opened."""
+    names = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return sorted(name for name in names if not any(re.search(pattern, name) for pattern in _TYPE_PATTERNS.values()))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's number is its place in its split plus the lines of the splits before. Windows see a row per split."""
+    lines, split = lines.withColumn("sequence", F.monotonically_increasing_id()), ["file_name", "split"]
+    splits = lines.groupBy(*split).agg(F.min("sequence").alias("first"), F.count("*").alias("size"))
+    in_order = {"line_id": Window.orderBy(*split), "line_no": Window.partitionBy("file_name").orderBy("split")}
+    splits = splits.withColumns({name: F.sum("size").over(order) - F.col("size") for name, order in in_order.items()})
+
+    place = F.col("sequence") - F.col("first") + 1
+    surprise = F.raise_error("the text files changed or were split anew since their lines were counted")
+    place = F.when(place.between(1, F.col("size")), place).otherwise(surprise)
+    numbers = {name: place + F.col(name) for name in in_order}
+    numbered = attach(lines, splits, split, row_count="size").withColumns(numbers)
+    return numbered.select("line_id", "file_name", "file_type", "line_no", "line")
 
 
 def read_csv(

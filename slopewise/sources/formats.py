@@ -94,14 +94,19 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     return parse_delimited(lines, PAIR, " ")
 
 
-def parse_points(lines: DataFrame, feature_count: int | None = None) -> DataFrame:
-    """``label,f1 f2 ...`` as a label and an array of features: exactly `feature_count` of them, or any number."""
+def parse_points(lines: DataFrame, feature_count: int | None = None, needs_label: bool = True) -> DataFrame:
+    """``label,f1 f2 ...`` as a label and an array of features: exactly `feature_count` of them, or any number.
+
+    Unless `needs_label`, the label may be empty, and is then null.
+    """
     digits = parsing.DECIMAL_CHARACTERS
-    has_shape = F.regexp_like("line", F.lit(rf"\A[{digits}]+,[{digits}][{digits} ]*\z"))
-    fields = F.split(F.replace(F.rtrim("line"), F.lit(","), F.lit(" ")), " ")
+    is_unlabelled = F.lit(not needs_label) & F.startswith("line", F.lit(","))
+    text = F.when(is_unlabelled, F.concat(F.lit("0"), "line")).otherwise(F.col("line"))
+    has_shape = F.regexp_like(text, F.lit(rf"\A[{digits}]+,[{digits}][{digits} ]*\z"))
+    fields = F.split(F.replace(F.rtrim(text), F.lit(","), F.lit(" ")), " ")
     numbers = F.when(has_shape, fields.try_cast("array<double>"))
     found = F.size("numbers") - 1
-    record = {"label": F.get("numbers", 0), "features": F.slice("numbers", 2, found)}
+    record = {"label": F.when(~is_unlabelled, F.get("numbers", 0)), "features": F.slice("numbers", 2, found)}
 
     # Looking for a value gives null rather than false if the array has a null, that is, a field that was no number.
     is_good = ~F.array_contains("numbers", float("nan")) & is_finite(F.array_min("numbers"), F.array_max("numbers"))

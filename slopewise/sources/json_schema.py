@@ -12,6 +12,8 @@ from slopewise.sources.formats import good_records, parse_json_objects
 # One token of a variant's printed schema: a field name with its colon, or a type that a table column cannot have.
 _SCHEMA_TOKEN = re.compile(r"(?:`(?:[^`]|``)*`|\w+):|(OBJECT<>|OBJECT|VARIANT|VOID|DECIMAL)(?:\(\d+,\d+\))?")
 _COLUMN_TYPES = {"OBJECT<>": "STRING", "OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
+# A string that is a key, which the group then holds, or any other string.
+_KEY_OR_STRING = r'''("(?:[^"\\]++|\\.)*+")\s*:|"(?:[^"\\]++|\\.)*+"'''
 
 
 def top_level_fields(lines: DataFrame) -> DataFrame:
@@ -36,12 +38,16 @@ def top_level_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def inferred_table(lines: DataFrame) -> DataFrame:
+def inferred_table(lines: DataFrame, max_keys: int = 10_000) -> DataFrame:
     """The objects as a table: line_id and a column for every key found, with nested objects as structs.
 
     A key whose values are of mixed kinds becomes text. A name that clashes with an earlier one when case is ignored
-    gets underscores appended.
+    gets underscores appended. Lines with more than about `max_keys` different keys, as when objects are keyed by ids,
+    are refused before any schema is built.
     """
+    keys = lines.select(F.explode(F.regexp_extract_all("line", F.lit(_KEY_OR_STRING), 1)).alias("key"))
+    if (count := keys.agg(F.approx_count_distinct("key")).first()[0]) > max_keys:
+        raise ValueError(f"about {count} different keys are too many for a table; see top_level_fields for a listing")
     documents = good_records(parse_json_objects(lines))
     merged = documents.select(F.schema_of_variant_agg("document")).first()[0]
     if merged in ("VOID", "OBJECT<>"):

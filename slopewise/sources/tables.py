@@ -50,9 +50,13 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(table_location(spark, data_dir, name).path)
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The lines of a set of text files: the table of that name, or else the files in ``<data_dir>/<name>``."""
-    text_files = Folder(spark, data_dir) / name
-    if text_files.exists() and not table_location(spark, data_dir, name).exists():
-        return read_text_lines(spark, text_files.path)
-    return read_table(spark, data_dir, name)
+def text_location(spark: SparkSession, data_dir: str, name: str) -> Folder | None:
+    """The folder of text files ``<data_dir>/<name>``, if it takes the place of the table of that name."""
+    texts = Folder(spark, data_dir) / name
+    return texts if texts.exists() and not table_location(spark, data_dir, name).exists() else None
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str, numbered: bool = True) -> DataFrame:
+    """The lines of a set of text files, from their table or folder. Only `numbered` promises line_id and line_no."""
+    texts = text_location(spark, data_dir, name)
+    return read_text_lines(spark, texts.path, numbered) if texts else read_table(spark, data_dir, name)

@@ -5,7 +5,6 @@ require.
 """
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,8 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_settings_lock = threading.Lock()
+from slopewise.session import with_settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Folder:
@@ -48,6 +48,11 @@ class Folder:
         """Whether a single file lies at this path."""
         return self._file_system.getFileStatus(self._location).isFile()
 
+    def version(self) -> str:
+        """The size and the time of last change of a single file, which tell it from another at the same path."""
+        status = self._file_system.getFileStatus(self._location)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without the hidden ones that Spark's readers skip too."""
         if not self.exists():
@@ -116,16 +121,9 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Fo
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them under the shared root, where losing an executor cannot change them.
 
-    Nothing needs the shuffles behind a checkpoint again, so Spark is asked to free their disk space at once. It reads
-    that setting when a DataFrame is made, and the session's own value is put back before any work starts.
+    Nothing needs the shuffles behind a checkpoint again, so Spark is asked to free their disk space at once.
     """
-    spark = rows.sparkSession
-    shared_root(spark)
-    with _settings_lock:
-        before = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
-            rows = rows.select("*")
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
+    shared_root(rows.sparkSession)
+    with with_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows = rows.select("*")
     return rows.checkpoint()

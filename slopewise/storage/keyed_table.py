@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from slopewise.operators.lookup import attach
 from slopewise.storage.folders import Folder
 
 MAX_PENDING_BATCHES = 32
@@ -43,10 +44,12 @@ class KeyedTable:
             kind, content = "changes" if parts else "snapshot", rows if is_merged else self._merge(rows)
         (self._folder / f"{batch_id:012d}-{kind}").publish(content)
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, one per key. Given a table of distinct keys, the others are dropped before any shuffle."""
         parts = self._current_parts()
         rows = self._folder.read_parts(parts, self._schema)
+        if among is not None and parts:
+            rows = attach(rows, among, among.columns, "inner")
         return self._merge(rows) if len(parts) > 1 else rows
 
     def superseded(self) -> list[str]:

@@ -3,30 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.operators.lookup import attach
 from slopewise.storage.folders import Folder
 
 LINES_PER_BLOCK = 100_000
 
-# Names that every file system takes for a folder, even after Spark has escaped them.
-_PORTABLE_NAME = r"\A[\w./ -]{1,80}\z"
+_INDEX = "data_set string, file_name string, n_lines bigint"
 # On a mounted folder, Hadoop would put a hidden checksum file beside each of the many small text files.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_lines(lines: DataFrame, folder: Folder) -> None:
-    """Write the column ``line`` into a new folder, with a subfolder ``file_name=<name>`` for each file.
+    """Write the column ``line`` into a new folder, each ``file_name`` apart in ``bucket=<n>/data_set=<label>``.
 
-    Lines are dealt out to the tasks in blocks of ``line_no``, so a huge file is written by many tasks as several
-    parts, each in order. A name that is too long or too unusual for a folder is replaced by its SHA-256.
+    Every name gets its label by the same rule: its plain characters, then a digest of the whole name. The Parquet
+    table ``_index`` gives the name and the number of lines for each label. Lines are dealt out in blocks of
+    ``line_no``, so a huge file is written by many tasks as several parts, each in order. Each task fills a bucket of
+    its own, so finishing the job takes one rename per task, however many files there are.
     """
-    name = F.col("file_name")
+    plain_part = F.left(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(40))
+    labelled = lines.withColumn("data_set", F.concat_ws("-", plain_part, F.left(F.sha2("file_name", 256), F.lit(32))))
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arranged = (
-        lines.withColumn("file_name", F.when(name.rlike(_PORTABLE_NAME), name).otherwise(F.sha2(name, 256)))
-        .repartition(tasks, name, F.floor(F.col("line_no") / LINES_PER_BLOCK))
-        .sortWithinPartitions(name, "line_no")
+        labelled.repartition(tasks, "data_set", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        .withColumn("bucket", F.spark_partition_id())
+        .sortWithinPartitions("bucket", "data_set", "line_no")
+        .select("bucket", "data_set", "line")
     )
-    folder.publish(arranged.select(name, "line"), partition_by=["file_name"], file_format="text", **_NO_CHECKSUM_FILES)
+    index = labelled.groupBy("data_set", "file_name").agg(F.count("*").alias("n_lines"))
+    with folder.appearing_whole() as attempt:
+        arranged.write.partitionBy("bucket", "data_set").options(**_NO_CHECKSUM_FILES).text(attempt.path)
+        index.write.parquet((attempt / "_index").path)
+
+
+def read_written_lines(folder: Folder) -> DataFrame:
+    """The ``line`` and the original ``file_name`` of everything that `write_lines` put into a folder."""
+    label = F.regexp_extract("_metadata.file_path", r"/data_set=([^/]+)/[^/]+\z", 1)
+    lines = folder.spark.read.text(folder.path, recursiveFileLookup=True)
+    lines = lines.select(label.alias("data_set"), F.col("value").alias("line"))
+    index = (folder / "_index" / "*.parquet").read(_INDEX)
+    return attach(lines, index, ["data_set"], row_count="n_lines").select("file_name", "line")
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:

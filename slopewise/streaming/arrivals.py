@@ -1,67 +1,73 @@
-"""Reading an input table as a stream of arriving files, and running a query until it has caught up with them."""
+"""Reading an input as a stream of arriving files, and running a query until it has caught up with them."""
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from slopewise.sources.tables import SCHEMAS, read_table, table_location
+from slopewise.session import with_settings
+from slopewise.sources.files import name_within
+from slopewise.sources.tables import SCHEMAS, read_table, table_location, text_location
 from slopewise.storage.folders import Folder
 
 # A batch takes at most this share of a table and this many bytes, so that a stop loses only a part of the work.
 MAX_BATCH_SHARE = 0.42
 MAX_BATCH_BYTES = 1024**4
-DELIVERIES = 3
 
 _MIN_DEALT_FILES = 6
 _MAX_ROWS_PER_DEALT_FILE = 200_000
 _QUICK_TO_WRITE = {"parquet.enable.dictionary": "false"}
-_NAMES_SAMPLED = 1000
+# State lives on the executors' disks rather than their heaps, and a batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, folder: Folder) -> DataFrame:
     """The rows of an input table as a stream, for a job that keeps its progress in `folder`.
 
     A table that is a folder is watched where it lies, and files added later are picked up by the next run. Spark takes
-    a file only as a whole, so a table that is one single file is first dealt into several.
+    a file only as a whole, so a table that is one single file is first dealt into several. If that file changes
+    afterwards, there is no telling which of its rows are new, and it is refused.
     """
-    source = table_location(spark, data_dir, name)
-    if source.is_file():
-        source = folder / "arrivals"
-        if not source.exists():
-            rows = read_table(spark, data_dir, name)
-            rows_per_file = min(math.ceil(rows.count() / _MIN_DEALT_FILES), _MAX_ROWS_PER_DEALT_FILE)
-            source.publish(rows, maxRecordsPerFile=rows_per_file, **_QUICK_TO_WRITE)
-    batch_bytes = min(math.ceil(source.size() * MAX_BATCH_SHARE), MAX_BATCH_BYTES) or MAX_BATCH_BYTES
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(source.path)
-
-
-def replay_in_name_order(lines: DataFrame, folder: Folder, process: Callable[[DataFrame], None]) -> None:
-    """Replay stored lines as a few deliveries of whole text files, in the order of their names.
-
-    After each delivery, `process` is called with the stream of ``inbox`` in the folder. A delivery is a subfolder
-    there and appears all at once, so a batch never sees half a file, however many tasks wrote it. A delivery made
-    before a restart is not repeated, and further ones may be moved into the inbox from elsewhere between runs.
+    table = table_location(spark, data_dir, name)
+    source = folder / f"arrivals-{table.version()}" if table.is_file() else table
+    if any(entry.startswith("arrivals") and (folder / entry).path != source.path for entry in folder.names()):
+        raise ValueError(
+            f"{table.path} has changed since the stream in {folder.path} began; "
+            "start anew in another output folder, or keep a growing table as a folder of files"
+        )
+    if table.is_file() and not source.exists():
+        rows = read_table(spark, data_dir, name)
+        rows_per_file = min(math.ceil(rows.count() / _MIN_DEALT_FILES), _MAX_ROWS_PER_DEALT_FILE)
+        source.publish(rows, maxRecordsPerFile=rows_per_file, **_QUICK_TO_WRITE)
+    return _in_batches(source).schema(SCHEMAS[name]).parquet(source.path)
+
+
+def line_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """The file_name and line of a set of text files as a stream, read where they lie, and a label for that source.
+
+    The label changes when a table that is one single file is replaced, since that makes it a new source.
     """
-    outbox, inbox = folder / "outbox", folder / "inbox"
-
-    def process_inbox() -> None:
-        process(lines.sparkSession.readStream.schema(lines.schema).parquet((inbox / "*").path))
-
-    if not outbox.exists():
-        outbox.publish(lines.withColumn("delivery", _range_of_file_name(lines)), partition_by=["delivery"])
-    if inbox.exists():
-        process_inbox()
-    for name in outbox.names():
-        (outbox / name).move_to(inbox / name.replace("=", "-"))
-        process_inbox()
+    if texts := text_location(spark, data_dir, name):
+        lines = _in_batches(texts).text(texts.path, recursiveFileLookup=True)
+        return lines.select(name_within(texts).alias("file_name"), F.col("value").alias("line")), "texts"
+    table = table_location(spark, data_dir, name)
+    # Spark watches a single file only if it is named by a pattern.
+    path, label = (f"{table.path[:-1]}[t]", f"file-{table.version()}") if table.is_file() else (table.path, "table")
+    return _in_batches(table).schema(SCHEMAS[name]).parquet(path).select("file_name", "line"), label
 
 
 def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
     """Run a streaming query until it has processed all that has arrived, keeping its progress in the folder."""
-    query = writer.option("checkpointLocation", (folder / "progress").path).trigger(availableNow=True).start()
+    with with_settings(folder.spark, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", (folder / "progress").path).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -73,9 +79,6 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
     catch_up(stream.writeStream.foreachBatch(handle), folder)
 
 
-def _range_of_file_name(lines: DataFrame) -> Column:
-    """A number below `DELIVERIES` that rises with the file name, with borders taken from a sample of the names."""
-    sample = lines.select("file_name").distinct().orderBy(F.xxhash64("file_name")).take(_NAMES_SAMPLED)
-    names = sorted(row.file_name for row in sample)
-    per_delivery = math.ceil(len(names) / DELIVERIES) or 1
-    return sum(((F.col("file_name") >= border).cast("int") for border in names[per_delivery::per_delivery]), F.lit(0))
+def _in_batches(source: Folder) -> DataStreamReader:
+    batch_bytes = min(math.ceil(source.size() * MAX_BATCH_SHARE), MAX_BATCH_BYTES) or MAX_BATCH_BYTES
+    return source.spark.readStream.option("maxBytesPerTrigger", batch_bytes)

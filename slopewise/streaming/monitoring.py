@@ -64,7 +64,7 @@ def stream_daily_correlation(spark: SparkSession, data_dir: str, output_dir: str
 
     for_each_batch(observations, take_in, folder)
     correlation = _ON_TIME.correlation("x1", "y").alias("correlation")
-    return days.read().select("observed_day", "late_rows", "n", "mean_x1", "mean_y", correlation)
+    return days.read().select("observed_day", "late_rows", "n", *_ON_TIME.named_means("x1", "y"), correlation)
 
 
 @job

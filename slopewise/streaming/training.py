@@ -1,26 +1,26 @@
 """Streams that keep regression models current."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import elements, is_finite
 from slopewise.operators import least_squares
 from slopewise.operators.descent import Descent
-from slopewise.operators.matrices import summarize_vectors
+from slopewise.operators.matrices import MATRIX_COLUMNS, merge_moments, task_moments
 from slopewise.operators.moments import Moments, pool
 from slopewise.operators.selection import latest
 from slopewise.operators.stepwise import ONLINE_COLUMNS, Progress, last_recorded, learn_online
-from slopewise.plans.points import FEATURE_COUNT, WEIGHTS, features_and_label
+from slopewise.plans.points import FEATURE_COUNT, features_and_label, weight_columns
 from slopewise.registry import job
 from slopewise.sources.formats import good_records, parse_points
-from slopewise.sources.tables import read_lines
 from slopewise.storage.batch_log import BatchLog
-from slopewise.storage.folders import output_folder
+from slopewise.storage.folders import checkpoint, output_folder
 from slopewise.storage.keyed_table import KeyedTable
-from slopewise.storage.seen_ids import SeenIds
-from slopewise.streaming.arrivals import for_each_batch, replay_in_name_order, table_stream
+from slopewise.streaming.arrivals import for_each_batch, line_stream, table_stream
 
-ONLINE_DESCENT = Descent(step_size=0.1)
+log = logging.getLogger(__name__)
 
 _PLANE = Moments("x1", "x2", "y")
 
@@ -30,58 +30,79 @@ def stream_study_fit(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep each study's least-squares plane of y on x1 and x2 current, counting a re-sent observation only once.
 
     After every batch, the studies that got new observations are published to the table ``models`` with their updated
-    moments and model. A copy may come at any time, so the ids of all observations are remembered beside it.
+    moments and model. A copy may come at any time, so the stream's state remembers every id, on disk. A batch
+    shuffles only its own rows and the stored moments of its own studies.
     """
     folder = output_folder(spark, output_dir, "study-planes")
     observations = (
         table_stream(spark, data_dir, "observations", folder)
         .where(is_finite(*_PLANE.variables))
         .select("obs_id", "study_id", *_PLANE.variables)
+        .dropDuplicates(["obs_id"])
     )
-    seen = SeenIds(folder / "seen", "obs_id")
     models = KeyedTable(folder / "models", _with_model(_study_moments(observations)).schema, _newest_models)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # The ids go last: a stop between the two commits must not make the batch look as if it had been counted.
-        models.upsert(_updated_models(models.read(), seen.unseen(batch)), batch_id, is_merged=True)
-        seen.add(batch, batch_id)
+        # A repeated batch is read through too, since that is what puts its ids into the state.
+        additions = checkpoint(_study_moments(batch))
+        published = models.read(among=additions.select("study_id")).select(*additions.columns)
+        models.upsert(_with_model(pool(additions.union(published), ["study_id"], _PLANE)), batch_id, is_merged=True)
 
     for_each_batch(observations, update, folder)
     return models.read().select("study_id", "n", "intercept", "b1", "b2", "mse")
 
 
 @job
-def stream_point_descent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_point_descent(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_count: int = FEATURE_COUNT,
+    step_size: float = 0.1,
+    files_per_save: int = 100_000,
+) -> DataFrame:
     """Train a model online with one gradient step per arriving file, measuring its error on each file beforehand.
 
-    Every batch appends its steps to the table ``steps``. The latest row there is the saved model, so the model and
-    the record of what it has learned from cannot drift apart.
+    The stream watches the input and stages only each file's moments. The files that are not yet in the table ``steps``
+    are then learned in the order of their names. The latest row there is the saved model, so the model and the record
+    of what it has learned from cannot drift apart. A file whose name sorts before one that was already learned is
+    learned next, and one that changes after it was learned is not learned again; both are reported.
     """
     folder = output_folder(spark, output_dir, "online-descent")
+    lines, source = line_stream(spark, data_dir, "point_lines")
+    arrived = BatchLog(folder / source / "moments", f"file_name string, {MATRIX_COLUMNS}")
     steps = BatchLog(folder / "steps", f"file_name string, {ONLINE_COLUMNS}")
 
-    def learn(points: DataFrame, batch_id: int) -> None:
-        if not steps.has(batch_id):
-            progress = last_recorded(steps) or Progress(0, ONLINE_DESCENT.start(FEATURE_COUNT + 1))
-            stats = summarize_vectors(points, features_and_label(), "file_name")
-            steps.append(learn_online(stats, "file_name", ONLINE_DESCENT, progress), batch_id)
-
-    def process(arriving: DataFrame) -> None:
-        for_each_batch(good_records(parse_points(arriving, FEATURE_COUNT)), learn, folder)
-
-    replay_in_name_order(read_lines(spark, data_dir, "point_lines").select("file_name", "line"), folder, process)
-    return steps.read().select("file_name", "step_no", "n", "mse_before", *elements("weights", WEIGHTS), "intercept")
-
-
-def _updated_models(published: DataFrame, observations: DataFrame) -> DataFrame:
-    """The moments and models of the studies that have new observations, with those added to what was published."""
-    parts = (
-        _study_moments(observations)
-        .withColumn("additions", F.lit(1))
-        .unionByName(published.select("study_id", *_PLANE.names), allowMissingColumns=True)
-    )
-    merged = pool(parts, ["study_id"], _PLANE, summed=["additions"])
-    return _with_model(merged.where("additions > 0").drop("additions"))
+    def stage(points: DataFrame, batch_id: int) -> None:
+        arrived.append(task_moments(points, features_and_label(), "file_name"), batch_id)
+
+    for_each_batch(good_records(parse_points(lines, feature_count)), stage, folder / source)
+
+    method, progress = Descent(step_size), last_recorded(steps)
+    due = arrived.read()
+    if progress:
+        _report_surprises(due, steps.read())
+        due = due.join(steps.read(), "file_name", "left_anti")
+    while names := due.select("file_name").distinct().orderBy("file_name").take(files_per_save):
+        progress = last_recorded(steps) or Progress(0, method.start(feature_count + 1))
+        is_next = F.col("file_name") <= names[-1].file_name
+        stats = merge_moments(due.where(is_next), "file_name")
+        steps.append(learn_online(stats, "file_name", method, progress), progress.step_no)
+        due = due.where(~is_next)
+    return steps.read().select("file_name", "step_no", "n", "mse_before", *weight_columns(feature_count), "intercept")
+
+
+def _report_surprises(arrived: DataFrame, steps: DataFrame) -> None:
+    sizes = arrived.groupBy("file_name").agg(F.sum("n").alias("points")).join(steps, "file_name", "left")
+    last_learned = steps.agg(F.max("file_name")).scalar()
+    surprises = {
+        "arrived out of name order and are learned now": F.isnull("n") & (F.col("file_name") < last_learned),
+        "changed after they were learned and are not learned again": F.col("n") != F.col("points"),
+    }
+    for what, condition in surprises.items():
+        count, example = sizes.where(condition).agg(F.count("*"), F.min("file_name")).first()
+        if count:
+            log.warning("%d files, such as %r, %s", count, example, what)
 
 
 def _study_moments(observations: DataFrame) -> DataFrame:

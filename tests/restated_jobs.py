@@ -68,6 +68,7 @@ SQL_BY_JOB = {
     pairs.pair_descent_check: pairs_sql.UNIT_DESCENT_GAPS,
     pairs.pair_descent_converged: pairs_sql.EXACT_LINES,
     pairs.pair_standardized_export: pairs_sql.STANDARDIZED_RESPONSES,
+    pairs.pair_export_descent: pairs_sql.EXPORT_DESCENT_LINES,
     people.people_text_fields: people_sql.TEXT_FIELDS,
     people.people_text_load: people_sql.TEXT_PEOPLE,
     people.people_csv_load: people_sql.CSV_PEOPLE,
@@ -96,6 +97,7 @@ SQL_BY_JOB = {
     study_errors.study_largest_residuals: study_errors_sql.LARGEST_RESIDUALS,
     study_errors.candidate_line_errors: study_errors_sql.CANDIDATE_ERRORS,
     study_errors.study_holdout_errors: study_errors_sql.HOLDOUT_ERRORS,
+    study_errors.study_outlier_refit: study_errors_sql.PLANES_WITHOUT_OUTLIERS,
     study_fits.study_fit_one: study_fits_sql.STUDY_LINES,
     study_fits.study_fit_two: study_fits_sql.STUDY_PLANES,
     study_fits.study_fit_three: study_fits_sql.THREE_PREDICTOR_MODELS,

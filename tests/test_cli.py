@@ -30,7 +30,29 @@ def test_run_writes_where_it_is_told(odd_dir, tmp_path):
     assert pq.read_table(tmp_path / "result").num_rows == pq.read_table(tmp_path / "load/status=good").num_rows > 0
 
 
-@pytest.mark.parametrize("arguments", [["describe", "nothing"], ["run", "column_summary", "data", "--output-dir=out"]])
+def test_run_passes_the_parameters_of_a_job(odd_dir, tmp_path):
+    settings = ["--set=feature_count=1", "--set=step_size=0.01", "--set=max_steps=1"]
+    cli.main(["run", "point_descent_with_intercept", odd_dir, *settings, f"--save-to={tmp_path}/one"])
+    result = pq.read_table(tmp_path / "one")
+    assert (result.column_names[1:3], result["steps_run"].to_pylist()) == (["w1", "intercept"], [1])
+    cli.main(["run", "point_training_run", odd_dir, "--set=runs=[[1e-9,1,false]]", f"--save-to={tmp_path}/runs"])
+    assert set(pq.read_table(tmp_path / "runs")["intercept"].to_pylist()) == {0}
+
+
+def test_a_job_without_fitting_input_says_so(odd_dir, caplog):
+    cli.main(["run", "point_descent_with_intercept", odd_dir, "--set=feature_count=5"])
+    assert "found nothing to work on" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["describe", "nothing"],
+        ["run", "column_summary", "data", "--output-dir=out"],
+        ["run", "column_summary", "data", "--set=seed=1"],
+        ["run", "series_zip", "data", "--set=cutoff=soon"],
+    ],
+)
 def test_wrong_use_is_explained(arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(arguments)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from slopewise.operators.matrices import summarize_vectors, to_matrix_moments
+from slopewise.operators.matrices import MomentArrays, summarize_vectors, to_matrix_moments
 from slopewise.operators.moments import Moments, pool, summarize
 from slopewise.operators.validation import cross_validate
 from slopewise.sources.files import from_records
@@ -43,15 +43,16 @@ def as_matrix_products(rows):
 
 @pytest.mark.parametrize("compute", [in_one_aggregation, pooled_from_parts, as_matrix_products])
 def test_constants_stay_exact_and_a_small_spread_survives_a_large_offset(rows, groups, compute):
-    found = {row.key: row for row in compute(rows).collect()}
-    assert {key: row.n for key, row in found.items()} == GROUP_SIZES
-    for key, values in groups.items():
+    stats = compute(rows).toArrow()
+    keys, found = stats["key"].to_pylist(), MomentArrays.from_arrow(stats)
+    assert dict(zip(keys, found.n)) == GROUP_SIZES
+    for index, values in enumerate(map(groups.get, keys)):
         exact = np.vectorize(Fraction)(values)
         mean = exact.sum(axis=0) / len(values)
         scatter = (exact - mean).T @ (exact - mean)
-        assert (found[key].mean[0], *found[key].scatter[:3]) == (0.1, 0, 0, 0)
-        assert found[key].mean == approx(mean.astype(float), rel=1e-14, abs=1e-14)
-        assert found[key].scatter == approx(scatter.astype(float).ravel(), abs=1e-9 * len(values))
+        assert (found.mean[index, 0], *found.scatter[index, 0]) == (0.1, 0, 0, 0)
+        assert found.mean[index] == approx(mean.astype(float), rel=1e-14, abs=1e-14)
+        assert found.scatter[index] == approx(scatter.astype(float), abs=1e-9 * len(values))
 
 
 def test_a_fold_out_of_range_is_refused_rather_than_dropped(rows):

@@ -9,12 +9,12 @@ from pytest import approx
 
 from slopewise.operators.descent import AdaptiveDescent
 from slopewise.plans import point_descents, points
-from slopewise.plans.points import WEIGHTS
 from slopewise.plans.points_sql import POINTS
 from slopewise.streaming.training import stream_point_descent
 from tests.support import as_lines, assert_same_table, run_sql, write_tables
 
-MADE_UP_KINDS = ["degenerate", "nearly collinear", "badly scaled", "few", "one"]
+MADE_UP_KINDS = ["degenerate", "nearly collinear", "faint signal", "badly scaled", "timestamp", "few", "one"]
+WEIGHTS = [f"w{number}" for number in range(1, 9)]
 
 
 class Points(NamedTuple):
@@ -44,6 +44,10 @@ def made_up_points(kind):
     if kind == "nearly collinear":
         x[:, 1:6:2] = x[:, 0:6:2] + [1e-4, 3e-4, 9e-4] * x[:, 1:6:2]
         y = x @ np.arange(8) + random.normal(size=len(x))
+    if kind in ("faint signal", "signal near rounding"):
+        x[:, 3] = x[:, 2] + (5e-7 if kind == "faint signal" else 1e-12) * x[:, 3]
+    if kind == "timestamp":
+        x[:, 7] = 1.7e9 + 10 * x[:, 7]
     if kind == "badly scaled":
         x[:, 5] = x[:, 4] + 1e-2 * x[:, 5]
         x = x * [1e-4, 1e4, 1, 1, 1, 1, 1, 1] + [0, 0, 5e6, 0, 0, 0, 0, 0]
@@ -90,7 +94,7 @@ def test_least_squares(spark, data):
 
 def test_collinearity(spark, data):
     rows = points.point_collinearity(spark, data.data_dir).orderBy("feature").collect()
-    assert [row.feature for row in rows] == points.FEATURES
+    assert [row.feature for row in rows] == points.feature_names(8)
     for index, row in enumerate(rows):
         if not is_determined(data.x):
             assert row[1:] == (None, None, None)
@@ -127,6 +131,19 @@ def test_descent_that_misses_the_optimum_says_so(spark, odd_dir, monkeypatch, ca
     assert [record.levelno for record in caplog.records] == [logging.WARNING]
 
 
+def test_descent_warns_of_a_signal_too_faint_to_follow(spark, tmp_path, caplog):
+    data = write_points(tmp_path, *made_up_points("signal near rounding"))
+    point_descents.point_descent_to_optimum(spark, data.data_dir)
+    assert [record.levelno for record in caplog.records] == [logging.WARNING]
+
+
+def test_points_with_another_number_of_features(spark, tmp_path):
+    x, y = made_up_points("plain")
+    data_dir = write_points(tmp_path, x[:, :3], y).data_dir
+    (row,) = points.point_least_squares(spark, data_dir, feature_count=3).collect()
+    assert (row.w1, row.w2, row.w3, row.intercept) == approx(best_model(x[:, :3], y))
+
+
 def test_sampled_fit(spark, data):
     (row,) = points.point_sampled_fit(spark, data.data_dir).collect()
     expected_size = min(row.n, max(row.n / 10, 1000))
@@ -162,9 +179,9 @@ def test_spark_ml_model_predicts_like_least_squares(spark, data):
     rows = points.point_ml_model(spark, data.data_dir).orderBy("line_id").collect()
     predictions, model = [row.prediction for row in rows], best_model(data.x, data.y)
     assert len(predictions) == len(data.y) and np.isfinite(predictions).all()
-    # Spark ML sums raw products, so only features near zero keep their digits.
-    if is_determined(data.x) and np.abs(data.x).max() < 1000:
-        assert predictions == approx(data.x @ model[:-1] + model[-1], abs=1e-7)
+    if is_determined(data.x):
+        gaps = data.y - (data.x - data.x[0]) @ model[:-1]
+        assert predictions == approx((data.x - data.x[0]) @ model[:-1] + np.mean(gaps), abs=1e-7)
 
 
 def check_online_descent(spark, data):

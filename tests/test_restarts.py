@@ -1,6 +1,6 @@
 """Jobs that are stopped in the middle and started again must end as if they had never been stopped."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +14,7 @@ from slopewise.storage.folders import Folder
 from slopewise.streaming import ingest, monitoring, training
 from tests import odd_rows
 from tests.restated_jobs import SQL_BY_JOB
-from tests.support import assert_same_table, run_sql, write_table, write_tables
+from tests.support import as_lines, assert_same_table, run_sql, write_table, write_tables
 
 
 class Stop(Exception):
@@ -58,7 +58,8 @@ def run_with_stops(monkeypatch, run):
     ],
 )
 def test_a_stop_before_every_commit_changes_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
-    result, stops = run_with_stops(monkeypatch, lambda: job(spark, odd_dir, str(tmp_path)))
+    options = {"files_per_save": 3} if job is training.stream_point_descent else {}
+    result, stops = run_with_stops(monkeypatch, lambda: job(spark, odd_dir, str(tmp_path), **options))
     assert stops >= 3
     assert_same_table(result, run_sql(SQL_BY_JOB[job], odd_dir) if job in SQL_BY_JOB else job(spark, odd_dir))
 
@@ -103,13 +104,49 @@ def test_streams_repeat_an_unconfirmed_batch_and_pick_up_new_files(spark, tmp_pa
     assert_same_table(job(spark, str(data_dir), str(output)), run_sql(SQL_BY_JOB[job], data_dir))
 
 
-def test_online_descent_goes_on_with_a_later_delivery(spark, odd_dir, tmp_path):
-    rows, output = odd_rows.TABLES["point_lines"], tmp_path / "output"
-    data_dir = write_tables(tmp_path / "data", point_lines=[row for row in rows if row[1] < "b"])
-    training.stream_point_descent(spark, data_dir, str(output))
-    write_table(output / "inbox" / "later" / "lines.parquet", "point_lines", [row for row in rows if row[1] >= "b"])
-    continued = training.stream_point_descent(spark, data_dir, str(output))
-    assert_same_table(continued, training.stream_point_descent(spark, odd_dir))
+POINT_FILES = {name: [f"{ord(name) + i},{i} 1 0 0 1 0 2 0.5" for i in range(4)] for name in "abcdef"}
+
+
+def deliver(data_dir, form, names):
+    """Add files of points to the input, which is a folder of texts, a folder of tables, or one growing table."""
+    if form == "texts":
+        (data_dir / "point_lines").mkdir(parents=True, exist_ok=True)
+        for name in names:
+            (data_dir / "point_lines" / name).write_text("\n".join(POINT_FILES[name]))
+        return
+    rows, table = as_lines({name: POINT_FILES[name] for name in names}), data_dir / "point_lines.parquet"
+    if form == "tables":
+        for part in range(2):
+            write_table(table / f"{names}-{part}.parquet", "point_lines", rows[part::2])
+    else:
+        earlier = [tuple(row.values()) for row in pq.read_table(table).to_pylist()] if table.exists() else []
+        write_table(table, "point_lines", earlier + rows)
+
+
+@pytest.mark.parametrize("form", ["texts", "tables", "one table"])
+def test_online_descent_learns_files_that_are_added_later_once(spark, tmp_path, form, caplog):
+    for names in ("abc", "def"):
+        deliver(tmp_path / "data", form, names)
+        continued = training.stream_point_descent(spark, f"{tmp_path}/data", f"{tmp_path}/output")
+    at_once = write_tables(tmp_path / "all", point_lines=as_lines(POINT_FILES))
+    assert_same_table(continued, training.stream_point_descent(spark, at_once))
+    assert not caplog.records
+    assert not any("line" in pq.read_schema(file).names for file in (tmp_path / "output").rglob("*.parquet"))
+
+
+def test_online_descent_reports_files_out_of_order_and_changed_ones(spark, tmp_path, caplog):
+    for names in ("bd", "cd"):
+        deliver(tmp_path, "tables", names)
+        steps = training.stream_point_descent(spark, str(tmp_path), f"{tmp_path}/output")
+    assert [row[:3] for row in steps.orderBy("step_no").collect()] == [("b", 1, 4), ("d", 2, 4), ("c", 3, 4)]
+    assert "'c', arrived out of name order" in caplog.text and "'d', changed after" in caplog.text
+
+
+def test_a_single_file_that_changed_is_refused(spark, tmp_path):
+    rows = odd_rows.TABLES["user_actions"]
+    monitoring.stream_action_counts(spark, write_tables(tmp_path, user_actions=rows[:3]), f"{tmp_path}/output")
+    with pytest.raises(ValueError, match="user_actions.parquet has changed"):
+        monitoring.stream_action_counts(spark, write_tables(tmp_path, user_actions=rows), f"{tmp_path}/output")
 
 
 def test_late_rows_go_to_a_side_output(spark, odd_dir, tmp_path):
@@ -124,3 +161,16 @@ def test_monthly_loads_do_not_need_the_rows_of_earlier_months(spark, odd_dir, tm
     from_march = [row for row in odd_rows.TABLES["observations"] if row[3].month >= 3]
     result = study_fit_incremental(spark, write_tables(tmp_path / "later", observations=from_march), state)
     assert_same_table(result, run_sql(SQL_BY_JOB[study_fit_incremental], odd_dir))
+
+
+def test_a_month_that_was_loaded_in_part_is_completed_later(spark, odd_dir, tmp_path):
+    def load(name, first, end):
+        rows = [row for row in odd_rows.TABLES["observations"] if first <= row[3] < end]
+        return study_fit_incremental(spark, write_tables(tmp_path / name, observations=rows), f"{tmp_path}/state")
+
+    load("until mid-March", datetime.min, datetime(2025, 3, 25))
+    with pytest.raises(ValueError, match="2025-03 had"):
+        load("only the rest of March", datetime(2025, 3, 25), datetime(2025, 4, 1))
+    load("until April", datetime.min, datetime(2025, 4, 1))
+    result = load("only from April", datetime(2025, 4, 1), datetime.max)
+    assert_same_table(result, run_sql(SQL_BY_JOB[study_fit_incremental], odd_dir))

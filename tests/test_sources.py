@@ -10,13 +10,14 @@ from pyspark.sql import Row
 from pyspark.sql.types import StructType
 
 from slopewise.plans import bodies, measurements, pairs, people, points, purchases, students, users
-from slopewise.sources import files
+from slopewise.sources import files, json_schema
 from slopewise.sources.formats import good_records, parse_csv, parse_delimited, parse_pairs
 from slopewise.sources.loading import read_quarantine
 from slopewise.sources.records import MEASUREMENT, PERSON, PURCHASE, STUDENT, RecordTypeError, conform
 from slopewise.storage.folders import Folder
+from slopewise.storage.text_files import read_written_lines
 from tests import odd_rows
-from tests.support import as_lines, assert_same_table, settings, write_tables
+from tests.support import as_lines, assert_same_table, plan_of, settings, write_tables
 
 
 def write_file(path, text):
@@ -89,8 +90,11 @@ def test_text_lines_are_numbered_across_splits(spark, tmp_path):
     (folder / "packed.json.gz").write_bytes(gzip.compress(b"{}\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
         rows = files.read_text_lines(spark, str(folder)).collect()
-    assert len({row.line_id for row in rows}) == len(rows)
-    assert sorted(row[1:] for row in rows) == [
+    in_one_split = files.read_text_lines(spark, str(folder))
+    assert "FileScan text" in plan_of(in_one_split)
+    assert sorted(in_one_split.collect()) == sorted(rows)
+    assert [row.line_id for row in sorted(rows)] == list(range(1, 505))
+    assert [row[1:] for row in sorted(rows)] == [
         ("packed.json.gz", "json", 1, "{}"),
         *(("short.csv", "csv", number, line) for number, line in enumerate(["one", "", "three"], 1)),
         *(("sub dir/a+b 100%.TXT", "txt", number, line) for number, line in enumerate(long_file, 1)),
@@ -128,15 +132,35 @@ def test_a_load_never_overwrites(spark, odd_dir, tmp_path):
 
 def test_exported_text_reads_back_to_the_same_numbers(spark, odd_dir, tmp_path):
     result = pairs.pair_standardized_export(spark, odd_dir, str(tmp_path / "export")).dropna().collect()
-    read_back = good_records(parse_pairs(files.read_text_lines(spark, str(tmp_path / "export")))).collect()
-
-    def data_sets(points):
-        names = {name for name, _ in points}
-        return sorted(sorted(point for name, point in points if name == wanted) for wanted in names)
-
-    written = [(row.file_name.partition("/")[0], (row.x, row.y)) for row in read_back]
-    assert data_sets(written) == data_sets([(row.file_name, (row.x, row.y_standardized)) for row in result])
-    assert [x for name, (x, _) in written if name == "file_name=good.txt"] == [1, 1, 3, 3, 4, 4, 5, 6, 6, 7]
+    read_back = good_records(parse_pairs(read_written_lines(Folder(spark, tmp_path / "export")))).collect()
+    assert sorted(read_back) == sorted(row[1:] for row in result)
+
+    index = pq.read_table(tmp_path / "export" / "_index").to_pydict()
+    assert sorted(index["file_name"]) == sorted({row.file_name for row in result})
+    (text,) = (tmp_path / "export").glob("bucket=*/data_set=good.txt-*/*.txt")
+    assert [float(line.split(" ")[0]) for line in text.read_text().splitlines()] == [1, 1, 3, 3, 4, 4, 5, 6, 6, 7]
+
+
+def test_no_file_of_persons_is_dropped_for_its_name(spark, tmp_path):
+    for name in ("a.jsonl", "b.NDJSON", "c.json"):
+        write_file(tmp_path / "people_lines" / name, '{"name":"Al","age":29}')
+    write_file(tmp_path / "people_lines" / "d.csv", "name,age\nAl,29")
+    assert people.people_json_load(spark, str(tmp_path)).count() == 3
+
+    write_file(tmp_path / "people_lines" / "part-00000", '{"name":"Al","age":29}')
+    with pytest.raises(ValueError, match="part-00000"):
+        people.people_json_load(spark, str(tmp_path))
+    assert people.people_json_load(spark, str(tmp_path), unknown_as="json").count() == 4
+    assert people.people_count_by_age(spark, str(tmp_path), unknown_as="json").collect() == [(29, 4)]
+    merged = people.people_sources_merge(spark, str(tmp_path), unknown_as="json")
+    assert plan_of(merged).count("FileScan") == 1
+    assert merged.collect() == [("Al", 29, 0, 1, 4)]
+
+
+def test_objects_keyed_by_ids_are_refused_as_a_table(spark):
+    lines = files.from_values(spark, [f'{{"by_id":{{"{number}":"a:b"}}}}' for number in range(300)], "string")
+    with pytest.raises(ValueError, match="too many for a table"):
+        json_schema.inferred_table(lines.toDF("line"), max_keys=100)
 
 
 def test_incomplete_users_are_quarantined(spark, odd_dir, tmp_path):

@@ -5,11 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from slopewise.sources.files import from_records
 from slopewise.storage.batch_log import BatchLog
 from slopewise.storage.folders import Folder, output_folder, shared_root
 from slopewise.storage.keyed_table import KeyedTable
-from slopewise.storage.seen_ids import SeenIds
 
 
 def add_up(rows):
@@ -57,10 +55,8 @@ def test_a_batch_is_logged_once(spark, tmp_path):
     assert [batch.count() for batch in log.newest_first()] == [2, 1]
 
 
-def test_seen_ids_are_exact_for_any_64_bit_value(spark, tmp_path):
-    ids = [-(2**63), -(2**63) + 1, *range(-130, 130), 2**63 - 2, 2**63 - 1]
-    seen = SeenIds(Folder(spark, tmp_path), "id")
-    for batch_id in range(2):
-        seen.add(from_records(spark, zip(ids[batch_id::3]), "id bigint"), batch_id)
-    unseen = seen.unseen(from_records(spark, zip(ids * 2), "id bigint")).collect()
-    assert sorted(row.id for row in unseen) == ids[2::3]
+def test_a_keyed_table_reads_only_the_keys_asked_for(spark, tmp_path):
+    table = KeyedTable(Folder(spark, tmp_path), "id bigint, amount bigint", add_up)
+    for batch_id, size in enumerate([5000, 2]):
+        table.upsert(spark.range(size).withColumn("amount", F.lit(1)), batch_id)
+    assert sorted(table.read(among=spark.range(1, 3)).collect()) == [(1, 2), (2, 1)]
