@@ -133,6 +133,20 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    quality_scores,
+    quality_verdicts,
+    token_files,
+    source_mix,
+    document_shards,
+    near_duplicate_classes,
+    secret_findings,
+    license_findings,
+    benchmark_overlap,
+    repeat_removal,
+)
+
+
 def mix_by_turns(documents: DataFrame) -> Mix:
     """The mix of `MIX_RATIO` times the corpus in which the sources weigh `SOURCE_WEIGHTS` in turn."""
     return mix_sources(documents, cyclic_weights(documents, SOURCE_WEIGHTS), MIX_RATIO, MAX_COPIES)
