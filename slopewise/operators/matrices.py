@@ -9,7 +9,6 @@ and it never has more rows than the data.
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slopewise.functions.columns import ColumnOrName, as_column, named
+from slopewise.functions import vectors
+from slopewise.functions.columns import ColumnOrName, as_column
 from slopewise.operators.moments import Moments, summarize
 
 MATRIX_COLUMNS = "n bigint, mean array<double>, root array<double>"
@@ -198,17 +198,19 @@ def to_matrix_moments(stats: DataFrame, moments: Moments) -> DataFrame:
 
 def scatter_cell(a: Column | int, b: Column | int) -> Column:
     """From a row of matrix moments, the centered dot product of two variables, numbered from 0."""
-    row_starts = F.sequence(F.lit(0), F.size("root") - 1, F.size("mean"))
-    return F.aggregate(row_starts, F.lit(0.0), lambda total, at: total + F.get("root", at + a) * F.get("root", at + b))
+    products = F.transform(_root_row_starts(), lambda at: F.get("root", at + a) * F.get("root", at + b))
+    return vectors.total(products)
 
 
-def predictor_moments(stats: DataFrame, line: Moments) -> DataFrame:
-    """From matrix moments, a row for each ``predictor``, numbered from 0, with its moments against the response."""
-    predictor, response = F.col("predictor"), F.size("mean") - 1
-    means = [F.get("mean", index) for index in (predictor, response)]
-    scatters = [scatter_cell(a, b) for a, b in combinations_with_replacement((predictor, response), 2)]
-    each = stats.withColumn("predictor", F.explode(F.sequence(F.lit(0), response - 1)))
-    return each.select("predictor", *named(dict(zip(line.names, ["n", *means, *scatters], strict=True))))
+def predictor_moments(stats: DataFrame) -> DataFrame:
+    """A row for each ``predictor``, numbered from 0, with the matrix moments of it alone and the response."""
+
+    def pair(values: str, at: Column) -> Column:
+        return F.array(F.get(values, at + F.col("predictor")), F.get(values, at + F.size("mean") - 1))
+
+    each = stats.withColumn("predictor", F.explode(F.sequence(F.lit(0), F.size("mean") - 2)))
+    root = F.flatten(F.transform(_root_row_starts(), lambda at: pair("root", at)))
+    return each.withColumn("root", root).withColumn("mean", pair("mean", F.lit(0)))
 
 
 def task_moments(rows: DataFrame, vector: ColumnOrName, *keys: str) -> DataFrame:
@@ -245,11 +247,11 @@ def summarize_columns(rows: DataFrame, columns: Sequence[str], keys: Sequence[st
     """The moments of numeric columns in matrix form. As with `summarize`, there is exactly one row without keys."""
     if len(columns) <= MAX_VARIABLES_AS_COLUMNS:
         return to_matrix_moments(summarize(rows, keys, Moments(*columns)), Moments(*columns))
-    vectors = rows.select(*keys, F.array(*(F.col(name).cast("double") for name in columns)).alias("_vector"))
+    arrays = rows.select(*keys, F.array(*(F.col(name).cast("double") for name in columns)).alias("_vector"))
     if not keys:
         unusable = F.array_repeat(F.lit(None).cast("double"), len(columns))
-        vectors = vectors.union(rows.sparkSession.range(1, numPartitions=1).select(unusable))
-    return summarize_vectors(vectors, "_vector", *keys)
+        arrays = arrays.union(rows.sparkSession.range(1, numPartitions=1).select(unusable))
+    return summarize_vectors(arrays, "_vector", *keys)
 
 
 def solve_each(stats: DataFrame, solve: Callable[[MomentArrays], Iterable[Arrays]], added: str) -> DataFrame:
@@ -292,6 +294,10 @@ def solve_together(
     return stats.where("n > 0").groupBy().applyInArrow(solve_parts, schema)
 
 
+def _root_row_starts() -> Column:
+    return F.sequence(F.lit(0), F.size("root") - 1, F.size("mean"))
+
+
 def _roots(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each run of rows, a matrix with the same dot products between its columns and no more rows than columns."""
     width, starts = rows.shape[1], np.cumsum(sizes) - sizes

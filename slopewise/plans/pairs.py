@@ -65,8 +65,10 @@ def pair_descent_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The steps shrink until the stopping rule takes them for convergence, which on uncentered x happens well before
     the optimum. The gaps are the descent's coefficients minus the exact ones.
     """
-    stats = file_moments(read_pairs(spark, data_dir, numbered=False)).where(_LINE.varies("x"))
-    both = descend(to_matrix_moments(least_squares.solve(stats, _LINE, prefix="exact_"), _LINE), UNIT_DESCENT)
+    pairs = read_pairs(spark, data_dir, numbered=False)
+    exact = least_squares.solve_and_check(file_moments(pairs).where(_LINE.varies("x")), pairs, ["file_name"], _LINE)
+    exact = exact.withColumnsRenamed({name: f"exact_{name}" for name in ("intercept", "weights", "mse")})
+    both = descend(to_matrix_moments(exact, _LINE), UNIT_DESCENT)
     exact_unit_slope = F.get("exact_weights", 0) * F.get("scales", 0)
     return both.select(
         "file_name",

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import elements
-from slopewise.functions.scalars import angle_degrees
+from slopewise.functions.scalars import angle_degrees, clamp_cosine
 from slopewise.operators import least_squares, resampling, spark_ml, validation
-from slopewise.operators.matrices import predictor_moments, summarize_vectors
-from slopewise.operators.moments import Moments
+from slopewise.operators.matrices import predictor_moments, scatter_cell, summarize_vectors
 from slopewise.operators.scaling import standardize_features
 from slopewise.registry import job
 from slopewise.sources.formats import good_records, parse_points
@@ -48,10 +47,11 @@ def point_least_squares(spark: SparkSession, data_dir: str, feature_count: int =
 @job
 def point_feature_screening(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """How well each feature predicts the label alone: their correlation, and the line on it with its error."""
-    line = Moments("x", "y")
-    return least_squares.solve(predictor_moments(point_moments(spark, data_dir, feature_count), line), line).select(
+    correlation = clamp_cosine(F.try_divide(scatter_cell(0, 1), F.sqrt(scatter_cell(0, 0) * scatter_cell(1, 1))))
+    lines = predictor_moments(point_moments(spark, data_dir, feature_count)).withColumn("correlation", correlation)
+    return least_squares.solve_matrices(lines).select(
         F.get(F.lit(feature_names(feature_count)), "predictor").alias("feature"),
-        line.correlation("x", "y").alias("correlation"),
+        "correlation",
         "intercept",
         F.get("weights", 0).alias("slope"),
         "mse",

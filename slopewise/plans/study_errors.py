@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.columns import as_rows, elements, is_finite
 from slopewise.operators import least_squares
 from slopewise.operators.lookup import attach
-from slopewise.operators.models import LinearModel, mean_squared_error
+from slopewise.operators.models import LinearModel, mean_squared_error, with_sure_errors
 from slopewise.operators.moments import Moments, summarize
 from slopewise.operators.selection import top_distinct
 from slopewise.plans.observations import observed_before, read_observations
@@ -116,10 +116,10 @@ def study_holdout_errors(spark: SparkSession, data_dir: str, cutoff: date = TRAI
         {"is_earlier": observed_before(cutoff), "is_later": ~observed_before(cutoff)}
     )
     stats = summarize(rows, ["study_id"], train, test).where(train.n + test.n > 0)
-    test_mse = LinearModel.in_columns(2, prefix="train_").mse(test)
-    return least_squares.solve(stats, train, prefix="train_").select(
-        "study_id", "train_n", "test_n", "train_mse", test_mse.alias("test_mse")
-    )
+    fits = least_squares.solve_and_check(stats, rows, ["study_id"], train).withColumnRenamed("mse", "train_mse")
+    model = LinearModel.in_columns(2)
+    tested = with_sure_errors(fits.withColumn("test_mse", model.mse(test)), rows, ["study_id"], test, model, "test_mse")
+    return tested.select("study_id", "train_n", "test_n", "train_mse", "test_mse")
 
 
 def _line_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from slopewise.functions.columns import as_rows, elements, is_finite, named
 from slopewise.operators import descent, least_squares, resampling, shrinkage
 from slopewise.operators.descent import DIVERGED, Descent
 from slopewise.operators.matrices import to_matrix_moments
+from slopewise.operators.models import LinearModel, with_sure_errors
 from slopewise.operators.moments import Moments, summarize, within_groups
 from slopewise.operators.scaling import Scaling
 from slopewise.plans.observations import MEASURES, PREDICTORS, observed_before, read_observations
@@ -43,12 +44,15 @@ def study_fit_three(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def study_nested_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each added predictor lowers a study's error: the models on none to all three, on the same rows."""
-    moments, sizes = Moments(*MEASURES), range(len(PREDICTORS) + 1)
-    fits = summarize(read_observations(spark, data_dir), ["study_id"], moments).where(moments.n > 0)
+    rows, moments, sizes = read_observations(spark, data_dir), Moments(*MEASURES), range(len(PREDICTORS) + 1)
+    fits = summarize(rows, ["study_id"], moments).where(moments.n > 0)
     for size in sizes:
         fits = least_squares.solve(fits, moments.only(*PREDICTORS[:size], "y"), prefix=f"first{size}_")
-    per_model = as_rows(["predictors", "mse"], ([F.lit(size), f"first{size}_mse"] for size in sizes))
-    return fits.select("study_id", "n", "first0_mse", per_model).select(
+    parts = ["intercept", "weights", "mse"]
+    per_model = as_rows(["predictors", *parts], ([F.lit(size), *(f"first{size}_{p}" for p in parts)] for size in sizes))
+    models = fits.select("study_id", *moments.names, "first0_mse", per_model)
+    model = LinearModel(F.col("intercept"), [F.zeroifnull(F.get("weights", index)) for index in range(len(PREDICTORS))])
+    return with_sure_errors(models, rows, ["study_id"], moments, model).select(
         "study_id", "predictors", "n", "mse", (1 - F.try_divide("mse", "first0_mse")).alias("r_squared")
     )
 

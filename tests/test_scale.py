@@ -65,16 +65,26 @@ def test_copies_do_not_crowd_out_the_top_rows(skewed):
     assert [row.value for row in top_distinct(skewed, ["value"], 3).collect()] == [0, 1, 3]
 
 
+def all_plans(spark, monkeypatch, job, data_dir):
+    """The plans of what a job checkpoints on its way, and of its result."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(job(spark, data_dir)))
+    return "".join(plans)
+
+
 @pytest.mark.parametrize(
     "job, shuffles",
     [
         (bodies.body_volume, 0),
         (people.people_over_fifty, 0),
         (vector_pair_fit, 0),
-        (measurements.multivar_csv_statistics, 1),
+        (measurements.multivar_csv_fit, 1),
         (people.people_sources_merge, 1),
         (observations.study_correlation_angles, 1),
         (observations.study_summary, 1),
+        (pairs.pair_closed_form_report, 1),
         (pairs.pair_descent_check, 1),
         (points.point_collinearity, 1),
         (study_errors.candidate_line_errors, 1),
@@ -83,30 +93,12 @@ def test_copies_do_not_crowd_out_the_top_rows(skewed):
         (study_fits.study_nested_fits, 1),
     ],
 )
-def test_jobs_scan_once_and_shuffle_at_most_once(spark, odd_dir, job, shuffles):
-    plan = plan_of(job(spark, odd_dir))
+def test_jobs_scan_once_and_shuffle_at_most_once(spark, odd_dir, monkeypatch, job, shuffles):
+    plan = all_plans(spark, monkeypatch, job, odd_dir)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
     assert not re.search("Join|Cartesian|Window|BatchEvalPython", plan)
 
 
-def all_plans(spark, monkeypatch, job, data_dir):
-    """The plans of what a job checkpoints on its way, and of its result."""
-    plans, frame = [], type(spark.range(0))
-    checkpoint = frame.checkpoint
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    plans.append(plan_of(job(spark, data_dir)))
-    return "".join(plans)
-
-
-@pytest.mark.parametrize(
-    "job", [measurements.multivar_csv_fit, pairs.pair_closed_form_report, study_fits.study_fit_two]
-)
-def test_fits_of_ordinary_data_need_no_second_look_at_the_rows(spark, odd_dir, monkeypatch, job):
-    plans = all_plans(spark, monkeypatch, job, odd_dir)
-    assert (plans.count("FileScan"), plans.count("Exchange")) == (1, 1)
-    assert not re.search("Join|Cartesian|Window|BatchEvalPython", plans)
-
-
 def test_scans_read_only_what_a_job_needs(spark, odd_dir, monkeypatch):
     plans = all_plans(spark, monkeypatch, study_fits.study_fit_one, odd_dir)
     assert "struct<study_id:bigint,x1:double,y:double>" in plans

@@ -10,7 +10,7 @@ from slopewise.plans import measurements, pairs, points, study_errors, study_fit
 from tests.support import as_lines, write_tables
 
 GROUPS, ROWS = 6, 40
-DAY = datetime(2025, 1, 1)
+DAY, LATER_DAY = datetime(2025, 1, 1), datetime(2025, 5, 1)
 
 
 @pytest.fixture(scope="module", params=[0, 0.01], ids=["exactly linear", "off by a hundredth"])
@@ -30,7 +30,11 @@ def data_dir(spark, tmp_path_factory, miss):
 
     return write_tables(
         tmp_path_factory.mktemp("linear"),
-        observations=[(0, group, DAY, DAY, *xs[:3], y) for group, rows in enumerate(groups) for xs, y in rows],
+        observations=[
+            (0, group, DAY if place < 30 else LATER_DAY, DAY, *xs[:3], y)
+            for group, rows in enumerate(groups)
+            for place, (xs, y) in enumerate(rows)
+        ],
         supplied_models=[(group, group, DAY, -19.8, 6, 0, 0, 0.1, 0, 0, 3, 1, 1) for group in range(GROUPS)],
         vector_pairs=[(group, x[group, :, 0].tolist(), y[group].tolist()) for group in range(GROUPS)],
         multivar_lines=lines(lambda xs, y: f"id,{xs[0]},{xs[1]},{y}"),
@@ -62,6 +66,17 @@ def test_candidate_lines_and_points_get_their_true_error(spark, data_dir, miss):
     assert points.point_least_squares(spark, data_dir).first().mse == approx(miss**2, abs=1e-10)
 
 
+def test_nested_held_out_and_screening_fits_get_their_true_error(spark, data_dir, miss):
+    errors = [
+        study_fits.study_nested_fits(spark, data_dir).where("predictors > 0").select("mse"),
+        study_errors.study_holdout_errors(spark, data_dir).select("train_mse", "test_mse"),
+        pairs.pair_descent_check(spark, data_dir).select("exact_mse"),
+        points.point_feature_screening(spark, data_dir).where("feature = 'f1'").select("mse"),
+    ]
+    found = [value for table in errors for row in table.collect() for value in row]
+    assert found == approx([miss**2] * (6 * GROUPS + 1), abs=1e-10)
+
+
 def test_refitting_the_best_model_gains_nothing(spark, data_dir, miss, as_if_large):
     rows = supplied_models.model_refit_gains(spark, data_dir).collect()
     assert [(row.mse, row.refit_mse) for row in rows] == [approx((miss**2, miss**2), abs=1e-10)] * GROUPS
