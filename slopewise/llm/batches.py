@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 Batches = Iterable[pa.RecordBatch]
 
 
-def text_batches(batches: Batches, max_bytes: int = 4 << 20, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Batches, max_bytes: int = 2 << 20, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most `max_bytes` in the column ``text``. A longer text is a batch of its own."""
     for batch in batches:
         ends = offsets_of(pc.binary_length(batch["text"]).to_numpy())
@@ -19,6 +19,8 @@ def text_batches(batches: Batches, max_bytes: int = 4 << 20, max_rows: int = 1 <
             count = min(max(int(fitting), 1), max_rows)
             yield batch.slice(first, count)
             first += count
+            # Arrow's allocator would hold on to what the batch's work freed, beside all that numpy takes next.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, column: str, min_rows: int = 1) -> Iterator[pa.RecordBatch]:
