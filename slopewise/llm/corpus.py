@@ -52,10 +52,16 @@ class Corpus:
 
     def report(self, results: DataFrame, *columns: Column | str) -> DataFrame:
         """For every input row its ``doc_id``, the given columns, and its key's results, which are null if absent."""
-        return attach(self.rows.select("key", "doc_id", *columns), results, ["key"]).drop("key")
+        return self._joined(self.rows.select("key", "doc_id", *columns), results).drop("key")
 
     def without(self, keys: DataFrame, once: bool = False) -> DataFrame:
         """The input rows whose ``key`` is not among the given distinct ones; with `once`, one row for each key."""
-        marked = attach(self.rows.select("key", "row"), keys.select("key", F.lit(True).alias("listed")), ["key"])
+        marked = self._joined(self.rows.select("key", "row"), keys.select("key", F.lit(True).alias("listed")))
         rest = marked.where("listed IS NULL")
         return (rest.dropDuplicates(["key"]) if once and not self._keys_are_ids else rest).select("row.*")
+
+    def _joined(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        """Results grow with the corpus, so they are shuffled at every size. Only repeated rows can make a key hot."""
+        if self._keys_are_ids:
+            return rows.join(results.hint("shuffle_hash"), "key", "left")
+        return attach(rows, results, ["key"])
