@@ -4,6 +4,7 @@ The folder holds ``tokens/*.dac``, each a series of segments in the format of `d
 table with a row per segment: where it lies, the place of its first token in the corpus, and its documents.
 """
 
+import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 from urllib.parse import quote
@@ -83,7 +84,7 @@ def write_tokens(
     path: str,
     tokenizer_file: str,
     end_id: int,
-    segment_bytes: int = 24 << 20,
+    segment_bytes: int = 8 << 20,
     chunk_bits: Sequence[int] = direct_codes.CHUNK_BITS,
 ) -> TokenStore:
     """Tokenize every row, end each with `end_id`, and write the ids in the order of ``doc_id`` into a new folder.
@@ -96,7 +97,8 @@ def write_tokens(
     finish enter the index, so a lost executor cannot corrupt the store. The folder appears whole or not at all.
     """
     spark = documents.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # Each worker keeps one copy for all its tasks, since the library never frees the caches of a discarded one.
+    tokenizer = spark.sparkContext.broadcast(BatchTokenizer(Path(tokenizer_file).read_text(encoding="utf-8")))
     index_schema = to_arrow_schema(StructType.fromDDL(_INDEX))
     rows = documents.select(document_id(), document_text()).withColumn("tie", F.xxhash64("text"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
@@ -105,14 +107,16 @@ def write_tokens(
         files_uri = (attempt / "tokens").uri()
 
         def write_part(batches: Batches) -> Iterator[pa.RecordBatch]:
-            task, tokenizer = TaskContext.get(), BatchTokenizer(definition)
+            # A task has one core, and further threads would each hold a cache and a heap of their own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            task = TaskContext.get()
             name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.dac"
             file_system, root = _file_system(files_uri)
             file_system.create_dir(root)
             segments, start = [], 0
             with file_system.open_output_stream(f"{root}/{name}") as file:
                 for batch in text_batches(batches, segment_bytes):
-                    ids, lengths = tokenizer.encode(batch["text"], end_id)
+                    ids, lengths = tokenizer.value.encode(batch["text"], end_id)
                     row = (task.partitionId(), name, file.tell(), start, len(ids), batch["doc_id"].to_pylist(), lengths)
                     segments.append(dict(zip(index_schema.names, row, strict=True)))
                     file.write(direct_codes.encode(ids, chunk_bits))
