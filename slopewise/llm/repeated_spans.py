@@ -31,7 +31,7 @@ from slopewise.storage.folders import checkpoint
 _PIECE = ["key", "origin"]
 _PLACE = [*_PIECE, "start", "length", "anchor_at"]
 _SEGMENTS = "key bigint, origin bigint, start bigint, length bigint, anchor_at bigint, anchor bigint, digest binary"
-_FETCHED = "key bigint, origin bigint, anchor_at bigint, anchor bigint, text binary"
+_FETCHED = "key bigint, origin bigint, anchor_at bigint, anchor bigint, crowded boolean, text binary"
 _SPANS = "key bigint, start bigint, end bigint"
 _WINDOWS_PER_STEP = 1 << 16
 _SEGMENTS_PER_SORT = 2000
@@ -58,11 +58,10 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, max_group_segmen
     pieces = texts.select("key", origin.alias("origin"), "text")
     for anchor_length in sorted({max(min_length // 4, 1), min_length - min_length // 25, min_length}):
         limit = max_group_segments if anchor_length < min_length else None
-        found, crowded = _repeats_in(pieces, min_length, anchor_length, limit)
+        found, pieces = _repeats_in(pieces, min_length, anchor_length, limit)
         spans.append(found)
-        if crowded.isEmpty():
+        if pieces.isEmpty():
             break
-        pieces = checkpoint(_fetch(crowded, pieces).select(*_PIECE, "text"))
 
     rows = corpus.report(merge_spans(reduce(DataFrame.union, spans)), F.col("text").cast("binary"))
     rows = rows.select(
@@ -78,7 +77,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, max_group_segmen
 def _repeats_in(
     pieces: DataFrame, min_length: int, anchor_length: int, limit: int | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The repeated spans that anchors of this length settle, and the segments of the anchors that are too crowded."""
+    """The repeated spans that anchors of this length settle, and the segments of crowded anchors as new pieces."""
     segments = checkpoint(pieces.mapInArrow(partial(_cut, min_length, anchor_length), _SEGMENTS))
     shared = segments.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1")
     segments = checkpoint(attach(segments, shared, ["anchor"], "inner", row_count="uses").drop("uses"))
@@ -94,25 +93,26 @@ def _repeats_in(
     groups = distinct.groupBy("anchor").agg(F.count("*").alias("members")).where("members > 1")
     rivals = attach(distinct.select("anchor", *_PLACE), groups, ["anchor"], "inner", row_count="members")
     is_crowded = F.lit(False) if limit is None else F.col("members") > limit
-    grouped = _fetch(rivals.where(~is_crowded), pieces).repartition("anchor").sortWithinPartitions("anchor")
+    fetched = checkpoint(_fetch(rivals.withColumn("crowded", is_crowded), pieces))
+    grouped = fetched.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
     partly = grouped.mapInArrow(partial(_sort_groups, min_length), _SPANS)
-    return checkpoint(whole.union(partly)), rivals.where(is_crowded)
+    return checkpoint(whole.union(partly)), checkpoint(fetched.where("crowded").select(*_PIECE, "text"))
 
 
 def _fetch(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """The segments as pieces of their own, with their anchor. Each text is joined once for all its segments."""
-    cuts = F.collect_list(F.struct("start", "length", "anchor_at", "anchor")).alias("cuts")
+    cuts = F.collect_list(F.struct("start", "length", "anchor_at", "anchor", "crowded")).alias("cuts")
     wanted = segments.groupBy(*_PIECE).agg(cuts)
 
     def cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             data, offsets = unpack(batch["text"], np.uint8)
             owners = np.repeat(np.arange(batch.num_rows), batch["cuts"].value_lengths().to_numpy())
-            start, length, anchor_at, anchor = (field.to_numpy() for field in batch["cuts"].flatten().flatten())
+            start, length, anchor_at, anchor, crowded = map(np.asarray, batch["cuts"].flatten().flatten())
             texts = [data[first : first + size].tobytes() for first, size in zip(offsets[owners] + start, length)]
             keys, origins = (batch[name].to_numpy()[owners] for name in _PIECE)
-            columns = [keys, origins + start, anchor_at - start, anchor, pa.array(texts, pa.binary())]
-            yield pa.record_batch(columns, [*_PIECE, "anchor_at", "anchor", "text"])
+            columns = [keys, origins + start, anchor_at - start, anchor, crowded, pa.array(texts, pa.binary())]
+            yield pa.record_batch(columns, [*_PIECE, "anchor_at", "anchor", "crowded", "text"])
 
     return pieces.join(wanted.hint("shuffle_hash"), _PIECE).mapInArrow(cut_out, _FETCHED)
 
