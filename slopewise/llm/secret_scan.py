@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.corpus import Corpus
 from slopewise.llm.trigram_query import EVERY_TEXT, AllOf, Query, trigram_query, trigrams_in
-from slopewise.operators.lookup import attach
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,9 @@ def scan_secrets(
     queries = {place: query for place, query in queries.items() if query != EVERY_TEXT}
     texts = corpus.texts.withColumn("block", _block())
     if queries:
-        texts = attach(texts, _candidates(_postings(corpus) if index is None else index, queries), ["block"])
+        # The candidates grow with the corpus, so they are never broadcast. No block holds more than 64 texts.
+        candidates = _candidates(_postings(corpus) if index is None else index, queries)
+        texts = texts.join(candidates.hint("shuffle_hash"), "block", "left")
 
     def is_candidate(place: int) -> Column:
         return F.col(f"rule_{place}").bitwiseAND(_bit()) != 0 if place in queries else F.lit(True)
