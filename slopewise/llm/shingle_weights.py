@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.llm.batches import (
     Batches,
@@ -32,11 +33,11 @@ from slopewise.llm.words import Words
 
 # An entry says that text number `owner` of its block `uses` a shingle so often, and in how many `texts` it occurs. The
 # shingle is known by the upper 48 bits of its hash, while the whole hash picks the bucket.
-_ENTRY = {"high": np.uint32, "low": np.uint16, "owner": np.uint16, "uses": np.uint32, "texts": np.uint64}
+_ENTRY = {"high": np.uint32, "low": np.uint16, "owner": np.uint16, "uses": np.uint32, "texts": np.float32}
 _PARCELS = "bucket bigint, block bigint, keys binary, totals binary, " + ", ".join(f"{name} binary" for name in _ENTRY)
 _VECTORS = "key bigint, shingles binary, weights binary, private_weight double"
-_BLOCK_BYTES = 6 << 20
-_BUCKET_TEXT_BYTES = 8 << 20
+_BLOCK_BYTES = 3 << 20
+_BUCKET_TEXT_BYTES = 6 << 20
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 
 Entries = dict[str, np.ndarray]
@@ -65,7 +66,10 @@ def shared_shingle_vectors(
     # The sort makes a task that is run again form the very same blocks.
     ordered = texts.select("key", "text").sortWithinPartitions("key")
     parcels = ordered.mapInArrow(partial(_send_counts, shingle_words, buckets), _PARCELS)
-    answers = parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_answer_counts, _PARCELS)
+    # Buckets are few and equally large, so they are dealt out in turn. Hashing would give some tasks several times more.
+    tasks = min(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_bucket = parcels.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
+    answers = by_bucket.sortWithinPartitions("bucket").mapInArrow(_answer_counts, _PARCELS)
     by_block = answers.repartition("block").sortWithinPartitions("block")
     return by_block.mapInArrow(partial(_assemble, n_texts, min_shared), _VECTORS)
 
@@ -105,7 +109,7 @@ def _send_counts(shingle_words: int, buckets: int, batches: Batches) -> Iterator
         starts = run_starts(bucket)
         yield _parcels(_take(entries, firsts[order]), starts, bucket[starts], np.full(len(starts), keys[0]))
         # The block's further uses of a shingle need no counting. They pass by under a bucket number of their own.
-        own_bucket = -1 - keys[:1] % (1 << 62)
+        own_bucket = ~(scrambled(keys[:1].view(np.uint64)) >> 1).view(np.int64)
         yield _parcels(_take(entries, texts == 0), np.zeros(1, np.int64), own_bucket, keys[:1], keys, totals)
 
 
@@ -144,8 +148,9 @@ def _sum_per_shingle(entries: Entries) -> np.ndarray:
     shingles = _shingles(entries)
     order = np.argsort(shingles)
     firsts = run_starts(shingles[order])
-    sums = np.empty(len(order), np.uint64)
-    sums[order] = np.repeat(np.add.reduceat(entries["texts"][order], firsts), np.diff(firsts, append=len(order)))
+    totals = np.add.reduceat(entries["texts"][order], firsts, dtype=np.float64)
+    sums = np.empty(len(order), _ENTRY["texts"])
+    sums[order] = np.repeat(totals.astype(sums.dtype), np.diff(firsts, append=len(order)))
     return sums
 
 
