@@ -1,10 +1,12 @@
 """Connected components of a graph that is given as a table of links."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.lookup import GroupLookup
-from slopewise.storage.folders import checkpoint
+from slopewise.storage.folders import output_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
-    while True:
-        links = checkpoint(links.distinct())
+    folder = output_folder(links.sparkSession, None, "components")
+    for table in (folder / f"pass-{number}" for number in count()):
+        # A checkpoint would keep Spark's estimate of its size, whose digits triple in every pass until planning stalls.
+        table.publish(links.distinct())
+        links = table.read(links.schema)
         both_ends = links.union(links.select("root", F.lit(None)))
         nodes = both_ends.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("degree"))
         unsettled = nodes.where("least IS NOT NULL AND degree > 1")

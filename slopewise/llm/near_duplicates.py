@@ -4,8 +4,9 @@ Two texts are linked if they share a band of their weighted samples and their ex
 the threshold. A class is a connected component of these links. The pairs within a band's bucket are never listed:
 
 1. Exact copies are set aside, and so are texts with too little in common with all others together to have a link.
-2. Every other text is compared within one cell of bounded size, around the least text that it shares a bucket with.
-   That connects almost all groups, whatever their size, and moves each text once.
+2. Every other text is compared within one cell of bounded size, around a host that it shares a bucket with. That
+   connects almost all groups, whatever their size, and moves each text once. If a large bucket is left in pieces,
+   because its host was a poor one, this is done again around other hosts.
 3. A bucket that still spans several classes is cut into tiles, and each pair of tiles that could add a link is
    compared. So every pair that shares a band ends up in one class or has been found too different.
 """
@@ -32,6 +33,8 @@ _ANY_BAND = -1
 # Every text counts as at least this many shingles toward the size of a cell, which bounds a cell's number of texts too.
 _BASE_LOAD = 200
 _ROUNDING = 1e-6
+# New hosts are tried at most so often, and only while a bucket has more than so many tiles outside its main class.
+_MAX_GATHERINGS, _FEW_TILES = 4, 4
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,9 @@ def find_near_duplicates(
     With the default banding, a pair right at the threshold shares a band with a chance of 99.99%. Texts without words,
     null ones among them, are copies only of the very same text. Repeated rows count as one document: all of them are
     reported alike, and at most one is kept. Where an id is null or repeated, its key in `Corpus` stands in for it as a
-    class id. `cell_shingles` bounds what one task compares at a time and has no effect on the result.
+    class id. A long text is compared whole, other columns are only handed on, and no rows give no classes.
+
+    `cell_shingles` bounds what one task compares at a time and has no effect on the result.
     """
     corpus = Corpus(documents)
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
@@ -99,43 +104,59 @@ def _classes(vectors: DataFrame, threshold: float, cell_shingles: int) -> DataFr
 
     load = (F.length("shingles") / 8 + _BASE_LOAD).alias("load")
     members = checkpoint(vectors.select("key", load, F.posexplode("bands").alias("band", "bucket")))
-    buckets = members.groupBy("bucket").agg(F.min("key").alias("home"), F.count("*").alias("size")).where("size > 1")
+    roots = vectors.select(F.col("key").alias("node"), F.col("key").alias("root")).limit(0)
+    for gathering in range(_MAX_GATHERINGS):
+        guests, hosts = _gather(members, gathering, cell_shingles)
+        cells = guests.union(hosts).distinct().withColumns({"label": F.col("key"), "band": F.lit(_ANY_BAND)})
+        roots = connected_components(roots.union(links_within(cells)))
+
+        labels = guests.join(roots.withColumnRenamed("node", "key"), "key", "left")
+        labels = labels.select("key", "cell", F.coalesce("root", "key").alias("label"))
+        members = checkpoint(members.select("key", "load", "band", "bucket").join(labels, "key"))
+        unsettled = checkpoint(_unsettled_buckets(members, cell_shingles))
+        most_tiles = unsettled.agg(F.max("other_tiles")).first()[0]
+        if most_tiles is None:
+            return roots
+        members = attach(members, unsettled, ["bucket"], "inner", row_count="size").drop("size")
+        if most_tiles <= _FEW_TILES:
+            break
+    return connected_components(roots.union(links_within(_tile_pairs(members))))
+
+
+def _gather(members: DataFrame, seed: int, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``cell`` of each text that shares a bucket, and of each host for all of its cells.
+
+    Texts are put in a random order, and each goes to the first one in any of its buckets.
+    """
+    first = F.min(F.struct(F.xxhash64("key", F.lit(seed)), "key")).alias("first")
+    buckets = members.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1")
     accompanied = attach(members, buckets, ["bucket"], "inner", row_count="size")
-    homes = checkpoint(accompanied.groupBy("key", "load").agg(F.min("home").alias("home")))
-    crowds = homes.groupBy("home").agg(slices(F.sum("load")).alias("slices"), F.count("*").alias("size"))
-    guests = attach(homes, crowds, ["home"], "inner", row_count="size")
-    guests = guests.select("key", F.xxhash64("home", _slice(F.col("slices"))).alias("cell"))
-    hosts = crowds.select("home", F.explode(_below(F.col("slices"))).alias("slice"))
-    cells = guests.union(hosts.select("home", F.xxhash64("home", "slice"))).distinct()
-    roots = connected_components(links_within(cells.withColumns({"label": F.col("key"), "band": F.lit(_ANY_BAND)})))
-
-    labels = guests.join(roots.withColumnRenamed("node", "key"), "key", "left")
-    members = checkpoint(members.join(labels.select("key", "cell", F.coalesce("root", "key").alias("label")), "key"))
-    unsettled = checkpoint(_unsettled_buckets(members))
-    if unsettled.isEmpty():
-        return roots
-    members = attach(members, unsettled, ["bucket"], "inner", row_count="size")
-    cells = _tile_pairs(members, slices(F.col("main_load")), slices(F.col("other_load")))
-    return connected_components(roots.union(links_within(cells)))
-
-
-def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several classes and several cells, each with its heaviest class, ``main``."""
+    guests = checkpoint(accompanied.groupBy("key", "load").agg(F.min("first")["key"].alias("host")))
+    slices = F.ceil(F.sum("load") / cell_shingles).alias("slices")
+    crowds = guests.groupBy("host").agg(slices, F.count("*").alias("size"))
+    guests = attach(guests, crowds, ["host"], "inner", row_count="size").withColumn("slice", _slice(F.col("slices")))
+    hosts = crowds.withColumn("key", F.col("host")).withColumn("slice", F.explode(_below(F.col("slices"))))
+    cell = F.xxhash64("host", "slice").alias("cell")
+    return guests.select("key", cell), hosts.select("key", cell)
+
+
+def _unsettled_buckets(members: DataFrame, cell_shingles: int) -> DataFrame:
+    """The buckets that span several classes and several cells, with their heaviest class and their numbers of tiles."""
     cells = [F.min("cell").alias("first"), F.max("cell").alias("last")]
     classes = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"), F.count("*").alias("size"), *cells)
     buckets = classes.groupBy("bucket").agg(
         F.max(F.struct("load", "label"))["label"].alias("main"),
-        F.max("load").alias("main_load"),
-        (F.sum("load") - F.max("load")).alias("other_load"),
+        F.ceil(F.max("load") / cell_shingles).alias("main_tiles"),
+        F.ceil((F.sum("load") - F.max("load")) / cell_shingles).alias("other_tiles"),
         F.sum("size").alias("size"),
         (F.min("first") < F.max("last")).alias("scattered"),
     )
-    return buckets.where("other_load > 0 AND scattered").drop("scattered")
+    return buckets.where("other_tiles > 0 AND scattered").drop("scattered")
 
 
-def _tile_pairs(members: DataFrame, main_tiles: Column, other_tiles: Column) -> DataFrame:
+def _tile_pairs(members: DataFrame) -> DataFrame:
     """A cell for every two tiles of a bucket, except for two tiles of its main class, which are linked already."""
-    in_main = F.col("label") == F.col("main")
+    in_main, main_tiles, other_tiles = F.col("label") == F.col("main"), F.col("main_tiles"), F.col("other_tiles")
     tile = F.when(in_main, other_tiles + _slice(main_tiles)).otherwise(_slice(other_tiles))
     partners = _below(F.when(in_main, other_tiles).otherwise(other_tiles + main_tiles))
     paired = members.withColumn("tile", tile).withColumn("partner", F.explode(partners)).where("tile <> partner")

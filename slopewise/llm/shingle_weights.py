@@ -66,7 +66,7 @@ def shared_shingle_vectors(
     # The sort makes a task that is run again form the very same blocks.
     ordered = texts.select("key", "text").sortWithinPartitions("key")
     parcels = ordered.mapInArrow(partial(_send_counts, shingle_words, buckets), _PARCELS)
-    # Buckets are few and equally large, so they are dealt out in turn. Hashing would give some tasks several times more.
+    # Buckets are few and equally large, so they are dealt out in turn. Hashing would load the tasks unevenly.
     tasks = min(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     by_bucket = parcels.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
     answers = by_bucket.sortWithinPartitions("bucket").mapInArrow(_answer_counts, _PARCELS)

@@ -97,6 +97,11 @@ def test_components_of_a_long_path_and_a_random_graph(spark):
     assert in_any_order(found) == in_any_order(pair for pair in roots(range(500), links).items() if pair[0] != pair[1])
 
 
+def test_many_passes_do_not_slow_down_planning(spark):
+    found = connected_components(spark.range(70_000).selectExpr("id", "id + 1 AS next"))
+    assert found.groupBy("root").count().collect() == [(0, 70_000)]
+
+
 def test_odd_rows_keep_one_row_of_each_text(odd_documents):
     found = find_near_duplicates(odd_documents)
     report, kept = found.report().collect(), found.kept_documents()
