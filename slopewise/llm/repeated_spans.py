@@ -12,8 +12,10 @@ those with the same anchor. Neighboring windows mostly share their anchor and tr
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,8 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, max_group_segmen
     The result has, per row: ``doc_id``, ``n_bytes``, the removed runs as ``spans`` of byte offsets, their total
     ``n_removed``, and the ``kept`` bytes, which may end or resume within a UTF-8 character. Strings never cross
     documents. They are judged on the input, all occurrences go, and they may overlap or lie in one document. A
-    repeated row is such an occurrence too. A text shorter than `min_length` is always kept.
+    repeated row is such an occurrence too. A text shorter than `min_length` is always kept, a null one counts as
+    empty, and a long one is searched whole. Ids may be null, other columns are ignored, and no rows give no result.
 
     `max_group_segments` bounds what one task sorts at a time and has no effect on the result.
     """
@@ -122,13 +125,10 @@ def _cut(min_length: int, anchor_length: int, batches: Batches) -> Iterator[pa.R
     for batch in text_batches(batches):
         owners, places, digests = [], [], []
         for row, text in enumerate(batch["text"].to_pylist()):
-            segments = cutter.segments(text)
-            owners.append(np.full(segments.shape[1], row))
-            places.append(segments)
-            digests += [
-                hashlib.sha256(text[start : start + length]).digest()[:_DIGEST_BYTES]
-                for start, length in zip(*segments[:2].tolist())
-            ]
+            for segments, own_digests in cutter.segments(text):
+                owners.append(np.full(len(own_digests), row))
+                places.append(segments)
+                digests += own_digests
         pieces = batch.select(_PIECE).take(np.concatenate(owners))
         columns = [*pieces, *np.hstack(places), pa.array(digests, pa.binary())]
         yield pa.record_batch(columns, [*_PLACE, "anchor", "digest"])
@@ -143,16 +143,21 @@ class SegmentCutter:
         self._powers = np.cumprod(np.full(size, base, np.uint64))
         self._inverse_powers = np.cumprod(np.full(size, pow(base, -1, 1 << 64), np.uint64))
 
-    def segments(self, text: bytes) -> np.ndarray:
-        """Four rows: the start and length of each segment, and the start and hash of its anchor."""
-        data, steps = np.frombuffer(text, np.uint8), []
+    def segments(self, text: bytes) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+        """Step by step, the segments and their digests. The four rows are start, length, anchor start and hash."""
+        data = np.frombuffer(text, np.uint8)
         for first in range(0, len(data) - self._min_length + 1, _WINDOWS_PER_STEP):
             hashes = self._substring_hashes(data[first : first + _WINDOWS_PER_STEP + self._min_length - 1])
             anchors = _leftmost_minima(hashes, self._min_length - self._anchor_length + 1)
             starts = run_starts(anchors)
             lengths = np.diff(starts, append=len(anchors)) + self._min_length - 1
-            steps.append([first + starts, lengths, first + anchors[starts], hashes[anchors[starts]].view(np.int64)])
-        return np.hstack(steps)
+            anchors = anchors[starts]
+            segments = np.array([first + starts, lengths, first + anchors, hashes[anchors].view(np.int64)])
+            digests = [
+                hashlib.sha256(text[start : start + length]).digest()[:_DIGEST_BYTES]
+                for start, length in zip(*segments[:2].tolist())
+            ]
+            yield (segments, digests) if len(set(digests)) == len(digests) else _folded(segments, digests)
 
     def _substring_hashes(self, data: np.ndarray) -> np.ndarray:
         prefixes = np.zeros(len(data) + 1, np.uint64)
@@ -161,6 +166,19 @@ class SegmentCutter:
         return scrambled(sums * self._inverse_powers[: len(sums)])
 
 
+def _folded(segments: np.ndarray, digests: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """Join each run of segments that have all been seen twice already, as a text of one repeated word has thousands.
+
+    The run keeps the digest of its first member, and so is removed whole. An earlier segment stands for that digest.
+    """
+    seen = defaultdict(count)
+    is_surplus = np.array([next(seen[digest]) >= 2 for digest in digests])
+    firsts = np.flatnonzero(~(is_surplus & np.roll(is_surplus, 1)))
+    folded = segments[:, firsts]
+    folded[1] = np.maximum.reduceat(segments[0] + segments[1], firsts) - folded[0]
+    return folded, [digests[first] for first in firsts]
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each run of `width` hashes, the position of the first one with the smallest upper half."""
     best = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)

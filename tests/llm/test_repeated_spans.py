@@ -12,7 +12,7 @@ import pytest
 
 from slopewise.llm import suffix_sort
 from slopewise.llm.jobs import repeat_removal
-from slopewise.llm.repeated_spans import remove_repeats
+from slopewise.llm.repeated_spans import SegmentCutter, remove_repeats
 from slopewise.llm.suffix_sort import HashCollision, Suffixes, hash_base, repeats_around_anchors
 from tests.llm.texts import ODD_ROWS, edited, in_any_order, numbered, prose, stored_rows
 
@@ -62,12 +62,17 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, as_if_larg
         *(f"{mark}{passage.upper()[:400]}{mark}" for mark in "<>"),
         "q" * 400,
         "r" * 401,
+        f"{prose(400)}{'word ' * 30_000}{prose(401)}{'w' * 70_000}.",
         prose(300, 12_000) + prose(301, 100) + prose(300, 11_000),
     ]
     found = remove_repeats(numbered(spark, texts), max_group_segments=max_group_segments)
     assert found_removal(found) == in_any_order(plain_removal(list(enumerate(texts)), 400))
 
 
+def test_a_text_of_one_repeated_byte_has_few_segments():
+    assert sum(len(digests) for _, digests in SegmentCutter(400, 100).segments(b"x" * 500_000)) < 50
+
+
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
     assert found_removal(remove_repeats(odd_documents)) == in_any_order(plain_removal(ODD_ROWS, 400))
     assert remove_repeats(no_documents).count() == 0
