@@ -6,7 +6,6 @@ table with a row per segment: where it lies, the place of its first token in the
 
 import os
 from collections.abc import Iterator, Sequence
-from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from slopewise.llm import direct_codes
 from slopewise.llm.batches import Batches, offsets_of, pack, text_batches
@@ -92,16 +92,19 @@ def write_tokens(
     Null ids come first, rows with one id are ordered by a hash of their text, and a repeated row is written each
     time. A null or empty text is just the end id. A segment holds the ids of up to `segment_bytes` of text, or of one
     longer text. `tokenizer_file` is in the JSON format of the tokenizers library and is read where the job starts.
+    Other columns are ignored, and no rows give an empty store.
 
     The texts are shuffled once, by range. Each attempt of a task writes a file of its own name and only attempts that
     finish enter the index, so a lost executor cannot corrupt the store. The folder appears whole or not at all.
     """
     spark = documents.sparkSession
     # Each worker keeps one copy for all its tasks, since the library never frees the caches of a discarded one.
-    tokenizer = spark.sparkContext.broadcast(BatchTokenizer(Path(tokenizer_file).read_text(encoding="utf-8")))
+    shared_tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
     index_schema = to_arrow_schema(StructType.fromDDL(_INDEX))
-    rows = documents.select(document_id(), document_text()).withColumn("tie", F.xxhash64("text"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    # The input partition breaks the last ties, so that even a flood of equal rows is spread over many tasks.
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    rows = documents.select(document_id(), document_text()).withColumns(ties)
+    ordered = rows.repartitionByRange("doc_id", *ties).sortWithinPartitions("doc_id", "text_hash")
 
     with Folder(spark, path).appearing_whole() as attempt:
         files_uri = (attempt / "tokens").uri()
@@ -109,14 +112,14 @@ def write_tokens(
         def write_part(batches: Batches) -> Iterator[pa.RecordBatch]:
             # A task has one core, and further threads would each hold a cache and a heap of their own.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            task = TaskContext.get()
+            task, tokenizer = TaskContext.get(), BatchTokenizer(shared_tokenizer.value)
             name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.dac"
             file_system, root = _file_system(files_uri)
             file_system.create_dir(root)
             segments, start = [], 0
             with file_system.open_output_stream(f"{root}/{name}") as file:
                 for batch in text_batches(batches, segment_bytes):
-                    ids, lengths = tokenizer.value.encode(batch["text"], end_id)
+                    ids, lengths = tokenizer.encode(batch["text"], end_id)
                     row = (task.partitionId(), name, file.tell(), start, len(ids), batch["doc_id"].to_pylist(), lengths)
                     segments.append(dict(zip(index_schema.names, row, strict=True)))
                     file.write(direct_codes.encode(ids, chunk_bits))

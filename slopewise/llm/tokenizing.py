@@ -24,8 +24,8 @@ class BatchTokenizer:
     fast. Any other tokenizer gets the texts whole.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder()
@@ -33,8 +33,9 @@ class BatchTokenizer:
         if not self._cuttable:
             return
 
-        self._token_bytes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int64)
-        for token, token_id in self._tokenizer.get_vocab().items():
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, token_id in vocabulary.items():
             self._token_bytes[token_id] = len(token.encode() if token_id in added else token)
         reserved = "".join(token.content for token in added.values()).encode()
         openers = bytes(token.content.encode()[0] for token in added.values())

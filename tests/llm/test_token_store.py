@@ -3,7 +3,6 @@
 import os
 import zlib
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +32,8 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_batches_get_the_ids_of_their_whole_texts(name):
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    plain, batched = Tokenizer.from_str(definition), BatchTokenizer(definition)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain, batched = Tokenizer.from_file(path), BatchTokenizer(Tokenizer.from_file(path))
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=40).map("".join) | st.text(), min_size=1, max_size=6))
