@@ -61,7 +61,9 @@ def find_contamination(
 
     A shorter item is one window, and one without words has none. A window occurs where at least `min_containment` of
     its shingles stand at their places, so 1.0 asks for the very same words. Item ids are reported as texts, each
-    once. An item with a null id marks words but is not listed.
+    once. An item with a null id marks words but is not listed. A null text has no words and a long one is searched
+    whole. Documents with a null or repeated id each get their result, and other columns are only handed on. No
+    documents give no result, and an empty benchmark hits nothing.
 
     The corpus is never shuffled. The benchmark is measured and broadcast in blocks of about `max_block_bytes`, and
     each block takes two scans: one to count its shingles in the corpus, and one to join.

@@ -47,7 +47,10 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     """Per row: ``doc_id``, the sorted ``licenses`` found, the strictest ``category`` among them, and ``is_license``.
 
     If the entire text matches, that is the finding and ``is_license`` is true. Otherwise each entire paragraph and line
-    counts, which finds the notices inside other texts. Without a match, the list is empty and the category null.
+    counts, which finds the notices inside other texts. Without a match, the list is empty and the category null, as
+    for a null or empty text. A long text is searched whole. Rows with a null or repeated id each get their result,
+    other columns are ignored, and no rows give no result.
+
     `catalog` defaults to `known_licenses`. Its rows without a name or a wording are ignored, a wording listed under
     several names gives them all, and a category that is not among `CATEGORIES` counts as the strictest.
     """

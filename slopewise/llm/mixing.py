@@ -46,6 +46,8 @@ def mix_sources(
     nothing, and several weights of one source add up. No document is taken more than `max_copies` times, and what a
     source cannot supply for that reason is shared among the others. Documents without words get only the whole
     copies. The draw depends on id, text and seed alone, so reruns agree, and repeated rows tie and are taken together.
+    A null text has no words and a long one is counted whole. Ids may be null, other columns are only handed on, and
+    no rows give an empty mix.
 
     No source is sorted in one task, and the texts are joined only to a table with one row per stratum.
     """

@@ -38,7 +38,8 @@ class QualityClassifier:
 
         The result has ``doc_id``, ``score`` (from 0 to 1), ``n_passages``, and the number (from 0) and weight of the
         passage that counted most, ``top_passage`` and ``top_attention``. Of tied passages that is the first. A text
-        without words is one empty passage.
+        without words, a null one too, is one empty passage, and a long text is read whole. Every row is scored on its
+        own, whether its id is null or repeated. Other columns are ignored, and no rows give no result.
         """
 
         def scored(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -102,6 +102,7 @@ def judge_quality(
     A text fails the base check if it has fewer than `min_words` words, as null and empty ones do, or if more than
     `max_repeat_percent` of them lie in repeated three-word phrases. Any other is kept if the posterior probability
     that it is good reaches `min_posterior`. Repeated rows share one verdict, and each counts in the estimate.
+    A long text is measured whole, ids may be null, other columns are only handed on, and no rows give no verdicts.
 
     The texts are read once. The estimate needs only the count of each pattern of votes, and `MAX_RULES` bounds the
     number of patterns whatever the size of the corpus.

@@ -58,8 +58,10 @@ def scan_secrets(
     """Per row: ``doc_id`` and ``secrets``, an array of ``kind``, ``start`` and ``end`` that is empty if there are none.
 
     A span is a whole match, in code points from 0 with the end excluded. Spans are ordered by start and then by rule,
-    and those of different rules may overlap. `index` is a stored `trigram_index` of the same documents. Without one,
-    only the postings that the rules ask for are built.
+    and those of different rules may overlap. A null text has no secrets and a long one is searched whole. Rows with a
+    null or repeated id each get their result, other columns are ignored, and no rows give no result.
+
+    `index` is a stored `trigram_index` of the same documents. Without one, only the postings asked for are built.
     """
     corpus = Corpus(documents)
     queries = {place: trigram_query(rule.pattern) for place, rule in enumerate(rules)}

@@ -60,7 +60,8 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = 16 << 20) ->
 
     No hash can part rows that agree in id and text. If such rows, or a single long one, exceed the limit, they are
     kept whole in a shard of their own, which the directory marks as oversized. Rows with a null id are placed by
-    their text. An input column named ``shard`` is replaced. The folder appears whole or not at all.
+    their text, and a null text counts as empty. All columns are stored, but one named ``shard`` is replaced. No rows
+    give no shards. The folder appears whole or not at all.
     """
     if max_bytes < 1:
         raise ValueError(f"max_bytes must be positive, not {max_bytes}")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from slopewise.llm.token_store import TokenStore
 from tests.llm.texts import ODD_ROWS, documents, edited, in_any_order, junk, prose
@@ -41,6 +43,20 @@ def test_each_stage_removes_its_own_cases_and_a_second_run_resumes(spark, tmp_pa
     assert in_any_order(corpus_pipeline.run(spark, nothing, out)) == in_any_order(result)
 
 
+@pytest.mark.parametrize(
+    ("name", "distinct_rows"), [("quality_rules", 8), ("near_duplicates", 12), ("decontamination", 15)]
+)
+def test_each_filter_takes_odd_rows_as_its_own_input(spark, odd_documents, tmp_path, name, distinct_rows):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, write_inputs(spark, tmp_path, [])).collect()
+    assert Counter(kept) <= Counter(odd_documents.collect()) and len(set(kept)) == distinct_rows
+
+
+def test_mixing_and_tokenizing_take_odd_rows_as_their_own_input(spark, odd_documents, tmp_path):
+    mixed = corpus_pipeline.mix_to_weights(spark, odd_documents, str(tmp_path)).collect()
+    assert mixed and Counter(mixed) <= Counter(odd_documents.collect() * 2)
+    assert corpus_pipeline.write_token_files(spark, odd_documents, str(tmp_path)).count() == len(ODD_ROWS)
+
+
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() == 0
