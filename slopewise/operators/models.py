@@ -130,7 +130,7 @@ def with_sure_errors(
     prediction = sum((F.get("_parts", 1 + i) * gaps[i] for i in range(count)), F.get("_parts", 0))
     by_model = paired.select("_values", F.inline("_models")).groupBy("_unsure")
     measured = by_model.agg(mean_squared_error(gaps[-1], prediction).alias("_measured"))
-    mended = unsure.join(measured, "_unsure").withColumn(mse, F.col("_measured")).drop("_measured")
+    mended = unsure.join(measured, "_unsure", "left").withColumn(mse, F.col("_measured")).drop("_measured")
     return scored.where(F.isnull("_unsure")).unionByName(mended).drop("_unsure")
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,25 @@ from slopewise.operators import least_squares
 from slopewise.operators.moments import Moments, pool
 from slopewise.plans.observations import read_observations
 from slopewise.registry import job
-from slopewise.storage.folders import Folder, checkpoint, output_folder
+from slopewise.storage.folders import checkpoint, output_folder
 from slopewise.storage.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
 _LINE = Moments("x1", "y")
+_STATE = ["study_id", "loads", *_LINE.names]
+
+
+class _Extent(NamedTuple):
+    """What a month's load covers: how many rows, and from which day and time on, as the digits DDhhmmssffffff."""
+
+    month: int
+    rows: int
+    start: int
+
+    def folder_name(self) -> str:
+        """Such names sort by month and then by size, so the last one is the current load."""
+        return f"{self.month:06d}-{self.rows:018d}-{self.start:014d}"
 
 
 @job
@@ -30,7 +44,7 @@ def study_fit_incremental(
     run, until a later month closes it. Name a day as `open_month` to leave its month and later ones out altogether.
     """
     rows = read_observations(spark, data_dir).where(is_finite(*_LINE.variables))
-    folder, schema = output_folder(spark, output_dir, "study-lines"), _monthly_loads(rows).drop("month").schema
+    folder, schema = output_folder(spark, output_dir, "study-lines"), _monthly_loads(rows).select(_STATE).schema
     closed, unfinished = KeyedTable(folder / "closed", schema, _merge), folder / "open"
 
     if (last_closed := closed.last_batch()) >= 0:
@@ -39,23 +53,25 @@ def study_fit_incremental(
         rows = rows.where(F.col("received_at") < _start_of(open_month.year * 12 + open_month.month - 1))
     # All months that are due are summarized in a single pass, and then merged and committed one at a time.
     due = checkpoint(_monthly_loads(rows))
-    sizes = dict(due.groupBy("month").agg(F.sum("n")).collect())
-    loads = {month: due.where(F.col("month") == month).drop("month") for month in sizes}
-    for month, size in (map(int, name.split("-")) for name in unfinished.names()[-1:]):
-        if 0 < sizes.get(month, 0) < size:
-            raise ValueError(f"{_name_of(month)} had {size} rows and now has {sizes[month]}; give the month whole")
-        if month > last_closed and month not in sizes:
-            sizes[month], loads[month] = size, _open_load(unfinished, month, size).read(schema)
-
-    newest = due.drop("month").limit(0)
-    for month in sorted(loads):
-        if month < max(loads):
-            closed.upsert(loads[month], month, is_merged=True)
-            log.info("Closed %s", _name_of(month))
-            continue
-        stored = _open_load(unfinished, month, sizes[month])
+    months = due.groupBy("month").agg(F.sum("n"), F.min("start")).collect()
+    extents = {month: _Extent(month, size, int(f"{start:%d%H%M%S%f}")) for month, size, start in months}
+    loads = {month: due.where(F.col("month") == month).select(_STATE) for month in extents}
+    for name in unfinished.names()[-1:]:
+        kept = _Extent(*map(int, name.split("-")))
+        now = extents.setdefault(kept.month, kept)
+        if now.rows < kept.rows or now.start > kept.start:
+            raise ValueError(f"{_name_of(kept.month)} had rows that the input now lacks; give that month whole")
+        if kept.month > last_closed:
+            loads.setdefault(kept.month, (unfinished / name).read(schema))
+
+    newest = due.select(_STATE).limit(0)
+    for month in sorted(loads)[:-1]:
+        closed.upsert(loads[month], month, is_merged=True)
+        log.info("Closed %s", _name_of(month))
+    if loads:
+        stored = unfinished / extents[max(loads)].folder_name()
         if not stored.exists():
-            stored.publish(loads[month])
+            stored.publish(loads[max(loads)])
         newest = stored.read(schema)
 
     return least_squares.solve(_merge(closed.read().unionByName(newest)), _LINE).select(
@@ -72,12 +88,8 @@ def study_fit_incremental(
 def _monthly_loads(rows: DataFrame) -> DataFrame:
     """The moments of each study in each month. Months are numbered from January of the year 0."""
     month = (F.year("received_at") * 12 + F.month("received_at") - 1).alias("month")
-    return rows.groupBy(month, "study_id").agg(F.lit(1).cast("bigint").alias("loads"), *_LINE.aggregates())
-
-
-def _open_load(unfinished: Folder, month: int, size: int) -> Folder:
-    """Where a month's load of so many rows is kept. The last of these names is the current one."""
-    return unfinished / f"{month:06d}-{size:018d}"
+    start, one_load = F.min("received_at").alias("start"), F.lit(1).cast("bigint").alias("loads")
+    return rows.groupBy(month, "study_id").agg(start, one_load, *_LINE.aggregates())
 
 
 def _name_of(month: int) -> str:

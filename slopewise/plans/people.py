@@ -128,10 +128,9 @@ def people_lines(
     texts = text_location(spark, data_dir, "people_lines")
     if texts and not unknown_as and (unknown := files_of_unknown_type(spark, texts.path)):
         raise ValueError(f"{len(unknown)} files, such as {unknown[0]}, are of no known format; state it as unknown_as")
-    lines = read_lines(spark, data_dir, "people_lines", numbered)
-    if unknown_as:
-        lines = lines.fillna({"file_type": unknown_as})
-    return lines.where(F.col("file_type") == file_type) if file_type else lines
+    stated_type = F.coalesce("file_type", F.lit(unknown_as))
+    lines = read_lines(spark, data_dir, "people_lines", numbered, stated_type == file_type if file_type else None)
+    return lines.withColumn("file_type", stated_type)
 
 
 def _json_people(spark: SparkSession, data_dir: str, unknown_as: str | None) -> DataFrame:

@@ -49,7 +49,6 @@ def record_reports_run(
 ) -> DataFrame:
     """Write the typed people, student, body and purchase records and the reports on them; resumes after a stop."""
     folder = output_folder(spark, output_dir, "record-reports")
-    people_lines = people.people_lines(spark, data_dir, None, unknown_as)
 
     def written(name: str) -> DataFrame:
         return spark.read.parquet((folder / name).path)
@@ -58,7 +57,7 @@ def record_reports_run(
         return conform(formats.good_records(parsed), record, keep=["line_id"])
 
     def persons(parse: Callable[[DataFrame], DataFrame], file_type: str) -> DataFrame:
-        return typed(parse(people_lines.where(F.col("file_type") == file_type)), PERSON)
+        return typed(parse(people.people_lines(spark, data_dir, file_type, unknown_as)), PERSON)
 
     def students() -> DataFrame:
         return typed(formats.parse_students(read_lines(spark, data_dir, "student_lines")), STUDENT)

@@ -22,12 +22,13 @@ FILE_TYPES = {"txt": "txt|text", "csv": "csv", "json": "json|jsonl|ndjson"}
 _TYPE_PATTERNS = {name: rf"(?i)\.({usual})(\.(gz|bz2|zst|lz4|snappy|deflate))?$" for name, usual in FILE_TYPES.items()}
 
 
-def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True, files: Column | None = None) -> DataFrame:
     """Every line of a file, or of all files under a folder: line_id, file_name, file_type, line_no and line.
 
     `file_name` is the path inside the folder, and `file_type` is one of `FILE_TYPES` or null. `line_no` counts from 1
     within a file, and `line_id` through all files in the order of their names, however Spark splits them. These two
     take a first pass that counts the lines of each split, and are left out unless `numbered`. No text is copied.
+    `files` is a condition on name and type. The files that fail it are neither opened nor counted.
     """
     source = Folder(spark, path)
     name = F.col("_metadata.file_name")
@@ -38,6 +39,7 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> Da
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("split"),
     )
+    lines = lines if files is None else lines.where(files)
     return _numbered(lines) if numbered else lines.drop("split")
 
 

@@ -1,6 +1,6 @@
 """The input tables of the jobs: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from slopewise.sources.files import read_text_lines
 from slopewise.storage.folders import Folder
@@ -56,7 +56,11 @@ def text_location(spark: SparkSession, data_dir: str, name: str) -> Folder | Non
     return texts if texts.exists() and not table_location(spark, data_dir, name).exists() else None
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str, numbered: bool = True) -> DataFrame:
-    """The lines of a set of text files, from their table or folder. Only `numbered` promises line_id and line_no."""
-    texts = text_location(spark, data_dir, name)
-    return read_text_lines(spark, texts.path, numbered) if texts else read_table(spark, data_dir, name)
+def read_lines(
+    spark: SparkSession, data_dir: str, name: str, numbered: bool = True, files: Column | None = None
+) -> DataFrame:
+    """The lines of a set of text files, from their table or their folder. See `read_text_lines` for the options."""
+    if texts := text_location(spark, data_dir, name):
+        return read_text_lines(spark, texts.path, numbered, files)
+    lines = read_table(spark, data_dir, name)
+    return lines if files is None else lines.where(files)

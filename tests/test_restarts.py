@@ -168,9 +168,9 @@ def test_a_month_that_was_loaded_in_part_is_completed_later(spark, odd_dir, tmp_
         rows = [row for row in odd_rows.TABLES["observations"] if first <= row[3] < end]
         return study_fit_incremental(spark, write_tables(tmp_path / name, observations=rows), f"{tmp_path}/state")
 
-    load("until mid-March", datetime.min, datetime(2025, 3, 25))
+    load("until late March", datetime.min, datetime(2025, 3, 25))
     with pytest.raises(ValueError, match="2025-03 had"):
-        load("only the rest of March", datetime(2025, 3, 25), datetime(2025, 4, 1))
+        load("March without its start", datetime(2025, 3, 2), datetime(2025, 4, 1))
     load("until April", datetime.min, datetime(2025, 4, 1))
     result = load("only from April", datetime(2025, 4, 1), datetime.max)
     assert_same_table(result, run_sql(SQL_BY_JOB[study_fit_incremental], odd_dir))

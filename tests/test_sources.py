@@ -157,6 +157,13 @@ def test_no_file_of_persons_is_dropped_for_its_name(spark, tmp_path):
     assert merged.collect() == [("Al", 29, 0, 1, 4)]
 
 
+def test_files_of_another_format_are_not_opened(spark, tmp_path):
+    write_file(tmp_path / "people_lines" / "a.json", '{"name":"Al","age":29}')
+    write_file(tmp_path / "people_lines" / "b.csv.gz", "opening this as a compressed file would fail")
+    assert people.people_json_load(spark, str(tmp_path)).collect() == [(1, "Al", 29)]
+    assert people.people_text_load(spark, str(tmp_path)).isEmpty()
+
+
 def test_objects_keyed_by_ids_are_refused_as_a_table(spark):
     lines = files.from_values(spark, [f'{{"by_id":{{"{number}":"a:b"}}}}' for number in range(300)], "string")
     with pytest.raises(ValueError, match="too many for a table"):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from slopewise.operators import least_squares
 from slopewise.plans import measurements, pairs, points, study_errors, study_fits, supplied_models, vector_cells
 from tests.support import as_lines, write_tables
 
@@ -66,6 +67,11 @@ def test_candidate_lines_and_points_get_their_true_error(spark, data_dir, miss):
     assert points.point_least_squares(spark, data_dir).first().mse == approx(miss**2, abs=1e-10)
 
 
+def test_a_fit_of_the_whole_table_gets_its_true_error(spark, data_dir, miss):
+    rows = spark.read.parquet(f"{data_dir}/observations.parquet")
+    assert least_squares.fit(rows, "y", ["x1", "x2"]).first().mse == approx(miss**2, abs=1e-10)
+
+
 def test_nested_held_out_and_screening_fits_get_their_true_error(spark, data_dir, miss):
     errors = [
         study_fits.study_nested_fits(spark, data_dir).where("predictors > 0").select("mse"),
