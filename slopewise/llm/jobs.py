@@ -56,7 +56,7 @@ def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as token files with random access, and list what the files hold for each."""
-    return tokenize_and_check(_documents(spark, data_dir), output_dir, tokenizer_dir)
+    return token_checksums(tokenize(_documents(spark, data_dir), output_dir, tokenizer_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,20 +152,16 @@ def mix_by_turns(documents: DataFrame) -> Mix:
     return mix_sources(documents, cyclic_weights(documents, SOURCE_WEIGHTS), MIX_RATIO, MAX_COPIES)
 
 
-def tokenize_and_check(
-    documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
-) -> DataFrame:
-    """Write token files and read them back: per row ``doc_id``, ``start``, ``n_tokens`` and the checksum ``ids_crc32``.
-
-    `tokenizer_dir` holds `TOKENIZER_FILE`, and defaults to the environment variable ``TOKENIZER_DIR``. If an earlier
-    run has finished the files in `output_dir`, they are only read.
-    """
+def tokenize(documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> TokenStore:
+    """Write token files with `TOKENIZER_FILE`, whose folder defaults to the environment variable ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = output_folder(documents.sparkSession, output_dir, "tokens")
-    if not folder.exists():
-        write_tokens(documents, folder.path, tokenizer_file, END_ID)
-    stored = TokenStore(documents.sparkSession, folder.path).documents()
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return write_tokens(documents, folder.path, tokenizer_file, END_ID)
+
+
+def token_checksums(store: TokenStore) -> DataFrame:
+    """Per document, read back from the files: ``doc_id``, ``start``, ``n_tokens`` and the checksum ``ids_crc32``."""
+    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

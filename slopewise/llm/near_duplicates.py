@@ -94,9 +94,6 @@ def find_near_duplicates(
 def _classes(vectors: DataFrame, threshold: float, cell_shingles: int) -> DataFrame:
     """``node`` and ``root`` for the texts that are linked to a lesser one."""
 
-    def slices(load: Column) -> Column:
-        return F.ceil(load / cell_shingles)
-
     def links_within(cells: DataFrame) -> DataFrame:
         filled = vectors.join(cells.select("key", "cell", "label", "band").hint("shuffle_hash"), "key")
         by_cell = filled.repartition("cell").sortWithinPartitions("cell", "key")
