@@ -8,9 +8,10 @@ An empty table stays empty. The operators in `slopewise.llm` say what becomes of
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.llm.decontamination import find_contamination
-from slopewise.llm.jobs import mix_by_turns, tokenize_and_check
+from slopewise.llm.jobs import mix_by_turns, token_checksums, tokenize
 from slopewise.llm.near_duplicates import find_near_duplicates
 from slopewise.llm.quality_rules import judge_quality
+from slopewise.llm.token_store import TokenStore
 from slopewise.sources.tables import read_table_as_stored
 from slopewise.storage.folders import output_folder
 
@@ -36,8 +37,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
-    """Write every row, copies included, to token files, and list what the files hold. A null text is an empty one."""
-    return tokenize_and_check(docs, token_dir)
+    """Write every row, copies included, to token files, and list what the files hold. A null text is an empty one.
+
+    If a run that was stopped has already finished the files in `token_dir`, they are only read.
+    """
+    folder = output_folder(spark, token_dir, "tokens")
+    return token_checksums(TokenStore(spark, folder.path) if folder.exists() else tokenize(docs, folder.path))
 
 
 STAGES = [
