@@ -23,6 +23,8 @@ class Training:
     attention_size: int = 12
     steps: int = 600
     bags_per_step: int = 64
+    instances_per_step: int = 2048
+    """A step takes no further bag once it has this many instances."""
     learning_rate: float = 0.02
     weight_decay: float = 0.05
     seed: int = 0
@@ -56,7 +58,8 @@ class GatedAttention(NamedTuple):
         starts = offsets_of(sizes)
         means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
         for step in range(1, training.steps + 1 if len(sizes) else 0):
-            bags = random.integers(len(sizes), size=training.bags_per_step)
+            bags = random.permutation(len(sizes))[: training.bags_per_step]
+            bags = bags[offsets_of(sizes[bags])[:-1] < training.instances_per_step]
             gradients = model.gradients(instances[ranges(starts[bags], sizes[bags])], sizes[bags], labels[bags])
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             for weights, gradient, mean, square in zip(model, gradients, means, squares):

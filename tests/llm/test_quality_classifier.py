@@ -61,7 +61,7 @@ def test_gradients_match_finite_differences():
 
 def test_odd_rows_are_scored_alike_by_a_saved_classifier(spark, odd_documents, as_if_large, tmp_path):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (5, None), (6, 1), (7, 1), (8, 1), (None, 0)], LABELS)
-    classifier = train_quality_classifier(odd_documents, labels, max_sample_bytes=10_000, training=Training(steps=50))
+    classifier = train_quality_classifier(odd_documents, labels, training=Training(steps=50))
     scores = classifier.score(odd_documents).collect()
     assert in_any_order([row.doc_id] for row in scores) == in_any_order(row[:1] for row in ODD_ROWS)
     assert all(0 <= row.score <= 1 for row in scores)
@@ -72,6 +72,12 @@ def test_odd_rows_are_scored_alike_by_a_saved_classifier(spark, odd_documents, a
     assert QualityClassifier.load(spark, f"{tmp_path}/model").score(odd_documents).collect() == scores
 
 
+def test_a_text_that_does_not_fit_the_sample_is_left_out_of_it_but_scored(spark):
+    documents, labels = numbered(spark, [prose(0, 5000)]), spark.createDataFrame([(0, 1)], LABELS)
+    classifier = train_quality_classifier(documents, labels, max_sample_bytes=10_000)
+    assert classifier.score(documents).select("score", "n_passages").collect() == [(0.5, 105)]
+
+
 def test_without_labels_every_score_is_a_half(spark, odd_documents, no_documents):
     classifier = train_quality_classifier(no_documents, spark.createDataFrame([], LABELS))
     assert {row.score for row in classifier.score(odd_documents).collect()} == {0.5}
