@@ -117,6 +117,9 @@ def _classes(vectors: DataFrame, threshold: float, cell_shingles: int) -> DataFr
         members = attach(members, unsettled, ["bucket"], "inner", row_count="size").drop("size")
         if most_tiles <= _FEW_TILES:
             break
+
+    members = checkpoint(_merge_large_buckets(members))
+    members = attach(members, _unsettled_buckets(members, cell_shingles), ["bucket"], "inner", row_count="size")
     return connected_components(roots.union(links_within(_tile_pairs(members))))
 
 
@@ -151,6 +154,14 @@ def _unsettled_buckets(members: DataFrame, cell_shingles: int) -> DataFrame:
     return buckets.where("other_tiles > 0 AND scattered").drop("scattered")
 
 
+def _merge_large_buckets(members: DataFrame) -> DataFrame:
+    """Make one bucket of all that a large class fills, so that its texts are not sent out again for every band."""
+    is_large = F.col("main_tiles") > 1
+    bucket = F.when(is_large, F.xxhash64("main")).otherwise(F.col("bucket")).alias("bucket")
+    band = F.when(is_large, _ANY_BAND).otherwise(F.col("band")).alias("band")
+    return members.select("key", "load", "cell", "label", bucket, band).distinct()
+
+
 def _tile_pairs(members: DataFrame) -> DataFrame:
     """A cell for every two tiles of a bucket, except for two tiles of its main class, which are linked already."""
     in_main, main_tiles, other_tiles = F.col("label") == F.col("main"), F.col("main_tiles"), F.col("other_tiles")
