@@ -7,7 +7,7 @@ from slopewise.functions.columns import named
 from slopewise.operators import least_squares
 from slopewise.operators.descent import DIVERGED, SETTLED, AdaptiveDescent, Descent, descend
 from slopewise.operators.lookup import attach
-from slopewise.operators.matrices import to_matrix_moments
+from slopewise.operators.matrices import scatter_cell, summarize_vectors, to_matrix_moments
 from slopewise.operators.models import LinearModel
 from slopewise.operators.moments import Moments
 from slopewise.operators.scaling import Scaling, rescale
@@ -86,8 +86,8 @@ def pair_descent_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the cure for what `pair_descent_check` shows: standardize x, and stop when the gradient vanishes rather
     than when the steps have shrunk.
     """
-    stats = file_moments(read_pairs(spark, data_dir, numbered=False)).where(_LINE.varies("x"))
-    return descend(to_matrix_moments(stats, _LINE), AdaptiveDescent()).select(
+    stats = summarize_vectors(read_pairs(spark, data_dir, numbered=False), F.array("x", "y"), "file_name")
+    return descend(stats.where(scatter_cell(0, 0) > 0), AdaptiveDescent()).select(
         "file_name", "n", F.col("raw_intercept").alias("intercept"), F.get("raw_weights", 0).alias("slope"), "mse"
     )
 

@@ -53,6 +53,7 @@ def data_dir(spark, tmp_path_factory, miss):
         study_errors.study_outlier_refit,
         measurements.multivar_csv_fit,
         pairs.pair_closed_form_report,
+        pairs.pair_descent_converged,
         vector_cells.vector_pair_fit,
         supplied_models.model_errors,
     ],
