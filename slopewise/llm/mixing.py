@@ -45,9 +45,9 @@ def mix_sources(
     `weights` has ``source`` and ``weight``. Null is a source like any other; one without a positive weight gets
     nothing, and several weights of one source add up. No document is taken more than `max_copies` times, and what a
     source cannot supply for that reason is shared among the others. Documents without words get only the whole
-    copies. The draw depends on id, text and seed alone, so reruns agree, and repeated rows tie and are taken together.
-    A null text has no words and a long one is counted whole. Ids may be null, other columns are only handed on, and
-    no rows give an empty mix.
+    copies. The draw depends on id, text and seed alone, so reruns agree. Repeated rows tie, and where a sample ends
+    among them, only as many are taken as it still lacks. A null text has no words and a long one is counted whole.
+    Ids may be null, other columns are only handed on, and no rows give an empty mix.
 
     No source is sorted in one task, and the texts are joined only to a table with one row per stratum.
     """
@@ -73,8 +73,10 @@ def mix_sources(
     plan = attach(strata, _last_ranks(sizes, strata), _STRATUM)
 
     drawn = F.coalesce(_pareto_rank() <= F.col("last_rank"), F.lit(False))
-    planned = attach(rows, plan, _STRATUM, "inner", row_count="members")
-    return Mix(planned.withColumn("copies", F.col("whole_copies") + drawn.cast("int")))
+    planned = attach(rows, plan, _STRATUM, "inner", row_count="members").withColumn("drawn", drawn)
+    if not plan.where("last_places < last_rows").isEmpty():
+        planned = _with_ties_broken(planned)
+    return Mix(planned.withColumn("copies", F.col("whole_copies") + F.col("drawn").cast("int")))
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -143,8 +145,8 @@ def _pareto_rank() -> Column:
 def _last_ranks(sizes: DataFrame, strata: DataFrame) -> DataFrame:
     """For each stratum with a sample, ``last_rank``: the rank value of the last document that is taken.
 
-    The n documents of a stratum are counted into about the root of n bins, and only the bin in which the sample ends
-    is sorted.
+    ``last_rows`` have that value, and the sample has ``last_places`` left for them. The n documents of a stratum are
+    counted into about the root of n bins, and only the bin in which the sample ends is sorted.
     """
     sampled = strata.where("sample_size > 0").select(*_STRATUM, "sample_size", "members", "words")
     ranked = attach(sizes, sampled, _STRATUM, "inner", row_count="members").withColumn("rank", _pareto_rank())
@@ -157,4 +159,12 @@ def _last_ranks(sizes: DataFrame, strata: DataFrame) -> DataFrame:
         return steps.where("missing BETWEEN 1 AND inside")
 
     last_bins = attach(ranked, reaching(ranked, "bin", "sample_size"), [*_STRATUM, "bin"], "inner", row_count="inside")
-    return reaching(last_bins, "rank", "missing").select(*_STRATUM, F.col("rank").alias("last_rank"))
+    return reaching(last_bins, "rank", "missing").toDF(*_STRATUM, "last_rank", "last_rows", "last_places")
+
+
+def _with_ties_broken(planned: DataFrame) -> DataFrame:
+    """Give the last places of each sample to the first of the rows that tie for them. Only those rows are shuffled."""
+    contends = (F.col("last_places") < F.col("last_rows")) & (_pareto_rank() == F.col("last_rank"))
+    tied = planned.where(contends).withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    tied = number_rows(tied, _STRATUM, ["content"], "place").withColumn("drawn", F.col("place") <= F.col("last_places"))
+    return planned.where(~F.coalesce(contends, F.lit(False))).union(tied.select(*planned.columns))

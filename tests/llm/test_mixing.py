@@ -70,6 +70,15 @@ def test_longer_documents_of_a_stratum_are_drawn_in_proportion(spark):
     assert drawn[44] / drawn[31] == pytest.approx(44 / 31, rel=0.04)
 
 
+def test_a_flood_of_repeated_rows_fills_only_the_places_that_are_left(spark, as_if_large):
+    rows = [(7, "two words", "a")] * 900 + [(i, "two words", "ab"[i % 2]) for i in range(100, 300)]
+    table = spark.createDataFrame([(*row, {"n": n}) for n, row in enumerate(rows)], ["doc_id", "text", "source", "tag"])
+    weights = spark.createDataFrame([("a", 10.0), ("b", 1.0)], WEIGHTS)
+    mixed = mix_sources(table, weights, 0.5).documents().collect()
+    assert Counter(row.source for row in mixed) == {"a": 500, "b": 50}
+    assert in_any_order(mix_sources(table.repartition(3), weights, 0.5).documents()) == in_any_order(mixed)
+
+
 def test_odd_rows_get_their_targets_and_are_repeated_whole(odd_documents):
     mix = mix_by_turns(odd_documents)
     rows = mix.rows.collect()
