@@ -4,6 +4,9 @@ Each window of consecutive benchmark words is a set of shingles. If a stretch of
 it must hold one of any n - t + 1 of them. So only that many, the rarest in the corpus, are joined to the documents.
 A match fixes where the window would lie, the length and position bounds discard it if there is no room, and the
 containment is then computed exactly on the words themselves.
+
+Thousands of items may open with the same instructions. A window therefore carries only a fingerprint of its set of
+items, and a set is spelled out once for each document that meets it, however many of its windows do.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.columns import evaluated_once
 from slopewise.llm.corpus import Corpus, document_text
 from slopewise.llm.spans import merge_spans
+from slopewise.operators.lookup import attach
 from slopewise.storage.folders import checkpoint
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -29,11 +33,16 @@ class Contamination:
 
     corpus: Corpus
     occurrences: DataFrame
-    """``key``, ``start`` and ``end`` in words from 0, and the ids of the ``items`` that have the window."""
+    """``key``, ``start`` and ``end`` in words from 0, and the ``item_set`` of the window."""
+    windows: DataFrame
+    """Each distinct ``window``, the fingerprint ``item_set`` of the items that have it, and their number ``n_items``."""
+    owners: DataFrame
+    """Each ``window`` with each ``item`` that has it."""
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_words``, the ``spans`` of words hit, their number ``n_hit``, and the ``items``."""
-        items = self.occurrences.select("key", F.explode_outer("items").alias("item"))
+        sets = attach(self.owners, self.windows, ["window"], "inner", row_count="n_items").select("item_set", "item")
+        items = attach(self.occurrences.select("key", "item_set").distinct(), sets.distinct(), ["item_set"], "inner")
         items = items.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
         found = merge_spans(self.occurrences).join(items, "key")
         return self.corpus.report(found, F.size(words_of(F.col("text"))).cast("bigint").alias("n_words")).select(
@@ -71,9 +80,9 @@ def find_contamination(
     if not (0 < min_containment <= 1 and 0 < shingle_words <= window_words):
         raise ValueError("min_containment must be above 0 and at most 1, and a shingle must fit into a window")
     corpus = Corpus(documents)
-    windows = checkpoint(_windows(benchmark, window_words, shingle_words, min_containment))
-    values = F.concat("window", "items")
-    row_bytes = F.octet_length(F.concat_ws("", values)) + _BYTES_PER_VALUE * F.size(values)
+    owners = _owners(benchmark, window_words)
+    windows = checkpoint(_windows(owners, shingle_words, min_containment))
+    row_bytes = F.octet_length(F.concat_ws("", "window")) + _BYTES_PER_VALUE * (F.size("window") + 1)
     size, widths = windows.agg(F.sum(row_bytes * F.col("prefix_length")), F.collect_set("width")).first()
 
     shingles = _document_shingles(corpus, sorted(widths) or [shingle_words])
@@ -82,7 +91,8 @@ def find_contamination(
         checkpoint(_occurrences(shingles, windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)))
         for block in range(blocks)
     ]
-    return Contamination(corpus, reduce(DataFrame.union, found))
+    occurrences = reduce(DataFrame.union, found)
+    return Contamination(corpus, occurrences, windows.select("window", "item_set", "n_items"), owners)
 
 
 def words_of(text: Column) -> Column:
@@ -91,17 +101,23 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _windows(benchmark: DataFrame, window_words: int, shingle_words: int, min_containment: float) -> DataFrame:
-    """Each distinct ``window`` with its ``items``, its ``shingles``, their ``width``, and how many must match."""
+def _owners(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The distinct pairs of a ``window`` and an ``item`` that has it."""
     items = benchmark.select(F.col("item_id").cast("string"), evaluated_once(words_of(document_text()).alias("words")))
     firsts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
     windows = items.where("size(words) > 0").withColumn("first", firsts)
-    windows = windows.groupBy(F.slice("words", F.col("first"), window_words).alias("window"))
+    return windows.select(F.slice("words", F.col("first"), window_words), "item_id").toDF("window", "item").distinct()
+
+
+def _windows(owners: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    """Each distinct ``window`` with its ``item_set``, its ``shingles``, their ``width``, and how many must match."""
+    item_set = F.bit_xor(F.xxhash64("item")).alias("item_set")
+    windows = owners.groupBy("window").agg(item_set, F.count("*").alias("n_items"))
     width = F.least(F.size("window"), F.lit(shingle_words))
     count = F.size("window") - width + 1
     needed = F.greatest(F.ceil(count * min_containment - 1e-9), F.lit(1))
     shingles = F.transform(F.sequence(F.lit(0), count - 1), lambda first: _shingle("window", first, shingle_words))
-    return windows.agg(F.collect_set("item_id").alias("items")).withColumns(
+    return windows.withColumns(
         dict(shingles=shingles, width=width, n_shingles=count, needed=needed, prefix_length=count - needed + 1)
     )
 
@@ -122,14 +138,14 @@ def _occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
     candidates = shingles.join(F.broadcast(_prefixes(shingles, windows)), "shingle").where(long_enough & has_room)
     # Behind the generator, the check below sees just the stretch, and cannot be moved to where it would copy all words.
     stretch = evaluated_once(start.alias("start"), F.slice("words", start + 1, length).alias("stretch"))
-    candidates = candidates.select("key", "window", "items", "width", "n_shingles", "needed", stretch)
+    candidates = candidates.select("key", "window", "item_set", "width", "n_shingles", "needed", stretch)
 
     def in_place(first: Column) -> Column:
         return F.slice("stretch", first, F.col("width")) == F.slice("window", first, F.col("width"))
 
     contained = F.size(F.filter(F.sequence(F.lit(1), F.col("n_shingles")), in_place))
     verified = candidates.where(contained >= F.col("needed"))
-    return verified.select("key", "start", (F.col("start") + length).alias("end"), "items")
+    return verified.select("key", "start", (F.col("start") + length).alias("end"), "item_set")
 
 
 def _prefixes(shingles: DataFrame, windows: DataFrame) -> DataFrame:

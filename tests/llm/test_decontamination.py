@@ -73,6 +73,15 @@ def test_passages_are_found_at_both_ends_of_a_very_long_text(spark):
     assert row.spans == [(0, 40), (200_040, 200_060)]
 
 
+def test_instructions_that_many_items_share_are_not_listed_with_every_window(spark):
+    instructions = prose(30, 30)
+    items = [(item_id, f"{instructions} question{item_id}") for item_id in range(2000)]
+    table = documents(spark, [(1, f"{instructions} {instructions}", "a"), (2, prose(2), "a")])
+    found = find_contamination(table, spark.createDataFrame(items, BENCHMARK))
+    assert dict(found.report().select("doc_id", "items").collect()) == {1: sorted(map(str, range(2000))), 2: []}
+    assert max(len(repr(occurrence)) for occurrence in found.occurrences.collect()) < 100
+
+
 def test_empty_tables_have_no_overlap(spark, odd_documents, no_documents):
     assert find_contamination(no_documents, spark.createDataFrame(ITEMS, BENCHMARK)).report().count() == 0
     untouched = find_contamination(odd_documents, spark.createDataFrame([], BENCHMARK)).clean_documents()
