@@ -1,8 +1,8 @@
 """Recognizing licenses by the digest of a canonical form, in DataFrame operations only.
 
-Case, white space, punctuation, list numbers, copyright lines and variant spellings are taken out of a text, and the
-digest of what is left is looked up among those of known licenses. A match is therefore exact in wording: a license
-with a changed or added clause is not mistaken for the original.
+Case, white space, punctuation, list numbers, copyright lines, the holder's name and variant spellings are taken out of
+a text, and the digest of what is left is looked up among those of known licenses. A match is therefore exact in
+wording: a license with a changed or added clause is not mistaken for the original.
 """
 
 import string
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import evaluated_once
 from slopewise.llm.corpus import Corpus
-from slopewise.llm.license_texts import CATEGORIES, known_texts
+from slopewise.llm.license_texts import CATEGORIES, LONG_LICENSES, known_texts
 from slopewise.operators.lookup import attach
 from slopewise.sources.literals import literal_table
 
@@ -36,11 +36,26 @@ _EQUIVALENTS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The blanks in which the BSD, ISC and MIT texts name their holder: the words before, a name, and the words behind.
+_HOLDER_BLANKS = {
+    r"neitherthenames?of.{1,80}?northenamesof(?:its|their|any|other|the)?contributors": "neitherthenameofcontributors",
+    r"softwareisprovidedby.{1,80}?asisandany": "softwareisprovidedasisandany",
+    r"innoeventshall.{1,80}?beliablefor": "innoeventshallbeliablefor",
+}
+_DISCLAIMER = "beliablefor"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalog: ``license``, ``category`` and ``text``. Unite it with rows of your own to extend it."""
-    return literal_table(spark, known_texts(), "license string, category string, text string")
+    """The built-in catalog: ``license``, ``category`` and ``digest``. Unite it with `license_digests` of your own."""
+    short = license_digests(literal_table(spark, known_texts(), "license string, category string, text string"))
+    return short.union(literal_table(spark, LONG_LICENSES, "license string, category string, digest string"))
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """Turn ``license``, ``category`` and ``text`` into a catalog. Texts without a wording are left out."""
+    wording = evaluated_once(_unbroken(canonical_lines(F.col("text"))).alias("wording"))
+    wordings = texts.select("license", "category", wording).where("wording <> ''")
+    return wordings.select("license", "category", _digest(F.col("wording")).alias("digest"))
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -51,16 +66,17 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     for a null or empty text. A long text is searched whole. Rows with a null or repeated id each get their result,
     other columns are ignored, and no rows give no result.
 
-    `catalog` defaults to `known_licenses`. Its rows without a name or a wording are ignored, a wording listed under
-    several names gives them all, and a category that is not among `CATEGORIES` counts as the strictest.
+    `catalog` defaults to `known_licenses`, and may have a ``text`` in place of the digest. Its rows without a name or a
+    wording are ignored, a wording listed under several names gives them all, and a category that is not among
+    `CATEGORIES` counts as the strictest.
     """
     corpus = Corpus(documents)
     catalog = known_licenses(documents.sparkSession) if catalog is None else catalog
     strictness = F.coalesce(F.nullifzero(F.array_position(F.lit(list(CATEGORIES)), F.col("category"))), F.lit(99))
-    wordings = catalog.withColumn("wording", _unbroken(canonical_lines(F.col("text"))))
     digests = (
-        wordings.where("wording <> '' AND license IS NOT NULL")
-        .groupBy(_digest(F.col("wording")).alias("digest"))
+        (license_digests(catalog) if "text" in catalog.columns else catalog)
+        .where("license IS NOT NULL")
+        .groupBy("digest")
         .agg(F.collect_set("license").alias("licenses"), F.max(F.struct(strictness, "category")).alias("strictest"))
     )
 
@@ -68,8 +84,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     paragraphs = F.when(F.contains(lines, F.lit("\n\n")), F.split(lines, "\n\n+")).otherwise(F.array())
     texts = corpus.texts.select("key", evaluated_once(canonical_lines(F.col("text")).alias("lines")))
     parts = texts.select("key", F.posexplode_outer(F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))))
-    digest = _digest(_unbroken(F.col("col")))
-    looked_up = parts.select("key", (F.col("pos") == 0).alias("entire"), digest.alias("digest"))
+    parts = parts.select("key", (F.col("pos") == 0).alias("entire"), _unbroken(F.col("col")).alias("wording"))
+    looked_up = parts.select("key", "entire", _digest(F.col("wording")).alias("digest"))
 
     matches = attach(looked_up, digests, ["digest"], "inner").withColumn("license", F.explode("licenses"))
     by_scope = matches.groupBy("key", F.col("entire").alias("is_license")).agg(
@@ -94,4 +110,8 @@ def _unbroken(lines: Column) -> Column:
 
 
 def _digest(wording: Column) -> Column:
-    return F.unhex(F.sha2(wording, 256))
+    """SHA-256 in hex. Only a wording with a disclaimer can name a holder, which spares all others the patterns."""
+    unnamed = wording
+    for blank, without_name in _HOLDER_BLANKS.items():
+        unnamed = F.regexp_replace(unnamed, blank, without_name)
+    return F.sha2(F.when(F.contains(wording, F.lit(_DISCLAIMER)), unnamed).otherwise(wording), 256)

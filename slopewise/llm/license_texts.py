@@ -81,6 +81,26 @@ _TEXTS = (
     ("LicenseRef-All-Rights-Reserved", "proprietary", _RESERVED, ()),
 )
 
+# Identifier, category, and what `license_scan.license_digests` gives for the published text of a long license. The
+# Apache text is listed whole, without its appendix, and also without the line that closes its terms.
+LONG_LICENSES = (
+    ("CC0-1.0", "public_domain", "2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"),
+    ("Apache-2.0", "permissive", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "permissive", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "permissive", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ("Artistic-1.0-Perl", "copyleft", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("MPL-1.1", "copyleft", "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"),
+    ("MPL-2.0", "copyleft", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+    ("GPL-1.0-only", "copyleft", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
+    ("GPL-2.0-only", "copyleft", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-3.0-only", "copyleft", "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("LGPL-2.0-only", "copyleft", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.1-only", "copyleft", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-3.0-only", "copyleft", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("GFDL-1.2-only", "copyleft", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3-only", "copyleft", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+)
+
 # Identifier, category, and the names by which a one-sentence notice may call the license besides its identifier.
 _NAMES = (
     ("CC0-1.0", "public_domain", ("CC0", "CC0 1.0 Universal")),

@@ -1,9 +1,12 @@
 """License recognition on reformatted and altered wordings, and against the notices in the sample documents."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from slopewise.llm.jobs import license_findings
-from slopewise.llm.license_scan import scan_licenses
+from slopewise.llm.license_scan import known_licenses, scan_licenses
 from slopewise.llm.license_texts import known_texts
 from tests.llm.texts import ODD_ROWS, in_any_order, numbered, prose, stored_rows
 
@@ -14,6 +17,7 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
 }
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def text_of(license_id: str) -> str:
@@ -53,6 +57,28 @@ def test_form_does_not_matter_but_wording_does(spark, as_if_large):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_the_holder_may_be_named_inside_the_text(spark):
+    # The copyright holder is made up.
+    named = text_of("BSD-3-Clause").replace("the copyright holder nor", "Example\nWorks, Inc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS", "EXAMPLE WORKS").replace("THE COPYRIGHT HOLDER", "EXAMPLE WORKS")
+    texts = [f"Copyright (c) 2020 Example Works\nAll rights reserved.{named}", named.replace("without specific", "with")]
+    found = scan_licenses(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row[1:] for row in found] == [(["BSD-3-Clause"], "permissive", True), ([], None, False)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no copies of the long licenses")
+def test_long_licenses_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    texts = [textwrap.indent((SYSTEM_LICENSES / name).read_text().upper(), "# ") for name in files]
+    found = scan_licenses(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.licenses, row.is_license) for row in found] == [([identifier], True) for identifier in files.values()]
+
+
+def test_the_canonical_form_is_the_one_that_the_listed_digests_were_made_with(spark):
+    bsd_digest = "d528bc8648c4460784413cea2504e9090c2d8f734c2cbd0c13a01b9f02437575"
+    assert ("BSD-3-Clause", "permissive", bsd_digest) in known_licenses(spark).collect()
+
+
 def test_odd_rows_against_an_odd_catalog(spark, odd_documents):
     entries = [("own", "new", prose(7)), ("twin", "permissive", prose(7)), ("blank", None, "..."), (None, None, "one")]
     catalog = spark.createDataFrame([*entries, ("none", None, None)], "license string, category string, text string")
