@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.corpus import document_id, document_text
 from slopewise.operators.lookup import attach
+from slopewise.operators.positions import number_rows
 from slopewise.storage.folders import Folder, checkpoint
 
 # A hash starts with bits from the id, by which a document is found again. Bits from the text part rows with one id.
 _ID_BITS, _TEXT_BITS = 44, 18
 _HASH_BITS = _ID_BITS + _TEXT_BITS
+# Multiples of this number, the range of the text bits divided by the golden ratio, cover that range evenly.
+_COPY_STEP = 162_013
 _BITS_PER_PASS = 16
 _ID_BYTES = 8
 _DIRECTORY = "shard bigint, depth int, prefix string, n_documents bigint, n_bytes bigint, oversized boolean"
@@ -40,7 +43,7 @@ class ShardedCorpus:
         return (self._folder / "shards").read(self._schema)
 
     def find(self, doc_id: int) -> DataFrame:
-        """The rows with this id. Only the shard that the directory names for it is opened."""
+        """The rows with this id. Only the shards that the directory names for it, mostly one, are opened."""
         common = F.least("depth", F.lit(_ID_BITS))
         id_hash = _id_hash(F.xxhash64(F.lit(doc_id).cast("bigint")))
         on_path = _drop_bits("shard", F.col("depth") - common) == _drop_bits(id_hash, _ID_BITS - common)
@@ -58,10 +61,10 @@ def document_bytes() -> Column:
 def write_shards(documents: DataFrame, path: str, max_bytes: int = 16 << 20) -> ShardedCorpus:
     """Write the documents into a new folder, as one Parquet file per shard of at most `max_bytes`.
 
-    No hash can part rows that agree in id and text. If such rows, or a single long one, exceed the limit, they are
-    kept whole in a shard of their own, which the directory marks as oversized. Rows with a null id are placed by
-    their text, and a null text counts as empty. All columns are stored, but one named ``shard`` is replaced. No rows
-    give no shards. The folder appears whole or not at all.
+    Rows that agree in id and text stay together while they fit, and are otherwise numbered and parted by number. A
+    single row over the limit is kept whole in a shard of its own, which the directory marks as oversized. Rows with
+    a null id are placed by their text, and a null text counts as empty. All columns are stored, but one named
+    ``shard`` is replaced. No rows give no shards. The folder appears whole or not at all.
     """
     if max_bytes < 1:
         raise ValueError(f"max_bytes must be positive, not {max_bytes}")
@@ -70,6 +73,10 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = 16 << 20) ->
     total = sizes.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
     usual_depth = min((total // max_bytes).bit_length() + 1, _ID_BITS)
     buckets = _split_until_fitting(sizes, max_bytes, usual_depth)
+    floods = buckets.where((F.col("n_bytes") > max_bytes) & (F.col("n_documents") > 1)).select("hash", "n_documents")
+    if not floods.isEmpty():
+        rows = _with_copies_parted(rows, floods)
+        buckets = _split_until_fitting(checkpoint(rows.drop("row")), max_bytes, usual_depth)
 
     slotted = rows.withColumn("slot", _bucket_at(F.lit(usual_depth)))
     slotted = attach(slotted, _slots(buckets, usual_depth), ["slot"], "inner", row_count="rows")
@@ -120,6 +127,16 @@ def _split_until_fitting(sizes: DataFrame, max_bytes: int, first_depth: int) ->
         shallowest, deepest = deepest + 1, min(deepest + _BITS_PER_PASS, _HASH_BITS)
 
 
+def _with_copies_parted(rows: DataFrame, floods: DataFrame) -> DataFrame:
+    """Number the rows under each hash in `floods`, and put the number in place of the text bits of their hash."""
+    marked = attach(rows, floods, ["hash"], row_count="n_documents")
+    copies = marked.where("n_documents IS NOT NULL").withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    id_bits = F.shiftleft(F.shiftright("hash", _TEXT_BITS), _TEXT_BITS)
+    own_hash = id_bits + F.col("copy") * _COPY_STEP % (1 << _TEXT_BITS)
+    parted = number_rows(copies, ["hash"], ["content"], "copy").withColumn("hash", own_hash)
+    return marked.where("n_documents IS NULL").select(*rows.columns).union(parted.select(*rows.columns))
+
+
 def _slots(buckets: DataFrame, depth: int) -> DataFrame:
     """The directory indexed by the first `depth` bits. A shallow bucket fills several slots; deep ones share a slot."""
     spare = F.greatest(depth - F.col("depth"), F.lit(0))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.jobs import document_shards
 from slopewise.llm.sharding import document_bytes, write_shards
-from tests.llm.texts import in_any_order, numbered, stored_rows
+from tests.llm.texts import documents, in_any_order, numbered, stored_rows
 
 TEXTS = ["x" * (2900 if i % 23 == 0 else i % 50) for i in range(600)]
 
@@ -36,11 +36,20 @@ def test_a_grown_corpus_only_splits_shards(spark, tmp_path):
     assert 0 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < len(before)
 
 
-def test_odd_rows_come_back_and_only_inseparable_ones_are_oversized(odd_documents, tmp_path):
+def test_a_flood_of_repeated_rows_is_parted_into_shards_that_fit(spark, as_if_large, tmp_path):
+    rows = [(7, "x" * 92, "a")] * 500 + [(None, None, None)] * 900 + [(i, "y" * 50, "a") for i in range(10, 400)]
+    shards = write_shards(documents(spark, rows), f"{tmp_path}/out", 3000)
+    assert in_any_order(shards.documents().drop("shard")) == in_any_order(rows)
+    assert max(size for _, size in shards.documents().groupBy("shard").agg(F.sum(document_bytes())).collect()) <= 3000
+    found = shards.find(7)
+    assert found.count() == 500 and len(found.inputFiles()) <= 32
+
+
+def test_odd_rows_come_back_and_only_single_long_ones_are_oversized(odd_documents, tmp_path):
     shards = write_shards(odd_documents.withColumn("shard", F.lit("stale")), f"{tmp_path}/out", 1200)
     assert in_any_order(shards.documents().drop("shard")) == in_any_order(odd_documents)
     oversized = shards.documents().join(shards.directory.where("oversized"), "shard")
-    assert sorted(row.doc_id for row in oversized.collect()) == [-(2**63), 6, 7, 7]
+    assert sorted(row.doc_id for row in oversized.collect()) == [-(2**63), 6]
     assert shards.find(8).select("shard").distinct().count() == 2
 
 
