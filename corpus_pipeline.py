@@ -6,6 +6,7 @@ An empty table stays empty. The operators in `slopewise.llm` say what becomes of
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.llm.decontamination import find_contamination
 from slopewise.llm.jobs import mix_by_turns, token_checksums, tokenize
@@ -13,7 +14,7 @@ from slopewise.llm.near_duplicates import find_near_duplicates
 from slopewise.llm.quality_rules import judge_quality
 from slopewise.llm.token_store import TokenStore
 from slopewise.sources.tables import read_table_as_stored
-from slopewise.storage.folders import output_folder
+from slopewise.storage.folders import Folder, output_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage's result is written as Parquet into a folder of its name and read again by the next stage, and the token
     files go to ``token_store``. Given the same `output_dir`, a run that was stopped resumes behind its last stage.
+    It is refused if the input files have changed since, because the finished stages would not reflect them.
     """
     folder = output_folder(spark, output_dir, "corpus")
+    if output_dir:
+        _require_same_inputs(folder / "inputs", sf_dir)
     docs = read_table_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = folder / name
@@ -69,3 +73,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             result.publish(stage(spark, docs, sf_dir, **options))
         docs = spark.read.parquet(result.path)
     return docs
+
+
+def _require_same_inputs(record: Folder, sf_dir: str) -> None:
+    """Record the name, size and time of every input file, or compare them with those that the first run recorded."""
+
+    def files_of(table: str) -> DataFrame:
+        details = [f"_metadata.{detail}" for detail in ("file_name", "file_size", "file_modification_time")]
+        return read_table_as_stored(record.spark, sf_dir, table).select(F.lit(table).alias("table"), *details)
+
+    files = files_of("documents").union(files_of("benchmark")).distinct()
+    if not record.exists():
+        record.publish(files)
+        return
+    both = files.union(record.read(files.schema)).groupBy(*files.columns).count()
+    if changed := both.where("count = 1").first():
+        raise ValueError(f"{changed.file_name} of {changed.table} has changed since the run began; use a new output_dir")

@@ -16,7 +16,11 @@ def write_inputs(spark, folder, rows) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_a_second_run_resumes(spark, tmp_path):
+def not_to_be_run(*arguments):
+    pytest.fail("a finished stage was run again")
+
+
+def test_each_stage_removes_its_own_cases_and_a_second_run_resumes(spark, tmp_path, monkeypatch):
     clean = [(doc_id, prose(doc_id, 300), f"s{doc_id % 3}") for doc_id in range(100, 160)]
     planted = {
         "quality_rules": [(200, junk(0), "s0"), (201, junk(1), "s1"), (202, prose(202, 40), "s2")],
@@ -39,8 +43,12 @@ def test_each_stage_removes_its_own_cases_and_a_second_run_resumes(spark, tmp_pa
     ends = [row.start + row.n_tokens - 1 for row in result]
     assert set(TokenStore(spark, f"{out}/token_store").tokens_at(ends)) == {2}
 
-    nothing = write_inputs(spark, tmp_path / "nothing", [])
-    assert in_any_order(corpus_pipeline.run(spark, nothing, out)) == in_any_order(result)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, not_to_be_run) for name, _ in corpus_pipeline.STAGES])
+    assert in_any_order(corpus_pipeline.run(spark, data_dir, out)) == in_any_order(result)
+
+    documents(spark, [(300, prose(300), "s0")], clashing=True).write.parquet(f"{data_dir}/documents.parquet", "append")
+    with pytest.raises(ValueError, match="of documents has changed"):
+        corpus_pipeline.run(spark, data_dir, out)
 
 
 @pytest.mark.parametrize(
