@@ -10,9 +10,20 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.functions.columns import quoted, unquoted
-from slopewise.operators.matrices import ROUNDING_SPREAD, Arrays, MomentArrays, solve_each, summarize_columns
+from slopewise.operators.matrices import (
+    MAX_VARIABLES_AS_COLUMNS,
+    ROUNDING_SPREAD,
+    Arrays,
+    MomentArrays,
+    solve_each,
+    summarize_columns,
+    to_matrix_moments,
+)
+from slopewise.operators.models import LinearModel, with_sure_errors
+from slopewise.operators.moments import Moments, summarize
 from slopewise.operators.scaling import Scaling
 
 SETTLED, DIVERGED, LIMIT = "settled", "diverged", "limit"
@@ -166,7 +177,12 @@ def fit(
     groups = {f"_group{index}": unquoted(key) for index, key in enumerate(keys)}
     variables = [f"_value{index}" for index in range(len(predictors) + 1)]
     rows = rows.select(*map(quoted, [*keys, *predictors, response])).toDF(*groups, *variables)
-    return descend(summarize_columns(rows, variables, list(groups)), method).drop("method").withColumnsRenamed(groups)
+    if len(variables) <= MAX_VARIABLES_AS_COLUMNS:
+        moments = Moments(*variables)
+        fits = descend_and_check(summarize(rows, list(groups), moments), rows, list(groups), moments, method)
+    else:
+        fits = descend(summarize_columns(rows, variables, list(groups)), method)
+    return fits.drop("method").withColumnsRenamed(groups)
 
 
 def descend(stats: DataFrame, *methods: Method) -> DataFrame:
@@ -183,6 +199,16 @@ def descend(stats: DataFrame, *methods: Method) -> DataFrame:
     return solve_each(stats.where("n > 0"), run_all, f"method int, {FIT_COLUMNS}")
 
 
+def descend_and_check(
+    stats: DataFrame, rows: DataFrame, keys: Sequence[str], moments: Moments, *methods: Method
+) -> DataFrame:
+    """`descend` from moment columns, with each ``mse`` that they cannot resolve measured on the rows behind them."""
+    fits = descend(to_matrix_moments(stats.withColumn("_moments", F.struct(*moments.names)), moments), *methods)
+    model = LinearModel.in_columns(len(moments.predictors), prefix="raw_")
+    checked = with_sure_errors(fits.drop("n").select("*", "_moments.*").drop("_moments"), rows, keys, moments, model)
+    return checked.select(*map(quoted, fits.drop("_moments").columns))
+
+
 def descend_and_compare(stats: DataFrame, method: Method) -> DataFrame:
     """The `FIT_COLUMNS` of one method, and the ``lowest_mse`` that any linear model reaches on each group.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import named
 from slopewise.operators import least_squares
-from slopewise.operators.descent import DIVERGED, SETTLED, AdaptiveDescent, Descent, descend
+from slopewise.operators.descent import DIVERGED, SETTLED, AdaptiveDescent, Descent, descend, descend_and_check
 from slopewise.operators.lookup import attach
 from slopewise.operators.matrices import scatter_cell, summarize_vectors, to_matrix_moments
 from slopewise.operators.models import LinearModel
@@ -55,7 +55,8 @@ def pair_descent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pair_descent_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's descent on standardized x with two step sizes: a tiny one that stalls, and a usual one that works."""
-    return standardized_descent_report(file_moments(read_pairs(spark, data_dir, numbered=False)))
+    pairs = read_pairs(spark, data_dir, numbered=False)
+    return standardized_descent_report(pairs, file_moments(pairs))
 
 
 @job
@@ -186,9 +187,9 @@ def unit_descent_predictions(pairs: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def standardized_descent_report(stats: DataFrame) -> DataFrame:
-    """`pair_descent_standardized` from `file_moments`."""
-    fits = descend(to_matrix_moments(stats.where(_LINE.varies("x")), _LINE), *STANDARDIZED_DESCENTS)
+def standardized_descent_report(pairs: DataFrame, stats: DataFrame) -> DataFrame:
+    """`pair_descent_standardized` from the points and their `file_moments`."""
+    fits = descend_and_check(stats.where(_LINE.varies("x")), pairs, ["file_name"], _LINE, *STANDARDIZED_DESCENTS)
     step_size = F.get(F.lit([method.step_size for method in STANDARDIZED_DESCENTS]), "method")
     return fits.select(
         "file_name", step_size.alias("step_size"), F.get("weights", 0).alias("slope"), "intercept", "steps_run", "mse"

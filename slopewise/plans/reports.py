@@ -38,7 +38,7 @@ def regression_reports_run(spark: SparkSession, data_dir: str, output_dir: str |
             "pair_closed_form_report": lambda: pairs.closed_form_report(points, stats()),
             "pair_descent_unit_scaled": lambda: pairs.unit_descent_report(stats()),
             "pair_descent_predictions": lambda: pairs.unit_descent_predictions(points, stats()),
-            "pair_descent_standardized": lambda: pairs.standardized_descent_report(stats()),
+            "pair_descent_standardized": lambda: pairs.standardized_descent_report(points, stats()),
         },
     )
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from slopewise.functions.columns import as_rows, elements, is_finite, named
 from slopewise.operators import descent, least_squares, resampling, shrinkage
 from slopewise.operators.descent import DIVERGED, Descent
+from slopewise.operators.lookup import attach
 from slopewise.operators.matrices import to_matrix_moments
 from slopewise.operators.models import LinearModel, with_sure_errors
 from slopewise.operators.moments import Moments, summarize, within_groups
 from slopewise.operators.scaling import Scaling
 from slopewise.plans.observations import MEASURES, PREDICTORS, observed_before, read_observations
 from slopewise.registry import job
+from slopewise.storage.folders import checkpoint
 
 TRAINING_CUTOFF = date(2025, 4, 1)
 COMPARED_SCALINGS = [Scaling.RAW, Scaling.UNIT, Scaling.STANDARDIZED]
@@ -65,13 +67,23 @@ def within_study_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plane = Moments("x1", "x2", "y")
     usable = read_observations(spark, data_dir).where(is_finite(*plane.variables))
-    levels = usable.rollup("study_id").agg(F.grouping("study_id").alias("is_overall"), *plane.aggregates())
+    levels = checkpoint(usable.rollup("study_id").agg(F.grouping_id().alias("is_overall"), *plane.aggregates()))
     both_centerings = spark.range(2, numPartitions=1).toDF("is_overall")
     pooled = (
         levels.unionByName(both_centerings, allowMissingColumns=True).groupBy("is_overall").agg(*within_groups(plane))
     )
+    fits = least_squares.solve(pooled, plane).select("is_overall", "n", "weights")
+
+    slopes = [F.get("weights", index) for index in range(len(plane.predictors))]
+    through_means = LinearModel(-LinearModel(F.lit(0.0), slopes).bias(plane), slopes)
+    scored = attach(levels, fits.drop("n"), ["is_overall"]).withColumn("mse", through_means.mse(plane))
+    per_level = usable.withColumn("is_overall", F.explode(F.lit([0, 1]).cast("array<bigint>")))
+    per_level = per_level.withColumn("study_id", F.when(F.col("is_overall") == 0, F.col("study_id")))
+    scored = with_sure_errors(scored, per_level, ["is_overall", "study_id"], plane, through_means)
+    errors = scored.groupBy("is_overall").agg(F.try_divide(F.sum(plane.n * F.col("mse")), F.sum(plane.n)).alias("mse"))
+
+    fits = fits.join(errors, "is_overall", "left")
     centering = F.when(F.col("is_overall") == 1, "overall").otherwise("study")
-    fits = least_squares.solve(pooled, plane)
     return fits.select(centering.alias("centering"), "n", *elements("weights", ["b1", "b2"]), "mse")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from slopewise.operators import least_squares
+from slopewise.operators import descent, least_squares
 from slopewise.plans import measurements, pairs, points, study_errors, study_fits, supplied_models, vector_cells
 from tests.support import as_lines, write_tables
 
@@ -84,6 +84,17 @@ def test_nested_held_out_and_screening_fits_get_their_true_error(spark, data_dir
     assert found == approx([miss**2] * (6 * GROUPS + 1), abs=1e-10)
 
 
+def test_both_centerings_of_the_pooled_fit_get_their_true_error(spark, data_dir, miss):
+    errors = [row.mse for row in study_fits.within_study_fit(spark, data_dir).collect()]
+    assert errors == approx([miss**2] * 2, abs=1e-10)
+
+
+def test_a_descent_reports_the_error_that_its_model_has_on_the_rows(spark, data_dir, miss):
+    rows = spark.read.parquet(f"{data_dir}/observations.parquet")
+    fits = descent.fit(rows, "y", ["x1", "x2"], descent.AdaptiveDescent(), ["study_id"])
+    assert [row.mse for row in fits.collect()] == approx([miss**2] * GROUPS, abs=1e-10)
+
+
 def test_refitting_the_best_model_gains_nothing(spark, data_dir, miss, as_if_large):
     rows = supplied_models.model_refit_gains(spark, data_dir).collect()
     assert [(row.mse, row.refit_mse) for row in rows] == [approx((miss**2, miss**2), abs=1e-10)] * GROUPS
