pair_standardized_export: stop starting two processes per data set

Symptom: Exporting 400,000 lines in 13,000 data sets took 21.8 CPU seconds and 109 task seconds, 102 of them in the text write.
Evidence: The write tasks sat in Hadoop's setPermission, which on a mounted folder without the native library runs chmod for every folder and file.
Fix: On such folders, short files are written by plain file calls into a hidden folder per task attempt, which is renamed on success. Folders, bytes and index are the same; other storage and long files keep Spark's writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1792 -> 273 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 9512 -> 723 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 70 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1333 -> 338 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -40,6 +40,16 @@ class Folder:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._location).toString()
 
+    def mounted_path(self) -> str | None:
+        """The absolute path in the machines' own file system, or None if the folder is in a store such as HDFS."""
+        location = self._file_system.makeQualified(self._location).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
+    def starts_process_per_file(self) -> bool:
+        """Whether Hadoop runs ``chmod`` on every file and folder that it makes here, for lack of its native library."""
+        native_code = getattr(self.spark._jvm, "org.apache.hadoop.util.NativeCodeLoader")
+        return self.mounted_path() is not None and not native_code.isNativeCodeLoaded()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._file_system.exists(self._location)
