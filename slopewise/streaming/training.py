@@ -18,11 +18,13 @@ from slopewise.sources.formats import good_records, parse_points
 from slopewise.storage.batch_log import BatchLog
 from slopewise.storage.folders import checkpoint, output_folder
 from slopewise.storage.keyed_table import KeyedTable
-from slopewise.streaming.arrivals import for_each_batch, line_stream, table_stream
+from slopewise.streaming.arrivals import for_each_batch, line_stream, splitting_hot_partitions, table_stream
 
 log = logging.getLogger(__name__)
 
 _PLANE = Moments("x1", "x2", "y")
+# A task's unfinished moments of one study are some thirty numbers, or about as much as this many observations.
+_ROWS_PER_PARTIAL = 5
 
 
 @job
@@ -32,6 +34,9 @@ def stream_study_fit(spark: SparkSession, data_dir: str, output_dir: str | None
     After every batch, the studies that got new observations are published to the table ``models`` with their updated
     moments and model. A copy may come at any time, so the stream's state remembers every id, on disk. A batch
     shuffles only its own rows and the stored moments of its own studies.
+
+    Dropping the copies scatters each study over all tasks. Its rows are gathered again before they are reduced to
+    moments, unless the batch before has shown that this moves more bytes than it saves.
     """
     folder = output_folder(spark, output_dir, "study-planes")
     observations = (
@@ -41,12 +46,18 @@ def stream_study_fit(spark: SparkSession, data_dir: str, output_dir: str | None
         .dropDuplicates(["obs_id"])
     )
     models = KeyedTable(folder / "models", _with_model(_study_moments(observations)).schema, _newest_models)
+    gathers = True
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        nonlocal gathers
         # A repeated batch is read through too, since that is what puts its ids into the state.
-        additions = checkpoint(_study_moments(batch))
+        with splitting_hot_partitions(batch):
+            additions = checkpoint(_study_moments(_gathered(batch) if gathers else batch))
+        gathers = _pays_to_gather(additions)
         published = models.read(among=additions.select("study_id")).select(*additions.columns)
-        models.upsert(_with_model(pool(additions.union(published), ["study_id"], _PLANE)), batch_id, is_merged=True)
+        # Stored moments that are already dealt by study stay where they are.
+        parts = additions.repartition("study_id").union(published.repartition("study_id"))
+        models.upsert(_with_model(pool(parts, ["study_id"], _PLANE)), batch_id, is_merged=True)
 
     for_each_batch(observations, update, folder)
     return models.read().select("study_id", "n", "intercept", "b1", "b2", "mse")
@@ -105,6 +116,19 @@ def _report_surprises(arrived: DataFrame, steps: DataFrame) -> None:
             log.warning("%d files, such as %r, %s", count, example, what)
 
 
+def _gathered(observations: DataFrame) -> DataFrame:
+    """The rows dealt by a copy of the study's id. Dealt by the grouping key itself, a hot study could not be split."""
+    return observations.select(F.col("study_id").alias("_route"), "*").hint("rebalance", "_route")
+
+
+def _pays_to_gather(stats: DataFrame) -> bool:
+    """Whether the rows behind these moments are smaller than the partial moments that gathering them does away with."""
+    tasks = int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks_with_study = tasks * (1 - F.pow(1 - 1 / tasks, _PLANE.n))
+    (rows_saved,) = stats.agg(F.sum((tasks_with_study - 1) * _ROWS_PER_PARTIAL - _PLANE.n)).first()
+    return rows_saved is None or rows_saved > 0
+
+
 def _study_moments(observations: DataFrame) -> DataFrame:
     return observations.groupBy("study_id").agg(*_PLANE.aggregates())
 
