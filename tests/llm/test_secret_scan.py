@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from slopewise.llm import secret_scan
 from slopewise.llm.jobs import secret_findings
 from slopewise.llm.secret_scan import BASE_RULES, FORMAT_RULES, SecretRule, scan_secrets, trigram_index
 from slopewise.llm.trigram_query import EVERY_TEXT, AllOf, Query, trigram_query
@@ -79,6 +80,24 @@ def test_a_stored_index_decides_which_texts_are_searched(spark, tmp_path):
     assert {span[0] for _, spans in without_postings for span in spans} == {"hex"}
 
 
+def test_no_text_is_shuffled(spark):
+    plan = plan_of(scan_secrets(numbered(spark, LEAKS)))
+    shuffled = re.findall(r"\bExchange hashpartitioning.*\n(.*)", plan)
+    assert shuffled and not any(re.search(r"\b(text|lowered)#", rows) for rows in shuffled)
+
+
+def test_candidates_that_outnumber_the_slots_are_all_searched(spark, monkeypatch):
+    checkpoint, broadcast = secret_scan.checkpoint, []
+    monkeypatch.setattr(secret_scan, "checkpoint", lambda rows: broadcast.append(checkpoint(rows)) or broadcast[-1])
+    monkeypatch.setattr(secret_scan, "CANDIDATE_SLOTS", 2)
+    texts = [*LEAKS[:-1], prose(1), "", None, "tok ken"]
+    rows = [(doc_id, texts[doc_id % len(texts)], "a") for doc_id in range(-3200, 3200, 32)]
+    rows += [(doc_id, text, "a") for doc_id in (None, 5, 5) for text in texts]
+    scan = scan_secrets(documents(spark, rows))
+    assert found_spans(scan) == in_any_order((doc_id, plain_spans(text)) for doc_id, text, _ in rows)
+    assert [table.count() for table in broadcast] == [2]
+
+
 @pytest.mark.parametrize("pattern", ["[0-9a-f]{24}", "ab", "(abc)*", "abc|.", r"\p{L}abc", "abc[a&&[^b]]", "(?x)a b c"])
 def test_patterns_without_sure_trigrams_scan_everything(pattern):
     assert trigram_query(pattern) == EVERY_TEXT
